@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.schemas import quoted
+
 # How many ways every key is spread where hot keys cannot be measured: in streams and stored views.
 BLIND_SALTS = 32
 
@@ -28,7 +30,7 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     if rows.isStreaming:
         return F.lit(BLIND_SALTS)
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    key_hash = f"xxhash64({', '.join(quoted(keys))})"
     sample = rows.selectExpr(f"{key_hash} AS key").sample(_SAMPLE_SHARE, seed=0)
     busiest = sample.rollup("key").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1)
     counts = dict(busiest.collect())

@@ -10,17 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import lookup_join
-from quotemill.schemas import Columns
+from quotemill.schemas import Columns, quoted
 
 
 def _join_stored(stored: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     return lookup_join(stored, lookup, keys, how, spread_by=stored.columns)
 
 
+def _together(stored: DataFrame, kept: DataFrame, added: DataFrame) -> DataFrame:
+    columns = quoted(stored.columns)
+    return kept.selectExpr(*columns).union(added.selectExpr(*columns))
+
+
 def replace_groups(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key in the batch, all stored rows give way to all of its batch rows."""
     kept = _join_stored(stored, batch.select(*keys).distinct(), keys, "left_anti")
-    return kept.select(*stored.columns).unionByName(batch.select(*stored.columns))
+    return _together(stored, kept, batch)
 
 
 def _flag_range(stored: DataFrame, batch: DataFrame, key: str, date: str, start: str) -> DataFrame:
@@ -47,8 +52,7 @@ def replace_range(
     cover them, and every rerun would add them again.
     """
     kept = _flag_range(stored, batch, key, date, start).where("NOT _in_range")
-    added = batch.where(F.col(date) >= F.col(start))
-    return kept.select(*stored.columns).unionByName(added.select(*stored.columns))
+    return _together(stored, kept, batch.where(F.col(date) >= F.col(start)))
 
 
 def upsert(
@@ -65,7 +69,7 @@ def upsert(
         {name: F.expr(f"if(_new IS NULL, `{name}`, _new.`{name}`)") for name in updated}
     )
     inserted = batch.join(stored.select(*keys).distinct(), list(keys), "left_anti")
-    return existing.select(*stored.columns).unionByName(inserted.select(*stored.columns))
+    return _together(stored, existing, inserted)
 
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:

@@ -1,5 +1,6 @@
 """The model build: publish and test staging, then write and test the marts that may be built."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,6 +25,8 @@ from quotemill.warehouse.layout import (
     TableSpec,
 )
 
+logger = logging.getLogger(__name__)
+
 NODE_COLUMNS = {"node": "string", "status": "string", "n": "bigint"}
 BUILD_RESULTS = TableSpec(
     "audit", "build_results", {**NODE_COLUMNS, "run_date": "date"}, partition_by=BY_RUN_DATE
@@ -119,6 +122,8 @@ def build(
 
     results = run.dated(small_frame(spark, nodes, NODE_COLUMNS))
     warehouse.table(BUILD_RESULTS).replace_partitions(set(), results)
+    for node in nodes:
+        logger.log(logging.WARNING if node.status == "fail" else logging.INFO, "%s: %s (%s)", *node)
     return BuildResult(nodes)
 
 

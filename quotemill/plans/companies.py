@@ -4,6 +4,7 @@ A ticker whose request fails, comes back empty or holds over-long text keeps its
 reported, and does not hold up the others.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +30,8 @@ from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import RAW_COMPANY_PROFILES, RAW_FINANCIAL_STATEMENTS, TableSpec
 from quotemill.warehouse.run_log import RunLog
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CompanyLoad:
@@ -105,6 +108,7 @@ def _store(
     )
     table.merge(run.stamp(records), combine)
 
+    logger.info("%s: %d tickers loaded, %d skipped, %d failed; %d rows", dataset.name, *counts)
     load = CompanyLoad(validated.drop("records"), *counts)
     concurrently(
         warehouse.spark,

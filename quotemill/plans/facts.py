@@ -38,7 +38,7 @@ def update_fact(
     ticker and date; rows without such a key cannot be merged and are left out.
     """
     table, log = warehouse.table(FCT_STOCK_PRICES), RunLog(warehouse)
-    table.sync_schema(dict(model(raw_prices).dtypes))
+    table.sync_schema(dict(model(raw_prices.limit(0)).dtypes))
     watermark = None if full_refresh else _watermark(table, log)
 
     log.started(BUILD_STEP, run, watermark)

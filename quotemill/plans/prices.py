@@ -1,5 +1,6 @@
 """The price load: pick windows, fetch, normalise, archive, and replace that range of the table."""
 
+import logging
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -22,6 +23,8 @@ from quotemill.warehouse.layout import BY_RUN_DATE, RAW_STOCK_PRICES, TableSpec,
 from quotemill.warehouse.run_log import RunLog
 from quotemill.warehouse.table import Table
 
+logger = logging.getLogger(__name__)
+
 LOAD_STEP = "load_prices"
 
 REJECTED_BARS = TableSpec(
@@ -107,6 +110,9 @@ def store_bars(warehouse: Warehouse, bars: DataFrame, run: Run, step: str) -> Pr
         afterwards.append(lambda: file_report(warehouse, STOCK_PRICES, per_ticker, run))
     concurrently(spark, *afterwards)
 
+    logger.info(
+        "%s: %d rows for %d tickers, %d rejected", step, rows_loaded, tickers_loaded, rows_rejected
+    )
     added = accepted.select(*RAW_STOCK_PRICES.columns)
     return PriceLoad(added, per_ticker, tickers_loaded, rows_loaded, rows_rejected)
 

@@ -1,10 +1,15 @@
 """Declared columns of the inputs and raw tables, as ordered name-to-SQL-type mappings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 Columns = Mapping[str, str]
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names as SQL identifiers."""
+    return [f"`{name}`" for name in names]
+
+
 def ddl(columns: Columns) -> str:
     """Render columns as a Spark DDL string."""
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())

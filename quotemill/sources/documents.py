@@ -4,7 +4,6 @@ A store is given as a DataFrame of `object_key`, `modified_at` and `body`: eithe
 table, or a folder read by `objects_in_folder`.
 """
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +30,7 @@ COMPANY_PROFILES = Dataset("company_profiles", JsonLayout(schemas.PROFILE_VALUES
 FINANCIAL_STATEMENTS = Dataset(
     "financial_statements", JsonLayout(schemas.STATEMENT_VALUES, is_array=True)
 )
+DATASETS = {each.name: each for each in (STOCK_PRICES, COMPANY_PROFILES, FINANCIAL_STATEMENTS)}
 
 
 def files_as_objects(files: DataFrame, root: str) -> DataFrame:
@@ -59,7 +59,7 @@ def objects_in_folder(spark: SparkSession, root: str, prefix: str = "") -> DataF
 
 def _addressed(objects: DataFrame, prefix: str) -> DataFrame:
     """Objects under `prefix` with the `ticker` and `run_date` of their key; null for stray keys."""
-    pattern = rf"^[^/]+/([^/]+)/([^/]+){re.escape('.json')}\z"
+    pattern = r"^[^/]+/([^/]+)/([^/]+)\.json\z"
     return (
         objects.where(F.col("object_key").startswith(prefix))
         .withColumn("run_date", F.regexp_extract("object_key", pattern, 2))

@@ -47,6 +47,26 @@ class UrlTransport:
             return None, None
 
 
+def price_library_transport(
+    request: Mapping[str, object], timeout: float
+) -> tuple[int | None, str | None]:
+    """Gets adjusted daily bars through the optional `yfinance` package on the executors."""
+    try:
+        import yfinance
+    except ImportError as missing:
+        raise RuntimeError("install yfinance on the executors, or give a price URL") from missing
+    try:
+        bars = yfinance.Ticker(request["ticker"]).history(
+            start=request["window_start"],
+            end=request["window_end"],
+            auto_adjust=True,
+            timeout=timeout,
+        )
+    except (OSError, yfinance.exceptions.YFException):
+        return None, None
+    return 200, json.dumps(bars.reset_index().to_dict("records"), default=str)
+
+
 @dataclass(frozen=True)
 class LiveProvider:
     """Sends requests in waves: all of them, then after a wait those that deserve a retry.

@@ -23,7 +23,8 @@ class TableSpec:
 
     `partition_by` maps each partition column to the SQL that derives it from a row. That must give
     a non-null int, unless it just names one of `columns`. Derived columns are hidden from readers.
-    `defaults` holds SQL for the columns that a write may leave out.
+    `defaults` holds SQL for the columns that a write may leave out. With `track_size`, every write
+    records the table's size in the catalog; Spark never broadcasts a partitioned table without it.
     """
 
     layer: str
@@ -32,6 +33,7 @@ class TableSpec:
     partition_by: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    track_size: bool = False
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -91,6 +93,7 @@ RAW_COMPANY_PROFILES = ticker_table(
     "raw_company_profiles",
     schemas.RAW_COMPANY_PROFILES,
     defaults=_audit_defaults(schemas.PROFILE_SOURCE),
+    track_size=True,
 )
 RAW_FINANCIAL_STATEMENTS = ticker_table(
     "raw",
@@ -120,6 +123,7 @@ DIM_COMPANY = ticker_table(
         "market_cap_tier": "string",
         **_LINEAGE,
     },
+    track_size=True,
 )
 FCT_STOCK_PRICES = bar_table(
     "marts",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotemill import paths
 from quotemill.operators.merges import conform
-from quotemill.schemas import Columns, ddl
+from quotemill.schemas import Columns, ddl, quoted
 from quotemill.warehouse.layout import TableSpec
 
 
@@ -176,7 +176,9 @@ class Table:
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         # Inserts match columns by position.
-        ordered = self._laid_out(self.with_defaults(rows)).select(*self.scan().columns)
+        ordered = self._laid_out(self.with_defaults(rows)).selectExpr(*quoted(self.scan().columns))
         ordered.write.insertInto(self.name, overwrite=overwrite)
+        if self.spec.track_size:
+            self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")
         # A stream's batches belong to a copy of the session with its own cache of file listings.
         self.spark.catalog.refreshTable(self.name)

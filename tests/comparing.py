@@ -1,10 +1,11 @@
 """Comparing Spark results with DuckDB's."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from quotemill.sources.snapshot import TABLES
@@ -20,28 +21,26 @@ def duckdb_table(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _sort_key(row: tuple) -> tuple:
-    """Exact values first, so that last-digit differences in floats cannot reorder rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.9g}" if isinstance(value, float) else "" for value in row]
-
-
-def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-10)
-    return left == right
-
-
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by exact columns first, so that last-digit differences cannot reorder rows."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the same columns, types and rows as the SQL's, in any row order."""
-    actual, expected = result.toArrow(), duckdb_table(sql, folder)
+    actual, expected = _in_order(result.toArrow()), _in_order(duckdb_table(sql, folder))
     found, wanted = ([(f.name, f.type) for f in table.schema] for table in (actual, expected))
     assert found == wanted, f"{found} != {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for row, expected_row in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same, row, expected_row)), f"{row} != {expected_row}"
+    for name, arrow_type in found:
+        left, right = actual[name], expected[name]
+        if pa.types.is_floating(arrow_type):
+            same = np.isclose(left.to_numpy(), right.to_numpy(), 1e-10, 1e-10, equal_nan=True)
+        else:
+            same = pc.equal(left, right).fill_null(True).to_numpy()
+        differing = np.flatnonzero(~same | (left.is_null().to_numpy() != right.is_null().to_numpy()))
+        assert not len(differing), (
+            f"{name} differs in {len(differing)} rows, first in"
+            f" {actual.take(differing[:1]).to_pylist()} != {expected.take(differing[:1]).to_pylist()}"
+        )
