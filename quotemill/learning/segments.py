@@ -9,6 +9,9 @@ from quotemill.session import checkpoint
 
 MIN_DAYS = 60
 
+# A trait that varies by less than this is the same for all tickers, and is left out.
+_ROUNDING_NOISE = 1e-9
+
 _TRAITS = {
     "mean_return_pct": "avg(return_pct)",
     "sd_return_pct": "stddev_samp(return_pct)",
@@ -26,10 +29,14 @@ def segment_tickers(returns: DataFrame, segments: int = 5, seed: int = 0) -> Dat
         .drop("n_days")
     )
     moments = traits.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _TRAITS)).first()
-    if moments[0][0] is None:
+    scores = [
+        (F.col(name) - mean) / spread
+        for name, (mean, spread) in zip(_TRAITS, moments)
+        if spread and spread > _ROUNDING_NOISE
+    ]
+    if not scores:
         return traits.withColumn("segment", F.lit(0))
 
-    scores = ((F.col(name) - mean) / (sd or 1.0) for name, (mean, sd) in zip(_TRAITS, moments))
     points = traits.withColumn("features", array_to_vector(F.array(*scores)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +52,7 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :folder",
                 args={"folder": folder},
             )
-            registered = self.spark.catalog.getDatabase(namespace).locationUri
+            registered = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
             if paths.qualified(self.spark, registered) != folder:
                 raise ValueError(f"{namespace} already belongs to the warehouse at {registered}")
             self._namespaces[layer] = namespace

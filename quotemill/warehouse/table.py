@@ -87,13 +87,7 @@ class Table:
         emptied = partitions - self.partitions_of(rows) if partitions else set()
         self._insert(rows, overwrite=True)
         for partition in sorted(emptied):
-            values = (part.split("=") for part in partition.split("/"))
-            target = ", ".join(f"{name} = '{value}'" for name, value in values)
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({target})"
-                f" SELECT * EXCEPT ({', '.join(self.spec.partition_by)})"
-                f" FROM {self.name} WHERE false"
-            )
+            self._clear(partition)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that `batch` falls in by `combine(their rows, batch)`.
@@ -155,6 +149,11 @@ class Table:
         )
         if has_files and partitioning:
             self.spark.catalog.recoverPartitions(self.name)
+            self._record_size()
+
+    def _record_size(self) -> None:
+        if self.spec.track_size:
+            self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")
 
     def _partition_name(self) -> Column:
         parts = ", ".join(f"'{name}=' || {name}" for name in self.spec.partition_by)
@@ -178,7 +177,12 @@ class Table:
         # Inserts match columns by position.
         ordered = self._laid_out(self.with_defaults(rows)).selectExpr(*quoted(self.scan().columns))
         ordered.write.insertInto(self.name, overwrite=overwrite)
-        if self.spec.track_size:
-            self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")
+        self._record_size()
         # A stream's batches belong to a copy of the session with its own cache of file listings.
         self.spark.catalog.refreshTable(self.name)
+
+    def _clear(self, partition: str) -> None:
+        values = dict(part.split("=") for part in partition.split("/"))
+        target = ", ".join(f"{name} = '{value}'" for name, value in values.items())
+        nulls = ", ".join("NULL" for name in self.scan().columns if name not in values)
+        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({target}) SELECT {nulls} LIMIT 0")
