@@ -1,11 +1,14 @@
 """Quotemill: a daily stock-market warehouse, from provider answers to tested marts, on PySpark."""
 
+import logging
 import sys
 
 from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
+logging.getLogger(__name__).addHandler(logging.NullHandler())
+
 # The few functions that run in Python workers travel with their tasks, so executors need no
 # installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -29,18 +29,16 @@ CLUSTER_SEARCH = CosineSearch(threshold=0.8, miss_rate=1e-12)
 
 def return_vectors(returns: DataFrame, min_days: int = MIN_VECTOR_DAYS) -> DataFrame:
     """Each varying ticker's returns, less their mean and scaled to length 1, as a sparse vector."""
-    total = "aggregate({}, 0D, (total, value) -> total + {})"
+    centred = """aggregate(`values`, 0D, (total, value) -> total + value,
+        total -> transform(`values`, value -> value - total / size(`values`)))"""
+    scaled = """aggregate(centred, 0D, (total, value) -> total + value * value,
+        total -> transform(centred, value -> value / sqrt(total)))"""
     return (
         histories(returns, "return_pct", min_days)
         .where("array_min(`values`) < array_max(`values`)")
-        # Exploding a single number makes Spark work it out once per row, not once per element.
-        .selectExpr("*", f"explode(array({total.format('`values`', 'value')} / size(dates))) AS mean")
-        .selectExpr("ticker", "dates", "transform(`values`, value -> value - mean) AS centred")
-        .selectExpr("*", f"explode(array(sqrt({total.format('centred', 'value * value')}))) AS norm")
+        .withColumn("centred", F.expr(centred))
         .selectExpr(
-            "ticker",
-            "transform(dates, date -> unix_date(date)) AS days",
-            "transform(centred, value -> value / norm) AS `values`",
+            "ticker", "transform(dates, date -> unix_date(date)) AS days", f"{scaled} AS `values`"
         )
     )
 

@@ -9,7 +9,8 @@ _MEMBERS = f"""(
 
 
 def _over_last(aggregate: str, n: int) -> str:
-    return f"if(row_number() OVER days >= {n}, {aggregate} OVER (days ROWS {n - 1} PRECEDING), NULL)"
+    sliding = f"{aggregate} OVER (days ROWS {n - 1} PRECEDING)"
+    return f"if(row_number() OVER days >= {n}, {sliding}, NULL)"
 
 
 def _correlation(left: str, right: str) -> str:

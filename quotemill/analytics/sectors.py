@@ -55,12 +55,12 @@ def monthly_cube(bars: DataFrame, profiles: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
     subtotals = (["sector", "market_cap_tier"], ["sector"], ["market_cap_tier"], [])
-    return cells.groupingSets(
-        [["month_start", *columns] for columns in subtotals], "month_start", *subtotals[0]
-    ).agg(
+    grains = [["month_start", *columns] for columns in subtotals]
+    totals = cells.groupingSets(grains, *grains[0]).agg(
         F.expr("array('sector_tier', 'sector', 'tier', 'all')[grouping_id()] AS grain"),
         *(F.sum(name).alias(name) for name in sums),
-    ).selectExpr(
+    )
+    return totals.selectExpr(
         "month_start",
         "grain",
         "sector",

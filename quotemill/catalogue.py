@@ -13,10 +13,10 @@ PACKAGES = ("sources", "models", "quality", "plans", "streaming", "analytics", "
 
 def queries_of(package: str) -> dict[str, Query]:
     """The public functions of a package's `queries` module that take a session and a folder."""
-    functions = inspect.getmembers(import_module(f"quotemill.{package}.queries"), inspect.isfunction)
+    module = import_module(f"quotemill.{package}.queries")
     return {
         name: function
-        for name, function in functions
+        for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
     }

@@ -38,7 +38,7 @@ from quotemill.sources.watchlist import watched_tickers
 from quotemill.streaming import loads, marts, monitors
 from quotemill.streaming.runner import arriving_documents, arriving_rows
 from quotemill.warehouse.environment import Warehouse
-from quotemill.warehouse.layout import RAW_COMPANY_PROFILES, RAW_STOCK_PRICES
+from quotemill.warehouse.layout import RAW_COMPANY_PROFILES, RAW_STOCK_PRICES, RAW_TABLES
 
 TESTS_FAILED = 1
 
@@ -157,7 +157,7 @@ def _trial(given: Invocation) -> None:
 def _import(given: Invocation) -> None:
     """replace the three raw tables by those of a snapshot folder"""
     snapshot = Snapshot(given.spark, given.options.snapshot)
-    tables = {name: snapshot.read(name) for name in maintenance.RAW_TABLES}
+    tables = {name: snapshot.read(name) for name in RAW_TABLES}
     maintenance.import_raw(given.warehouse, tables)
 
 
@@ -190,7 +190,7 @@ def _sample(given: Invocation) -> None:
     options, warehouse = given.options, given.warehouse
     if options.target == options.environment:
         raise SystemExit("the sample would replace its own source; choose another target")
-    source = {name: warehouse.table(spec).read() for name, spec in maintenance.RAW_TABLES.items()}
+    source = {name: warehouse.table(spec).read() for name, spec in RAW_TABLES.items()}
     target = warehouse.in_environment(options.target)
     _deliver(maintenance.copy_sample(source, target, options.share, options.seed), options.output)
 

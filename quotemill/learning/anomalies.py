@@ -1,12 +1,12 @@
 """Scores every stored bar by how far it lies from its ticker's normal bars.
 
 A bar gives a few signals, each of which a different kind of bad data disturbs. The median and
-spread of each signal are learned per ticker from its current bars; quartiles are used because the
+spread of each signal are learned per ticker from its current bars; quantiles are used because the
 bad bars are in the training data too. A bar's score is its largest distance, in robust standard
 deviations, over all signals.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_finite
@@ -24,18 +24,25 @@ ANOMALY_THRESHOLD = 10.0
 # A ticker with fewer bars is measured against the typical ticker instead of itself.
 MIN_BARS = 30
 
-_NEIGHBOURS = 2
-_IQR_PER_DEVIATION = 1.349
+# In a smaller sector, the median move could be the very bar that is being scored.
+_MIN_SECTOR_SIZE = 5
+
+# Days on either side that a bar is compared with. Few for closes, so that a split flags no bar.
+_CLOSE_REACH, _VOLUME_REACH = 2, 10
+
+# A normal distribution has this many deviations between its first and its last decile.
+_DECILE_RANGE = 2.563
 _MIN_SPREAD = 0.001
 
 _MOVE = "ln(close_price) - ln(open_price)"
+_RANGE = "ln(high_price) - ln(low_price)"
+_SPAN = f"ln(greatest({', '.join(PRICES)})) - ln(least({', '.join(PRICES)}))"
 _SIGNALS = {
     "move": f"{_MOVE} - coalesce(sector_move, 0)",
-    "range": "ln(high_price) - ln(low_price)",
-    "containment": "ln(greatest(open_price, close_price, high_price, low_price)) - ln(high_price)"
-    " + ln(low_price) - ln(least(open_price, close_price, high_price, low_price))",
+    "range": _RANGE,
+    "containment": f"{_SPAN} - ({_RANGE})",
     "level": "ln(close_price) - ln(coalesce(nearby_close, close_price))",
-    "volume": "ln(volume)",
+    "volume": "ln(volume) - ln(coalesce(nearby_volume, volume))",
 }
 
 
@@ -43,40 +50,66 @@ def _signal(sql: str) -> Column:
     return F.expr(f"if({is_finite(sql)}, {sql}, NULL)")
 
 
+def _quantile(ordered: str, share: float) -> str:
+    return f"get({ordered}, int(size({ordered}) * {share}))"
+
+
+def _sorted_around(value: str, reach: int) -> Column:
+    around = ticker_days().rowsBetween(-reach, reach)
+    return F.sort_array(F.collect_list(F.expr(value)).over(around))
+
+
 def _bars_in_context(raw_prices: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Current bars with the median close of the days around them and their sector's median move."""
-    bars = with_sector(current_bars(raw_prices), profiles)
-    sector_day = F.struct("sector", "trade_date").alias("sector_day")
-    sector_moves = bars.groupBy(sector_day).agg(
-        # In a small sector the median would be the very bar that is being judged.
-        F.when(F.count("*") >= 5, F.percentile_approx(_signal(_MOVE), 0.5, 100)).alias("sector_move")
+    """Current bars with their sector's median move and the medians of the days around them."""
+    bars = with_sector(current_bars(raw_prices), profiles).withColumn(
+        "sector_day", F.struct("sector", "trade_date")
     )
-    around = F.collect_list("close_price").over(ticker_days().rowsBetween(-_NEIGHBOURS, _NEIGHBOURS))
+    median_move = F.percentile_approx(_signal(_MOVE), 0.5, 100)
+    sector_moves = bars.groupBy("sector_day").agg(
+        F.when(F.count("*") >= _MIN_SECTOR_SIZE, median_move).alias("sector_move")
+    )
+    nearby = {
+        "closes": _sorted_around("close_price", _CLOSE_REACH),
+        "volumes": _sorted_around("if(volume > 0, volume, NULL)", _VOLUME_REACH),
+    }
     return (
-        bars.select("*", sector_day, F.sort_array(around).alias("around"))
-        .join(sector_moves, "sector_day")
+        bars.join(sector_moves, "sector_day")
+        .withColumns(nearby)
         .selectExpr(
-            *BAR_KEY, *PRICES, "volume", "sector_move", "around[size(around) DIV 2] AS nearby_close"
+            *BAR_KEY,
+            *PRICES,
+            "volume",
+            "sector_move",
+            f"{_quantile('closes', 0.5)} AS nearby_close",
+            f"{_quantile('volumes', 0.5)} AS nearby_volume",
         )
     )
 
 
 def _norms(bars: DataFrame) -> DataFrame:
     """Per ticker with enough bars, the `<signal>_centre` and `<signal>_spread` of each signal."""
-    quartiles = (
-        F.percentile_approx(_signal(sql), [0.25, 0.5, 0.75], 1000).alias(name)
-        for name, sql in _SIGNALS.items()
+    histories = (F.sort_array(F.collect_list(_signal(sql))).alias(n) for n, sql in _SIGNALS.items())
+    centres = (f"{_quantile(name, 0.5)} AS {name}_centre" for name in _SIGNALS)
+    spreads = (
+        f"({_quantile(name, 0.9)} - {_quantile(name, 0.1)}) / {_DECILE_RANGE} AS {name}_spread"
+        for name in _SIGNALS
     )
     return (
         bars.groupBy("ticker")
-        .agg(F.count("*").alias("n_bars"), *quartiles)
+        .agg(F.count("*").alias("n_bars"), *histories)
         .where(F.col("n_bars") >= MIN_BARS)
-        .selectExpr(
-            "ticker",
-            *(f"`{name}`[1] AS {name}_centre" for name in _SIGNALS),
-            *(f"(`{n}`[2] - `{n}`[0]) / {_IQR_PER_DEVIATION} AS {n}_spread" for n in _SIGNALS),
-        )
+        .selectExpr("ticker", *centres, *spreads)
+    )
+
+
+def _distance(signal: str, typical: Row) -> Column:
+    centre, spread = (
+        F.coalesce(measure, F.lit(typical[measure]))
+        for measure in (f"{signal}_centre", f"{signal}_spread")
     )
+    offset = _signal(_SIGNALS[signal]) - F.coalesce(centre, F.lit(0))
+    score = F.least(F.abs(offset) / F.greatest(spread, F.lit(_MIN_SPREAD)), F.lit(MAX_SCORE))
+    return F.struct(score.alias("anomaly_score"), F.lit(signal).alias("signal"))
 
 
 def score_bars(raw_prices: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -86,28 +119,12 @@ def score_bars(raw_prices: DataFrame, profiles: DataFrame) -> DataFrame:
     measures = norms.drop("ticker").columns
     typical = norms.agg(*(F.percentile_approx(name, 0.5).alias(name) for name in measures)).first()
 
-    def distance(name: str) -> Column:
-        centre, spread = (
-            F.coalesce(measure, F.lit(typical[measure]))
-            for measure in (f"{name}_centre", f"{name}_spread")
-        )
-        value = _signal(_SIGNALS[name])
-        deviations = F.abs(value - F.coalesce(centre, value)) / F.greatest(spread, F.lit(_MIN_SPREAD))
-        score = F.least(deviations, F.lit(MAX_SCORE))
-        return F.struct(score.alias("anomaly_score"), F.lit(name).alias("signal"))
-
-    context = bars.select(*BAR_KEY, "sector_move", "nearby_close")
     spread_by = ["trade_date", "_loaded_at", "volume"]
-    rows = lookup_join(raw_prices, norms, ["ticker"], "left", spread_by)
+    rows = lookup_join(raw_prices, bars.drop(*PRICES, "volume"), BAR_KEY, "left", spread_by)
+    worst = F.greatest(*(_distance(signal, typical) for signal in _SIGNALS))
+    loaded_at = F.col("_loaded_at").alias("loaded_at")
     return (
-        lookup_join(rows, context, BAR_KEY, "left", spread_by)
-        .withColumn("worst", F.greatest(*map(distance, _SIGNALS)))
-        .selectExpr(
-            *BAR_KEY,
-            *PRICES,
-            "volume",
-            "_loaded_at AS loaded_at",
-            "worst.*",
-            f"worst.anomaly_score > {ANOMALY_THRESHOLD} AS is_anomaly",
-        )
+        lookup_join(rows, norms, ["ticker"], "left", spread_by)
+        .select(*BAR_KEY, *PRICES, "volume", loaded_at, F.inline(F.array(worst)))
+        .withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_THRESHOLD)
     )

@@ -25,7 +25,7 @@ _TICKERS_AT_ONCE = 256
 
 
 def _carry(inflow: np.ndarray, beta: np.ndarray, first: float) -> np.ndarray:
-    """The series that starts at `first` and goes on as yesterday's inflow plus beta times itself."""
+    """From `first` on, each value is the previous inflow plus beta times the previous value."""
     series = np.empty_like(inflow)
     series[0] = first
     for day in range(1, len(series)):

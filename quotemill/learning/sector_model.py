@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.learning.evaluation import Evaluated
+from quotemill.operators.joins import lookup_join
 from quotemill.operators.ordering import running_totals
 from quotemill.session import checkpoint
 
@@ -70,8 +71,9 @@ def propose_sectors(returns: DataFrame, profiles: DataFrame) -> Evaluated:
     training = labelled.where("split = 'train'")
     commonest = training.groupBy("known_sector").count().orderBy(F.desc("count"), "known_sector")
     fallback = F.lit((commonest.first() or [None])[0]).cast("string")
+    centroids = checkpoint(_centroids(moves, training))
     nearest = (
-        moves.join(_centroids(moves, training), "trade_date")
+        lookup_join(moves, centroids, ["trade_date"], "inner", spread_by=["ticker"])
         .groupBy("ticker", "sector")
         .agg(F.expr("sum(move * weight) AS likeness"))
         .groupBy("ticker")

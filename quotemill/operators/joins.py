@@ -17,10 +17,24 @@ _MAX_HOT_KEYS = 200
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
+def _measured_bytes(rows: DataFrame) -> int:
+    widths = [str(8 * (1 + len(rows.columns)))] + [
+        f"coalesce(octet_length(string(`{name}`)), 0)"
+        for name, sql_type in rows.dtypes
+        if sql_type.startswith(("string", "binary", "array", "map", "struct"))
+    ]
+    return rows.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Spark's estimate is free, but far too high after a join. Rows that fail it are measured, which
+    costs much less than shuffling a large table for nothing.
+    """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return limit > 0 and (estimate <= limit or _measured_bytes(rows) <= limit)
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -4,7 +4,7 @@ All are idempotent: applying a batch twice equals applying it once. Keys match b
 unless stated otherwise, so stored rows with a null key are never touched.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from quotemill.operators.joins import lookup_join
 from quotemill.schemas import Columns, quoted
 
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def _join_stored(stored: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     return lookup_join(stored, lookup, keys, how, spread_by=stored.columns)

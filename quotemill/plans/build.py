@@ -12,7 +12,7 @@ from quotemill.models.staging import STG_COMPANY_PROFILES, STG_STOCK_PRICES, Sta
 from quotemill.plans.facts import update_fact
 from quotemill.plans.screening import screen_prices, screen_profiles
 from quotemill.quality.rules import RowRule, Rule, count_failures
-from quotemill.quality.suite import standard_suite
+from quotemill.quality.suite import Suite, standard_suite
 from quotemill.run import Run
 from quotemill.session import concurrently, small_frame
 from quotemill.warehouse.environment import Warehouse
@@ -90,10 +90,10 @@ def build(
     prices = _publish(warehouse, STG_STOCK_PRICES, price_source)
     profiles = _publish(warehouse, STG_COMPANY_PROFILES, profile_source)
 
-    def model(name: str, rows: Callable[[], DataFrame], upstream: Sequence[Node] = ()):
+    def mart(name: str, write: Callable[[], DataFrame], upstream: Sequence[Node]) -> list[Node]:
         if options.gate and not BuildResult(upstream).passed:
-            return lambda: _skipped(name, suite[name])
-        return lambda: _tested(name, rows(), suite[name])
+            return _skipped(name, suite)
+        return _tested(name, write(), suite)
 
     def write_dimension() -> DataFrame:
         return warehouse.replace(DIM_COMPANY, company_dimension(profiles))
@@ -110,21 +110,27 @@ def build(
 
     of_prices, of_profiles = concurrently(
         spark,
-        model(STG_STOCK_PRICES.name, lambda: prices),
-        model(STG_COMPANY_PROFILES.name, lambda: profiles),
+        lambda: _tested(STG_STOCK_PRICES.name, prices, suite),
+        lambda: _tested(STG_COMPANY_PROFILES.name, profiles, suite),
     )
     of_dimension, of_fact = concurrently(
         spark,
-        model(DIM_COMPANY.name, write_dimension, upstream=of_profiles),
-        model(FCT_STOCK_PRICES.name, write_fact, upstream=of_prices + of_profiles),
+        lambda: mart(DIM_COMPANY.name, write_dimension, upstream=of_profiles),
+        lambda: mart(FCT_STOCK_PRICES.name, write_fact, upstream=of_prices + of_profiles),
     )
-    nodes += of_prices + of_profiles + of_dimension + of_fact
+    result = BuildResult(nodes + of_prices + of_profiles + of_dimension + of_fact)
+    _record(warehouse, result, run)
+    return result
 
-    results = run.dated(small_frame(spark, nodes, NODE_COLUMNS))
-    warehouse.table(BUILD_RESULTS).replace_partitions(set(), results)
-    for node in nodes:
+
+def _record(warehouse: Warehouse, result: BuildResult, run: Run) -> None:
+    """Log the result, and store it in place of any earlier one of the same day."""
+    rows = run.dated(small_frame(warehouse.spark, result.nodes, NODE_COLUMNS))
+    warehouse.table(BUILD_RESULTS).replace_partitions(rows)
+    for node in result.nodes:
         logger.log(logging.WARNING if node.status == "fail" else logging.INFO, "%s: %s (%s)", *node)
-    return BuildResult(nodes)
+    if not result.passed:
+        logger.error("the build failed %d tests", len(result.failed_tests))
 
 
 def _sources(
@@ -152,15 +158,16 @@ def _test_name(model: str, rule: Rule) -> str:
     return f"{model}.{rule.column}.{rule.test}"
 
 
-def _tested(model: str, rows: DataFrame, rules: Sequence[Rule]) -> list[Node]:
-    counts = count_failures(rows, [_EVERY_ROW, *rules]).collect()
+def _tested(model: str, rows: DataFrame, suite: Suite) -> list[Node]:
+    counts = count_failures(rows, [_EVERY_ROW, *suite[model]]).collect()
     found = {(row.test, row.column_name): row.failures for row in counts}
     nodes = [Node(model, "built", found[_EVERY_ROW.test, _EVERY_ROW.column])]
-    for rule in rules:
+    for rule in suite[model]:
         failures = found[rule.test, rule.column]
         nodes.append(Node(_test_name(model, rule), "fail" if failures else "pass", failures))
     return nodes
 
 
-def _skipped(model: str, rules: Sequence[Rule]) -> list[Node]:
-    return [Node(name, "skipped") for name in (model, *(_test_name(model, r) for r in rules))]
+def _skipped(model: str, suite: Suite) -> list[Node]:
+    tests = [_test_name(model, rule) for rule in suite[model]]
+    return [Node(name, "skipped") for name in (model, *tests)]

@@ -5,7 +5,6 @@ reported, and does not hold up the others.
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import first_overlong
-from quotemill.operators.merges import replace_groups, upsert
+from quotemill.operators.merges import Merge, replace_groups, upsert
 from quotemill.plans.load_report import file_report
 from quotemill.run import Run
 from quotemill.session import checkpoint, concurrently
@@ -70,6 +69,7 @@ def _validated(answers: DataFrame, dataset: Dataset) -> DataFrame:
     """Each answer's report entry and records. One over-long value rejects the whole answer."""
     in_records = f"transform(records, record -> {first_overlong(dataset.layout.columns, 'record')})"
     overlong = f"coalesce({first_overlong(['ticker'])}, array_min({in_records}))"
+    failure = "coalesce('http_' || last_status, 'no_answer')"
     return (
         answers.withColumn("reason", F.expr(f"if(outcome = 'ok', {overlong} || '_too_long', NULL)"))
         .withColumn(
@@ -78,7 +78,7 @@ def _validated(answers: DataFrame, dataset: Dataset) -> DataFrame:
         .selectExpr(
             "ticker",
             "status",
-            "if(status = 'failed', coalesce('http_' || last_status, 'no_answer'), reason) AS reason",
+            f"if(status = 'failed', {failure}, reason) AS reason",
             "bigint(if(status = 'loaded', size(records), 0)) AS rows_loaded",
             "bigint(if(status = 'rejected', size(records), 0)) AS rows_rejected",
             "records",
@@ -91,7 +91,7 @@ def _store(
     answers: DataFrame,
     dataset: Dataset,
     spec: TableSpec,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    combine: Merge,
     run: Run,
 ) -> CompanyLoad:
     table = warehouse.table(spec)

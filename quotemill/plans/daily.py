@@ -80,6 +80,7 @@ def trial_fetch(
         lambda: fetch(profiles, requests, PROFILE_PAYLOAD),
         lambda: fetch(statements, requests, STATEMENT_PAYLOAD),
     )
+    datasets = (STOCK_PRICES, COMPANY_PROFILES, FINANCIAL_STATEMENTS)
     outcomes = (
         answered.select(
             F.lit(dataset.name).alias("dataset"),
@@ -89,6 +90,6 @@ def trial_fetch(
             "last_status",
             F.coalesce(F.array_size("records"), F.lit(0)).alias("n_records"),
         )
-        for dataset, answered in zip((STOCK_PRICES, COMPANY_PROFILES, FINANCIAL_STATEMENTS), answers)
+        for dataset, answered in zip(datasets, answers)
     )
     return reduce(DataFrame.unionByName, outcomes)

@@ -42,6 +42,20 @@ LOAD_WINDOWS = f"""
     LEFT JOIN (SELECT ticker, max(trade_date) AS last_trade_date FROM raw_stock_prices GROUP BY 1)
         USING (ticker)"""
 
+FETCH_PRICES = f"""
+    SELECT ticker, window_start, {RUN_DATE} AS window_end, * EXCLUDE (ticker, window_start)
+    FROM (SELECT *, {_start_after("raw_stock_prices")} AS window_start FROM ({NORMALIZE_PRICES}))
+    WHERE ticker IN {WATCHED} AND trade_date >= window_start AND trade_date < window_end"""
+
+FIRST_LOAD_REPORT = f"""
+    SELECT 'stock_prices' AS dataset, ticker,
+        if(count(reason) = count(*), 'rejected', 'loaded') AS status, min(reason) AS reason,
+        count(*) - count(reason) AS rows_loaded, count(reason) AS rows_rejected,
+        {RUN_DATE} AS run_date
+    FROM ({NORMALIZE_PRICES})
+    WHERE ticker IN {WATCHED} AND trade_date >= DATE '2024-03-10' AND trade_date < {RUN_DATE}
+    GROUP BY ticker"""
+
 INGEST_PRICES = f"FROM raw_stock_prices UNION ALL {_price_batch(_start_after('raw_stock_prices'))}"
 
 INGEST_PRICES_FIRST_LOAD = _price_batch("DATE '2024-03-10'")

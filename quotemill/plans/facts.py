@@ -43,9 +43,10 @@ def update_fact(
 
     log.started(BUILD_STEP, run, watermark)
     if lookback_days and not full_refresh:
-        start = watermark - timedelta(lookback_days - 1) if watermark else date.min
-        recent = model(traded_since(raw_prices, start).where(HAS_KEY))
-        table.merge(recent, partial(replace_groups, keys=BAR_KEY))
+        recent = raw_prices.where(HAS_KEY)
+        if watermark:
+            recent = traded_since(recent, watermark - timedelta(lookback_days - 1))
+        table.merge(model(recent), partial(replace_groups, keys=BAR_KEY))
     elif watermark:
         start = watermark + timedelta(1)
         _replace_from(table, start, model(traded_since(raw_prices, start)))
@@ -63,10 +64,14 @@ def _watermark(table: Table, log: RunLog) -> date | None:
 
 
 def _replace_from(table: Table, start: date, rows: DataFrame) -> None:
-    """Store rows dated from `start` on. Only a broken-off build can have left any to replace."""
+    """Merge in rows dated from `start` on.
+
+    After a whole build no stored ticker and date can match them, so the merge is a plain append.
+    Only a broken-off build leaves rows in that range, and those are replaced.
+    """
     if months := table.partitions_of(traded_since(table.scan(), start)):
         months |= table.partitions_of(rows)
         kept = table.read(months).where(F.col("trade_date") < start)
-        table.replace_partitions(months, kept.unionByName(rows))
+        table.replace_partitions(kept.unionByName(rows), also=months)
     else:
         table.append(rows)

@@ -23,16 +23,12 @@ from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import (
     BAR_KEY,
     RAW_COMPANY_PROFILES,
-    RAW_FINANCIAL_STATEMENTS,
     RAW_STOCK_PRICES,
+    RAW_TABLES,
     TableSpec,
     bar_table,
 )
 
-RAW_TABLES = {
-    spec.name: spec for spec in (RAW_STOCK_PRICES, RAW_COMPANY_PROFILES, RAW_FINANCIAL_STATEMENTS)
-}
-
 COMPACTED_PRICES = bar_table(
     "staging",
     "compacted_stock_prices",

@@ -78,17 +78,10 @@ def store_bars(warehouse: Warehouse, bars: DataFrame, run: Run, step: str) -> Pr
 
     Bars with a `reason` go to quarantine instead. An empty batch changes nothing.
     """
-    spark, table, log = warehouse.spark, warehouse.table(RAW_STOCK_PRICES), RunLog(warehouse)
-    batch = checkpoint(bars)
+    table, batch = warehouse.table(RAW_STOCK_PRICES), checkpoint(bars)
     accepted = table.with_defaults(run.stamp(batch.where("reason IS NULL")))
-    per_ticker = batch.groupBy("ticker").agg(
-        F.expr("if(every(reason IS NOT NULL), 'rejected', 'loaded') AS status"),
-        F.min("reason").alias("reason"),
-        F.expr("count_if(reason IS NULL) AS rows_loaded"),
-        F.count("reason").alias("rows_rejected"),
-        F.min("window_start").alias("window_start"),
-    )
-    tickers_loaded, rows_loaded, rows_rejected, earliest = per_ticker.selectExpr(
+    per_ticker = _outcomes(batch)
+    tickers, loaded, rejected, earliest = per_ticker.selectExpr(
         "count_if(rows_loaded > 0)",
         "coalesce(sum(rows_loaded), 0)",
         "coalesce(sum(rows_rejected), 0)",
@@ -96,25 +89,35 @@ def store_bars(warehouse: Warehouse, bars: DataFrame, run: Run, step: str) -> Pr
     ).first()
 
     afterwards = []
-    if rows_loaded:
+    if loaded:
+        archive, log = Archive(warehouse, STOCK_PRICES), RunLog(warehouse)
+        # An entry changes by range too, or a day's second load would erase the first one's backup.
         concurrently(
-            spark,
-            lambda: Archive(warehouse, STOCK_PRICES).write(accepted, run),
+            warehouse.spark,
+            lambda: archive.write(accepted, run, partial(replace_range, **_RANGE)),
             lambda: log.started(step, run),
         )
         _replace_stored_range(table, accepted, earliest)
-        afterwards.append(lambda: log.completed(step, run, rows_loaded))
-    if rows_rejected:
+        afterwards.append(lambda: log.completed(step, run, loaded))
+    if rejected:
         afterwards.append(lambda: _quarantine(warehouse, batch.where("reason IS NOT NULL"), run))
-    if rows_loaded or rows_rejected:
+    if loaded or rejected:
         afterwards.append(lambda: file_report(warehouse, STOCK_PRICES, per_ticker, run))
-    concurrently(spark, *afterwards)
+    concurrently(warehouse.spark, *afterwards)
+
+    logger.info("%s: %d rows for %d tickers, %d rejected", step, loaded, tickers, rejected)
+    return PriceLoad(accepted.select(*table.spec.columns), per_ticker, tickers, loaded, rejected)
 
-    logger.info(
-        "%s: %d rows for %d tickers, %d rejected", step, rows_loaded, tickers_loaded, rows_rejected
+
+def _outcomes(batch: DataFrame) -> DataFrame:
+    """The report entry of each ticker that the provider had bars for."""
+    return batch.groupBy("ticker").agg(
+        F.min("window_start").alias("window_start"),
+        F.expr("if(every(reason IS NOT NULL), 'rejected', 'loaded') AS status"),
+        F.min("reason").alias("reason"),
+        F.expr("count_if(reason IS NULL) AS rows_loaded"),
+        F.count("reason").alias("rows_rejected"),
     )
-    added = accepted.select(*RAW_STOCK_PRICES.columns)
-    return PriceLoad(added, per_ticker, tickers_loaded, rows_loaded, rows_rejected)
 
 
 def _load_from(
@@ -149,6 +152,6 @@ def _replace_stored_range(table: Table, batch: DataFrame, earliest: date) -> Non
     superseded = rows_in_range(traded_since(table.scan(), earliest), batch, **_RANGE)
     if months := table.partitions_of(superseded):
         months |= table.partitions_of(batch)
-        table.replace_partitions(months, replace_range(table.read(months), batch, **_RANGE))
+        table.replace_partitions(replace_range(table.read(months), batch, **_RANGE), also=months)
     else:
         table.append(batch)

@@ -14,8 +14,9 @@ from quotemill.plans.build import NODE_COLUMNS, BuildOptions, build
 from quotemill.plans.companies import load_profiles, load_statements
 from quotemill.plans.daily import Providers, run_daily
 from quotemill.plans.facts import update_fact
+from quotemill.plans.load_report import LOAD_REPORT
 from quotemill.plans.restore import mark_latest, read_documents, restore
-from quotemill.plans.windows import compare_windows
+from quotemill.plans.windows import compare_windows, latest_trade_date, shared_windows, start_after
 from quotemill.run import Run
 from quotemill.session import concurrently, small_frame
 from quotemill.sources.documents import (
@@ -24,6 +25,7 @@ from quotemill.sources.documents import (
     STOCK_PRICES,
     Dataset,
 )
+from quotemill.sources.payloads import normalize_bars
 from quotemill.sources.providers import RecordedPriceFeed, RecordedProvider
 from quotemill.sources.snapshot import DEFAULT_RUN, Snapshot
 from quotemill.sources.watchlist import labelled_tickers
@@ -33,6 +35,7 @@ from quotemill.warehouse.layout import (
     RAW_COMPANY_PROFILES,
     RAW_FINANCIAL_STATEMENTS,
     RAW_STOCK_PRICES,
+    RAW_TABLES,
     TableSpec,
 )
 
@@ -77,6 +80,13 @@ def load_windows(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> Da
     return compare_windows(labelled_tickers(snapshot.read("watchlist")), snapshot.prices, run)
 
 
+def fetch_prices(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """A dry run of the daily load: the bars it would get, with a `reason` on those it rejects."""
+    snapshot = Snapshot(spark, folder)
+    start = start_after(latest_trade_date(snapshot.prices), run)
+    return normalize_bars(_feed(snapshot).bars(shared_windows(snapshot.tickers, start, run)))
+
+
 def ingest_prices(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The raw price table after one daily load."""
     snapshot = Snapshot(spark, folder)
@@ -92,6 +102,13 @@ def ingest_prices_first_load(spark: SparkSession, folder: str, run: Run = DEFAUL
     return warehouse.table(RAW_STOCK_PRICES).read()
 
 
+def first_load_report(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The stored report of a new environment's first price load: rows per ticker, and rejects."""
+    snapshot, warehouse = Snapshot(spark, folder), Warehouse.sandbox(spark)
+    prices.load_prices(warehouse, _feed(snapshot), snapshot.tickers, run)
+    return warehouse.table(LOAD_REPORT).read().drop("logged_at")
+
+
 def scheduled_price_runs(
     spark: SparkSession, folder: str, run_dates: Sequence[date] = DEFAULT_SCHEDULE
 ) -> DataFrame:
@@ -180,7 +197,8 @@ def _fact_built_on(snapshot: Snapshot, day: date) -> Warehouse:
     """A sandbox whose fact was built from the raw rows that had been loaded before `day`."""
     warehouse = Warehouse.sandbox(snapshot.spark)
     known = snapshot.prices.where(F.col("_loaded_at").cast("date") < day)
-    warehouse.replace(FCT_STOCK_PRICES, fact_from_raw(known, snapshot.profiles))
+    model = partial(fact_from_raw, raw_profiles=snapshot.profiles)
+    update_fact(warehouse, known, model, Run(day), full_refresh=True)
     return warehouse
 
 
@@ -229,7 +247,7 @@ def repair_adjusted_history(spark: SparkSession, folder: str, run: Run = DEFAULT
 def dev_sample(spark: SparkSession, folder: str, share: float = 0.1, seed: int = 0) -> DataFrame:
     """The companies drawn for a development environment, with the rows copied for each."""
     snapshot = Snapshot(spark, folder)
-    source = {name: snapshot.read(name) for name in maintenance.RAW_TABLES}
+    source = {name: snapshot.read(name) for name in RAW_TABLES}
     return maintenance.copy_sample(source, Warehouse.sandbox(spark), share, seed)
 
 

@@ -67,12 +67,12 @@ def _screen(
     columns = ", ".join(f"raw.{name}" for name in spec.columns)
     # A stored view has to be SQL, so this spells out what `lookup_join` does for DataFrames.
     salts = 1 if fits_broadcast(spark.sql(listed)) else BLIND_SALTS
-    judged = f"""
+    marked = f"""
         SELECT raw.*, {fault} AS reason
         FROM {warehouse.table(spec).name} AS raw
         LEFT JOIN (SELECT ticker, explode(sequence(0, {salts - 1})) AS salt FROM ({listed})) listed
             ON raw.ticker = listed.ticker AND pmod(hash({columns}), {salts}) = listed.salt"""
-    sound = f"SELECT * EXCEPT (reason) FROM ({judged}) WHERE reason IS NULL"
+    sound = f"SELECT * EXCEPT (reason) FROM ({marked}) WHERE reason IS NULL"
     view = warehouse.publish_view("staging", f"screened_{spec.name}", sound)
-    faulty = warehouse.replace(quarantine, spark.sql(judged).where("reason IS NOT NULL"))
+    faulty = warehouse.replace(quarantine, spark.sql(marked).where("reason IS NOT NULL"))
     return Screening(view, quarantine.name, faulty.count())

@@ -10,6 +10,11 @@ from quotemill.run import Run
 FIRST_LOAD_DAYS = 730
 
 
+def latest_trade_date(stored: DataFrame) -> date | None:
+    """The greatest trade date of any ticker. For a warehouse table, `Table.latest` reads less."""
+    return stored.agg(F.max("trade_date")).first()[0]
+
+
 def start_after(latest: date | None, run: Run) -> date:
     """The day after the latest stored date, or two years back if nothing is stored."""
     return latest + timedelta(1) if latest else run.run_date - timedelta(FIRST_LOAD_DAYS)
@@ -31,7 +36,7 @@ def own_windows(tickers: DataFrame, stored: DataFrame, run: Run) -> DataFrame:
 
 def compare_windows(tickers: DataFrame, stored: DataFrame, run: Run) -> DataFrame:
     """Both windows of each ticker, and the days of its history that the shared one would miss."""
-    shared_start = F.lit(start_after(stored.agg(F.max("trade_date")).first()[0], run))
+    shared_start = F.lit(start_after(latest_trade_date(stored), run))
     return own_windows(tickers, stored, run).select(
         *tickers.columns,
         "last_trade_date",

@@ -3,16 +3,18 @@
 Each aggregates raw rows before any window or join, so a heavily polled ticker stays spread out.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.market import HAS_KEY
-from quotemill.functions.numbers import is_finite
+from quotemill.functions.numbers import is_finite, is_finite_positive
 from quotemill.models.current import IS_USABLE_BAR
 from quotemill.operators.timeseries import all_days, market_days, ticker_days
 from quotemill.operators.versions import keep_greatest
+from quotemill.run import Run
 from quotemill.schemas import PRICES
 from quotemill.warehouse.layout import BAR_KEY
 
@@ -22,6 +24,9 @@ LATE_AFTER_DAYS = 4
 # Prices are stored to six places; closer values than this are the same price.
 CLOSE_TOLERANCE = 0.0000015
 
+# An overnight step counts as a split if it is this close to a whole ratio.
+SPLIT_TOLERANCE = 0.1
+
 
 def repeated_bars(raw_prices: DataFrame) -> DataFrame:
     """Bars stored more than once. `n_versions` is 1 for plain copies and more for conflicts."""
@@ -61,7 +66,7 @@ def inconsistent_bars(raw_prices: DataFrame) -> DataFrame:
 def coverage(
     tickers: DataFrame, raw_prices: DataFrame, raw_profiles: DataFrame, raw_statements: DataFrame
 ) -> DataFrame:
-    """For every ticker known anywhere: is it watched, what is stored, and how stale are its bars."""
+    """For every known ticker: whether it is watched, what is stored, and how stale it is."""
     sightings = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         [
@@ -91,6 +96,49 @@ def coverage(
     return known.join(staleness, "last_trade_date", "left").select(*known.columns, "days_behind")
 
 
+def freshness(raw_tables: Mapping[str, DataFrame], run: Run) -> DataFrame:
+    """Per raw table and source: its size, newest date and load, and the days since that load."""
+
+    def summary(name: str, rows: DataFrame) -> DataFrame:
+        dated_by = next((c for c in ("trade_date", "fiscal_date") if c in rows.columns), "NULL")
+        return rows.groupBy(
+            F.lit(name).alias("table_name"), F.col("_source").alias("source_system")
+        ).agg(
+            F.count("*").alias("n_rows"),
+            F.expr(f"max(date({dated_by})) AS high_watermark"),
+            F.max("_loaded_at").alias("last_loaded_at"),
+        )
+
+    idle = F.datediff(F.lit(run.run_date), F.col("last_loaded_at").cast("date"))
+    summaries = reduce(DataFrame.unionByName, map(summary, raw_tables, raw_tables.values()))
+    return summaries.withColumn("days_since_load", idle)
+
+
+def split_steps(bars: DataFrame) -> DataFrame:
+    """Days on which a history steps by a whole ratio and stays there, as after a stock split.
+
+    Prices are adjusted when they are fetched, so a later split leaves such a step. This finds it
+    without asking the provider. `shares_per_old` is 2 for two-for-one and 0.1 for one-for-ten.
+    """
+    days = ticker_days()
+    before = F.lag("close_price").over(days)
+    step = before / F.when(F.expr(is_finite_positive("open_price")), F.col("open_price"))
+    # The step must also lie between the closes around it, which a single bad bar's would not.
+    wider_step = F.lag("close_price", 2).over(days) / F.lead("close_price").over(days)
+    return (
+        bars.withColumns({"previous_close": before, "step": step, "wider_step": wider_step})
+        .where("abs(ln(wider_step) - ln(step)) < abs(ln(step)) / 2")
+        .withColumn("size", F.expr("greatest(step, try_divide(1, step))"))
+        .where(f"rint(size) >= 2 AND abs(size - rint(size)) <= {SPLIT_TOLERANCE} * rint(size)")
+        .selectExpr(
+            *BAR_KEY,
+            "previous_close",
+            "open_price",
+            "if(step > 1, rint(size), 1 / rint(size)) AS shares_per_old",
+        )
+    )
+
+
 def load_history(raw_prices: DataFrame) -> DataFrame:
     """Per load day and source: rows and tickers loaded, late arrivals and reloads of known bars."""
     load = ["load_date", "source_system"]

@@ -1,6 +1,7 @@
 """This package's queries stated in DuckDB SQL, which the tests compare them with."""
 
 from quotemill.models.duckdb_sql import (
+    BARS,
     CLOSES,
     USABLE_BARS,
     fact,
@@ -127,6 +128,31 @@ UNIVERSE_COVERAGE = f"""
         FULL JOIN statements USING (ticker)
     WHERE ticker IS NOT NULL"""
 
+SOURCE_FRESHNESS = """
+    SELECT table_name, _source AS source_system, count(*) AS n_rows, max(day) AS high_watermark,
+        max(_loaded_at) AS last_loaded_at,
+        (DATE '2026-03-10' - last_loaded_at::DATE)::INT AS days_since_load
+    FROM (
+        SELECT 'raw_stock_prices' AS table_name, _source, _loaded_at, trade_date AS day
+            FROM raw_stock_prices
+        UNION ALL SELECT 'raw_company_profiles', _source, _loaded_at, NULL FROM raw_company_profiles
+        UNION ALL SELECT 'raw_financial_statements', _source, _loaded_at, fiscal_date
+            FROM raw_financial_statements)
+    GROUP BY table_name, _source"""
+
+UNADJUSTED_SPLITS = f"""
+    WITH steps AS (
+        SELECT *, lag(close_price) OVER days AS previous_close,
+            if(isfinite(open_price) AND open_price > 0, previous_close / open_price, NULL) AS step,
+            lag(close_price, 2) OVER days / lead(close_price) OVER days AS wider_step
+        FROM {BARS} WINDOW days AS (PARTITION BY ticker ORDER BY trade_date)),
+    sized AS (SELECT *, exp(abs(ln(step))) AS size, round(size) AS whole FROM steps)
+    SELECT ticker, trade_date, previous_close, open_price,
+        if(step > 1, whole, 1 / whole) AS shares_per_old
+    FROM sized
+    WHERE whole >= 2 AND size / whole BETWEEN 0.9 AND 1.1
+        AND wider_step > step / sqrt(size) AND wider_step < step * sqrt(size)"""
+
 LOAD_AUDIT = """
     SELECT _loaded_at::DATE AS load_date, _source AS source_system, count(*) AS n_rows,
         count(DISTINCT ticker) AS n_tickers, count(*) FILTER (delay > 4) AS late_rows,

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.models.current import current_closes
+from quotemill.models.current import current_bars, current_closes
 from quotemill.models.marts import company_dimension, fact_from_raw, price_fact
 from quotemill.models.staging import STG_COMPANY_PROFILES, STG_STOCK_PRICES
 from quotemill.quality import audits, suite
+from quotemill.run import Run
 from quotemill.sources.documents import STOCK_PRICES, document_items, parse_documents
-from quotemill.sources.snapshot import Snapshot
+from quotemill.sources.snapshot import DEFAULT_RUN, Snapshot
+from quotemill.warehouse.layout import RAW_TABLES
 
 
 def _under_test(
@@ -75,6 +77,17 @@ def universe_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_freshness(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """How far each raw table reaches, and how long ago each of its sources last delivered."""
+    snapshot = Snapshot(spark, folder)
+    return audits.freshness({name: snapshot.read(name) for name in RAW_TABLES}, run)
+
+
+def unadjusted_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """The steps that stock splits have left in stored histories."""
+    return audits.split_steps(current_bars(Snapshot(spark, folder).prices, through="open_price"))
+
+
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every past price load with its late arrivals and reloads."""
     return audits.load_history(Snapshot(spark, folder).prices)

@@ -12,12 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.merges import replace_groups
+from quotemill.operators.merges import Merge, replace_groups
 from quotemill.run import Run
 from quotemill.sources.documents import Dataset
 from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import BY_RUN_DATE, BY_TICKER_BUCKET, TableSpec
 
+_REPLACE_ENTRIES = partial(replace_groups, keys=["ticker"])
+
 
 class Archive:
     """One dataset's entries in an environment's archive."""
@@ -36,9 +38,12 @@ class Archive:
             )
         )
 
-    def write(self, records: DataFrame, run: Run) -> None:
-        """File records under the run date, replacing that day's entries of their tickers only."""
-        self._table.merge(run.dated(records), partial(replace_groups, keys=["run_date", "ticker"]))
+    def write(self, records: DataFrame, run: Run, combine: Merge = _REPLACE_ENTRIES) -> None:
+        """File records under the run date. `combine` meets them with what that day already holds.
+
+        By default they replace the entries of their own tickers, and of no others.
+        """
+        self._table.merge(run.dated(records), combine)
 
     def read(self, run_date: date | None = None) -> DataFrame:
         """The records of one run date, or of all."""

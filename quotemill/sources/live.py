@@ -81,7 +81,7 @@ class LiveProvider:
     def attempts(self, requests: DataFrame, payload: Payload) -> DataFrame:
         waves, pending = [], requests
         for attempt in range(1, self.policy.max_attempts + 1):
-            answers = checkpoint(payload.judge(self._send(pending)).drop("body"))
+            answers = checkpoint(payload.assess(self._send(pending)).drop("body"))
             waves.append(answers.withColumn("attempt", F.lit(attempt)))
             pending = answers.where("outcome IS NULL").select(*requests.columns)
             if attempt == self.policy.max_attempts or pending.isEmpty():

@@ -28,7 +28,7 @@ class Payload:
     layout: JsonLayout
     outcome: str
 
-    def judge(self, answers: DataFrame) -> DataFrame:
+    def assess(self, answers: DataFrame) -> DataFrame:
         """Add `records`, which are null without status 200, and `outcome` to each answer."""
         records = F.when(F.col("http_status") == 200, self.layout.records())
         return answers.withColumn("records", records).withColumn("outcome", F.expr(self.outcome))

@@ -39,7 +39,7 @@ class JsonProvider(Protocol):
     """Answers each request, a `ticker` and `run_date`, with a status and a JSON body."""
 
     def attempts(self, requests: DataFrame, payload: Payload) -> DataFrame:
-        """Each request's answers, numbered as `attempt` and judged by `payload`."""
+        """Each request's answers, numbered as `attempt` and assessed by `payload`."""
 
 
 class PriceProvider(Protocol):
@@ -92,7 +92,7 @@ class RecordedProvider:
             .select(*REQUEST_KEY, attempt.alias("attempt"), "http_status", "body")
             .where(F.col("attempt") <= self.policy.max_attempts)
         )
-        return payload.judge(answers)
+        return payload.assess(answers)
 
 
 @dataclass(frozen=True)

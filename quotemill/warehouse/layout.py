@@ -101,6 +101,9 @@ RAW_FINANCIAL_STATEMENTS = ticker_table(
     schemas.RAW_FINANCIAL_STATEMENTS,
     defaults=_audit_defaults(schemas.STATEMENT_SOURCE),
 )
+RAW_TABLES = {
+    spec.name: spec for spec in (RAW_STOCK_PRICES, RAW_COMPANY_PROFILES, RAW_FINANCIAL_STATEMENTS)
+}
 
 _LINEAGE = {
     "source_system": "string",

@@ -6,7 +6,7 @@ only after every task has succeeded, so a lost executor or a failed job leaves t
 Each table assumes one writer at a time.
 """
 
-from collections.abc import Callable, Set
+from collections.abc import Set
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import paths
-from quotemill.operators.merges import conform
+from quotemill.operators.merges import Merge, conform
 from quotemill.schemas import Columns, ddl, quoted
 from quotemill.warehouse.layout import TableSpec
 
@@ -32,6 +32,7 @@ class Table:
         self.name = f"{namespace}.{spec.name}"
         self.location = location
         self._derived = [name for name in spec.partition_by if name not in spec.columns]
+        self._options = {**spec.options, "partitionOverwriteMode": "dynamic"}
         if not spark.catalog.tableExists(self.name):
             self._register(self._columns_in_files() or spec.columns)
 
@@ -79,17 +80,17 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self.replace_partitions(self.partitions(), rows)
+        self.replace_partitions(rows, also=self.partitions())
 
-    def replace_partitions(self, partitions: Set[str], rows: DataFrame) -> None:
-        """Make `rows` the whole content of these partitions and of any other that they fall in."""
+    def replace_partitions(self, rows: DataFrame, also: Set[str] = frozenset()) -> None:
+        """Make `rows` the whole content of the partitions they fall in, and of those in `also`."""
         # A dynamic overwrite skips partitions that get no row, so those are emptied one by one.
-        emptied = partitions - self.partitions_of(rows) if partitions else set()
+        emptied = also - self.partitions_of(rows) if also else set()
         self._insert(rows, overwrite=True)
         for partition in sorted(emptied):
             self._clear(partition)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(self, batch: DataFrame, combine: Merge) -> None:
         """Replace the partitions that `batch` falls in by `combine(their rows, batch)`.
 
         The merge key must determine the partition. The batch is read more than once, so an
@@ -103,17 +104,14 @@ class Table:
     def sync_schema(self, columns: Columns) -> bool:
         """Add, drop and retype stored columns to match `columns`; tell whether any changed.
 
-        Existing rows are kept, with nulls in added columns.
+        Every partition is rewritten. Its rows are kept, with nulls in added columns.
         """
         if self.read().dtypes == list(columns.items()):
             return False
-        spec = self.spec
-        files = self.spark.read.options(**spec.options).load(
-            self.location, spec.file_format, ddl(dict(self.scan().dtypes))
-        )
-        self._laid_out(conform(files, columns)).write.options(
-            **spec.options, partitionOverwriteMode="dynamic"
-        ).save(self.location, spec.file_format, "overwrite", list(spec.partition_by))
+        if self.partitions():
+            writer = self._laid_out(conform(self.read(), columns)).write.mode("overwrite")
+            writer = writer.format(self.spec.file_format).options(**self._options)
+            writer.partitionBy(*self.spec.partition_by).save(self.location)
         # The table is external: dropping it forgets the old columns and leaves the files alone.
         self.spark.sql(f"DROP TABLE {self.name}")
         self._register(columns)
@@ -136,8 +134,7 @@ class Table:
             name: f"{sql_type} DEFAULT {spec.defaults[name]}" if name in spec.defaults else sql_type
             for name, sql_type in {**columns, **dict.fromkeys(self._derived, "int")}.items()
         }
-        options = {**spec.options, "partitionOverwriteMode": "dynamic"}
-        settings = ", ".join(f"{name} '{value}'" for name, value in options.items())
+        settings = ", ".join(f"{name} '{value}'" for name, value in self._options.items())
         partitioning = ", ".join(spec.partition_by)
         has_files = paths.exists(self.spark, self.location)
         self.spark.sql(

@@ -21,6 +21,11 @@ def duckdb_table(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def duckdb_rows(sql: str, folder: str) -> list[tuple]:
+    """The same as plain tuples."""
+    return list(zip(*(column.to_pylist() for column in duckdb_table(sql, folder).columns)))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by exact columns first, so that last-digit differences cannot reorder rows."""
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
@@ -39,8 +44,6 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
             same = np.isclose(left.to_numpy(), right.to_numpy(), 1e-10, 1e-10, equal_nan=True)
         else:
             same = pc.equal(left, right).fill_null(True).to_numpy()
-        differing = np.flatnonzero(~same | (left.is_null().to_numpy() != right.is_null().to_numpy()))
-        assert not len(differing), (
-            f"{name} differs in {len(differing)} rows, first in"
-            f" {actual.take(differing[:1]).to_pylist()} != {expected.take(differing[:1]).to_pylist()}"
-        )
+        same = same & pc.equal(left.is_null(), right.is_null()).to_numpy()
+        first = np.flatnonzero(~same)[:1]
+        assert same.all(), f"{actual.take(first).to_pylist()} != {expected.take(first).to_pylist()}"

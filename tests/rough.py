@@ -113,7 +113,7 @@ def _profile_answers() -> list[dict]:
 
 
 def _statement_answers() -> list[dict]:
-    years = [{"date": f"{year}-12-31", "period": "FY", "revenue": year} for year in range(2018, 2025)]
+    years = [{"date": f"{n}-12-31", "period": "FY", "revenue": n} for n in range(2018, 2025)]
     return [
         *answers(("EDGE", 200, [{**item, "revenue": 1} for item in years]), run_date=march(1)),
         *answers(

@@ -106,9 +106,10 @@ def test_a_lost_price_table_comes_back_from_the_archive(warehouse):
     first = feed(*(offer(name, march(day)) for name in "AB" for day in (2, 3, 4)))
     load_prices(warehouse, first, watched, Run(march(5)))
     backfill(warehouse, feed(offer("A", march(3), 5.0)), watched, march(3), RUN)
+    load_prices(warehouse, feed(offer("A", march(9))), watched, RUN)
     before = bag(table.read(), "ticker", *schemas.BAR_VALUES)
 
     table.overwrite(bars())
     restored = restore(warehouse, Archive(warehouse, STOCK_PRICES).read(), STOCK_PRICES)
     promote(warehouse, restored, STOCK_PRICES, RUN)
-    assert bag(table.read(), "ticker", *schemas.BAR_VALUES) == before and before.total() == 5
+    assert bag(table.read(), "ticker", *schemas.BAR_VALUES) == before and before.total() == 6

@@ -23,6 +23,8 @@ from tests import rows
 from tests.faults import Crash, torn_append
 from tests.rows import RUN, bag, bar, bars, march, profile, profiles, tickers
 
+BOTH_MARTS = {"dim_company", "fct_stock_prices"}
+
 
 def test_staging_filters_and_computes_on_unrounded_prices():
     cases = {
@@ -63,6 +65,11 @@ def test_a_fact_without_dates_is_built_afresh(warehouse):
     assert updated(warehouse, bars(bar("A", None), bar("A", march(1)))).total() == 2
 
 
+def test_a_lookback_without_stored_dates_takes_every_keyed_bar(warehouse):
+    raw = bars(bar("A", None), bar(None, march(1)), bar("A", march(-900)), bar("A", march(1)))
+    assert updated(warehouse, raw, lookback_days=7).total() == 2
+
+
 def test_a_fact_build_that_was_cut_short_is_finished_by_the_next(warehouse):
     updated(warehouse, bars(bar("A", march(1)), bar("B", march(1))))
     raw = bars(*(bar(name, march(day)) for name in ("A", "B") for day in (1, 2, 3)))
@@ -80,10 +87,10 @@ def built(warehouse, raw_prices, raw_profiles, **options):
 @pytest.mark.parametrize(
     ("price", "company", "failed", "marts"),
     [
-        ({}, {}, [], {"dim_company", "fct_stock_prices"}),
+        ({}, {}, [], BOTH_MARTS),
         ({"volume": None}, {}, ["stg_stock_prices.volume.not_null"], {"dim_company"}),
         ({}, {"company_name": None}, ["stg_company_profiles.company_name.not_null"], set()),
-        ({"volume": 0}, {}, ["fct_stock_prices.volume.positive"], {"dim_company", "fct_stock_prices"}),
+        ({"volume": 0}, {}, ["fct_stock_prices.volume.positive"], BOTH_MARTS),
     ],
     ids=["clean", "bad_price", "bad_profile", "bad_fact"],
 )

@@ -11,7 +11,7 @@ from quotemill.analytics.duckdb_sql import ALL_COSINES
 from quotemill.analytics.queries import market_factor, similar_ticker_pairs
 from quotemill.models.duckdb_sql import RETURNS
 from quotemill.operators.similarity import CosineSearch, connecting_pairs
-from tests.comparing import duckdb_table
+from tests.comparing import duckdb_rows, duckdb_table
 from tests.rows import NAN, by_key, returns
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -52,7 +52,8 @@ def test_block_search_finds_exactly_the_true_pairs():
 
 
 def test_hashed_search_finds_nearly_all_true_pairs_and_no_others():
-    series, search = families(200, 2, noise=0.38), CosineSearch(0.85, miss_rate=0.005, block_size=16)
+    series = families(200, 2, noise=0.38)
+    search = CosineSearch(0.85, miss_rate=0.005, block_size=16)
     assert search.banding(len(series)) != (0, 1)
     expected, found = true_pairs(series, 0.85), found_pairs(series, search)
     assert found == pytest.approx({pair: expected[pair] for pair in found})
@@ -85,7 +86,7 @@ def test_clusters_follow_chains_but_stay_within_a_sector():
 
 def test_market_pairs_are_the_true_ones(spark, rough_market):
     sql = f"FROM {ALL_COSINES} WHERE ticker_a < ticker_b AND similarity >= 0.85"
-    expected = {tuple(row)[:2]: row[2] for row in duckdb_table(sql, rough_market).to_pandas().values}
+    expected = {row[:2]: row[2] for row in duckdb_rows(sql, rough_market)}
     found = {row[:2]: row[2] for row in similar_ticker_pairs(spark, rough_market).collect()}
     assert found == pytest.approx(expected) and found
 

@@ -85,11 +85,11 @@ def test_correlation_with_a_constant_is_null():
 
 def test_documents_of_the_wrong_shape_are_unreadable():
     # Corrupted on purpose for the test.
-    broken = [None, "", "<html>", "null", '[{"n": 1}, {"n"', '[{"n": 1}] x', "[{'n': 1}]", '{"n": 1']
+    broken = [None, "", "<html>", "null", '[{"n": 1}, {"n"', '[{"n": 1}] x', "[{'n': 1}]", "{"]
     array = JsonLayout({"n": "double"}, is_array=True)
     assert set(parse(array, *broken, '{"n": 1}', "{}", '[{"n": 1}, 2]', "[null]", "[[]]")) == {None}
     single = JsonLayout({"n": "double"}, is_array=False)
-    assert set(parse(single, *broken, '[{"n": 1}]', "[]", '{"n": 1}}')) == {None}
+    assert set(parse(single, *broken, '[{"n": 1}]', "[]", '{"n": 1', '{"n": 1}}')) == {None}
 
 
 def test_empty_documents_have_no_records():

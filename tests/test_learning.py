@@ -15,7 +15,7 @@ from quotemill.learning.segments import segment_tickers
 from quotemill.models.current import current_profiles
 from quotemill.models.duckdb_sql import BARS, RETURNS
 from quotemill.sources.snapshot import Snapshot
-from tests.comparing import assert_matches_sql, duckdb_table
+from tests.comparing import assert_matches_sql, duckdb_rows
 from tests.rows import NAN, RUN_AT, bar, bars, by_key, frame, march, profile, profiles, returns
 
 WARMED_UP = "QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY trade_date) > 20"
@@ -24,7 +24,8 @@ WARMED_UP = "QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY trade_date)
 def test_move_size_forecast_beats_both_baselines(spark, market):
     examples = f"""(
         SELECT ticker, trade_date, abs(return_pct) AS actual, avg(abs(return_pct)) OVER (
-            PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS past
+            PARTITION BY ticker ORDER BY trade_date
+            ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS past
         FROM {RETURNS} {WARMED_UP})"""
     tested = f"FROM {examples} WHERE trade_date >= '2025-10-01'"
     mean = f"(SELECT avg(actual) FROM {examples} WHERE trade_date < '2025-10-01')"
@@ -33,7 +34,7 @@ def test_move_size_forecast_beats_both_baselines(spark, market):
     result = queries.volatility_forecast(spark, market)
     assert_matches_sql(result.drop("predicted"), f"SELECT * EXCLUDE (past) {tested}", market)
     error, lowest = result.selectExpr("avg(pow(actual - predicted, 2))", "min(predicted)").first()
-    assert error < duckdb_table(errors, market)[0][0].as_py() and lowest >= 0
+    assert error < duckdb_rows(errors, market)[0][0] and lowest >= 0
 
 
 def test_volume_forecast_beats_the_previous_volume(spark, market):
@@ -91,7 +92,8 @@ class TestForecasts:
         assert sum(row.n_tested for row in evaluated.scores.collect()) == len(values)
 
     def test_no_examples_give_no_rows(self, forecast, output):
-        assert forecast(returns({"A": [1.0]}), date(2025, 1, 1)).predictions.select(output).isEmpty()
+        evaluated = forecast(returns({"A": [1.0]}), date(2025, 1, 1))
+        assert evaluated.predictions.select(output).isEmpty()
 
 
 def test_direction_model_learns_a_real_pattern():
@@ -147,7 +149,8 @@ def assert_sound_fit(fit, values) -> None:
     assert fit.omega > 0 and min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta < 1
     assert fit.log_likelihood == pytest.approx(log_likelihood(values, *fit[2:5]), abs=1e-6)
     for share, alpha, beta in ((1, 0, 0), (0.05, 0.05, 0.9)):
-        assert fit.log_likelihood > log_likelihood(values, share * np.var(values), alpha, beta) - 1e-6
+        guessed = log_likelihood(values, share * np.var(values), alpha, beta)
+        assert fit.log_likelihood > guessed - 1e-6
 
 
 def test_garch_recovers_known_parameters_and_copes_with_odd_series():
@@ -175,7 +178,7 @@ def test_garch_fits_of_the_market(spark, rough_market):
     sql = f"""
         SELECT ticker, list(return_pct ORDER BY trade_date) AS history FROM {RETURNS}
         GROUP BY ticker HAVING count(*) >= 250 AND count(DISTINCT return_pct) > 1"""
-    histories = {row["ticker"]: row["history"] for row in duckdb_table(sql, rough_market).to_pylist()}
+    histories = dict(duckdb_rows(sql, rough_market))
     fits = by_key(queries.garch_per_ticker(spark, rough_market))
     assert set(fits) == set(histories)
     for ticker, values in histories.items():

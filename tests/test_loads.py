@@ -73,7 +73,7 @@ def test_an_empty_fetch_changes_neither_table_nor_archive(warehouse):
 
 
 def test_backfill_removes_later_months_that_the_provider_no_longer_has(warehouse):
-    stored = bars(bar("A", march(-20)), bar("A", march(-5)), bar("A", march(2)), bar("B", march(-5)))
+    stored = bars(*(bar("A", march(day)) for day in (-20, -5, 2)), bar("B", march(-5)))
     warehouse.replace(RAW_STOCK_PRICES, stored)
     for _ in range(2):
         backfill(warehouse, feed(offer("A", march(-6), 5.0)), tickers("A", "B"), march(-10), RUN)
@@ -88,7 +88,8 @@ def test_a_load_that_was_cut_short_leaves_no_gap_and_no_copy(warehouse, load, re
     warehouse.replace(RAW_STOCK_PRICES, bars(bar("A", march(-3)), bar("B", march(-3))))
     days = [march(day) for day in (-3, -2, 2, 9)]
     offered = feed(*(offer(name, day) for name in "AB" for day in days))
-    with torn_append(RAW_STOCK_PRICES, "ticker = 'A' AND day(trade_date) = 9"), pytest.raises(Crash):
+    only_the_last_bar = "ticker = 'A' AND day(trade_date) = 9"
+    with torn_append(RAW_STOCK_PRICES, only_the_last_bar), pytest.raises(Crash):
         load(warehouse, offered, tickers("A", "B"), RUN)
     assert closes(warehouse).total() == 3
 

@@ -9,7 +9,7 @@ from quotemill.models.current import current_profiles
 from quotemill.plans import maintenance
 from quotemill.plans.queries import dev_sample
 from quotemill.sources.snapshot import Snapshot
-from quotemill.warehouse.layout import FCT_STOCK_PRICES, RAW_STOCK_PRICES
+from quotemill.warehouse.layout import FCT_STOCK_PRICES, RAW_STOCK_PRICES, RAW_TABLES
 from tests.rows import NAN, RUN, RUN_AT, bag, bar, bars, feed, march, offer, profile, profiles
 
 
@@ -68,6 +68,6 @@ def test_sample_holds_a_tenth_of_each_sector_with_all_its_rows(spark, rough_mark
     assert Counter((row.sector,) for row in sample) == {
         sector: math.ceil(size / 10) for sector, size in sectors.items()
     }
-    counts = [bag(snapshot.read(table), "ticker") for table in maintenance.RAW_TABLES]
+    counts = [bag(snapshot.read(table), "ticker") for table in RAW_TABLES]
     for row in sample:
         assert list(row[2:]) == [of_table[row.ticker,] for of_table in counts]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators.components import connected_components
-from quotemill.operators.joins import asof_join, lookup_join
+from quotemill.operators.joins import asof_join, fits_broadcast, lookup_join
 from quotemill.operators.merges import conform, replace_groups, replace_range, upsert
 from quotemill.operators.ordering import exact_median, running_totals
 from quotemill.operators.timeseries import moving_averages, trailing_extremes
@@ -51,6 +51,13 @@ def test_salted_join_spreads_the_hot_key_over_tasks(spark, setting):
     assert max(per_task.values()) < 0.3 * per_task.total()
 
 
+def test_the_size_check_sees_through_inflated_estimates(spark, setting):
+    joined = spark.range(1000).join(spark.range(1000), "id")
+    setting("spark.sql.autoBroadcastJoinThreshold", "20000")
+    assert fits_broadcast(joined)
+    assert not fits_broadcast(joined.selectExpr("repeat('x', 50)"))
+
+
 def test_lookup_join_refuses_joins_that_would_repeat_lookup_rows(spark):
     with pytest.raises(ValueError, match="join type"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full", spread_by=["id"])

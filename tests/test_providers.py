@@ -123,7 +123,8 @@ def test_price_library_frames_become_json_bars(monkeypatch):
     monkeypatch.setitem(sys.modules, "yfinance", SimpleNamespace(Ticker=lambda _: listing))
     request = {"ticker": "A", "window_start": march(3), "window_end": march(4)}
     status, body = live.price_library_transport(request, 30)
-    assert (status, json.loads(body)) == (200, [{"Date": "2026-03-03 00:00:00+09:00", "Close": 1.5}])
+    assert status == 200
+    assert json.loads(body) == [{"Date": "2026-03-03 00:00:00+09:00", "Close": 1.5}]
 
 
 def test_a_missing_price_column_is_an_error():

@@ -4,7 +4,7 @@ import math
 
 from quotemill.analytics import queries, sketches
 from quotemill.models.duckdb_sql import PROFILES, RETURNS
-from tests.comparing import duckdb_table
+from tests.comparing import duckdb_rows
 from tests.rows import bag
 
 KEYED = "raw_stock_prices WHERE ticker IS NOT NULL AND trade_date IS NOT NULL"
@@ -12,8 +12,7 @@ KEYED = "raw_stock_prices WHERE ticker IS NOT NULL AND trade_date IS NOT NULL"
 
 def exact(sql: str, folder: str) -> dict[tuple, tuple]:
     """The rows of a result by their first two columns."""
-    rows = [tuple(row.values()) for row in duckdb_table(sql, folder).to_pylist()]
-    return {row[:2]: row[2:] for row in rows}
+    return {row[:2]: row[2:] for row in duckdb_rows(sql, folder)}
 
 
 def test_quantiles_are_within_a_five_hundredth_in_rank(spark, rough_market):
@@ -68,7 +67,8 @@ def test_heavy_tickers_of_the_market(spark, rough_market):
         FROM {KEYED} GROUP BY month_start, ticker""",
         rough_market,
     )
-    found = {row[:2]: row[2:] for row in queries.approx_heavy_tickers(spark, rough_market).collect()}
+    heavy = queries.approx_heavy_tickers(spark, rough_market)
+    found = {row[:2]: row[2:] for row in heavy.collect()}
     assert found == {key: (total, n) for key, (total, n) in counts.items() if n >= 0.015 * total}
 
 

@@ -13,7 +13,7 @@ from quotemill.operators.joins import fits_broadcast
 from quotemill.operators.merges import replace_groups
 from quotemill.session import concurrently, shared_folder
 from quotemill.warehouse.environment import Warehouse
-from quotemill.warehouse.layout import RAW_COMPANY_PROFILES, RAW_STOCK_PRICES
+from quotemill.warehouse.layout import BAR_KEY, RAW_COMPANY_PROFILES, RAW_STOCK_PRICES
 from quotemill.warehouse.run_log import RunLog
 from tests.rows import RUN, bag, bar, bars, march, profile, profiles
 
@@ -53,7 +53,7 @@ def test_writes_match_columns_by_name(table):
 
 def test_merge_rewrites_only_the_months_of_its_batch(table):
     before = set(table.scan().inputFiles())
-    table.merge(bars(bar("A", FEBRUARY, 2.0)), partial(replace_groups, keys=["ticker", "trade_date"]))
+    table.merge(bars(bar("A", FEBRUARY, 2.0)), partial(replace_groups, keys=BAR_KEY))
     assert all("trade_month=202602" in file for file in before ^ set(table.scan().inputFiles()))
     assert bag(table.read(), "ticker", "trade_date", "close_price") == Counter(
         [("A", JANUARY, 10.0), ("A", FEBRUARY, 2.0), ("B", FEBRUARY, 10.0), ("A", None, 10.0)]
@@ -73,8 +73,9 @@ def test_a_table_can_be_emptied_and_reopened(warehouse, table):
 
 def test_a_failed_overwrite_leaves_the_old_rows(table):
     before = bag(table.read())
+    failing = table.read().withColumn("volume", F.raise_error("lost").cast("long"))
     with pytest.raises(PySparkException, match="lost"):
-        table.overwrite(table.read().withColumn("volume", F.raise_error(F.lit("lost")).cast("long")))
+        table.overwrite(failing)
     assert bag(table.read()) == before
 
 
@@ -83,7 +84,14 @@ def test_schema_changes_keep_rows_and_outlive_the_session(warehouse, table):
     assert table.sync_schema(columns) and not table.sync_schema(columns)
     stored = reopened(warehouse).table(RAW_STOCK_PRICES).read()
     assert stored.dtypes == list(columns.items())
-    assert bag(stored, "volume", "note") == bag(table.read(), "volume", "note") == {(100.0, None): 4}
+    assert bag(stored) == bag(table.read())
+    assert bag(stored, "volume", "note") == {(100.0, None): 4}
+
+
+def test_a_table_without_files_can_change_its_schema(warehouse):
+    new = warehouse.table(RAW_STOCK_PRICES)
+    assert new.sync_schema({"ticker": "string", "trade_date": "date"})
+    assert new.read().columns == ["ticker", "trade_date"]
 
 
 def test_the_profile_table_is_broadcast_only_while_it_is_small(warehouse, setting):
