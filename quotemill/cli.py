@@ -19,7 +19,7 @@ from quotemill.plans.windows import shared_windows
 from quotemill.run import Run
 from quotemill.session import build_session, small_frame
 from quotemill.sources.archive import Archive
-from quotemill.sources.documents import DATASETS, objects_in_folder
+from quotemill.sources.documents import DATASETS, STOCK_PRICES, objects_in_folder
 from quotemill.sources.live import (
     LivePriceFeed,
     LiveProvider,
@@ -226,6 +226,12 @@ def _stream(given: Invocation) -> None:
             monitors.watch_providers(warehouse, logs)
 
 
+def _follow(given: Invocation) -> None:
+    """merge the bars that an environment has archived since the last run into a streaming table"""
+    source = given.warehouse.in_environment(given.options.source)
+    loads.follow_archive(given.warehouse, Archive(source, STOCK_PRICES))
+
+
 def _query(given: Invocation) -> None:
     """run a named query on a snapshot folder"""
     query = all_queries()[given.options.query]
@@ -308,6 +314,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_stream, "place", "tickers").add_argument
     option("job", choices="documents profiles statements fact weeks quotes faults health".split())
     option("--landing", required=True, help="folder with a subfolder per arriving table or dataset")
+    command(_follow, "place").add_argument("source", help="the environment whose archive to read")
 
     named, queries = command(_query, "output"), all_queries()
     named.add_argument("query", choices=queries, metavar="query", help="one of those below")

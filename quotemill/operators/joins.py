@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +14,17 @@ BLIND_SALTS = 32
 
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 10
-_MAX_HOT_KEYS = 200
+_MAX_HOT_GROUPS = 200
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
+class _Salting(NamedTuple):
+    """Among how many `ways` each key is spread, and the hash that picks one for a row."""
+
+    ways: Column
+    row_hash: Column
+
+
 def _measured_bytes(rows: DataFrame) -> int:
     widths = [str(8 * (1 + len(rows.columns)))] + [
         f"coalesce(octet_length(string(`{name}`)), 0)"
@@ -37,22 +45,37 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit > 0 and (estimate <= limit or _measured_bytes(rows) <= limit)
 
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """How many tasks each key needs for none to get over an even share; None if one always does.
+def _salting(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> _Salting | None:
+    """How to keep any task from getting over an even share of the rows; None if no key is hot.
 
-    The estimate comes from a sample of the key columns. It affects speed only, never the result.
+    The choice rests on a sample. It affects speed only, never the result.
     """
+    contents = F.hash(*spread_by)
     if rows.isStreaming:
-        return F.lit(BLIND_SALTS)
+        return _Salting(F.lit(BLIND_SALTS), contents)
+
     key_hash = f"xxhash64({', '.join(quoted(keys))})"
-    sample = rows.selectExpr(f"{key_hash} AS key").sample(_SAMPLE_SHARE, seed=0)
-    busiest = sample.rollup("key").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1)
-    counts = dict(busiest.collect())
+    busiest = (
+        rows.sample(_SAMPLE_SHARE, seed=0)
+        .select(F.expr(key_hash).alias("key"), contents.alias("contents"))
+        .rollup("key", "contents")
+        .agg(F.count("*").alias("n"))
+        .orderBy(F.desc("n"))
+        .take(_MAX_HOT_GROUPS)
+    )
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(counts.pop(None, 0) / tasks, _MIN_SAMPLED_ROWS)
+    share = max([_MIN_SAMPLED_ROWS, *(group.n / tasks for group in busiest if group.key is None)])
+    hot = [group for group in busiest if group.key is not None and group.n > share]
+    if not hot:
+        return None
+
     # Salts land on tasks at random, so a hot key gets more of them than it strictly needs.
-    hot = [f"WHEN {key}L THEN {math.ceil(4 * n / share)}" for key, n in counts.items() if n > share]
-    return F.expr(f"CASE {key_hash} {' '.join(hot)} ELSE 1 END") if hot else None
+    cases = " ".join(f"WHEN {group.key}L THEN {math.ceil(4 * group.n / share)}" for group in hot)
+    # Copies differ only in where they are stored. Using that blocks filter pushdown, so it is kept
+    # for when the copies of a single row are hot.
+    if any(group.contents is not None for group in hot):
+        contents = F.hash(contents, F.spark_partition_id())
+    return _Salting(F.expr(f"CASE {key_hash} {cases} ELSE 1 END"), contents)
 
 
 def lookup_join(
@@ -65,20 +88,19 @@ def lookup_join(
     """Join `rows`, in which one key may dominate, to a `lookup` with few rows per key.
 
     A lookup that passes the size check is broadcast. Otherwise the rows of each hot key are dealt
-    out by a hash of `spread_by`, and only that key's lookup rows are repeated to meet them. The
-    salt depends on row contents alone, so a retried task deals its rows the same way. Rows that
-    are equal in `spread_by` too are left to adaptive skew-join splitting, which this plan allows.
-    Key columns must have the same types on both sides.
+    out by a hash of `spread_by`, and only that key's lookup rows are repeated to meet them. No salt
+    is random or depends on row order, so a retried task deals its rows the same way. Key columns
+    must have the same types on both sides.
     """
     if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"join type must be one of {_ONE_SIDED_JOINS}, not {how!r}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salts = _salts_per_key(rows, keys)
-    if salts is None:
+    salting = _salting(rows, keys, spread_by)
+    if salting is None:
         return rows.join(lookup, list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.pmod(salting.row_hash, salting.ways))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salting.ways - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -57,3 +57,13 @@ class Archive:
         )
         bucket = self._table.read(self._table.partitions_of(address))
         return bucket.where(F.col("ticker") == ticker).select(*self._columns)
+
+    def stream(self) -> DataFrame:
+        """The records as they are filed, with the time of that as `filed_at`.
+
+        A same-day rerun files a bucket's records again in new files, and removes the old ones.
+        """
+        table = self._table
+        reader = table.spark.readStream.schema(table.scan().schema)
+        files = reader.option("ignoreMissingFiles", True).json(table.location)
+        return files.selectExpr(*self._columns, "_metadata.file_modification_time AS filed_at")

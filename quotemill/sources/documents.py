@@ -36,9 +36,10 @@ DATASETS = {each.name: each for each in (STOCK_PRICES, COMPANY_PROFILES, FINANCI
 def files_as_objects(files: DataFrame, root: str) -> DataFrame:
     """Turn a batch or stream of binary files into objects keyed by their path below `root`."""
     key_start = len(paths.qualified(files.sparkSession, root).rstrip("/")) + 2
+    in_utc = "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
     return files.selectExpr(
         f"substring(path, {key_start}) AS object_key",
-        "convert_timezone('UTC', cast(modificationTime AS timestamp_ntz)) AS modified_at",
+        f"{in_utc} AS modified_at",
         "make_valid_utf8(string(content)) AS body",
         "length AS size_bytes",
     )

@@ -7,6 +7,7 @@ from quotemill import schemas
 from quotemill.operators.versions import keep_greatest
 from quotemill.plans.restore import read_documents
 from quotemill.session import checkpoint
+from quotemill.sources.archive import Archive
 from quotemill.sources.documents import STOCK_PRICES
 from quotemill.sources.payloads import (
     PROFILE_PAYLOAD,
@@ -23,7 +24,7 @@ from quotemill.warehouse.table import Table
 STREAMED_BARS = bar_table(
     "raw",
     "streamed_stock_prices",
-    {"ticker": "string", **schemas.BAR_VALUES, "run_date": "date", "item_no": "int"},
+    {"ticker": "string", **schemas.BAR_VALUES, "run_date": "date", "sequence_no": "bigint"},
 )
 STREAMED_PROFILES = ticker_table(
     "raw",
@@ -43,15 +44,25 @@ STREAMED_STATEMENTS = ticker_table(
 )
 
 
+def _merge_bars(table: Table, bars: DataFrame) -> None:
+    merge = merge_greatest(BAR_KEY, ["run_date", "sequence_no"])
+    merge(table, bars.where("trade_date IS NOT NULL"))
+
+
 def load_price_documents(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
     """Keep one bar per ticker and date from arriving archive objects: the latest run's last."""
-    merge = merge_greatest(BAR_KEY, ["run_date", "item_no"])
 
     def apply_batch(table: Table, batch: DataFrame) -> None:
         bars = read_documents(warehouse, batch, STOCK_PRICES)
-        merge(table, bars.where("trade_date IS NOT NULL"))
+        _merge_bars(table, bars.withColumnRenamed("item_no", "sequence_no"))
+
+    return drain(warehouse, objects, STREAMED_BARS, apply_batch, "documents").drop("sequence_no")
+
 
-    return drain(warehouse, objects, STREAMED_BARS, apply_batch).drop("item_no")
+def follow_archive(warehouse: Warehouse, archive: Archive) -> DataFrame:
+    """Keep the same table from what price loads archive, in this environment or another."""
+    bars = archive.stream().withColumn("sequence_no", F.unix_millis("filed_at"))
+    return drain(warehouse, bars, STREAMED_BARS, _merge_bars, "archive").drop("sequence_no")
 
 
 def upsert_profiles(warehouse: Warehouse, responses: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from quotemill.warehouse.table import Table
 
 MAX_BATCH_BYTES = 256 * 2**30
 
+BatchStep = Callable[[Table, DataFrame], None]
+
 
 def arriving_rows(
     spark: SparkSession, folder: str, columns: Columns, max_batch_bytes: int = MAX_BATCH_BYTES
@@ -45,17 +47,18 @@ def drain(
     warehouse: Warehouse,
     stream: DataFrame,
     spec: TableSpec,
-    apply_batch: Callable[[Table, DataFrame], None],
+    apply_batch: BatchStep,
+    source: str = "landing",
 ) -> DataFrame:
     """Apply everything new in the stream to a table, batch by batch; then stop and return it.
 
-    Progress is saved beside the table, so the next call resumes where this one ended.
+    Progress is saved per table and `source`, so the next call resumes where this one ended.
     """
     table = warehouse.table(spec)
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _batch_id: apply_batch(table, batch))
-        .option("checkpointLocation", warehouse.folder("progress", spec.name))
+        .option("checkpointLocation", warehouse.folder("progress", spec.name, source))
         .trigger(availableNow=True)
         .start()
     )
@@ -63,9 +66,7 @@ def drain(
     return table.read()
 
 
-def merge_greatest(
-    keys: Sequence[str], order: Sequence[str]
-) -> Callable[[Table, DataFrame], None]:
+def merge_greatest(keys: Sequence[str], order: Sequence[str]) -> BatchStep:
     """A batch step that keeps, of stored and new rows, the greatest by `order` for each key."""
 
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:

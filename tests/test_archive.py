@@ -1,8 +1,10 @@
 """The JSON archive, document folders and restores."""
 
 import json
+import os
 import random
 from collections import Counter
+from datetime import UTC
 from pathlib import Path
 
 import pytest
@@ -20,7 +22,7 @@ from quotemill.run import Run
 from quotemill.sources.archive import Archive
 from quotemill.sources.documents import STOCK_PRICES, list_objects, objects_in_folder
 from quotemill.warehouse.layout import RAW_STOCK_PRICES
-from tests.rows import RUN, bag, bar, bars, feed, frame, march, offer, tickers
+from tests.rows import EARLIER, RUN, bag, bar, bars, feed, frame, march, offer, tickers
 
 BAR = '[\n  {"trade_date": "2026-03-02", "close_price": 1.5, "note": "é"}\n]'
 
@@ -38,6 +40,7 @@ def documents(tmp_path) -> str:
         path = tmp_path / "object store" / key
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(body, "utf-8")
+        os.utime(path, (0, EARLIER.replace(tzinfo=UTC).timestamp()))
     return str(tmp_path / "object store")
 
 
@@ -62,10 +65,10 @@ def test_archive_files_are_json_with_explicit_nulls(warehouse, tmp_path):
 def test_listing_a_folder(spark, documents):
     listed = list_objects(objects_in_folder(spark, documents), "stock_prices/0")
     size = len(BAR.encode())
-    assert bag(listed.drop("modified_at")) == Counter(
+    assert bag(listed) == Counter(
         [
-            ("stock_prices/0700/2026-03-03.json", "0700", march(3), size),
-            ("stock_prices/0700/2026-03-04.json.tmp", None, None, size),
+            ("stock_prices/0700/2026-03-03.json", "0700", march(3), size, EARLIER),
+            ("stock_prices/0700/2026-03-04.json.tmp", None, None, size, EARLIER),
         ]
     )
 

@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
-from quotemill.models.current import current_profiles
+from quotemill.models.current import current_bars, current_profiles
 from quotemill.plans import maintenance
 from quotemill.plans.queries import dev_sample
+from quotemill.quality.audits import split_steps
 from quotemill.sources.snapshot import Snapshot
 from quotemill.warehouse.layout import FCT_STOCK_PRICES, RAW_STOCK_PRICES, RAW_TABLES
 from tests.rows import NAN, RUN, RUN_AT, bag, bar, bars, feed, march, offer, profile, profiles
@@ -44,6 +45,20 @@ def test_split_repair_reloads_only_stale_tickers_and_refreshes_the_fact(warehous
     assert maintenance.repair_splits(warehouse, offered, RUN).isEmpty()
 
 
+def test_split_steps_are_told_from_bad_bars_and_crashes():
+    histories = {
+        "SPLIT": [30.0, 30.0, 10.2, 10.0],
+        "REVERSE": [1.0, 1.0, 10.0, 10.0],
+        "BAD_BAR": [10.0, 10.0, 100.0, 10.0, 10.0],
+        "CRASH": [25.0, 25.0, 10.0, 10.0],
+    }
+    raw = bars(*(bar(t, march(n), c) for t in histories for n, c in enumerate(histories[t])))
+    steps = split_steps(current_bars(raw))
+    assert bag(steps, "ticker", "trade_date", "shares_per_old") == Counter(
+        [("SPLIT", march(2), 3.0), ("REVERSE", march(2), 0.1)]
+    )
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_the_draw_depends_on_the_seed_and_not_on_row_order():
     sizes = {"large": 100, "small": 15, None: 1}

@@ -30,7 +30,7 @@ def test_greatest_version_has_nulls_lowest_and_nan_highest():
 
 def skewed_rows(spark):
     key = "CASE WHEN id < 30000 THEN 'hot' WHEN id < 31000 THEN NULL ELSE string(id % 500) END"
-    return spark.range(60_000).selectExpr(f"{key} AS key", "id")
+    return spark.range(60_000, numPartitions=60).selectExpr(f"{key} AS key", "id")
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -43,12 +43,14 @@ def test_salted_join_equals_a_plain_join(spark, how):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_salted_join_spreads_the_hot_key_over_tasks(spark, setting):
+@pytest.mark.parametrize("spread_by", ["id", "key"], ids=["distinct_rows", "exact_copies"])
+def test_salted_join_spreads_the_hot_key_over_tasks(spark, setting, spread_by):
     setting("spark.sql.adaptive.enabled", "false")
     lookup = frame("key string, n int", [("hot", 1)])
-    joined = lookup_join(skewed_rows(spark), lookup, ["key"], "left", spread_by=["id"])
+    joined = lookup_join(skewed_rows(spark), lookup, ["key"], "left", [spread_by])
     per_task = bag(joined.select(F.spark_partition_id()))
     assert max(per_task.values()) < 0.3 * per_task.total()
+    assert bag(joined, "n") == {(1,): 30_000, (None,): 30_000}
 
 
 def test_the_size_check_sees_through_inflated_estimates(spark, setting):

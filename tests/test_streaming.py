@@ -11,6 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from quotemill import schemas
 from quotemill.plans.restore import UNREADABLE_OBJECTS
+from quotemill.run import Run
+from quotemill.sources.archive import Archive
+from quotemill.sources.documents import STOCK_PRICES
 from quotemill.streaming import loads, marts, monitors
 from quotemill.streaming.runner import arriving_documents, arriving_rows, drain, replay
 from quotemill.warehouse.layout import RAW_STOCK_PRICES, TableSpec
@@ -145,3 +148,14 @@ def test_documents_can_arrive_as_plain_files(spark, warehouse, tmp_path):
     assert bag(loaded, "ticker", "close_price", "run_date") == Counter([("007", 1.5, march(3))])
     quarantined = warehouse.table(UNREADABLE_OBJECTS).read()
     assert bag(quarantined, "object_key") == Counter([("stock_prices/007/2026-03-04.json",)])
+
+
+def test_one_environment_can_follow_the_archive_of_another(warehouse):
+    archive = Archive(warehouse.in_environment("prod"), STOCK_PRICES)
+    archive.write(bars(bar("007", march(2), 9.0), bar("B", march(2), 5.0)), Run(march(4)))
+    assert loads.follow_archive(warehouse, archive).count() == 2
+
+    archive.write(bars(bar("007", march(2), 1.0)), Run(march(4)))
+    archive.write(bars(bar("B", march(2), 7.0), bar("B", march(1), 6.0)), Run(march(3)))
+    followed = loads.follow_archive(warehouse, archive)
+    assert bag(followed, "ticker", "close_price") == Counter([("007", 1.0), ("B", 5.0), ("B", 6.0)])
