@@ -25,6 +25,15 @@ class _Salting(NamedTuple):
     row_hash: Column
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _looks_small(rows: DataFrame) -> bool:
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= _broadcast_limit(rows)
+
+
 def _measured_bytes(rows: DataFrame) -> int:
     widths = [str(8 * (1 + len(rows.columns)))] + [
         f"coalesce(octet_length(string(`{name}`)), 0)"
@@ -40,9 +49,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark's estimate is free, but far too high after a join. Rows that fail it are measured, which
     costs much less than shuffling a large table for nothing.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return limit > 0 and (estimate <= limit or _measured_bytes(rows) <= limit)
+    limit = _broadcast_limit(rows)
+    return limit > 0 and (_looks_small(rows) or _measured_bytes(rows) <= limit)
 
 
 def _salting(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> _Salting | None:
@@ -94,6 +102,9 @@ def lookup_join(
     """
     if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"join type must be one of {_ONE_SIDED_JOINS}, not {how!r}")
+    # Few rows cannot overload a task, so there is no need to measure anything.
+    if not rows.isStreaming and _looks_small(rows):
+        return rows.join(lookup, list(keys), how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salting = _salting(rows, keys, spread_by)

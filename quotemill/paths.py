@@ -1,10 +1,10 @@
-"""Read-only questions about paths on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` made absolute and given its scheme, the way Spark reports file names."""
     file_system, location = _locate(spark, path)

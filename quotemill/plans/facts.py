@@ -59,6 +59,7 @@ def update_fact(
 def _watermark(table: Table, log: RunLog) -> date | None:
     """The date up to which the fact is whole: where a broken-off build began, or its latest."""
     if broken_off := [start.watermark for start in log.unfinished(BUILD_STEP)]:
+        table.discover_partitions()
         return None if None in broken_off else min(broken_off)
     return table.latest("trade_date")
 
@@ -69,9 +70,8 @@ def _replace_from(table: Table, start: date, rows: DataFrame) -> None:
     After a whole build no stored ticker and date can match them, so the merge is a plain append.
     Only a broken-off build leaves rows in that range, and those are replaced.
     """
-    if months := table.partitions_of(traded_since(table.scan(), start)):
-        months |= table.partitions_of(rows)
-        kept = table.read(months).where(F.col("trade_date") < start)
-        table.replace_partitions(kept.unionByName(rows), also=months)
-    else:
-        table.append(rows)
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.where(F.col("trade_date") < start).unionByName(new)
+
+    table.supersede(traded_since(table.scan(), start), rows, combine)

@@ -34,7 +34,9 @@ REJECTED_BARS = TableSpec(
     partition_by=BY_RUN_DATE,
 )
 
+_IS_OPEN = "window_start < window_end"
 _RANGE = {"key": "ticker", "date": "trade_date", "start": "window_start"}
+_replace_range = partial(replace_range, **_RANGE)
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,8 @@ def load_prices(
     warehouse: Warehouse, provider: PriceProvider, tickers: DataFrame, run: Run
 ) -> PriceLoad:
     """Load everything after the latest date stored for any ticker."""
-    latest = warehouse.table(RAW_STOCK_PRICES).latest("trade_date", _is_settled(warehouse))
+    table = warehouse.table(RAW_STOCK_PRICES)
+    latest = table.latest("trade_date", _is_settled(table, RunLog(warehouse)))
     return _load_from(warehouse, provider, tickers, start_after(latest, run), run, LOAD_STEP)
 
 
@@ -61,8 +64,10 @@ def catch_up(
     warehouse: Warehouse, provider: PriceProvider, tickers: DataFrame, run: Run
 ) -> PriceLoad:
     """Load each ticker from its own latest date, so new and stalled tickers get their history."""
-    settled = warehouse.table(RAW_STOCK_PRICES).read().where(_is_settled(warehouse))
-    requests = checkpoint(own_windows(tickers, settled, run).drop("last_trade_date"))
+    table = warehouse.table(RAW_STOCK_PRICES)
+    is_settled = _is_settled(table, RunLog(warehouse))
+    windows = own_windows(tickers, table.read().where(is_settled), run)
+    requests = checkpoint(windows.where(_IS_OPEN).drop("last_trade_date"))
     return store_bars(warehouse, normalize_bars(provider.bars(requests)), run, LOAD_STEP)
 
 
@@ -78,7 +83,10 @@ def store_bars(warehouse: Warehouse, bars: DataFrame, run: Run, step: str) -> Pr
 
     Bars with a `reason` go to quarantine instead. An empty batch changes nothing.
     """
-    table, batch = warehouse.table(RAW_STOCK_PRICES), checkpoint(bars)
+    table = warehouse.table(RAW_STOCK_PRICES)
+    # A bar from before its window would not be replaced by a rerun, but added again.
+    untimely = "CASE WHEN (trade_date >= window_start) IS NOT TRUE THEN 'outside_window' END"
+    batch = checkpoint(bars.withColumn("reason", F.expr(f"coalesce(reason, {untimely})")))
     accepted = table.with_defaults(run.stamp(batch.where("reason IS NULL")))
     per_ticker = _outcomes(batch)
     tickers, loaded, rejected, earliest = per_ticker.selectExpr(
@@ -94,10 +102,11 @@ def store_bars(warehouse: Warehouse, bars: DataFrame, run: Run, step: str) -> Pr
         # An entry changes by range too, or a day's second load would erase the first one's backup.
         concurrently(
             warehouse.spark,
-            lambda: archive.write(accepted, run, partial(replace_range, **_RANGE)),
+            lambda: archive.write(accepted, run, _replace_range),
             lambda: log.started(step, run),
         )
-        _replace_stored_range(table, accepted, earliest)
+        outgoing = rows_in_range(traded_since(table.scan(), earliest), accepted, **_RANGE)
+        table.supersede(outgoing, accepted, _replace_range)
         afterwards.append(lambda: log.completed(step, run, loaded))
     if rejected:
         afterwards.append(lambda: _quarantine(warehouse, batch.where("reason IS NOT NULL"), run))
@@ -128,30 +137,22 @@ def _load_from(
     run: Run,
     step: str,
 ) -> PriceLoad:
-    requests = shared_windows(tickers, start, run).where("window_start < window_end")
+    requests = shared_windows(tickers, start, run).where(_IS_OPEN)
     load = store_bars(warehouse, normalize_bars(provider.bars(requests)), run, step)
     return replace(load, window_start=start)
 
 
-def _is_settled(warehouse: Warehouse) -> Column:
+def _is_settled(table: Table, log: RunLog) -> Column:
     """False for the rows of a load that was cut short, which must not move the next window."""
     cut_short = [
         Run(start.run_at.date(), start.run_at.time()).timestamp
-        for start in RunLog(warehouse).unfinished(LOAD_STEP)
+        for start in log.unfinished(LOAD_STEP)
     ]
-    return ~F.col("_loaded_at").isin(cut_short).eqNullSafe(True) if cut_short else F.lit(True)
+    if cut_short:
+        table.discover_partitions()
+    return ~F.col("_loaded_at").isin(cut_short).eqNullSafe(True)
 
 
 def _quarantine(warehouse: Warehouse, rejected: DataFrame, run: Run) -> None:
     same_entry = partial(replace_groups, keys=["run_date", "ticker", "trade_date"])
     warehouse.table(REJECTED_BARS).merge(run.dated(rejected), same_entry)
-
-
-def _replace_stored_range(table: Table, batch: DataFrame, earliest: date) -> None:
-    """Rewrite only the months that change. Usually no stored row is in range, so just append."""
-    superseded = rows_in_range(traded_since(table.scan(), earliest), batch, **_RANGE)
-    if months := table.partitions_of(superseded):
-        months |= table.partitions_of(batch)
-        table.replace_partitions(replace_range(table.read(months), batch, **_RANGE), also=months)
-    else:
-        table.append(batch)

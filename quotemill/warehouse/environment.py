@@ -1,6 +1,7 @@
 """One environment of the warehouse: a namespace and a folder for each of its layers."""
 
 import re
+import threading
 import uuid
 from urllib.parse import unquote
 
@@ -28,7 +29,8 @@ class Warehouse:
         self.root = paths.qualified(spark, root)
         self.environment = environment
         self.name = name
-        self._namespaces: dict[str, str] = {}
+        self._ready_layers: set[str] = set()
+        self._lock = threading.Lock()
 
     @classmethod
     def sandbox(cls, spark: SparkSession, environment: str = "dev") -> "Warehouse":
@@ -46,17 +48,12 @@ class Warehouse:
 
     def namespace(self, layer: str) -> str:
         """The layer's namespace, created if it is absent."""
-        if layer not in self._namespaces:
-            namespace, folder = f"{self.name}_{self.environment}_{layer}", self.folder(layer)
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :folder",
-                args={"folder": folder},
-            )
-            registered = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
-            if paths.qualified(self.spark, registered) != folder:
-                raise ValueError(f"{namespace} already belongs to the warehouse at {registered}")
-            self._namespaces[layer] = namespace
-        return self._namespaces[layer]
+        namespace = f"{self.name}_{self.environment}_{layer}"
+        with self._lock:
+            if layer not in self._ready_layers:
+                self._create_namespace(namespace, self.folder(layer))
+                self._ready_layers.add(layer)
+        return namespace
 
     def table(self, spec: TableSpec) -> Table:
         """The table, created with its columns and defaults if it is absent."""
@@ -74,3 +71,10 @@ class Warehouse:
         view = f"{self.namespace(layer)}.{name}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return view
+
+    def _create_namespace(self, namespace: str, folder: str) -> None:
+        statement = f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :folder"
+        self.spark.sql(statement, args={"folder": folder})
+        registered = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
+        if paths.qualified(self.spark, registered) != folder:
+            raise ValueError(f"{namespace} already belongs to the warehouse at {registered}")

@@ -24,7 +24,7 @@ class TableSpec:
     `partition_by` maps each partition column to the SQL that derives it from a row. That must give
     a non-null int, unless it just names one of `columns`. Derived columns are hidden from readers.
     `defaults` holds SQL for the columns that a write may leave out. With `track_size`, every write
-    records the table's size in the catalog; Spark never broadcasts a partitioned table without it.
+    records the table's size in the catalog, so that views and plain SQL can broadcast it too.
     """
 
     layer: str

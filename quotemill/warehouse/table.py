@@ -38,7 +38,10 @@ class Table:
 
     def scan(self) -> DataFrame:
         """All rows with their partition columns, for callers that filter on those."""
-        return self.spark.table(self.name)
+        # This filter passes every row. It makes Spark size the table from its files; otherwise it
+        # plans as if any partitioned table were enormous.
+        present = [f"{name} IS NOT NULL" for name in self.spec.partition_by]
+        return self.spark.table(self.name).where(" AND ".join(present) or "true")
 
     def read(self, partitions: Set[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or all rows."""
@@ -53,6 +56,11 @@ class Table:
             return set()
         return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
+    def discover_partitions(self) -> None:
+        """Tell the catalog about partition folders that an earlier or broken-off write left."""
+        self.spark.catalog.recoverPartitions(self.name)
+        self._record_size()
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong in."""
         names = self._with_partition_columns(rows).select(self._partition_name()).distinct()
@@ -101,6 +109,18 @@ class Table:
             touched &= self.partitions_of(batch)
         self._insert(combine(self.read(touched), self.with_defaults(batch)), overwrite=True)
 
+    def supersede(self, outgoing: DataFrame, batch: DataFrame, combine: Merge) -> None:
+        """Like `merge`, for a `combine` that removes exactly `outgoing` and adds the batch.
+
+        The outgoing rows may lie in any partition. If there are none, no stored file is rewritten.
+        """
+        if losing := self.partitions_of(outgoing):
+            gaining = self.partitions_of(batch)
+            rows = combine(self.read(losing | gaining), batch)
+            self.replace_partitions(rows, also=losing - gaining)
+        else:
+            self.append(batch)
+
     def sync_schema(self, columns: Columns) -> bool:
         """Add, drop and retype stored columns to match `columns`; tell whether any changed.
 
@@ -136,7 +156,8 @@ class Table:
         }
         settings = ", ".join(f"{name} '{value}'" for name, value in self._options.items())
         partitioning = ", ".join(spec.partition_by)
-        has_files = paths.exists(self.spark, self.location)
+        existed = paths.exists(self.spark, self.location)
+        paths.make_folder(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(declared)})"
             f" USING {spec.file_format} OPTIONS ({settings})"
@@ -144,9 +165,8 @@ class Table:
             + " LOCATION :location",
             args={"location": self.location},
         )
-        if has_files and partitioning:
-            self.spark.catalog.recoverPartitions(self.name)
-            self._record_size()
+        if existed and partitioning:
+            self.discover_partitions()
 
     def _record_size(self) -> None:
         if self.spec.track_size:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
@@ -72,6 +73,15 @@ def test_an_empty_fetch_changes_neither_table_nor_archive(warehouse):
     assert Archive(warehouse, STOCK_PRICES).read().isEmpty()
 
 
+def test_bars_from_before_the_window_are_quarantined(warehouse):
+    warehouse.replace(RAW_STOCK_PRICES, bars(bar("A", march(2))))
+    everything = feed(offer("A", march(2)), offer("A", march(3))).offered()
+    careless = SimpleNamespace(bars=lambda requests: everything.join(requests, "ticker"))
+    load_prices(warehouse, careless, tickers("A"), RUN)
+    assert closes(warehouse) == Counter([("A", march(2), 10.0), ("A", march(3), 10.0)])
+    assert bag(warehouse.table(REJECTED_BARS).read(), "reason") == {("outside_window",): 1}
+
+
 def test_backfill_removes_later_months_that_the_provider_no_longer_has(warehouse):
     stored = bars(*(bar("A", march(day)) for day in (-20, -5, 2)), bar("B", march(-5)))
     warehouse.replace(RAW_STOCK_PRICES, stored)
@@ -92,6 +102,10 @@ def test_a_load_that_was_cut_short_leaves_no_gap_and_no_copy(warehouse, load, re
     with torn_append(RAW_STOCK_PRICES, only_the_last_bar), pytest.raises(Crash):
         load(warehouse, offered, tickers("A", "B"), RUN)
     assert closes(warehouse).total() == 3
+    if retry is RUN:
+        # The crash may even have come before the catalog learned of the new month.
+        name = warehouse.table(RAW_STOCK_PRICES).name
+        warehouse.spark.sql(f"ALTER TABLE {name} DROP PARTITION (trade_month = 202603)")
 
     load(warehouse, offered, tickers("A", "B"), retry)
     assert closes(warehouse) == Counter((name, day, 10.0) for name in "AB" for day in days)

@@ -49,6 +49,12 @@ def test_recent_rows_are_read_from_recent_partitions(warehouse, plan):
     assert "trade_month=202603" in text and "trade_month=202601" not in text
 
 
+def test_small_stored_tables_are_planned_as_small(spark, warehouse, plan):
+    stored = warehouse.replace(RAW_STOCK_PRICES, bars(bar("A", march(2))))
+    large = spark.range(10**9).selectExpr("string(id) AS ticker")
+    assert "BroadcastHashJoin" in plan(large.join(stored, "ticker"))
+
+
 @pytest.mark.parametrize("name", ["top_movers", "fetch_profiles"])
 def test_rankings_are_cut_before_the_shuffle(spark, market, plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(all_queries()[name](spark, market)))

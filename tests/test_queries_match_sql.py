@@ -1,5 +1,6 @@
 """Every query with an exact result equals its independent statement in DuckDB SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -17,10 +18,23 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("name", CASES)
-def test_query_matches_sql(spark, rough_market, name):
+def compare(spark, folder: str, name: str) -> None:
     query, sql = CASES[name]
-    assert_matches_sql(query(spark, rough_market), sql, rough_market)
+    assert_matches_sql(query(spark, folder), sql, folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_market) -> dict[str, Future]:
+    """The selected comparisons, run a few at a time because none of them fills the machine."""
+    selected = (t for t in request.session.items if t.originalname == "test_query_matches_sql")
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, spark, rough_market, name) for name in names}
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.usefixtures("no_broadcast", "many_tasks")
@@ -37,5 +51,4 @@ def test_query_matches_sql(spark, rough_market, name):
     ],
 )
 def test_query_matches_sql_with_the_plans_of_a_large_cluster(spark, rough_market, name):
-    query, sql = CASES[name]
-    assert_matches_sql(query(spark, rough_market), sql, rough_market)
+    compare(spark, rough_market, name)

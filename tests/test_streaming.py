@@ -152,6 +152,7 @@ def test_documents_can_arrive_as_plain_files(spark, warehouse, tmp_path):
 
 def test_one_environment_can_follow_the_archive_of_another(warehouse):
     archive = Archive(warehouse.in_environment("prod"), STOCK_PRICES)
+    assert loads.follow_archive(warehouse, archive).isEmpty()
     archive.write(bars(bar("007", march(2), 9.0), bar("B", march(2), 5.0)), Run(march(4)))
     assert loads.follow_archive(warehouse, archive).count() == 2
 
