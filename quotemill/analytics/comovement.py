@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.components import connected_components
@@ -22,24 +22,23 @@ MIN_VECTOR_DAYS = 60
 
 LOOKALIKE_SEARCH = CosineSearch(threshold=0.85, miss_rate=0.005)
 
-# At this rate every block of a sector is compared until it has some 50,000 listings. Beyond that,
+# At this rate every block of a sector is compared until it has some 80,000 listings. Beyond that,
 # hashing loses one link in a trillion.
 CLUSTER_SEARCH = CosineSearch(threshold=0.8, miss_rate=1e-12)
 
 
 def return_vectors(returns: DataFrame, min_days: int = MIN_VECTOR_DAYS) -> DataFrame:
     """Each varying ticker's returns, less their mean and scaled to length 1, as a sparse vector."""
-    centred = """aggregate(`values`, 0D, (total, value) -> total + value,
-        total -> transform(`values`, value -> value - total / size(`values`)))"""
-    scaled = """aggregate(centred, 0D, (total, value) -> total + value * value,
-        total -> transform(centred, value -> value / sqrt(total)))"""
-    return (
-        histories(returns, "return_pct", min_days)
-        .where("array_min(`values`) < array_max(`values`)")
-        .withColumn("centred", F.expr(centred))
-        .selectExpr(
-            "ticker", "transform(dates, date -> unix_date(date)) AS days", f"{scaled} AS `values`"
-        )
+    own, value = Window.partitionBy("ticker"), F.col("return_pct")
+    length = F.stddev_pop(value).over(own) * F.sqrt(F.count(value).over(own))
+    scaled = returns.withColumns(
+        {
+            "scaled": F.try_divide(value - F.avg(value).over(own), length),
+            "varies": F.min(value).over(own) < F.max(value).over(own),
+        }
+    )
+    return histories(scaled.where("varies"), "scaled", min_days).selectExpr(
+        "ticker", "transform(dates, date -> unix_date(date)) AS days", "`values`"
     )
 
 

@@ -1,6 +1,6 @@
 """Comparisons of all tickers with each other on a day or in a month."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.ordering import exact_median, running_totals
@@ -44,7 +44,7 @@ def momentum_study(closes: DataFrame, months: int = 6) -> DataFrame:
     """Each month's tickers in fifths by past return, with the median return of the month after."""
     month_order = ticker_days("month_no")
 
-    def close_in(offset: int):
+    def close_in(offset: int) -> Column:
         return F.max("month_close").over(month_order.rangeBetween(offset, offset))
 
     signals = (

@@ -1,5 +1,6 @@
 """Each ticker's price and volume over time."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def macd(closes: DataFrame) -> DataFrame:
 
     @F.pandas_udf("fast array<double>, slow array<double>, signal array<double>")
     def averages(series: pd.Series) -> pd.DataFrame:
-        def smoothed(values, span: int):
+        def smoothed(values: np.ndarray, span: int) -> np.ndarray:
             return pd.Series(values).ewm(span=span, adjust=False).mean().to_numpy()
 
         lines = []

@@ -94,7 +94,9 @@ PRICE_PAYLOAD = Payload(
 def numbered_records(rows: DataFrame, number: str = "item_no") -> DataFrame:
     """Replace the `records` array by one row per record, numbered from 1."""
     others = [name for name in rows.columns if name != "records"]
-    return rows.select(*others, F.posexplode("records").alias("_index", "_record")).select(
+    # For an inner explode Spark adds a filter on the array, which would parse each body again.
+    exploded = rows.select(*others, F.posexplode_outer("records").alias("_index", "_record"))
+    return exploded.where("_index IS NOT NULL").select(
         *others, (F.col("_index") + 1).alias(number), "_record.*"
     )
 

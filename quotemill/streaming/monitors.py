@@ -8,7 +8,7 @@ only grow, so keeping the greatest stores them exactly once.
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.market import (
@@ -90,7 +90,7 @@ def watch_providers(warehouse: Warehouse, responses: Mapping[str, DataFrame]) ->
     return _store_totals(warehouse, totals, FETCH_HEALTH, keys, "n_responses")
 
 
-def _counts(conditions: Mapping[str, str]) -> list:
+def _counts(conditions: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
 
 

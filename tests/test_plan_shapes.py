@@ -61,7 +61,14 @@ def test_rankings_are_cut_before_the_shuffle(spark, market, plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["fetch_profiles", "fetch_financials", "normalize_financials", "tier_migrations"]
+    "name",
+    [
+        "fetch_financials",
+        "fetch_profiles",
+        "normalize_financials",
+        "reconcile_archive",
+        "tier_migrations",
+    ],
 )
 def test_each_body_is_parsed_once(spark, market, plan, name):
     assert plan(all_queries()[name](spark, market)).count("from_json(") == 1
