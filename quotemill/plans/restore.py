@@ -97,4 +97,6 @@ def restore(warehouse: Warehouse, records: DataFrame, dataset: Dataset) -> DataF
 def promote(warehouse: Warehouse, restored: DataFrame, dataset: Dataset, run: Run) -> DataFrame:
     """Replace the dataset's whole raw table by restored records."""
     _, raw_table = _RESTORES[dataset.name]
+    if restored.isEmpty():
+        raise ValueError(f"nothing was restored, so {raw_table.name} is left as it is")
     return warehouse.replace(raw_table, run.stamp(restored))

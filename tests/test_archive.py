@@ -116,3 +116,11 @@ def test_a_lost_price_table_comes_back_from_the_archive(warehouse):
     restored = restore(warehouse, Archive(warehouse, STOCK_PRICES).read(), STOCK_PRICES)
     promote(warehouse, restored, STOCK_PRICES, RUN)
     assert bag(table.read(), "ticker", *schemas.BAR_VALUES) == before and before.total() == 6
+
+
+def test_an_empty_restore_never_replaces_a_table(warehouse):
+    stored = warehouse.replace(RAW_STOCK_PRICES, bars(bar("A", march(2))))
+    restored = restore(warehouse, Archive(warehouse, STOCK_PRICES).read(), STOCK_PRICES)
+    with pytest.raises(ValueError, match="nothing was restored"):
+        promote(warehouse, restored, STOCK_PRICES, RUN)
+    assert stored.count() == 1
