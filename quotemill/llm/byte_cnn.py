@@ -4,6 +4,9 @@ A text is covered by overlapping chunks. Bytes are embedded, filters slide over
 chunk, and each filter's strongest response is kept. A small hidden layer turns those into the
 chunk's vote, and the mean vote is the text's log-odds. Votes are bounded, so one odd chunk cannot
 condemn a long text, and a mean does not drift with length.
+
+A filter cannot compare bytes with each other. So that it can still see repetition, a byte that
+echoes what came just before gets one more learned vector added to its embedding.
 """
 
 from dataclasses import dataclass, fields
@@ -20,11 +23,26 @@ FILTER_BYTES = 8
 # A chunk is stored with one more symbol, which makes its row a whole number of filter widths.
 ROW_SYMBOLS = CHUNK_BYTES + 1
 
+# Symbols are the 256 bytes and the padding, and from `ECHO` on the same again as repeats.
 _PADDING = 256
+ECHO = _PADDING + 1
+
+_ECHO_REACH = 20
 _EMBEDDING, _FILTERS, _HIDDEN = 8, 32, 16
 _CHUNKS_AT_ONCE = 64
 
 
+def _echoes(rows: np.ndarray) -> np.ndarray:
+    """Whether the four bytes that end at each place also end shortly before it, in the same row."""
+    grams = rows.T.astype(np.uint32, order="C")
+    grams[1:] |= grams[:-1] << 8
+    grams[2:] |= grams[:-2] << 16
+    found = np.zeros(grams.shape, bool)
+    for distance in range(1, _ECHO_REACH + 1):
+        found[distance:] |= grams[distance:] == grams[:-distance]
+    return found.T
+
+
 class Chunks:
     """The chunks that cover some non-null texts: `counts[i]` for text `i`, one at least.
 
@@ -44,8 +62,9 @@ class Chunks:
         self._windows = np.lib.stride_tricks.sliding_window_view(padded, ROW_SYMBOLS)
 
     def symbols(self, which: slice | np.ndarray) -> np.ndarray:
-        """One row of `ROW_SYMBOLS` for each of the chosen chunks."""
-        rows = self._windows[self._starts[which]].astype(np.int16)
+        """One row for each of the chosen chunks: its bytes, plus `ECHO` where they repeat."""
+        data = self._windows[self._starts[which]]
+        rows = data + _echoes(data) * np.int16(ECHO)
         rows[np.arange(ROW_SYMBOLS) >= self._lengths[which, None]] = _PADDING
         return rows
 
@@ -68,7 +87,7 @@ def _means(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ByteCnn:
-    """The network's weights: about 5,000 numbers."""
+    """The network's weights: about 5,000 numbers. The embedding's last row is the echo vector."""
 
     embedding: np.ndarray
     filters: np.ndarray
@@ -83,9 +102,9 @@ class ByteCnn:
         """Random filters under an output layer that gives every text `base_rate`."""
         fan_in = FILTER_BYTES * _EMBEDDING
         weights = (
-            rng.normal(0, 0.5, (_PADDING + 1, _EMBEDDING)),
+            np.vstack([rng.normal(0, 0.2, (ECHO, _EMBEDDING)), np.ones(_EMBEDDING)]),
             rng.normal(0, fan_in**-0.5, (fan_in, _FILTERS)),
-            np.full(_FILTERS, -1.0),
+            np.full(_FILTERS, -0.5),
             rng.normal(0, _FILTERS**-0.5, (_FILTERS, _HIDDEN)),
             np.zeros(_HIDDEN),
             np.zeros(_HIDDEN),
@@ -98,12 +117,16 @@ class ByteCnn:
         """All arrays, in the order of `gradients`."""
         return [getattr(self, field.name) for field in fields(self)]
 
+    def _symbol_vectors(self) -> np.ndarray:
+        plain = self.embedding[:ECHO]
+        return np.vstack([plain, plain + self.embedding[ECHO]])
+
     def _responses(self, symbols: np.ndarray) -> np.ndarray:
         """Filter responses as [phase, chunk, step, filter], for position `step * width + phase`.
 
         The windows of one phase do not overlap, so each phase is a product without any copying.
         """
-        flat = self.embedding.take(np.append(symbols, [_PADDING] * FILTER_BYTES), axis=0)
+        flat = self._symbol_vectors().take(np.append(symbols, [_PADDING] * FILTER_BYTES), axis=0)
         shape = (FILTER_BYTES, symbols.size // FILTER_BYTES, _FILTERS)
         responses = np.empty(shape, flat.dtype)
         for phase in range(FILTER_BYTES):
@@ -144,11 +167,13 @@ class ByteCnn:
         d_votes = np.repeat(errors / counts / len(labels), counts).astype(active.dtype)
         d_hidden = d_votes[:, None] * self.output * (1 - active**2)
         d_peaks = d_hidden @ self.hidden.T
-        windows = self.embedding.take(seen, axis=0).reshape(*peaks.shape, -1)
+        windows = self._symbol_vectors().take(seen, axis=0).reshape(*peaks.shape, -1)
         d_seen = (d_peaks[..., None] * self.filters.T).reshape(-1, _EMBEDDING)
         seen = seen.ravel().astype(np.intp)
+        d_symbols = np.stack([np.bincount(seen, column, 2 * ECHO) for column in d_seen.T], axis=1)
+        d_plain, d_echoing = np.split(d_symbols, 2)
         return [
-            np.stack([np.bincount(seen, column, _PADDING + 1) for column in d_seen.T], axis=1),
+            np.vstack([d_plain + d_echoing, d_echoing.sum(axis=0)]),
             np.einsum("cfw,cf->wf", windows, d_peaks),
             d_peaks.sum(axis=0),
             (peaks + self.filter_bias).T @ d_hidden,
