@@ -13,20 +13,22 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import scramble, text_slices
+from quotemill.llm.batches import owners_of, text_slices
 from quotemill.llm.corpus import labelled_sample
 from quotemill.llm.segments import STEM_LENGTHS, STEM_MARK, Lexicon, Words, scan
+from quotemill.schemas import ddl
 from quotemill.session import checkpoint
 
 MAX_TOXICITY = 0.5
 
 _MIN_LOG_ODDS = 2.0
 _MAX_NEUTRAL_SCORE = -0.05
-_CONTEXT_CELLS = ("toxic_0", "toxic_1", "toxic_2", "toxic_3")
+_SIGHTING = {"term": "string", "before": "int", "after": "int", "clean": "long"}
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 _SCAN = pa.struct({"n_words": pa.int64(), "segments": pa.list_(_PASSAGE)})
 _SCAN_TYPE = "struct<n_words: long, segments: array<struct<start: long, end: long, score: double>>>"
@@ -73,34 +75,42 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-self.intercept - self.slope * self.evidence(scanned)))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word's uses in clean texts, and in toxic ones by a hash of the two words before it."""
-    cells = len(_CONTEXT_CELLS)
+def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counted words of clean texts, and each word of a toxic text with hashes of its context."""
     for batch in batches:
-        for rows, texts in text_slices(batch["text"]):
+        is_toxic = pc.equal(batch["label"], 1)
+        for _, texts in text_slices(batch["text"].filter(pc.invert(is_toxic))):
+            words = Words(texts)
+            counts = np.bincount(words.codes, minlength=len(words.distinct))
+            nowhere = pa.nulls(len(counts), pa.int32())
+            yield pa.record_batch([words.distinct, nowhere, nowhere, counts], list(_SIGHTING))
+        for _, texts in text_slices(batch["text"].filter(is_toxic)):
             words = Words(texts)
             spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes]
-            context = scramble(np.roll(hashes, 1) + 3 * np.roll(hashes, 2)) % cells
-            is_toxic = np.repeat(batch["label"][rows].to_numpy(), np.diff(words.offsets)) == 1
-            slots = words.codes * (cells + 1) + np.where(is_toxic, context.astype(np.int64), cells)
-            counts = np.bincount(slots, minlength=len(spellings) * (cells + 1))
-            columns = [words.distinct, *counts.reshape(-1, cells + 1).T]
-            yield pa.record_batch(columns, ["term", *_CONTEXT_CELLS, "clean"])
+            hashes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.uint32).view(np.int32)
+            # Two empty places keep the texts apart.
+            places = np.arange(len(words.codes)) + 2 * (1 + owners_of(np.diff(words.offsets)))
+            spaced = np.zeros(len(places) + 2 * len(words.offsets), np.int32)
+            spaced[places] = hashes[words.codes]
+            contexts = [spaced[places + way] + 3 * spaced[places + 2 * way] for way in (-1, 1)]
+            columns = [words.distinct.take(words.codes), *contexts, np.zeros_like(places)]
+            yield pa.record_batch(columns, list(_SIGHTING))
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
     """Each `term` with its uses in `toxic` and in `clean` texts.
 
-    Copies and near copies of one toxic text repeat its harmless words in the same context. A word's
-    toxic count is therefore held to three times its uses outside its commonest context cell.
+    Copies and near copies of one toxic text would make all its harmless words look toxic. So toxic
+    uses count once if they share the two words before them, or the two after.
     """
-    cells = [F.sum(name) for name in _CONTEXT_CELLS]
-    toxic = F.least(sum(cells), 3 * (sum(cells) - F.greatest(*cells)))
-    schema = ", ".join(["term string", *(f"{name} long" for name in (*_CONTEXT_CELLS, "clean"))])
-    counted = examples.select("label", F.make_valid_utf8("text").alias("text"))
-    counted = counted.mapInArrow(_count_words, schema).groupBy("term")
-    return checkpoint(counted.agg(toxic.alias("toxic"), F.sum("clean").alias("clean")))
+    sightings = examples.select("label", F.make_valid_utf8("text").alias("text"))
+    return checkpoint(
+        sightings.mapInArrow(_sightings, ddl(_SIGHTING))
+        .groupBy("term", "before")
+        .agg(F.min("after").alias("after"), F.sum("clean").alias("clean"))
+        .groupBy("term")
+        .agg(F.count_distinct("after").alias("toxic"), F.sum("clean").alias("clean"))
+    )
 
 
 def _fit_lexicon(counts: DataFrame, prior_uses: float, max_terms: int) -> Lexicon:
