@@ -8,16 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from quotemill.sources.snapshot import TABLES
-
 
 def duckdb_table(sql: str, folder: str) -> pa.Table:
-    """The result of SQL over a snapshot folder."""
+    """The result of SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
