@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from quotemill.functions.text import iso_date
 from quotemill.schemas import Columns
 
-# Numbers are read as variants, which remember whether the JSON value was a number or a string.
-_JSON_TYPES = {"string": "string", "date": "string", "double": "variant", "bigint": "variant"}
+# Variants remember whether the JSON value was a number, a string or something nested.
+_JSON_TYPES = {"string": "variant", "date": "string", "double": "variant", "bigint": "variant"}
 
 
 def is_empty_object(body: str) -> str:
@@ -43,26 +43,33 @@ class JsonLayout:
             f"`{self._field(name)}`: {_JSON_TYPES[sql_type]}"
             for name, sql_type in self.columns.items()
         )
+        shape = f"struct<{fields}, _seal: string>"
+        seal = f"""concat('{{"_seal":"', xxhash64({body}), '"}}')"""
         if self.is_array:
-            shape = f"array<struct<{fields}>>"
-            is_readable = "forall(parsed.document, item -> item IS NOT NULL)"
-            items = "parsed.document"
+            shape, seal = f"array<{shape}>", f"concat('[', {seal}, ']')"
+            seals = [f"get(get(parsed.sealed, {at}), 0)._seal" for at in (0, 2)]
+            is_readable = "forall(get(parsed.sealed, 1), item -> item IS NOT NULL)"
+            items = "parsed.sealed[1]"
         else:
-            shape = f"struct<{fields}>"
-            is_readable = "parsed.document IS NOT NULL"
-            items = f"filter(array(parsed.document), item -> NOT {is_empty_object(body)})"
+            seals = [f"get(parsed.sealed, {at})._seal" for at in (0, 2)]
+            is_readable = "get(parsed.sealed, 1) IS NOT NULL"
+            items = f"filter(array(parsed.sealed[1]), item -> NOT {is_empty_object(body)})"
 
-        # The parser stops after one value and converts between top-level objects and arrays.
-        # Inside an envelope it does neither, and `complete` is reached only past valid JSON.
-        envelope = f"""concat('{{"document":', {body}, ',"complete":true}}')"""
+        # The parser stops after one value and converts between top-level objects and arrays. So the
+        # body is put in an array between two seals. They hold its own hash, which it cannot spell,
+        # and come first and third only if it is exactly one value.
+        envelope = f"""concat('{{"sealed":[', {seal}, ',', {body}, ',', {seal}, ']}}')"""
         parsed = (
-            f"from_json({envelope}, 'document {shape}, complete boolean',"
-            " map('allowSingleQuotes', 'false'))"
+            f"from_json({envelope}, 'sealed array<{shape}>, broken string',"
+            " map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken'))"
+        )
+        is_whole = " AND ".join(
+            ["parsed.broken IS NULL", *(f"{found} = string(xxhash64({body}))" for found in seals)]
         )
         record = ", ".join(f"'{name}', {self._typed(name)}" for name in self.columns)
         # The outer transform names the parsed value, so that each body is parsed once.
         return F.expr(
-            f"transform(array({parsed}), parsed -> CASE WHEN parsed.complete AND {is_readable}"
+            f"transform(array({parsed}), parsed -> CASE WHEN {is_whole} AND {is_readable}"
             f" THEN transform({items}, item -> named_struct({record})) END)[0]"
         )
 
@@ -81,4 +88,4 @@ class JsonLayout:
                 number = f"if({kind} IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS double))"
                 return number if self.keep_nan else f"nanvl({number}, NULL)"
             case _:
-                return value
+                return f"if({kind} LIKE ANY ('OBJECT%', 'ARRAY%'), NULL, string({value}))"

@@ -22,7 +22,8 @@ def _iso_date(text: str) -> str:
 
 
 def _text(field: str) -> str:
-    return f"(item ->> '$.{field}')"
+    is_nested = f"json_type(item, '$.{field}') IN ('OBJECT', 'ARRAY')"
+    return f"if({is_nested}, NULL, item ->> '$.{field}')"
 
 
 def _date(field: str) -> str:
@@ -138,6 +139,11 @@ def _objects(dataset: str) -> str:
         FROM archive_objects WHERE starts_with(object_key, '{dataset}/'))"""
 
 
+def documents_of(dataset: str) -> str:
+    """The well-keyed objects of a dataset, each with the `shape` of its body."""
+    return f"(FROM {_with_shape(_objects(dataset))} WHERE run_date IS NOT NULL)"
+
+
 LIST_ARCHIVE = f"""
     SELECT object_key, ticker, run_date, strlen(body) AS size_bytes, modified_at
     FROM {_objects("stock_prices")}"""

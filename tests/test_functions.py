@@ -92,6 +92,21 @@ def test_documents_of_the_wrong_shape_are_unreadable():
     assert set(parse(single, *broken, '[{"n": 1}]', "[]", '{"n": 1', '{"n": 1}}')) == {None}
 
 
+def test_a_body_must_be_exactly_one_value():
+    # Corrupted on purpose: trailing text that would be valid inside some enclosing JSON.
+    tails = [',"error":"x"', ",{}", ",[]", '],"x":[1', '],"sealed":[{}', ',{"_seal":"0"}]}', "]}"]
+    array, single = (JsonLayout({"n": "string"}, is_array) for is_array in (True, False))
+    assert set(parse(array, *(start + tail for start in ('[{"n":1}]', "[]") for tail in tails))) == {None}
+    assert set(parse(single, *(start + tail for start in ('{"n":1}', "{}") for tail in tails))) == {None}
+    assert parse(single, '{"n":"cut\n}', ' {"n":1,"_seal":[]}\r\n') == [None, [("1",)]]
+
+
+def test_nested_values_in_text_fields_are_null():
+    body = '[{"n": {"first": "A"}}, {"n": ["A"]}, {"n": "[A]"}, {"n": ""}, {"n": null}]'
+    [records] = parse(JsonLayout({"n": "string"}, is_array=True), body)
+    assert [text for text, in records] == [None, None, "[A]", "", None]
+
+
 def test_empty_documents_have_no_records():
     assert parse(JsonLayout({"n": "double"}, is_array=True), "[ ]", "[{}]") == [[], [(None,)]]
     assert parse(JsonLayout({"n": "double"}, is_array=False), "{\n}", '{"m": 1}') == [[], [(None,)]]
