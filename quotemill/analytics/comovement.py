@@ -22,9 +22,12 @@ MIN_VECTOR_DAYS = 60
 
 LOOKALIKE_SEARCH = CosineSearch(threshold=0.85, miss_rate=0.005)
 
-# At this rate every block of a sector is compared until it has some 80,000 listings. Beyond that,
-# hashing loses one link in a trillion.
-CLUSTER_SEARCH = CosineSearch(threshold=0.8, miss_rate=1e-12)
+# One missed link could split a cluster, so this search is exact at every size. Large blocks keep
+# down the copies of each vector: one per block of its sector.
+CLUSTER_SEARCH = CosineSearch(threshold=0.8, block_size=2048)
+
+# How many partial sums of the day-by-day matrix one task adds up.
+_FAN_IN = 64
 
 
 def return_vectors(returns: DataFrame, min_days: int = MIN_VECTOR_DAYS) -> DataFrame:
@@ -61,33 +64,34 @@ def clusters(sector_vectors: DataFrame, search: CosineSearch = CLUSTER_SEARCH) -
     )
 
 
-def _day_by_day_products(vectors: DataFrame, calendar: np.ndarray) -> np.ndarray:
-    """The sum of every vector's outer product with itself, whose size the calendar bounds."""
+def _day_by_day_products(vectors: DataFrame, calendar: np.ndarray, fan_in: int) -> np.ndarray:
+    """The sum of every vector's outer product with itself, whose size the calendar bounds.
+
+    Each partition with any vectors gives one partial sum, and these are added up in a tree.
+    """
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        products = np.zeros((len(calendar), len(calendar)))
+        branch, products = None, 0
         for batch in batches:
             matrix = dense_matrix(batch["days"], batch["values"], calendar)
-            products += matrix.T @ matrix
-        stripes = np.array_split(products.ravel(), max(len(calendar) // 32, 1))
-        yield pd.DataFrame({"stripe": range(len(stripes)), "cells": stripes})
-
-    def add_up(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in parts:
-            for stripe, cells in batch.itertuples(index=False):
-                sums[stripe] = sums.get(stripe, 0) + cells
-        if sums:
-            yield pd.DataFrame({"stripe": list(sums), "cells": list(sums.values())})
-
-    schema = "stripe int, cells array<double>"
-    partial_sums = vectors.select("days", "values").mapInPandas(per_partition, schema)
-    stripes = partial_sums.repartition("stripe").mapInPandas(add_up, schema).toArrow()
-    cells = stripes.sort_by("stripe")["cells"].combine_chunks().flatten()
+            branch, products = batch["branch"].iloc[0], products + matrix.T @ matrix
+        if branch is not None:
+            yield pd.DataFrame({"branch": [branch], "cells": [products.ravel()]})
+
+    def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"branch": [parts["branch"].iloc[0]], "cells": [sum(parts["cells"])]})
+
+    schema = "branch long, cells array<double>"
+    leaves = vectors.select("days", "values", F.spark_partition_id().alias("branch"))
+    sums, last_branch = leaves.mapInPandas(per_partition, schema), leaves.agg(F.max("branch")).first()[0]
+    while last_branch:
+        parents = sums.withColumn("branch", F.floor(F.col("branch") / fan_in)).groupBy("branch")
+        sums, last_branch = parents.applyInPandas(add_up, schema), last_branch // fan_in
+    cells = sums.toArrow()["cells"].combine_chunks().flatten()
     return cells.to_numpy().reshape(len(calendar), len(calendar))
 
 
-def dominant_factor(vectors: DataFrame) -> DataFrame:
+def dominant_factor(vectors: DataFrame, fan_in: int = _FAN_IN) -> DataFrame:
     """Each ticker's `loading` on the first principal direction, and the share that it explains.
 
     There are far fewer days than tickers, so the eigenproblem is posed over days.
@@ -104,7 +108,7 @@ def dominant_factor(vectors: DataFrame) -> DataFrame:
     if not len(calendar):
         return vectors.selectExpr("ticker", "0D AS loading", "0D AS explained_share")
 
-    strengths, directions = np.linalg.eigh(_day_by_day_products(vectors, calendar))
+    strengths, directions = np.linalg.eigh(_day_by_day_products(vectors, calendar, fan_in))
     factor = directions[:, -1]
     if factor @ totals["total"].to_numpy() < 0:
         factor = -factor

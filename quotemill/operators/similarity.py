@@ -4,9 +4,10 @@ A vector is a row of `ticker`, `days` (days since 1970) and `values`, of length
 dealt into blocks of bounded size, and one task multiplies two blocks as matrices, so a group of
 any size is shared among many tasks and only the pairs that qualify ever become rows.
 
-Comparing all blocks of a group is exact but quadratic. Once that costs more than hashing, vectors
-are first bucketed by random hyperplanes (Charikar, STOC 2002), in as many bands as it takes to
-keep the chance of missing a pair within `miss_rate`. Reported cosines are always exact.
+The caller chooses the method, and it is the same at every size. Comparing all blocks of a group is
+exact but quadratic. With a `miss_rate`, vectors are first bucketed by random hyperplanes (Charikar,
+STOC 2002), in as many bands as keep the chance of missing a pair within it. Reported cosines are
+always exact.
 """
 
 import math
@@ -19,31 +20,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import lookup_join
+from quotemill.session import checkpoint
 
 # Receives a tile's sorted tickers, the two index arrays of its close pairs, and their cosines.
 TileResult = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], pd.DataFrame]
 
-_MAX_BITS = 48
+_MIN_BITS, _MAX_BITS = 4, 48
 
 
 @dataclass(frozen=True)
 class CosineSearch:
-    """Settings of a search. A `miss_rate` of zero compares all blocks at any size."""
+    """Settings of a search. A `miss_rate` of zero compares all blocks, and any other hashes."""
 
     threshold: float
     miss_rate: float = 0.0
     block_size: int = 512
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if self.miss_rate and not (0 < self.miss_rate < 1 and 0 < self.threshold < 1):
+            raise ValueError("hashing needs a miss rate and a threshold between 0 and 1")
+
     def banding(self, group_size: int) -> tuple[int, int]:
         """The hash bits and bands that ship each vector to the fewest tasks; (0, 1) is exact."""
-        options = [(0, 1)]
-        if self.miss_rate > 0 and 0 < self.threshold < 1:
-            same_side = 1 - math.acos(self.threshold) / math.pi
-            options += [
-                (bits, math.ceil(math.log(self.miss_rate) / math.log1p(-(same_side**bits))))
-                for bits in range(1, _MAX_BITS + 1)
-            ]
+        if self.miss_rate == 0:
+            return 0, 1
+        same_side = 1 - math.acos(self.threshold) / math.pi
+        options = [
+            (bits, math.ceil(math.log(self.miss_rate) / math.log1p(-(same_side**bits))))
+            for bits in range(_MIN_BITS, _MAX_BITS + 1)
+        ]
 
         def copies(option: tuple[int, int]) -> int:
             bits, bands = option
@@ -62,12 +68,11 @@ def dense_matrix(days: pd.Series, values: pd.Series, calendar: np.ndarray) -> np
 
 
 def _bucketed(vectors: DataFrame, search: CosineSearch, within: Sequence[str]) -> DataFrame:
-    """Add `_bucket`: the vector's group, narrowed by one hash per band where that pays."""
+    """Each `ticker` with every `_bucket` it is in: its group, narrowed by one hash per band."""
+    if search.miss_rate == 0:
+        return vectors.select("ticker", F.struct(F.lit(0), *within).alias("_bucket"))
     largest = vectors.groupBy(*within).count().agg(F.max("count")).first()[0] or 0
-    bits, bands = search.banding(largest)
-    if bits == 0:
-        return vectors.withColumn("_bucket", F.struct(F.lit(0), *within))
-    seed = search.seed
+    (bits, bands), seed = search.banding(largest), search.seed
 
     @F.pandas_udf("array<bigint>")
     def signatures(days: pd.Series, values: pd.Series) -> pd.Series:
@@ -82,7 +87,7 @@ def _bucketed(vectors: DataFrame, search: CosineSearch, within: Sequence[str]) -
         return pd.Series(list(sides.reshape(-1, bands, bits) @ (1 << np.arange(bits))))
 
     hashed = vectors.select("*", F.posexplode(signatures("days", "values")).alias("_band", "_hash"))
-    return hashed.withColumn("_bucket", F.struct("_band", "_hash", *within))
+    return checkpoint(hashed.select("ticker", F.struct("_band", "_hash", *within).alias("_bucket")))
 
 
 def _search_tiles(
@@ -92,8 +97,11 @@ def _search_tiles(
     result: TileResult,
     schema: str,
 ) -> DataFrame:
-    """Compare the blocks of each bucket two at a time, and report each such tile by `result`."""
-    members = _bucketed(vectors, search, within).select("_bucket", "ticker", "days", "values")
+    """Compare the blocks of each bucket two at a time, and report each such tile by `result`.
+
+    Buckets are counted, and lone ones dropped, before any vector is attached to them.
+    """
+    members = _bucketed(vectors, search, within)
     block_counts = (
         members.groupBy("_bucket")
         .count()
@@ -102,6 +110,7 @@ def _search_tiles(
     )
     tiles = (
         lookup_join(members, block_counts, ["_bucket"], "inner", spread_by=["ticker"])
+        .join(vectors.select("ticker", "days", "values"), "ticker")
         .selectExpr(
             "*",
             "pmod(xxhash64(ticker), blocks) AS block",

@@ -60,11 +60,12 @@ def test_hashed_search_finds_nearly_all_true_pairs_and_no_others():
     assert len(found) >= 0.97 * len(expected) > 50
 
 
-def test_hashing_replaces_quadratic_work_only_where_it_is_allowed_and_cheaper():
-    assert comovement.CLUSTER_SEARCH.banding(50_000) == (0, 1)
-    assert CosineSearch(0.8).banding(10**9) == (0, 1)
-    bits, bands = comovement.LOOKALIKE_SEARCH.banding(10**8)
-    assert bits > 10 and bands < 500
+@pytest.mark.parametrize("size", [2, 3_584, 3_585, 63_489, 82_000, 10**8])
+def test_the_method_never_depends_on_the_size(size):
+    assert comovement.CLUSTER_SEARCH.banding(size) == (0, 1)
+    bits, bands = comovement.LOOKALIKE_SEARCH.banding(size)
+    same_side = 1 - np.arccos(0.85) / np.pi
+    assert bits > 0 and bands < 500 and (1 - same_side**bits) ** bands <= 0.005
 
 
 def test_a_family_of_copies_yields_few_links():
@@ -107,6 +108,13 @@ def test_market_factor_equals_a_singular_value_decomposition(spark, rough_market
     assert share == pytest.approx(np.mean(loadings**2))
 
 
+def test_the_factor_is_the_same_from_a_deep_tree_with_empty_partitions():
+    vectors = comovement.return_vectors(returns(families(2, 4, noise=0.5)))
+    flat = by_key(comovement.dominant_factor(vectors.coalesce(1)))
+    deep = by_key(comovement.dominant_factor(vectors.repartition(12, "ticker"), fan_in=2))
+    assert [deep[name].loading for name in flat] == pytest.approx([r.loading for r in flat.values()])
+
+
 def test_no_vectors_give_no_rows():
     vectors = comovement.return_vectors(returns({"A": [1.0, 2.0]}))
     assert comovement.lookalikes(vectors).isEmpty()
