@@ -21,12 +21,6 @@ from quotemill.warehouse.layout import BAR_KEY
 MAX_SCORE = 100.0
 ANOMALY_THRESHOLD = 10.0
 
-# A ticker with fewer bars is measured against the typical ticker instead of itself.
-MIN_BARS = 30
-
-# In a smaller sector, the median move could be the very bar that is being scored.
-_MIN_SECTOR_SIZE = 5
-
 # Days on either side that a bar is compared with. Few for closes, so that a split flags no bar.
 _CLOSE_REACH, _VOLUME_REACH = 2, 10
 
@@ -59,14 +53,14 @@ def _sorted_around(value: str, reach: int) -> Column:
     return F.sort_array(F.collect_list(F.expr(value)).over(around))
 
 
-def _bars_in_context(raw_prices: DataFrame, profiles: DataFrame) -> DataFrame:
+def _bars_in_context(raw_prices: DataFrame, profiles: DataFrame, min_sector_size: int) -> DataFrame:
     """Current bars with their sector's median move and the medians of the days around them."""
     bars = with_sector(current_bars(raw_prices), profiles).withColumn(
         "sector_day", F.struct("sector", "trade_date")
     )
     median_move = F.percentile_approx(_signal(_MOVE), 0.5, 100)
     sector_moves = bars.groupBy("sector_day").agg(
-        F.when(F.count("*") >= _MIN_SECTOR_SIZE, median_move).alias("sector_move")
+        F.when(F.count("*") >= min_sector_size, median_move).alias("sector_move")
     )
     nearby = {
         "closes": _sorted_around("close_price", _CLOSE_REACH),
@@ -86,7 +80,7 @@ def _bars_in_context(raw_prices: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _norms(bars: DataFrame) -> DataFrame:
+def _norms(bars: DataFrame, min_bars: int) -> DataFrame:
     """Per ticker with enough bars, the `<signal>_centre` and `<signal>_spread` of each signal."""
     histories = (F.sort_array(F.collect_list(_signal(sql))).alias(n) for n, sql in _SIGNALS.items())
     centres = (f"{_quantile(name, 0.5)} AS {name}_centre" for name in _SIGNALS)
@@ -97,7 +91,7 @@ def _norms(bars: DataFrame) -> DataFrame:
     return (
         bars.groupBy("ticker")
         .agg(F.count("*").alias("n_bars"), *histories)
-        .where(F.col("n_bars") >= MIN_BARS)
+        .where(F.col("n_bars") >= min_bars)
         .selectExpr("ticker", *centres, *spreads)
     )
 
@@ -112,10 +106,18 @@ def _distance(signal: str, typical: Row) -> Column:
     return F.struct(score.alias("anomaly_score"), F.lit(signal).alias("signal"))
 
 
-def score_bars(raw_prices: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every raw row with its `anomaly_score`, the `signal` behind that score, and `is_anomaly`."""
-    bars = checkpoint(_bars_in_context(raw_prices, profiles))
-    norms = checkpoint(_norms(bars))
+def score_bars(
+    raw_prices: DataFrame, profiles: DataFrame, min_bars: int = 30, min_sector_size: int = 5
+) -> DataFrame:
+    """Every raw row with its `anomaly_score`, the `signal` behind that score, and `is_anomaly`.
+
+    A ticker with fewer than `min_bars` has no reliable quantiles and is measured against the
+    typical ticker; `norm_basis` is then 'market' in place of 'ticker'. Among fewer than
+    `min_sector_size` bars of a sector and day, the median move could be the very bar being scored,
+    so none is subtracted; `move_basis` is then 'absolute' in place of 'sector'.
+    """
+    bars = checkpoint(_bars_in_context(raw_prices, profiles, min_sector_size))
+    norms = checkpoint(_norms(bars, min_bars))
     measures = norms.drop("ticker").columns
     typical = norms.agg(*(F.percentile_approx(name, 0.5).alias(name) for name in measures)).first()
 
@@ -123,8 +125,12 @@ def score_bars(raw_prices: DataFrame, profiles: DataFrame) -> DataFrame:
     rows = lookup_join(raw_prices, bars.drop(*PRICES, "volume"), BAR_KEY, "left", spread_by)
     worst = F.greatest(*(_distance(signal, typical) for signal in _SIGNALS))
     loaded_at = F.col("_loaded_at").alias("loaded_at")
+    bases = [
+        F.expr("nvl2(has_norms, 'ticker', 'market') AS norm_basis"),
+        F.expr("nvl2(sector_move, 'sector', 'absolute') AS move_basis"),
+    ]
     return (
-        lookup_join(rows, norms, ["ticker"], "left", spread_by)
-        .select(*BAR_KEY, *PRICES, "volume", loaded_at, F.inline(F.array(worst)))
+        lookup_join(rows, norms.withColumn("has_norms", F.lit(True)), ["ticker"], "left", spread_by)
+        .select(*BAR_KEY, *PRICES, "volume", loaded_at, F.inline(F.array(worst)), *bases)
         .withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_THRESHOLD)
     )

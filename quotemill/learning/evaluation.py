@@ -1,9 +1,15 @@
 """Predictions together with their scores on held-out data."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from quotemill.warehouse.environment import Warehouse
+from quotemill.warehouse.layout import TableSpec
+
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Evaluated:
@@ -11,3 +17,11 @@ class Evaluated:
 
     predictions: DataFrame
     scores: DataFrame
+
+    def reported(self, warehouse: Warehouse, model: str) -> DataFrame:
+        """The predictions, once the scores are stored in the audit table `<model>_scores`."""
+        table = warehouse.table(TableSpec("audit", f"{model}_scores", dict(self.scores.dtypes)))
+        table.overwrite(self.scores)
+        for scores in sorted(table.read().collect()):
+            logger.info("%s: %s", table.name, scores.asDict())
+        return self.predictions

@@ -18,7 +18,6 @@ MIN_DAYS = 250
 _STARTS = ((0.05, 0.05, 0.9), (0.5, 0.25, 0.25))
 _CONSTANT_VARIANCE = (1.0, 0.0, 0.0)
 
-_MAX_STEPS = 100
 _TOLERANCE = 1e-5
 _MAX_LOGIT = 25.0
 _TICKERS_AT_ONCE = 256
@@ -72,12 +71,15 @@ def _scoring_step(
 
 
 def _climb(start: np.ndarray, squares: np.ndarray, observed: np.ndarray) -> np.ndarray:
-    """Improve each ticker's parameters from `start` until a step no longer helps."""
+    """Improve each ticker's parameters from `start` until a step no longer helps.
+
+    This always ends: the likelihood is bounded, and each failed step makes the next one shorter.
+    """
     free = np.log(np.vstack([start[0], start[1:] / (1 - start[1:].sum(axis=0))]))
     best, variances = _likelihood(_constrained(free), squares, observed)
     damping = np.ones(len(best))
     active = np.arange(len(best))
-    for _ in range(_MAX_STEPS):
+    while len(active):
         data = squares[:, active], observed[:, active]
         step = _scoring_step(free[:, active], *data, variances[:, active], damping[active])
         trial = np.clip(free[:, active] + step, -_MAX_LOGIT, _MAX_LOGIT)
@@ -89,8 +91,6 @@ def _climb(start: np.ndarray, squares: np.ndarray, observed: np.ndarray) -> np.n
         variances[:, improved] = trial_variances[:, better]
         damping[active] = np.maximum(damping[active] * np.where(better, 0.3, 8.0), 1e-6)
         active = active[np.abs(gain) > _TOLERANCE]
-        if not len(active):
-            break
     return _constrained(free)
 
 

@@ -1,6 +1,8 @@
-"""The learned models, trained and applied on a snapshot folder. Held-out scores are logged."""
+"""The learned models, trained and applied on a snapshot folder.
+
+Held-out scores are stored in the audit layer of the given `warehouse`, or else of a new sandbox.
+"""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,48 +15,56 @@ from quotemill.learning.sector_model import propose_sectors
 from quotemill.learning.segments import segment_tickers
 from quotemill.models.current import current_profiles, traded_volumes, valid_returns
 from quotemill.sources.snapshot import Snapshot
-
-logger = logging.getLogger(__name__)
+from quotemill.warehouse.environment import Warehouse
 
 DEFAULT_TEST_FROM = date(2025, 10, 1)
 DEFAULT_FIRST_FOLD = date(2025, 7, 1)
 
 
-def _reported(model: str, evaluated: Evaluated) -> DataFrame:
-    for scores in sorted(evaluated.scores.collect()):
-        logger.info("%s on held-out data: %s", model, scores.asDict())
-    return evaluated.predictions
+def _reported(evaluated: Evaluated, warehouse: Warehouse | None, model: str) -> DataFrame:
+    return evaluated.reported(warehouse or Warehouse.sandbox(evaluated.scores.sparkSession), model)
 
 
-def sector_imputation(spark: SparkSession, folder: str) -> DataFrame:
+def sector_imputation(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """A sector learned from price moves for every ticker, also for those whose profile has none."""
     snapshot = Snapshot(spark, folder)
     returns, profiles = valid_returns(snapshot.prices), current_profiles(snapshot.profiles)
-    return _reported("sector model", propose_sectors(returns, profiles))
+    return _reported(propose_sectors(returns, profiles), warehouse, "sector_model")
 
 
 def volatility_forecast(
-    spark: SparkSession, folder: str, test_from: date = DEFAULT_TEST_FROM
+    spark: SparkSession,
+    folder: str,
+    test_from: date = DEFAULT_TEST_FROM,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """The actual and the forecast size of each daily move from `test_from` on."""
-    returns = valid_returns(Snapshot(spark, folder).prices)
-    return _reported("move size", forecasts.forecast_move_size(returns, test_from)).drop("baseline")
+    moves = forecasts.forecast_move_size(valid_returns(Snapshot(spark, folder).prices), test_from)
+    return _reported(moves, warehouse, "move_size").drop("baseline")
 
 
 def volume_forecast(
-    spark: SparkSession, folder: str, test_from: date = DEFAULT_TEST_FROM
+    spark: SparkSession,
+    folder: str,
+    test_from: date = DEFAULT_TEST_FROM,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """The actual, the previous and the forecast log volume of each bar from `test_from` on."""
     volumes = traded_volumes(Snapshot(spark, folder).prices)
-    return _reported("volume", forecasts.forecast_volume(volumes, test_from))
+    return _reported(forecasts.forecast_volume(volumes, test_from), warehouse, "volume")
 
 
 def direction_walk_forward(
-    spark: SparkSession, folder: str, test_from: date = DEFAULT_FIRST_FOLD
+    spark: SparkSession,
+    folder: str,
+    test_from: date = DEFAULT_FIRST_FOLD,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Each day's forecast probability of going up, retrained every quarter without look-ahead."""
     returns = valid_returns(Snapshot(spark, folder).prices)
-    return _reported("direction", forecasts.walk_forward_direction(returns, test_from))
+    return _reported(forecasts.walk_forward_direction(returns, test_from), warehouse, "direction")
 
 
 def garch_per_ticker(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,9 @@ MIN_DAYS = 60
 # A trait that varies by less than this is the same for all tickers, and is left out.
 _ROUNDING_NOISE = 1e-9
 
+# K-means always converges, so it gets no limit on its steps.
+_UNTIL_SETTLED = 2**31 - 1
+
 _TRAITS = {
     "mean_return_pct": "avg(return_pct)",
     "sd_return_pct": "stddev_samp(return_pct)",
@@ -38,5 +41,5 @@ def segment_tickers(returns: DataFrame, segments: int = 5, seed: int = 0) -> Dat
         return traits.withColumn("segment", F.lit(0))
 
     points = traits.withColumn("features", array_to_vector(F.array(*scores)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    kmeans = KMeans(k=segments, seed=seed, maxIter=_UNTIL_SETTLED, tol=0.01, predictionCol="segment")
+    return kmeans.fit(points).transform(points).drop("features")

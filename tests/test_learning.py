@@ -242,3 +242,18 @@ def test_every_stored_bar_gets_a_finite_score_and_few_are_flagged(spark, market)
     ).first()
     assert total == in_range == Snapshot(spark, market).prices.count()
     assert 0 < flagged < 0.04 * total
+
+
+def test_held_out_scores_are_stored(spark, market, warehouse):
+    result = queries.volume_forecast(spark, market, warehouse=warehouse)
+    [stored] = spark.table(f"{warehouse.namespace('audit')}.volume_scores").collect()
+    error = result.selectExpr("avg(pow(actual - predicted, 2))").first()[0]
+    assert pytest.approx(error) in list(stored)
+
+
+def test_anomaly_scores_name_their_basis():
+    raw = bars(*(bar(name, march(day)) for name in "AB" for day in range(4)), bar("C", march(1)))
+    sectors = current_profiles(profiles(profile("A"), profile("B"), profile("C", "Shops")))
+    scored = score_bars(raw, sectors, min_bars=4, min_sector_size=2)
+    found = {(row.ticker, row.norm_basis, row.move_basis) for row in scored.collect()}
+    assert found == {("A", "ticker", "sector"), ("B", "ticker", "sector"), ("C", "market", "absolute")}
