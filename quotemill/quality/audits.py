@@ -3,6 +3,7 @@
 Each aggregates raw rows before any window or join, so a heavily polled ticker stays spread out.
 """
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
@@ -27,6 +28,12 @@ CLOSE_TOLERANCE = 0.0000015
 # An overnight step counts as a split if it is this close to a whole ratio.
 SPLIT_TOLERANCE = 0.1
 
+# Crashes come in the sizes of three-for-two and five-for-two splits too. Those must match closely,
+# and over so many days on either side the traded shares must move the other way by this factor.
+FRACTIONAL_SPLITS = (1.5, 2.5)
+FRACTIONAL_TOLERANCE = 0.03
+_VOLUME_DAYS, _MIN_VOLUME_STEP = 20, 1.05
+
 
 def repeated_bars(raw_prices: DataFrame) -> DataFrame:
     """Bars stored more than once. `n_versions` is 1 for plain copies and more for conflicts."""
@@ -115,26 +122,38 @@ def freshness(raw_tables: Mapping[str, DataFrame], run: Run) -> DataFrame:
 
 
 def split_steps(bars: DataFrame) -> DataFrame:
-    """Days on which a history steps by a whole ratio and stays there, as after a stock split.
+    """Days on which a history steps by a split ratio and stays there, as after a stock split.
 
     Prices are adjusted when they are fetched, so a later split leaves such a step. This finds it
-    without asking the provider. `shares_per_old` is 2 for two-for-one and 0.1 for one-for-ten.
+    without asking the provider. `shares_per_old` is 1.5 for three-for-two and 0.1 for one-for-ten.
     """
     days = ticker_days()
     before = F.lag("close_price").over(days)
     step = before / F.when(F.expr(is_finite_positive("open_price")), F.col("open_price"))
     # The step must also lie between the closes around it, which a single bad bar's would not.
     wider_step = F.lag("close_price", 2).over(days) / F.lead("close_price").over(days)
+    earlier, later = (
+        F.avg(F.log("volume")).over(days.rowsBetween(*span))
+        for span in ((-_VOLUME_DAYS, -1), (1, _VOLUME_DAYS))
+    )
+    size, whole = F.col("size"), F.rint("size")
+    shares_follow = F.signum(F.log("step")) * F.col("volume_step") > math.log(_MIN_VOLUME_STEP)
+    ratio = F.coalesce(
+        F.when((whole >= 2) & (F.abs(size - whole) <= SPLIT_TOLERANCE * whole), whole),
+        *(
+            F.when(shares_follow & (F.abs(size - each) <= FRACTIONAL_TOLERANCE * each), each)
+            for each in FRACTIONAL_SPLITS
+        ),
+    )
     return (
         bars.withColumns({"previous_close": before, "step": step, "wider_step": wider_step})
+        .withColumn("volume_step", later - earlier)
         .where("abs(ln(wider_step) - ln(step)) < abs(ln(step)) / 2")
         .withColumn("size", F.expr("greatest(step, try_divide(1, step))"))
-        .where(f"rint(size) >= 2 AND abs(size - rint(size)) <= {SPLIT_TOLERANCE} * rint(size)")
+        .withColumn("ratio", ratio)
+        .where("ratio IS NOT NULL")
         .selectExpr(
-            *BAR_KEY,
-            "previous_close",
-            "open_price",
-            "if(step > 1, rint(size), 1 / rint(size)) AS shares_per_old",
+            *BAR_KEY, "previous_close", "open_price", "if(step > 1, ratio, 1 / ratio) AS shares_per_old"
         )
     )
 

@@ -144,14 +144,21 @@ UNADJUSTED_SPLITS = f"""
     WITH steps AS (
         SELECT *, lag(close_price) OVER days AS previous_close,
             if(isfinite(open_price) AND open_price > 0, previous_close / open_price, NULL) AS step,
-            lag(close_price, 2) OVER days / lead(close_price) OVER days AS wider_step
-        FROM {BARS} WINDOW days AS (PARTITION BY ticker ORDER BY trade_date)),
-    sized AS (SELECT *, exp(abs(ln(step))) AS size, round(size) AS whole FROM steps)
+            lag(close_price, 2) OVER days / lead(close_price) OVER days AS wider_step,
+            exp(avg(shares) OVER (days ROWS BETWEEN 1 FOLLOWING AND 20 FOLLOWING)
+                - avg(shares) OVER (days ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)) AS traded
+        FROM (SELECT *, ln(if(volume > 0, volume, NULL)) AS shares FROM {BARS})
+        WINDOW days AS (PARTITION BY ticker ORDER BY trade_date)),
+    sized AS (
+        SELECT *, exp(abs(ln(step))) AS size, round(size) AS whole, round(2 * size) / 2 AS half,
+            CASE WHEN whole >= 2 AND size / whole BETWEEN 0.9 AND 1.1 THEN whole
+                WHEN half IN (1.5, 2.5) AND size / half BETWEEN 0.97 AND 1.03
+                    AND if(step > 1, traded, 1 / traded) > 1.05 THEN half END AS ratio
+        FROM steps)
     SELECT ticker, trade_date, previous_close, open_price,
-        if(step > 1, whole, 1 / whole) AS shares_per_old
+        if(step > 1, ratio, 1 / ratio) AS shares_per_old
     FROM sized
-    WHERE whole >= 2 AND size / whole BETWEEN 0.9 AND 1.1
-        AND wider_step > step / sqrt(size) AND wider_step < step * sqrt(size)"""
+    WHERE ratio IS NOT NULL AND wider_step > step / sqrt(size) AND wider_step < step * sqrt(size)"""
 
 LOAD_AUDIT = """
     SELECT _loaded_at::DATE AS load_date, _source AS source_system, count(*) AS n_rows,

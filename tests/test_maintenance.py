@@ -59,6 +59,26 @@ def test_split_steps_are_told_from_bad_bars_and_crashes():
     )
 
 
+def test_fractional_splits_must_be_exact_and_raise_the_shares_traded():
+    histories = {
+        "THREE_2": ([30.0, 30.0, 20.1, 20.0], 150),
+        "FIVE_2": ([25.0, 25.0, 10.0, 10.0], 250),
+        "TWO_3": ([20.0, 20.0, 30.0, 30.0], 70),
+        "CRASH": ([30.0, 30.0, 18.5, 18.5], 300),
+        "SLUMP": ([30.0, 30.0, 20.0, 20.0], 90),
+        "BAD_BAR": ([30.0, 30.0, 20.0, 30.0, 30.0], 150),
+    }
+    raw = [
+        bar(name, march(day), close, volume=100 if day < 2 else later_volume)
+        for name, (closes, later_volume) in histories.items()
+        for day, close in enumerate(closes)
+    ]
+    steps = split_steps(current_bars(bars(*raw)))
+    assert bag(steps, "ticker", "shares_per_old") == Counter(
+        [("THREE_2", 1.5), ("FIVE_2", 2.5), ("TWO_3", 1 / 1.5)]
+    )
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_the_draw_depends_on_the_seed_and_not_on_row_order():
     sizes = {"large": 100, "small": 15, None: 1}
