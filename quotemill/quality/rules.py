@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +22,20 @@ class RowRule:
 
 @dataclass(frozen=True)
 class ValueRule:
-    """A test on a column's distinct values. They are counted first, so a hot value is one row."""
+    """A test on a column's distinct values. They are counted first, so a hot value is one row.
+
+    `judge` takes the values with their `n_records`, and the name under which to add its verdict.
+    """
 
     test: str
     column: str
-    offending: Callable[[DataFrame], DataFrame]
+    judge: Callable[[DataFrame, str], DataFrame]
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """Each failing value with `n_records`, the number of rows that hold it."""
         present = rows.where(F.col(self.column).isNotNull())
-        return self.offending(present.groupBy(self.column).agg(F.count("*").alias("n_records")))
+        counts = present.groupBy(self.column).agg(F.count("*").alias("n_records"))
+        return self.judge(counts, "offends").where("offends").drop("offends")
 
 
 Rule = RowRule | ValueRule
@@ -55,35 +58,46 @@ def within_bounds(column: str, low: float, high: float) -> RowRule:
 
 def unique(column: str) -> ValueRule:
     """No value occurs twice."""
-    return ValueRule("unique", column, lambda counts: counts.where("n_records > 1"))
+    is_repeated = F.col("n_records") > 1
+    return ValueRule("unique", column, lambda counts, name: counts.withColumn(name, is_repeated))
 
 
 def accepted_values(column: str, accepted: Sequence[str] | DataFrame) -> ValueRule:
     """Every value is in a short list, or in the same-named column of a DataFrame of any size."""
 
-    def outside(counts: DataFrame) -> DataFrame:
+    def judge(counts: DataFrame, name: str) -> DataFrame:
         if isinstance(accepted, DataFrame):
-            return counts.join(accepted.select(column), column, "left_anti")
-        return counts.where(~F.col(column).isin(list(accepted)))
+            listed = accepted.select(column).distinct().withColumn(name, F.lit(False))
+            return counts.join(listed, column, "left").fillna(True, name)
+        return counts.withColumn(name, ~F.col(column).isin(list(accepted)))
 
-    return ValueRule("accepted_values", column, outside)
+    return ValueRule("accepted_values", column, judge)
 
 
 def count_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: `test`, `column_name` and `failures`. All row rules share one scan."""
-
-    def result(rule: Rule, count: str) -> str:
-        return f"'{rule.test}' AS test, '{rule.column}' AS column_name, {count} AS failures"
-
-    def unpacked(source: DataFrame, results: Sequence[str]) -> DataFrame:
-        structs = ", ".join(f"struct({fields})" for fields in results)
-        return source.selectExpr(f"array({structs}) AS results").selectExpr("inline(results)")
-
-    counts = [
-        unpacked(rule.violations(rows), [result(rule, "count(*)")])
-        for rule in rules
-        if isinstance(rule, ValueRule)
-    ]
-    if row_rules := [rule for rule in rules if isinstance(rule, RowRule)]:
-        counts.append(unpacked(rows, [result(r, f"count_if({r.violated})") for r in row_rules]))
-    return reduce(DataFrame.unionByName, counts)
+    """One row per rule: `test`, `column_name` and `failures`, from a single scan of the rows.
+
+    That scan counts the values of each tested column, as one grouping set each, and carries the
+    counts of the row rules along in the first of them.
+    """
+    named = {f"rule_{number}": rule for number, rule in enumerate(rules)}
+    row_rules = {name: rule for name, rule in named.items() if isinstance(rule, RowRule)}
+    value_rules = {name: rule for name, rule in named.items() if name not in row_rules}
+    failures = {name: f"count_if({rule.violated})" for name, rule in row_rules.items()}
+    if value_rules:
+        columns = list(dict.fromkeys(rule.column for rule in value_rules.values()))
+        rows = rows.groupingSets([[column] for column in columns], *columns).agg(
+            F.count("*").alias("n_records"),
+            (F.grouping(columns[0]) == 0).alias("is_first_set"),
+            *(F.expr(count).alias(name) for name, count in failures.items()),
+        )
+        failures = {n: f"coalesce(sum({n}) FILTER (WHERE is_first_set), 0)" for n in row_rules}
+    for name, rule in value_rules.items():
+        rows = rule.judge(rows, name)
+        failures[name] = f"count_if({name} AND `{rule.column}` IS NOT NULL)"
+
+    results = ", ".join(
+        f"struct('{rule.test}' AS test, '{rule.column}' AS column_name, {failures[n]} AS failures)"
+        for n, rule in named.items()
+    )
+    return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
