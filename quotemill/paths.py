@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+# By default a file stream silently skips files a week older than the newest one it has seen. A move
+# or a copy can keep file times, so the limit is put out of reach.
+ANY_FILE_AGE = {"maxFileAge": "10000000d"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -24,3 +28,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     """`path` made absolute and given its scheme, the way Spark reports file names."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
+
+
+def first_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The name of some entry of the folder that matches a glob pattern, or None."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return None
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    found = file_system.listStatus(location, matching)
+    return found[0].getPath().getName() if len(found) else None

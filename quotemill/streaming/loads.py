@@ -17,11 +17,11 @@ from quotemill.sources.payloads import (
 )
 from quotemill.streaming.runner import drain, merge_greatest
 from quotemill.warehouse.environment import Warehouse
-from quotemill.warehouse.layout import BAR_KEY, bar_table, ticker_table
+from quotemill.warehouse.layout import BAR_KEY, corrected_bar_table, ticker_table
 from quotemill.warehouse.table import Table
 
 # Each table ends in the column that breaks ties between versions, which readers do not need.
-STREAMED_BARS = bar_table(
+STREAMED_BARS = corrected_bar_table(
     "raw",
     "streamed_stock_prices",
     {"ticker": "string", **schemas.BAR_VALUES, "run_date": "date", "sequence_no": "bigint"},
@@ -83,8 +83,11 @@ def upsert_profiles(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
             .select("ticker", "latest.*", "_extracted_at")
         )
 
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest(stored.unionByName(new))
+
     def apply_batch(table: Table, batch: DataFrame) -> None:
-        table.merge(checkpoint(latest(batch)), lambda stored, new: latest(stored.unionByName(new)))
+        table.merge_keys(checkpoint(latest(batch)), ["ticker"], combine)
 
     return drain(warehouse, profiles, STREAMED_PROFILES, apply_batch).drop("response_id")
 

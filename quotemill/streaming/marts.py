@@ -20,7 +20,14 @@ from quotemill.operators.versions import keep_greatest
 from quotemill.schemas import PRICES, RAW_STOCK_PRICES
 from quotemill.streaming.runner import drain, merge_greatest
 from quotemill.warehouse.environment import Warehouse
-from quotemill.warehouse.layout import BAR_KEY, TableSpec, bar_table, month_of, ticker_table
+from quotemill.warehouse.layout import (
+    BAR_KEY,
+    BY_TICKER_BUCKET,
+    TableSpec,
+    corrected_bar_table,
+    month_of,
+    ticker_table,
+)
 from quotemill.warehouse.table import Table
 
 
@@ -28,7 +35,7 @@ def _struct_of(*raw_columns: str) -> str:
     return f"struct<{', '.join(f'{name}: {RAW_STOCK_PRICES[name]}' for name in raw_columns)}>"
 
 
-LIVE_FACT = bar_table(
+LIVE_FACT = corrected_bar_table(
     "marts",
     "fct_stock_prices_live",
     {
@@ -53,7 +60,7 @@ WEEKLY_CLOSES = TableSpec(
         **dict.fromkeys(("first_close", "last_close", "high_close", "low_close"), "double"),
         "closes": f"array<{_struct_of('trade_date', *CLOSE_PRECEDENCE)}>",
     },
-    partition_by={"week_month": month_of("week_start")},
+    partition_by={"week_month": month_of("week_start"), **BY_TICKER_BUCKET},
     sort_by=("ticker", "week_start"),
 )
 LATEST_QUOTES = ticker_table(
@@ -117,7 +124,7 @@ def update_weekly_closes(warehouse: Warehouse, raw_prices: DataFrame) -> DataFra
         )
 
     def apply_batch(table: Table, batch: DataFrame) -> None:
-        table.merge(batch.select("*", week_start), combine)
+        table.merge_keys(batch.select("*", week_start), ["ticker", "week_start"], combine)
 
     return drain(warehouse, _closes(raw_prices), WEEKLY_CLOSES, apply_batch).drop("closes")
 
@@ -144,6 +151,6 @@ def update_latest_quotes(warehouse: Warehouse, raw_prices: DataFrame) -> DataFra
         )
 
     def apply_batch(table: Table, batch: DataFrame) -> None:
-        table.merge(batch, combine)
+        table.merge_keys(batch, ["ticker"], combine)
 
     return drain(warehouse, _closes(raw_prices), LATEST_QUOTES, apply_batch).drop("closes")

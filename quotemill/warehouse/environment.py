@@ -9,19 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import paths
 from quotemill.session import unused_folder
-from quotemill.warehouse.layout import TableSpec
+from quotemill.warehouse.layout import DEFAULT_TICKER_BUCKETS, TableSpec
 from quotemill.warehouse.table import Table
 
+_CORES_PER_SANDBOX_BUCKET = 4
+
 
 class Warehouse:
     """Tables named `<name>_<environment>_<layer>.<table>` under `<root>/<environment>/<layer>`.
 
     The environment applies to every layer, so a production build never reads development data.
+    `ticker_buckets` applies to the tables that are created from now on; each keeps its own count.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, environment: str = "dev", name: str = "market"
+        self,
+        spark: SparkSession,
+        root: str,
+        environment: str = "dev",
+        name: str = "market",
+        ticker_buckets: int = DEFAULT_TICKER_BUCKETS,
     ):
+        if ticker_buckets < 1:
+            raise ValueError("a table needs at least one ticker bucket")
         for identifier in (environment, name):
             if not re.fullmatch(r"[a-z][a-z0-9_]*", identifier):
                 raise ValueError(f"{identifier!r} cannot be part of a namespace name")
@@ -29,18 +39,20 @@ class Warehouse:
         self.root = paths.qualified(spark, root)
         self.environment = environment
         self.name = name
+        self.ticker_buckets = ticker_buckets
         self._ready_layers: set[str] = set()
         self._lock = threading.Lock()
 
     @classmethod
     def sandbox(cls, spark: SparkSession, environment: str = "dev") -> "Warehouse":
-        """A new, empty warehouse in the shared folder, for trial runs."""
+        """A new, empty warehouse in the shared folder, for trial runs, sized to the cluster."""
         name = f"sandbox_{uuid.uuid4().hex[:12]}"
-        return cls(spark, unused_folder(spark, "sandbox"), environment, name)
+        buckets = max(spark.sparkContext.defaultParallelism // _CORES_PER_SANDBOX_BUCKET, 2)
+        return cls(spark, unused_folder(spark, "sandbox"), environment, name, buckets)
 
     def in_environment(self, environment: str) -> "Warehouse":
         """Another environment of the same warehouse."""
-        return Warehouse(self.spark, self.root, environment, self.name)
+        return Warehouse(self.spark, self.root, environment, self.name, self.ticker_buckets)
 
     def folder(self, *parts: str) -> str:
         """A path inside this environment."""
@@ -57,8 +69,8 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table, created with its columns and defaults if it is absent."""
-        location = self.folder(spec.layer, spec.name)
-        return Table(self.spark, spec, self.namespace(spec.layer), location)
+        namespace, location = self.namespace(spec.layer), self.folder(spec.layer, spec.name)
+        return Table(self.spark, spec, namespace, location, self.ticker_buckets)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Rebuild a table from `rows`, and return what it then holds."""

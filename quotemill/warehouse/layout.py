@@ -9,12 +9,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import schemas
 
-TICKER_BUCKETS = 8
+DEFAULT_TICKER_BUCKETS = 8
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,7 @@ class TableSpec:
 
     `partition_by` maps each partition column to the SQL that derives it from a row. That must give
     a non-null int, unless it just names one of `columns`. Derived columns are hidden from readers.
+    In that SQL, `{ticker_buckets}` stands for the count that the table was created with.
     `defaults` holds SQL for the columns that a write may leave out. With `track_size`, every write
     records the table's size in the catalog, so that views and plain SQL can broadcast it too.
     """
@@ -49,8 +50,8 @@ def year_of(column: str) -> str:
 
 
 def bucket_of(ticker: str) -> str:
-    """SQL for the hash bucket of a ticker."""
-    return f"int(pmod(xxhash64({ticker}), {TICKER_BUCKETS}))"
+    """Partition SQL for the hash bucket of a ticker."""
+    return f"int(pmod(xxhash64({ticker}), {{ticker_buckets}}))"
 
 
 BY_TRADE_MONTH = {"trade_month": month_of("trade_date")}
@@ -60,10 +61,11 @@ BY_RUN_DATE = {"run_date": "run_date"}
 BAR_KEY = ("ticker", "trade_date")
 
 
-def traded_since(rows: DataFrame, start: date) -> DataFrame:
+def traded_since(rows: DataFrame, start: date | Column) -> DataFrame:
     """Rows dated `start` or later. Where `trade_month` is present, older partitions go unread."""
+    start = F.lit(start)
     if "trade_month" in rows.columns:
-        rows = rows.where(F.col("trade_month") >= start.year * 100 + start.month)
+        rows = rows.where(F.col("trade_month") >= F.year(start) * 100 + F.month(start))
     return rows.where(F.col("trade_date") >= start)
 
 
@@ -72,6 +74,11 @@ def bar_table(layer: str, name: str, columns: schemas.Columns, **settings) -> Ta
     return TableSpec(layer, name, columns, BY_TRADE_MONTH, BAR_KEY, **settings)
 
 
+def corrected_bar_table(layer: str, name: str, columns: schemas.Columns) -> TableSpec:
+    """A bar table that takes many corrections. Each rewrites only one ticker bucket of its month."""
+    return TableSpec(layer, name, columns, {**BY_TRADE_MONTH, **BY_TICKER_BUCKET}, BAR_KEY)
+
+
 def ticker_table(layer: str, name: str, columns: schemas.Columns, **settings) -> TableSpec:
     """A table with one or a few rows per ticker."""
     return TableSpec(layer, name, columns, BY_TICKER_BUCKET, ("ticker",), **settings)

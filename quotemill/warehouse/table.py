@@ -6,17 +6,23 @@ only after every task has succeeded, so a lost executor or a failed job leaves t
 Each table assumes one writer at a time.
 """
 
-from collections.abc import Set
+from collections.abc import Sequence, Set
 from datetime import date
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import paths
+from quotemill.operators.joins import lookup_join
 from quotemill.operators.merges import Merge, conform
 from quotemill.schemas import Columns, ddl, quoted
-from quotemill.warehouse.layout import TableSpec
+from quotemill.session import checkpoint
+from quotemill.warehouse.layout import DEFAULT_TICKER_BUCKETS, TableSpec
+
+# An empty folder of this name and a number records a table's bucket count beside its files.
+_BUCKET_MARK = "_ticker_buckets_"
 
 
 class Table:
@@ -26,7 +32,14 @@ class Table:
     number is bounded by the calendar and the bucket count, so sets of them are safe to collect.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, namespace: str, location: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        namespace: str,
+        location: str,
+        ticker_buckets: int = DEFAULT_TICKER_BUCKETS,
+    ):
         self.spark = spark
         self.spec = spec
         self.name = f"{namespace}.{spec.name}"
@@ -34,7 +47,16 @@ class Table:
         self._derived = [name for name in spec.partition_by if name not in spec.columns]
         self._options = {**spec.options, "partitionOverwriteMode": "dynamic"}
         if not spark.catalog.tableExists(self.name):
-            self._register(self._columns_in_files() or spec.columns)
+            is_new = not paths.exists(spark, location)
+            if is_new and self._is_bucketed():
+                paths.make_folder(spark, f"{location}/{_BUCKET_MARK}{ticker_buckets}")
+            self._register(spec.columns if is_new else self._columns_in_files(), is_new)
+
+    @cached_property
+    def ticker_buckets(self) -> int:
+        """The bucket count that the table was created with, which no later setting changes."""
+        mark = paths.first_match(self.spark, self.location, f"{_BUCKET_MARK}*")
+        return int(mark.removeprefix(_BUCKET_MARK)) if mark else DEFAULT_TICKER_BUCKETS
 
     def scan(self) -> DataFrame:
         """All rows with their partition columns, for callers that filter on those."""
@@ -66,13 +88,13 @@ class Table:
         names = self._with_partition_columns(rows).select(self._partition_name()).distinct()
         return {row[0] for row in names.collect()}
 
-    def latest(self, column: str, where: Column | str = "true") -> date | None:
+    def latest(self, column: str) -> date | None:
         """The greatest date in the column that the table is partitioned by, or None.
 
         Partitions are tried from the newest, so this normally reads a single one.
         """
         for partition in sorted(self.partitions(), key=lambda p: (len(p), p), reverse=True):
-            found = self.read({partition}).where(where).agg(F.max(column)).first()[0]
+            found = self.read({partition}).agg(F.max(column)).first()[0]
             if found is not None:
                 return found
         return None
@@ -92,11 +114,14 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, also: Set[str] = frozenset()) -> None:
         """Make `rows` the whole content of the partitions they fall in, and of those in `also`."""
-        # A dynamic overwrite skips partitions that get no row, so those are emptied one by one.
-        emptied = also - self.partitions_of(rows) if also else set()
+        folders = {partition: f"{self.location}/{partition}" for partition in sorted(also)}
+        old_files = {at: paths.first_match(self.spark, folders[at], "[^._]*") for at in folders}
         self._insert(rows, overwrite=True)
-        for partition in sorted(emptied):
-            self._clear(partition)
+        # A dynamic overwrite skips partitions that get no row. Their old files give them away,
+        # which spares computing the rows a second time.
+        for partition, old_file in old_files.items():
+            if old_file and paths.exists(self.spark, f"{folders[partition]}/{old_file}"):
+                self._clear(partition)
 
     def merge(self, batch: DataFrame, combine: Merge) -> None:
         """Replace the partitions that `batch` falls in by `combine(their rows, batch)`.
@@ -109,6 +134,43 @@ class Table:
             touched &= self.partitions_of(batch)
         self._insert(combine(self.read(touched), self.with_defaults(batch)), overwrite=True)
 
+    def merge_keys(self, batch: DataFrame, keys: Sequence[str], combine: Merge) -> None:
+        """Like `merge`, for one row per key, at a cost that follows the batch and not the table.
+
+        `combine` gets only the stored rows of the batch's keys. Only partitions in which one of
+        those changes are rewritten, and new keys elsewhere are appended, so a replayed batch writes
+        nothing. Null keys match each other.
+        """
+        touched, batch = self.partitions(), self.with_defaults(batch)
+        if touched:
+            touched &= self.partitions_of(batch)
+        stored = self.read(touched)
+        if not touched:
+            return self.append(combine(stored, batch))
+
+        key = F.struct(*keys).alias("key")
+
+        def keyed(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select(key, F.struct(*stored.columns).alias(name))
+
+        def stored_rows(partitions: Set[str], wanted: DataFrame, how: str) -> DataFrame:
+            return lookup_join(keyed(self.read(partitions), "old"), wanted, ["key"], how, ["key"])
+
+        current = stored_rows(touched, batch.select(key).distinct(), "left_semi")
+        merged = keyed(combine(current.select("old.*"), batch), "new").join(current, "key", "left")
+        changed = merged.where("new IS DISTINCT FROM old").selectExpr("new.*", "old IS NULL AS _new")
+        changed = self._with_partition_columns(changed).withColumn("_at", self._partition_name())
+        changed = checkpoint(changed)
+        only_gains = dict(changed.groupBy("_at").agg(F.every("_new")).collect())
+        rewritten = {partition for partition, gains in only_gains.items() if not gains}
+        is_rewritten = F.col("_at").isin(sorted(rewritten))
+        if rewritten:
+            winners = changed.where(is_rewritten).select(*stored.columns)
+            kept = stored_rows(rewritten, winners.select(key), "left_anti").select("old.*")
+            self._insert(kept.union(winners), overwrite=True)
+        if len(rewritten) < len(only_gains):
+            self.append(changed.where(~is_rewritten))
+
     def supersede(self, outgoing: DataFrame, batch: DataFrame, combine: Merge) -> None:
         """Like `merge`, for a `combine` that removes exactly `outgoing` and adds the batch.
 
@@ -134,21 +196,24 @@ class Table:
             writer.partitionBy(*self.spec.partition_by).save(self.location)
         # The table is external: dropping it forgets the old columns and leaves the files alone.
         self.spark.sql(f"DROP TABLE {self.name}")
-        self._register(columns)
+        self._register(columns, is_new=False)
         return True
 
-    def _columns_in_files(self) -> Columns | None:
+    def _is_bucketed(self) -> bool:
+        return any("{ticker_buckets}" in sql for sql in self.spec.partition_by.values())
+
+    def _columns_in_files(self) -> Columns:
         """The columns that an earlier session left, which may differ from the declared ones."""
-        if self.spec.file_format != "parquet" or not paths.exists(self.spark, self.location):
-            return None
+        if self.spec.file_format != "parquet":
+            return self.spec.columns
         try:
             return dict(self.spark.read.parquet(self.location).drop(*self._derived).dtypes)
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return None
+                return self.spec.columns
             raise
 
-    def _register(self, columns: Columns) -> None:
+    def _register(self, columns: Columns, is_new: bool) -> None:
         spec = self.spec
         declared = {
             name: f"{sql_type} DEFAULT {spec.defaults[name]}" if name in spec.defaults else sql_type
@@ -156,7 +221,6 @@ class Table:
         }
         settings = ", ".join(f"{name} '{value}'" for name, value in self._options.items())
         partitioning = ", ".join(spec.partition_by)
-        existed = paths.exists(self.spark, self.location)
         paths.make_folder(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(declared)})"
@@ -165,7 +229,7 @@ class Table:
             + " LOCATION :location",
             args={"location": self.location},
         )
-        if existed and partitioning:
+        if partitioning and not is_new:
             self.discover_partitions()
 
     def _record_size(self) -> None:
@@ -177,7 +241,9 @@ class Table:
         return F.expr(f"concat_ws('/', {parts})")
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({n: F.expr(self.spec.partition_by[n]) for n in self._derived})
+        buckets = self.ticker_buckets if self._is_bucketed() else None
+        derived = {n: self.spec.partition_by[n].format(ticker_buckets=buckets) for n in self._derived}
+        return rows.withColumns({name: F.expr(sql) for name, sql in derived.items()})
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Cluster rows into few, sorted files. Rebalancing splits a large partition among tasks."""

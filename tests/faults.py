@@ -26,11 +26,13 @@ def torn_append(spec: TableSpec, written: str) -> AbstractContextManager:
 
 def crash_after_merge(spec: TableSpec) -> AbstractContextManager:
     """A merge into the table succeeds, but its caller never gets to record that."""
-    merge = Table.merge
 
-    def unrecorded(table, batch, combine):
-        merge(table, batch, combine)
-        if table.spec == spec:
-            raise Crash
+    def unrecorded(merge):
+        def crashing(table, *arguments):
+            merge(table, *arguments)
+            if table.spec == spec:
+                raise Crash
 
-    return patch.object(Table, "merge", unrecorded)
+        return crashing
+
+    return patch.multiple(Table, merge=unrecorded(Table.merge), merge_keys=unrecorded(Table.merge_keys))
