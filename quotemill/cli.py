@@ -6,20 +6,25 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
 from quotemill.catalogue import all_queries
-from quotemill.plans import companies, maintenance, prices, restore
+from quotemill.operators.merges import replace_groups
+from quotemill.plans import companies, maintenance, prices, recovery, restore
 from quotemill.plans.build import BuildOptions, BuildResult, build
 from quotemill.plans.daily import Providers, run_daily, trial_fetch
+from quotemill.plans.gaps import fill_gaps
+from quotemill.plans.pruning import prune_objects
+from quotemill.plans.retirement import retire_unwatched
 from quotemill.plans.windows import shared_windows
 from quotemill.run import Run
-from quotemill.session import build_session, small_frame
+from quotemill.session import build_session, checkpoint, small_frame
 from quotemill.sources.archive import Archive
-from quotemill.sources.documents import DATASETS, STOCK_PRICES, objects_in_folder
+from quotemill.sources.documents import DATASETS, OBJECT_STORE, STOCK_PRICES
+from quotemill.sources.folders import objects_in_folder
 from quotemill.sources.live import (
     LivePriceFeed,
     LiveProvider,
@@ -38,7 +43,12 @@ from quotemill.sources.watchlist import watched_tickers
 from quotemill.streaming import loads, marts, monitors
 from quotemill.streaming.runner import arriving_documents, arriving_rows
 from quotemill.warehouse.environment import Warehouse
-from quotemill.warehouse.layout import RAW_COMPANY_PROFILES, RAW_STOCK_PRICES, RAW_TABLES
+from quotemill.warehouse.layout import (
+    DEFAULT_TICKER_BUCKETS,
+    RAW_COMPANY_PROFILES,
+    RAW_STOCK_PRICES,
+    RAW_TABLES,
+)
 
 TESTS_FAILED = 1
 
@@ -52,8 +62,9 @@ class Invocation:
 
     @cached_property
     def warehouse(self) -> Warehouse:
+        given = self.options
         return Warehouse(
-            self.spark, self.options.warehouse, self.options.environment, self.options.name
+            self.spark, given.warehouse, given.environment, given.name, given.ticker_buckets
         )
 
     @cached_property
@@ -117,8 +128,18 @@ def _daily(given: Invocation) -> int:
     """load profiles and prices, then build and test the models"""
     statements = given.provider("statement") if given.options.with_statements else None
     providers = Providers(given.prices(), given.provider("profile"), statements)
-    result = run_daily(given.warehouse, providers, given.tickers, given.run, given.build_options)
-    return _exit_code(result.build)
+    job = (given.warehouse, providers, given.tickers, given.run, given.build_options)
+    if not given.options.attempts:
+        return _exit_code(run_daily(*job).build)
+    if not given.options.gate:
+        raise SystemExit("--attempts completes a run only if its tests pass, so it needs the gate")
+    retries = recovery.Retries(given.options.attempts, given.options.retry_wait)
+    return 0 if recovery.run_with_retries(*job, retries) else TESTS_FAILED
+
+
+def _recover(given: Invocation) -> int:
+    """set aside the raw rows that fail any test, and build afresh"""
+    return 0 if recovery.recover_build(given.warehouse, given.tickers, given.run) else TESTS_FAILED
 
 
 def _prices(given: Invocation) -> None:
@@ -171,15 +192,34 @@ def _restore(given: Invocation) -> None:
         records = Archive(warehouse, dataset).read()
     restored = restore.restore(warehouse, records, dataset)
     if given.options.promote:
-        restore.promote(warehouse, restored, dataset, given.run)
+        restore.promote(warehouse, restored, dataset, given.run, given.options.force)
 
 
 def _repair(given: Invocation) -> None:
     """reload the tickers whose stored prices predate a split"""
-    offered = given.prices().bars(shared_windows(given.tickers, given.options.start, given.run))
+    offered = given.prices().ask(shared_windows(given.tickers, given.options.start, given.run)).bars
     _deliver(maintenance.repair_splits(given.warehouse, offered, given.run), given.options.output)
 
 
+def _fill(given: Invocation) -> None:
+    """refetch the holes in the watched price histories"""
+    report = fill_gaps(given.warehouse, given.prices(), given.tickers, given.run)
+    _deliver(report, given.options.output)
+
+
+def _retire(given: Invocation) -> None:
+    """move all rows of tickers that are no longer watched to the retired layer"""
+    _deliver(retire_unwatched(given.warehouse, given.tickers, given.run), given.options.output)
+
+
+def _prune(given: Invocation) -> None:
+    """move the archived documents that no restore needs to the cold layer"""
+    if given.options.documents:
+        objects = checkpoint(objects_in_folder(given.spark, given.options.documents))
+        given.warehouse.table(OBJECT_STORE).merge(objects, partial(replace_groups, keys=["object_key"]))
+    _deliver(prune_objects(given.warehouse), given.options.output)
+
+
 def _compact(given: Invocation) -> None:
     """write a price table with one current bar per ticker and day"""
     maintenance.compact_prices(given.warehouse, given.warehouse.table(RAW_STOCK_PRICES).read())
@@ -207,7 +247,7 @@ def _stream(given: Invocation) -> None:
 
     match given.options.job:
         case "documents":
-            objects = arriving_documents(given.spark, given.options.landing)
+            objects = arriving_documents(warehouse, given.options.landing)
             loads.load_price_documents(warehouse, objects)
         case "profiles":
             loads.upsert_profiles(warehouse, answers("profile"))
@@ -246,6 +286,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     option("--warehouse", required=True, help="root folder of the warehouse")
     option("--environment", default="dev", help="for example dev or prod (default: dev)")
     option("--name", default="market", help="prefix of the catalog namespaces (default: market)")
+    option("--ticker-buckets", type=int, default=DEFAULT_TICKER_BUCKETS, help="for new tables")
 
     option, now = groups["clock"].add_argument, datetime.now(UTC)
     option("--run-date", type=date.fromisoformat, default=now.date(), help="default: today, UTC")
@@ -287,7 +328,11 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     load = ("place", "clock", "tickers", "providers")
-    command(_daily, *load, "models").add_argument("--with-statements", action="store_true")
+    option = command(_daily, *load, "models").add_argument
+    option("--with-statements", action="store_true")
+    option("--attempts", type=int, help="try each task this often, and log its status")
+    option("--retry-wait", type=float, default=recovery.Retries.wait_seconds, help="in seconds")
+    command(_recover, "place", "clock", "tickers")
     window = command(_prices, *load).add_mutually_exclusive_group()
     window.add_argument("--start", type=date.fromisoformat, help="reload from this date on")
     window.add_argument("--per-ticker", action="store_true", help="resume each ticker on its own")
@@ -301,9 +346,14 @@ def _parser() -> argparse.ArgumentParser:
     option("dataset", choices=DATASETS)
     option("--documents", help="folder of JSON documents (default: the warehouse's own archive)")
     option("--promote", action="store_true", help="also replace the raw table by the result")
+    option("--force", action="store_true", help="promote even if that drops stored tickers or dates")
 
     option = command(_repair, *load, "output").add_argument
     option("--start", type=date.fromisoformat, required=True, help="first date to compare")
+    command(_fill, *load, "output")
+    command(_retire, "place", "clock", "tickers", "output")
+    option = command(_prune, "place", "output").add_argument
+    option("--documents", help="folder of JSON documents to copy in first; it is left as it is")
     command(_compact, "place")
 
     option = command(_sample, "place", "output").add_argument

@@ -1,6 +1,7 @@
-"""Strict reading of dates, and the length check that loads apply to text."""
+"""Strict reading of dates, counting on from them, and the length check that loads apply to text."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from quotemill.schemas import LENGTH_LIMITS
 
@@ -11,6 +12,11 @@ def iso_date(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS date) END"
 
 
+def days_after(day: date, days: int) -> str:
+    """SQL for a date some days on. Unlike Python's, Spark's calendar goes past the year 9999."""
+    return f"date_add(DATE '{day.isoformat()}', {days})"
+
+
 def first_overlong(columns: Iterable[str], record: str | None = None) -> str:
     """SQL for the name of the first column over its length limit, or null if all fit.
 

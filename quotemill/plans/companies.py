@@ -24,7 +24,7 @@ from quotemill.sources.payloads import (
     STATEMENTS_KEPT,
     newest_statements,
 )
-from quotemill.sources.providers import JsonProvider, fetch
+from quotemill.sources.providers import FAILURE_REASON, JsonProvider, fetch
 from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import RAW_COMPANY_PROFILES, RAW_FINANCIAL_STATEMENTS, TableSpec
 from quotemill.warehouse.run_log import RunLog
@@ -69,7 +69,6 @@ def _validated(answers: DataFrame, dataset: Dataset) -> DataFrame:
     """Each answer's report entry and records. One over-long value rejects the whole answer."""
     in_records = f"transform(records, record -> {first_overlong(dataset.layout.columns, 'record')})"
     overlong = f"coalesce({first_overlong(['ticker'])}, array_min({in_records}))"
-    failure = "coalesce('http_' || last_status, 'no_answer')"
     return (
         answers.withColumn("reason", F.expr(f"if(outcome = 'ok', {overlong} || '_too_long', NULL)"))
         .withColumn(
@@ -78,7 +77,7 @@ def _validated(answers: DataFrame, dataset: Dataset) -> DataFrame:
         .selectExpr(
             "ticker",
             "status",
-            f"if(status = 'failed', {failure}, reason) AS reason",
+            f"if(status = 'failed', {FAILURE_REASON}, reason) AS reason",
             "bigint(if(status = 'loaded', size(records), 0)) AS rows_loaded",
             "bigint(if(status = 'rejected', size(records), 0)) AS rows_rejected",
             "records",

@@ -19,6 +19,8 @@ from quotemill.sources.providers import JsonProvider, PriceProvider, fetch
 from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.run_log import RunLog
 
+DAILY_STEP = "daily"
+
 
 @dataclass(frozen=True)
 class Providers:
@@ -49,6 +51,7 @@ def run_daily(
     """Run all steps in order; an error in one stops the rest.
 
     Every step can be repeated, so the way to recover from any failure is to run the job again.
+    With the gate on, a run in which a data test fails is logged as failed and not as completed.
     """
     profiles = load_profiles(warehouse, providers.profiles, tickers, run)
     prices = load_prices(warehouse, providers.prices, tickers, run)
@@ -57,7 +60,10 @@ def run_daily(
     )
     built = build(warehouse, tickers, run, options)
     rows_loaded = sum(load.rows_loaded for load in (profiles, prices, statements) if load)
-    RunLog(warehouse).completed("daily", run, rows_loaded)
+    if options.gate and not built.passed:
+        RunLog(warehouse).failed(DAILY_STEP, run)
+    else:
+        RunLog(warehouse).completed(DAILY_STEP, run, rows_loaded)
     return DailyResult(profiles, prices, statements, built)
 
 

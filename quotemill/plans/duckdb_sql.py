@@ -1,7 +1,7 @@
 """The tables that this package's jobs leave, stated in DuckDB SQL for the tests to compare."""
 
 from quotemill.models.duckdb_sql import BARS, CLOSES, USABLE_BARS, fact
-from quotemill.quality.duckdb_sql import FAILURE_COUNTS, models
+from quotemill.quality.duckdb_sql import FAILURE_COUNTS, MISSING_BAR_RANGES, models
 from quotemill.sources.duckdb_sql import (
     ARCHIVED_BARS,
     ARCHIVED_PROFILES,
@@ -12,6 +12,7 @@ from quotemill.sources.duckdb_sql import (
     STATEMENT_FIELDS,
     TICKER_UNIVERSE,
     WATCHED,
+    documents_of,
     items_of,
 )
 
@@ -49,11 +50,14 @@ FETCH_PRICES = f"""
 
 FIRST_LOAD_REPORT = f"""
     SELECT 'stock_prices' AS dataset, ticker,
-        if(count(reason) = count(*), 'rejected', 'loaded') AS status, min(reason) AS reason,
-        count(*) - count(reason) AS rows_loaded, count(reason) AS rows_rejected,
-        {RUN_DATE} AS run_date
-    FROM ({NORMALIZE_PRICES})
-    WHERE ticker IN {WATCHED} AND trade_date >= DATE '2024-03-10' AND trade_date < {RUN_DATE}
+        CASE count(trade_date) WHEN 0 THEN 'empty' WHEN count(reason) THEN 'rejected'
+            ELSE 'loaded' END AS status,
+        min(reason) AS reason, count(trade_date) - count(reason) AS rows_loaded,
+        count(reason) AS rows_rejected, DATE '2024-03-10' AS window_start,
+        {RUN_DATE} AS window_end, {RUN_DATE} AS run_date
+    FROM {WATCHED} LEFT JOIN (
+        FROM ({NORMALIZE_PRICES}) WHERE trade_date >= DATE '2024-03-10' AND trade_date < {RUN_DATE})
+        USING (ticker)
     GROUP BY ticker"""
 
 INGEST_PRICES = f"FROM raw_stock_prices UNION ALL {_price_batch(_start_after('raw_stock_prices'))}"
@@ -231,3 +235,91 @@ RESTORE_PRICES = f"""
     FROM dated AS bar WHERE NOT EXISTS (
         FROM dated AS later WHERE later.ticker = bar.ticker
             AND later.run_date > bar.run_date AND later.trade_date <= bar.trade_date)"""
+
+FILL_PRICE_GAPS = f"""
+    WITH requests AS MATERIALIZED (FROM ({MISSING_BAR_RANGES}) WHERE ticker IN {WATCHED}),
+    fetched AS MATERIALIZED (
+        SELECT bar.* EXCLUDE (reason), gap_start,
+            coalesce(reason IS NULL AND isfinite(close_price) AND close_price > 0, false) AS accepted
+        FROM ({NORMALIZE_PRICES}) AS bar JOIN requests USING (ticker)
+        WHERE trade_date BETWEEN gap_start AND gap_end
+            AND trade_date IN (SELECT trade_date FROM {USABLE_BARS})),
+    loaded AS (
+        SELECT * EXCLUDE (gap_start, accepted), {_audit("yfinance")} FROM fetched WHERE accepted),
+    replaced AS (FROM raw_stock_prices SEMI JOIN loaded USING (ticker, trade_date)),
+    afterwards AS (
+        FROM raw_stock_prices ANTI JOIN loaded USING (ticker, trade_date) UNION ALL FROM loaded),
+    facts AS MATERIALIZED ({fact("afterwards")}),
+    counted AS (
+        SELECT ticker, gap_start, gap_end, count(*) FILTER (accepted) AS rows_loaded,
+            count(*) FILTER (NOT accepted) AS rows_rejected,
+            missing_days - count(DISTINCT trade_date) FILTER (accepted) AS days_left
+        FROM requests LEFT JOIN fetched USING (ticker, gap_start)
+        GROUP BY ticker, gap_start, gap_end, missing_days)
+    SELECT ticker, gap_start, gap_end,
+        if(rows_loaded + rows_rejected = 0, 'empty', if(days_left = 0, 'filled', 'incomplete'))
+            AS outcome,
+        rows_loaded, rows_rejected,
+        (SELECT count(*) FROM replaced
+            WHERE ticker = gap.ticker AND trade_date BETWEEN gap_start AND gap_end) AS rows_replaced,
+        days_left,
+        (SELECT count(*) FROM facts
+            WHERE ticker = gap.ticker AND trade_date BETWEEN gap_start AND gap_end) AS fact_rows
+    FROM counted AS gap"""
+
+GATED_RUN_LOG = f"""
+    WITH prices AS MATERIALIZED ({INGEST_PRICES}), profiles AS MATERIALIZED ({INGEST_PROFILES}),
+    first_build AS ({_build("prices", "profiles")}),
+    sound_profiles AS (
+        FROM profiles QUALIFY count(*) OVER (PARTITION BY ticker) = 1
+            AND company_name IS NOT NULL AND sector IS NOT NULL),
+    figures AS (
+        SELECT count(*) FILTER (status = 'fail')::INT AS failed,
+            if(failed = 0, max(n) FILTER (node = 'fct_stock_prices'), NULL) AS first_rows,
+            (SELECT count(*) FROM ({fact("prices", "sound_profiles")})
+                WHERE ticker IN {WATCHED} AND trade_date IS NOT NULL AND sector IS NOT NULL
+                    AND close_price > 0 AND volume > 0 AND abs(daily_return_pct) <= 75) AS sound_rows
+        FROM first_build)
+    SELECT 1 AS run_no, 'profiles' AS task, 'success' AS status, 1 AS attempts,
+        NULL::INT AS failed_tests, count(*) AS n_rows FROM profiles
+    UNION ALL SELECT 1, 'prices', 'success', 1, NULL, count(*) FROM prices
+    UNION ALL SELECT 1, 'models', if(failed = 0, 'success', 'failed'), if(failed = 0, 1, 2), failed,
+        first_rows FROM figures
+    UNION ALL SELECT 1, 'complete', if(failed = 0, 'success', 'skipped'), if(failed = 0, 1, 0), NULL,
+        first_rows FROM figures
+    UNION ALL SELECT 2, 'models', 'success', 1, 0, sound_rows FROM figures
+    UNION ALL SELECT 2, 'complete', 'success', 1, NULL, sound_rows FROM figures"""
+
+RETIRE_TICKERS = f"""
+    SELECT table_name, ticker, count(*) FILTER (NOT retired) AS rows_kept,
+        count(*) FILTER (retired) AS rows_moved
+    FROM (
+        SELECT *, ticker IS NOT NULL AND ticker NOT IN {WATCHED} AND EXISTS {WATCHED} AS retired
+        FROM (
+            SELECT 'raw_stock_prices' AS table_name, ticker FROM raw_stock_prices
+            UNION ALL SELECT 'raw_company_profiles', ticker FROM raw_company_profiles
+            UNION ALL SELECT 'raw_financial_statements', ticker FROM raw_financial_statements
+            UNION ALL SELECT 'dim_company', ticker FROM raw_company_profiles WHERE ticker IS NOT NULL
+            UNION ALL SELECT 'fct_stock_prices', ticker FROM ({fact()})
+            UNION ALL SELECT 'archive_objects', if(len(parts) > 2, parts[2], NULL)
+                FROM (SELECT split(object_key, '/') AS parts FROM archive_objects)))
+    GROUP BY table_name, ticker"""
+
+
+def _restored_per_document(dataset: str, shapes: tuple[str, str], restored: str) -> str:
+    return f"""
+        SELECT object_key, shape IN {shapes} AS is_readable, n FROM {documents_of(dataset)}
+        LEFT JOIN (SELECT ticker, run_date, count(*) AS n FROM ({restored}) GROUP BY ALL)
+            USING (ticker, run_date)"""
+
+
+PRUNE_ARCHIVE = f"""
+    SELECT object_key,
+        CASE WHEN n > 0 THEN 'needed' WHEN is_readable THEN 'spare'
+            WHEN NOT is_readable THEN 'unreadable' ELSE 'stray' END AS verdict,
+        coalesce(n, 0) AS rows_restored, strlen(body) AS size_bytes
+    FROM archive_objects LEFT JOIN (
+        {_restored_per_document("stock_prices", ("objects", "[]"), RESTORE_PRICES)} UNION ALL
+        {_restored_per_document("company_profiles", ("object", "{}"), RESTORE_PROFILES)} UNION ALL
+        {_restored_per_document("financial_statements", ("objects", "[]"), RESTORE_STATEMENTS)})
+        USING (object_key)"""

@@ -1,13 +1,14 @@
 """Incremental builds of the stored price fact."""
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.market import HAS_KEY
+from quotemill.functions.text import days_after
 from quotemill.operators.merges import replace_groups
 from quotemill.run import Run
 from quotemill.warehouse.environment import Warehouse
@@ -45,10 +46,10 @@ def update_fact(
     if lookback_days and not full_refresh:
         recent = raw_prices.where(HAS_KEY)
         if watermark:
-            recent = traded_since(recent, watermark - timedelta(lookback_days - 1))
+            recent = traded_since(recent, F.expr(days_after(watermark, 1 - lookback_days)))
         table.merge(model(recent), partial(replace_groups, keys=BAR_KEY))
     elif watermark:
-        start = watermark + timedelta(1)
+        start = F.expr(days_after(watermark, 1))
         _replace_from(table, start, model(traded_since(raw_prices, start)))
     else:
         table.overwrite(model(raw_prices))
@@ -58,13 +59,13 @@ def update_fact(
 
 def _watermark(table: Table, log: RunLog) -> date | None:
     """The date up to which the fact is whole: where a broken-off build began, or its latest."""
-    if broken_off := [start.watermark for start in log.unfinished(BUILD_STEP)]:
+    if broken_off := log.unfinished(BUILD_STEP):
         table.discover_partitions()
-        return None if None in broken_off else min(broken_off)
+        return broken_off.watermark
     return table.latest("trade_date")
 
 
-def _replace_from(table: Table, start: date, rows: DataFrame) -> None:
+def _replace_from(table: Table, start: Column, rows: DataFrame) -> None:
     """Merge in rows dated from `start` on.
 
     After a whole build no stored ticker and date can match them, so the merge is a plain append.

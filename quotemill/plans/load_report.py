@@ -7,8 +7,10 @@ from quotemill.run import Run
 from quotemill.sources.documents import Dataset
 from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import BY_RUN_DATE, TableSpec
+from quotemill.warehouse.table import Table
 
 # `status` is 'loaded', 'rejected' (nothing could be stored; see `reason`), 'empty' or 'failed'.
+# Only price requests have a window, whose end is exclusive.
 LOAD_REPORT = TableSpec(
     "audit",
     "load_report",
@@ -19,15 +21,44 @@ LOAD_REPORT = TableSpec(
         "reason": "string",
         "rows_loaded": "bigint",
         "rows_rejected": "bigint",
+        "window_start": "date",
+        "window_end": "date",
         "logged_at": "timestamp",
         "run_date": "date",
     },
     partition_by=BY_RUN_DATE,
-    defaults={"logged_at": "current_timestamp()"},
+    defaults={
+        "logged_at": "current_timestamp()",
+        **dict.fromkeys(("window_start", "window_end"), "CAST(NULL AS date)"),
+    },
 )
 
 
+def _report_table(warehouse: Warehouse) -> Table:
+    """The table, which gains the window columns here if it was begun without them."""
+    table = warehouse.table(LOAD_REPORT)
+    table.sync_schema(LOAD_REPORT.columns)
+    return table
+
+
 def file_report(warehouse: Warehouse, dataset: Dataset, per_ticker: DataFrame, run: Run) -> None:
     """Add one load's outcomes to the environment's report table."""
     entries = run.dated(per_ticker).withColumn("dataset", F.lit(dataset.name))
-    warehouse.table(LOAD_REPORT).append(entries)
+    _report_table(warehouse).append(entries)
+
+
+def owed_windows(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
+    """Each `ticker` with a failed window that no answer has covered since, and its `owed_start`."""
+    reports = _report_table(warehouse).read().where(F.col("dataset") == dataset.name)
+    made_good = F.expr(
+        """failed.ticker = answered.ticker AND answered.logged_at >= failed.logged_at
+        AND answered.window_start <= failed.window_start
+        AND answered.window_end >= failed.window_end"""
+    )
+    return (
+        reports.where("status = 'failed'")
+        .alias("failed")
+        .join(reports.where("status != 'failed'").alias("answered"), made_good, "left_anti")
+        .groupBy("ticker")
+        .agg(F.min("window_start").alias("owed_start"))
+    )

@@ -15,10 +15,11 @@ from quotemill.models.marts import fact_from_raw
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.ordering import running_totals
 from quotemill.plans.facts import update_fact
-from quotemill.plans.prices import store_bars
+from quotemill.plans.prices import finish_interrupted_load, store_answers
 from quotemill.run import Run
 from quotemill.session import checkpoint, concurrently
 from quotemill.sources.payloads import normalize_bars
+from quotemill.sources.providers import PriceAnswers
 from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import (
     BAR_KEY,
@@ -99,8 +100,8 @@ def repair_splits(warehouse: Warehouse, offered: DataFrame, run: Run) -> DataFra
 
     Returns one row per repaired ticker. Stored bars older than the provider's first stay.
     """
-    table = warehouse.table(RAW_STOCK_PRICES)
-    of_tickers = partial(lookup_join, keys=["ticker"], how="inner", spread_by=["trade_date"])
+    finish_interrupted_load(warehouse)
+    table, offered = warehouse.table(RAW_STOCK_PRICES), offered.drop("window_start", "window_end")
     bars = normalize_bars(offered).where(F.col("trade_date") < run.run_date)
     stale = stale_adjustments(table.read(), offered)
     starts = (
@@ -111,8 +112,10 @@ def repair_splits(warehouse: Warehouse, offered: DataFrame, run: Run) -> DataFra
     sizes = table.read().groupBy("ticker").agg(F.count("*").alias("rows_before"))
     repairs = checkpoint(stale.join(starts, "ticker").join(sizes, "ticker"))
 
-    reloads = of_tickers(bars.drop("window_start"), repairs.select("ticker", "window_start"))
-    store_bars(warehouse, reloads, run, "repair_splits")
+    requests = repairs.select("ticker", "window_start", F.lit(run.run_date).alias("window_end"))
+    reloads = lookup_join(offered, requests, ["ticker"], "inner", spread_by=["date"])
+    reloads = reloads.where("date(`date`) < window_end")
+    store_answers(warehouse, PriceAnswers.without_failures(reloads, requests), run)
     model = partial(fact_from_raw, raw_profiles=warehouse.table(RAW_COMPANY_PROFILES).read())
     update_fact(warehouse, table.read(), model, run, full_refresh=True)
 

@@ -1,31 +1,35 @@
-"""The price load: pick windows, fetch, normalise, archive, and replace that range of the table."""
+"""The price load: pick windows, fetch, normalise, archive, and replace that range of the table.
+
+Windows follow from what is stored, so a write that stopped halfway would leave lasting holes. A
+load therefore saves its whole batch and logs its start before it touches anything. Every price job
+begins by finishing such a batch, whichever job and day it came from.
+"""
 
 import logging
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.operators.merges import replace_groups, replace_range, rows_in_range
-from quotemill.plans.load_report import file_report
+from quotemill.operators.merges import conform, replace_groups, replace_range, rows_in_range
+from quotemill.plans.load_report import file_report, owed_windows
 from quotemill.plans.windows import own_windows, shared_windows, start_after
 from quotemill.run import Run
 from quotemill.session import checkpoint, concurrently
 from quotemill.sources.archive import Archive
 from quotemill.sources.documents import STOCK_PRICES
 from quotemill.sources.payloads import normalize_bars
-from quotemill.sources.providers import PriceProvider
+from quotemill.sources.providers import PRICE_REQUEST, PriceAnswers, PriceProvider
 from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import BY_RUN_DATE, RAW_STOCK_PRICES, TableSpec, traded_since
 from quotemill.warehouse.run_log import RunLog
-from quotemill.warehouse.table import Table
 
 logger = logging.getLogger(__name__)
 
-LOAD_STEP = "load_prices"
+WRITE_STEP = "write_prices"
 
 REJECTED_BARS = TableSpec(
     "quarantine",
@@ -34,6 +38,23 @@ REJECTED_BARS = TableSpec(
     partition_by=BY_RUN_DATE,
 )
 
+# A batch has a row for each bar and one for each request. `reason` tells why a bar is rejected or
+# why a request failed.
+LAST_BATCH = TableSpec(
+    "staging",
+    "last_price_batch",
+    {
+        "ticker": "string",
+        "window_start": "date",
+        "window_end": "date",
+        **schemas.BAR_VALUES,
+        "reason": "string",
+        "is_bar": "boolean",
+    },
+)
+IS_ACCEPTED = "is_bar AND reason IS NULL"
+IS_REJECTED = "is_bar AND reason IS NOT NULL"
+
 _IS_OPEN = "window_start < window_end"
 _RANGE = {"key": "ticker", "date": "trade_date", "start": "window_start"}
 _replace_range = partial(replace_range, **_RANGE)
@@ -41,118 +62,147 @@ _replace_range = partial(replace_range, **_RANGE)
 
 @dataclass(frozen=True)
 class PriceLoad:
-    """What a load did. `window_start` is None when tickers had windows of their own."""
+    """What a load did. `resumed_after` is the latest stored date that a daily load found."""
 
     added: DataFrame
     per_ticker: DataFrame
     tickers_loaded: int
+    tickers_empty: int
+    tickers_failed: int
     rows_loaded: int
     rows_rejected: int
-    window_start: date | None = None
+    resumed_after: date | None = None
 
 
 def load_prices(
     warehouse: Warehouse, provider: PriceProvider, tickers: DataFrame, run: Run
 ) -> PriceLoad:
     """Load everything after the latest date stored for any ticker."""
-    table = warehouse.table(RAW_STOCK_PRICES)
-    latest = table.latest("trade_date", _is_settled(table, RunLog(warehouse)))
-    return _load_from(warehouse, provider, tickers, start_after(latest, run), run, LOAD_STEP)
+    finish_interrupted_load(warehouse)
+    latest = warehouse.table(RAW_STOCK_PRICES).latest("trade_date")
+    requests = shared_windows(tickers, start_after(latest, run), run).where(_IS_OPEN)
+    return replace(store_answers(warehouse, provider.ask(requests), run), resumed_after=latest)
 
 
 def catch_up(
     warehouse: Warehouse, provider: PriceProvider, tickers: DataFrame, run: Run
 ) -> PriceLoad:
-    """Load each ticker from its own latest date, so new and stalled tickers get their history."""
-    table = warehouse.table(RAW_STOCK_PRICES)
-    is_settled = _is_settled(table, RunLog(warehouse))
-    windows = own_windows(tickers, table.read().where(is_settled), run)
-    requests = checkpoint(windows.where(_IS_OPEN).drop("last_trade_date"))
-    return store_bars(warehouse, normalize_bars(provider.bars(requests)), run, LOAD_STEP)
+    """Load each ticker from its own latest date, or from an earlier window whose request failed.
+
+    So new and stalled tickers get their history, and an outage leaves no hole.
+    """
+    finish_interrupted_load(warehouse)
+    requests = (
+        own_windows(tickers, warehouse.table(RAW_STOCK_PRICES).read(), run)
+        .join(owed_windows(warehouse, STOCK_PRICES), "ticker", "left")
+        .selectExpr("ticker", "least(window_start, owed_start) AS window_start", "window_end")
+    )
+    return store_answers(warehouse, provider.ask(checkpoint(requests.where(_IS_OPEN))), run)
 
 
 def backfill(
     warehouse: Warehouse, provider: PriceProvider, tickers: DataFrame, start: date, run: Run
 ) -> PriceLoad:
     """Reload from `start`. A ticker that the provider has nothing for keeps its stored bars."""
-    return _load_from(warehouse, provider, tickers, start, run, "backfill_prices")
+    finish_interrupted_load(warehouse)
+    requests = shared_windows(tickers, start, run).where(_IS_OPEN)
+    return store_answers(warehouse, provider.ask(requests), run)
+
 
+def finish_interrupted_load(warehouse: Warehouse) -> None:
+    """Apply the last batch again if its write was never logged as complete. Nothing is fetched."""
+    if start := RunLog(warehouse).unfinished(WRITE_STEP):
+        logger.warning("finishing the price load of %s", start.run_at)
+        warehouse.table(RAW_STOCK_PRICES).discover_partitions()
+        batch = warehouse.table(LAST_BATCH).read()
+        _apply(warehouse, batch, _totals(batch), Run(start.run_at.date(), start.run_at.time()))
 
-def store_bars(warehouse: Warehouse, bars: DataFrame, run: Run, step: str) -> PriceLoad:
-    """Archive normalised bars, then let them replace their tickers' rows from `window_start` on.
 
-    Bars with a `reason` go to quarantine instead. An empty batch changes nothing.
+def store_answers(warehouse: Warehouse, answers: PriceAnswers, run: Run) -> PriceLoad:
+    """Archive the bars, then let them replace their tickers' rows from `window_start` on.
+
+    Bars that cannot be stored go to quarantine. Every request is reported, and one that is empty or
+    failed changes no stored bar. Any interrupted load must have been finished before.
     """
-    table = warehouse.table(RAW_STOCK_PRICES)
+    batch = checkpoint(as_batch(answers))
+    save = partial(warehouse.table(LAST_BATCH).overwrite, batch)
+    totals, _ = concurrently(warehouse.spark, lambda: _totals(batch), save)
+    if totals.requests:
+        _apply(warehouse, batch, totals, run)
+
+    counts = (totals.loaded, totals.empty, totals.failed, totals.rows_loaded, totals.rows_rejected)
+    level = logging.WARNING if totals.empty or totals.failed else logging.INFO
+    logger.log(level, "prices: %d tickers loaded, %d empty, %d failed; %d rows, %d rejected", *counts)
+    added = accepted_bars(warehouse, batch, run).select(*RAW_STOCK_PRICES.columns)
+    return PriceLoad(added, outcomes(batch), *counts)
+
+
+def as_batch(answers: PriceAnswers) -> DataFrame:
+    """The normalised bars and their requests, in the columns of `LAST_BATCH`."""
     # A bar from before its window would not be replaced by a rerun, but added again.
     untimely = "CASE WHEN (trade_date >= window_start) IS NOT TRUE THEN 'outside_window' END"
-    batch = checkpoint(bars.withColumn("reason", F.expr(f"coalesce(reason, {untimely})")))
-    accepted = table.with_defaults(run.stamp(batch.where("reason IS NULL")))
-    per_ticker = _outcomes(batch)
-    tickers, loaded, rejected, earliest = per_ticker.selectExpr(
-        "count_if(rows_loaded > 0)",
-        "coalesce(sum(rows_loaded), 0)",
-        "coalesce(sum(rows_rejected), 0)",
-        "min(window_start)",
-    ).first()
-
-    afterwards = []
-    if loaded:
-        archive, log = Archive(warehouse, STOCK_PRICES), RunLog(warehouse)
-        # An entry changes by range too, or a day's second load would erase the first one's backup.
-        concurrently(
-            warehouse.spark,
-            lambda: archive.write(accepted, run, _replace_range),
-            lambda: log.started(step, run),
-        )
-        outgoing = rows_in_range(traded_since(table.scan(), earliest), accepted, **_RANGE)
-        table.supersede(outgoing, accepted, _replace_range)
-        afterwards.append(lambda: log.completed(step, run, loaded))
-    if rejected:
-        afterwards.append(lambda: _quarantine(warehouse, batch.where("reason IS NOT NULL"), run))
-    if loaded or rejected:
-        afterwards.append(lambda: file_report(warehouse, STOCK_PRICES, per_ticker, run))
-    concurrently(warehouse.spark, *afterwards)
-
-    logger.info("%s: %d rows for %d tickers, %d rejected", step, loaded, tickers, rejected)
-    return PriceLoad(accepted.select(*table.spec.columns), per_ticker, tickers, loaded, rejected)
-
-
-def _outcomes(batch: DataFrame) -> DataFrame:
-    """The report entry of each ticker that the provider had bars for."""
-    return batch.groupBy("ticker").agg(
-        F.min("window_start").alias("window_start"),
-        F.expr("if(every(reason IS NOT NULL), 'rejected', 'loaded') AS status"),
-        F.min("reason").alias("reason"),
-        F.expr("count_if(reason IS NULL) AS rows_loaded"),
-        F.count("reason").alias("rows_rejected"),
+    bars = normalize_bars(answers.bars).withColumns(
+        {"reason": F.expr(f"coalesce(reason, {untimely})"), "is_bar": F.lit(True)}
     )
+    requests = answers.requests.selectExpr(*PRICE_REQUEST, "failure AS reason", "false AS is_bar")
+    return conform(bars, LAST_BATCH.columns).union(conform(requests, LAST_BATCH.columns))
 
 
-def _load_from(
-    warehouse: Warehouse,
-    provider: PriceProvider,
-    tickers: DataFrame,
-    start: date,
-    run: Run,
-    step: str,
-) -> PriceLoad:
-    requests = shared_windows(tickers, start, run).where(_IS_OPEN)
-    load = store_bars(warehouse, normalize_bars(provider.bars(requests)), run, step)
-    return replace(load, window_start=start)
+def accepted_bars(warehouse: Warehouse, batch: DataFrame, run: Run) -> DataFrame:
+    """The batch's storable bars with their audit columns."""
+    return warehouse.table(RAW_STOCK_PRICES).with_defaults(run.stamp(batch.where(IS_ACCEPTED)))
 
 
-def _is_settled(table: Table, log: RunLog) -> Column:
-    """False for the rows of a load that was cut short, which must not move the next window."""
-    cut_short = [
-        Run(start.run_at.date(), start.run_at.time()).timestamp
-        for start in log.unfinished(LOAD_STEP)
-    ]
-    if cut_short:
-        table.discover_partitions()
-    return ~F.col("_loaded_at").isin(cut_short).eqNullSafe(True)
+def outcomes(batch: DataFrame) -> DataFrame:
+    """The report entry of each request."""
+    status = """CASE WHEN rows_loaded > 0 THEN 'loaded' WHEN rows_rejected > 0 THEN 'rejected'
+        WHEN reason IS NULL THEN 'empty' ELSE 'failed' END"""
+    return (
+        batch.groupBy(*PRICE_REQUEST)
+        .agg(
+            F.min("reason").alias("reason"),
+            F.expr(f"count_if({IS_ACCEPTED}) AS rows_loaded"),
+            F.expr(f"count_if({IS_REJECTED}) AS rows_rejected"),
+        )
+        .withColumn("status", F.expr(status))
+    )
 
 
-def _quarantine(warehouse: Warehouse, rejected: DataFrame, run: Run) -> None:
+def quarantine_rejected(warehouse: Warehouse, batch: DataFrame, run: Run) -> None:
+    """Keep the batch's rejected bars. A rerun replaces those of its own ticker and dates."""
     same_entry = partial(replace_groups, keys=["run_date", "ticker", "trade_date"])
-    warehouse.table(REJECTED_BARS).merge(run.dated(rejected), same_entry)
+    warehouse.table(REJECTED_BARS).merge(run.dated(batch.where(IS_REJECTED)), same_entry)
+
+
+def _totals(batch: DataFrame) -> Row:
+    return (
+        outcomes(batch)
+        .selectExpr(
+            "count(*) AS requests",
+            *(f"count_if(status = '{name}') AS {name}" for name in ("loaded", "empty", "failed")),
+            *(f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_loaded", "rows_rejected")),
+            "min(window_start) FILTER (WHERE status = 'loaded') AS earliest",
+        )
+        .first()
+    )
+
+
+def _apply(warehouse: Warehouse, batch: DataFrame, totals: Row, run: Run) -> None:
+    """Make all writes of a saved batch. Each of them can be repeated."""
+    table, log = warehouse.table(RAW_STOCK_PRICES), RunLog(warehouse)
+
+    def store_bars() -> None:
+        accepted = accepted_bars(warehouse, batch, run)
+        # An entry changes by range too, or a day's second load would erase the first one's backup.
+        Archive(warehouse, STOCK_PRICES).write(accepted, run, _replace_range)
+        outgoing = rows_in_range(traded_since(table.scan(), totals.earliest), accepted, **_RANGE)
+        table.supersede(outgoing, accepted, _replace_range)
+
+    writes = [lambda: file_report(warehouse, STOCK_PRICES, outcomes(batch), run)]
+    if totals.rows_loaded:
+        writes.append(store_bars)
+    if totals.rows_rejected:
+        writes.append(lambda: quarantine_rejected(warehouse, batch, run))
+    log.started(WRITE_STEP, run)
+    concurrently(warehouse.spark, *writes)
+    log.completed(WRITE_STEP, run, totals.rows_loaded)

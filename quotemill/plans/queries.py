@@ -8,20 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.models.marts import fact_from_raw, with_traded_value
-from quotemill.plans import maintenance, prices
+from quotemill.models.marts import company_dimension, fact_from_raw, with_traded_value
+from quotemill.models.staging import STG_COMPANY_PROFILES
+from quotemill.plans import maintenance, prices, recovery
 from quotemill.plans.build import NODE_COLUMNS, BuildOptions, build
 from quotemill.plans.companies import load_profiles, load_statements
 from quotemill.plans.daily import Providers, run_daily
 from quotemill.plans.facts import update_fact
+from quotemill.plans.gaps import fill_gaps
 from quotemill.plans.load_report import LOAD_REPORT
+from quotemill.plans.pruning import prune_objects
 from quotemill.plans.restore import mark_latest, read_documents, restore
-from quotemill.plans.windows import compare_windows, latest_trade_date, shared_windows, start_after
+from quotemill.plans.retirement import retire_unwatched
+from quotemill.plans.windows import (
+    FIRST_LOAD_DAYS,
+    compare_windows,
+    latest_trade_date,
+    shared_windows,
+    start_after,
+)
 from quotemill.run import Run
 from quotemill.session import concurrently, small_frame
 from quotemill.sources.documents import (
     COMPANY_PROFILES,
     FINANCIAL_STATEMENTS,
+    OBJECT_STORE,
     STOCK_PRICES,
     Dataset,
 )
@@ -31,6 +42,7 @@ from quotemill.sources.snapshot import DEFAULT_RUN, Snapshot
 from quotemill.sources.watchlist import labelled_tickers
 from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import (
+    DIM_COMPANY,
     FCT_STOCK_PRICES,
     RAW_COMPANY_PROFILES,
     RAW_FINANCIAL_STATEMENTS,
@@ -84,7 +96,7 @@ def fetch_prices(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> Da
     """A dry run of the daily load: the bars it would get, with a `reason` on those it rejects."""
     snapshot = Snapshot(spark, folder)
     start = start_after(latest_trade_date(snapshot.prices), run)
-    return normalize_bars(_feed(snapshot).bars(shared_windows(snapshot.tickers, start, run)))
+    return normalize_bars(_feed(snapshot).ask(shared_windows(snapshot.tickers, start, run)).bars)
 
 
 def ingest_prices(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -103,7 +115,7 @@ def ingest_prices_first_load(spark: SparkSession, folder: str, run: Run = DEFAUL
 
 
 def first_load_report(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The stored report of a new environment's first price load: rows per ticker, and rejects."""
+    """The stored report of a new environment's first price load, with every watched ticker."""
     snapshot, warehouse = Snapshot(spark, folder), Warehouse.sandbox(spark)
     prices.load_prices(warehouse, _feed(snapshot), snapshot.tickers, run)
     return warehouse.table(LOAD_REPORT).read().drop("logged_at")
@@ -120,14 +132,16 @@ def scheduled_price_runs(
     for run_no, run_date in enumerate(run_dates, start=1):
         load = prices.load_prices(warehouse, feed, tickers, Run(run_date))
         counts = (load.tickers_loaded, load.rows_loaded, load.rows_rejected, table.read().count())
-        summaries.append((run_no, run_date, load.window_start, *counts))
+        summaries.append((run_no, run_date, load.resumed_after, *counts))
     columns = {
         "run_no": "int",
         "run_date": "date",
-        "window_start": "date",
+        "resumed_after": "date",
         **dict.fromkeys(("tickers_loaded", "rows_loaded", "rows_rejected", "table_rows"), "bigint"),
     }
-    return small_frame(spark, summaries, columns)
+    start = f"coalesce(date_add(resumed_after, 1), date_sub(run_date, {FIRST_LOAD_DAYS}))"
+    runs = small_frame(spark, summaries, columns).withColumn("resumed_after", F.expr(start))
+    return runs.withColumnRenamed("resumed_after", "window_start")
 
 
 def backfill_prices(
@@ -147,6 +161,12 @@ def catch_up_prices(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) ->
     return prices.catch_up(warehouse, _feed(snapshot), snapshot.tickers, run).added
 
 
+def fill_price_gaps(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """What came of refetching each hole in the watched price histories."""
+    snapshot = Snapshot(spark, folder)
+    return fill_gaps(sandbox_in_service(snapshot), _feed(snapshot), snapshot.tickers, run)
+
+
 def ingest_profiles(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The raw profile table after one daily load."""
     snapshot = Snapshot(spark, folder)
@@ -174,6 +194,16 @@ def daily_run(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataF
     return warehouse.table(FCT_STOCK_PRICES).read()
 
 
+def gated_run_log(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The task log of a gated daily run, and of the rebuild after failing rows were set aside."""
+    snapshot, retries = Snapshot(spark, folder), recovery.Retries(wait_seconds=0)
+    warehouse = sandbox_with(snapshot, RAW_STOCK_PRICES, RAW_COMPANY_PROFILES)
+    providers = recorded_providers(snapshot)
+    recovery.run_with_retries(warehouse, providers, snapshot.tickers, run, retries=retries)
+    recovery.recover_build(warehouse, snapshot.tickers, run, retries)
+    return warehouse.table(recovery.TASK_LOG).read().drop("run_date")
+
+
 def build_models(
     spark: SparkSession,
     folder: str,
@@ -244,6 +274,25 @@ def repair_adjusted_history(spark: SparkSession, folder: str, run: Run = DEFAULT
     return maintenance.repair_splits(warehouse, _feed(snapshot).offered(), run)
 
 
+def retire_tickers(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Per stored table and ticker, the rows kept and moved when unwatched tickers are retired."""
+    snapshot, warehouse = Snapshot(spark, folder), Warehouse.sandbox(spark)
+    contents = [
+        *((spec, snapshot.read(spec.name)) for spec in (*RAW_TABLES.values(), OBJECT_STORE)),
+        (DIM_COMPANY, company_dimension(STG_COMPANY_PROFILES.apply(snapshot.profiles))),
+        (FCT_STOCK_PRICES, fact_from_raw(snapshot.prices, snapshot.profiles)),
+    ]
+    concurrently(spark, *(partial(warehouse.replace, *table) for table in contents))
+    return retire_unwatched(warehouse, snapshot.tickers, run, [spec for spec, _ in contents])
+
+
+def prune_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every archived object, after those that no restore needs have been moved."""
+    warehouse = Warehouse.sandbox(spark)
+    warehouse.replace(OBJECT_STORE, Snapshot(spark, folder).read(OBJECT_STORE.name))
+    return prune_objects(warehouse)
+
+
 def dev_sample(spark: SparkSession, folder: str, share: float = 0.1, seed: int = 0) -> DataFrame:
     """The companies drawn for a development environment, with the rows copied for each."""
     snapshot = Snapshot(spark, folder)

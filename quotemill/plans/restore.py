@@ -81,9 +81,14 @@ _RESTORES = {
 }
 
 
+def surviving_records(records: DataFrame, dataset: Dataset) -> DataFrame:
+    """The records that replaying all of the dataset's loads would leave."""
+    survivors, _ = _RESTORES[dataset.name]
+    return survivors(records)
+
+
 def restore(warehouse: Warehouse, records: DataFrame, dataset: Dataset) -> DataFrame:
     """Write the surviving records to the `restored` layer, to be inspected and then promoted."""
-    survivors, _ = _RESTORES[dataset.name]
     provenance = {"ticker": "string", "run_date": "date", "item_no": "int"}
     spec = layout.ticker_table(
         "restored",
@@ -91,12 +96,22 @@ def restore(warehouse: Warehouse, records: DataFrame, dataset: Dataset) -> DataF
         {**provenance, **dataset.layout.columns},
         defaults={"item_no": "CAST(NULL AS int)"},
     )
-    return warehouse.replace(spec, survivors(records))
+    return warehouse.replace(spec, surviving_records(records, dataset))
+
 
+def promote(
+    warehouse: Warehouse, restored: DataFrame, dataset: Dataset, run: Run, force: bool = False
+) -> DataFrame:
+    """Replace the dataset's whole raw table by restored records.
 
-def promote(warehouse: Warehouse, restored: DataFrame, dataset: Dataset, run: Run) -> DataFrame:
-    """Replace the dataset's whole raw table by restored records."""
+    An archive may hold far less than the table, for example after an import. So unless `force` is
+    given, this refuses to drop any ticker, or any date of a ticker, that the table has now.
+    """
     _, raw_table = _RESTORES[dataset.name]
     if restored.isEmpty():
         raise ValueError(f"nothing was restored, so {raw_table.name} is left as it is")
+    keys = [name for name in ("ticker", "trade_date", "fiscal_date") if name in raw_table.columns]
+    stored = warehouse.table(raw_table).read()
+    if not force and (lost := stored.select(*keys).subtract(restored.select(*keys)).count()):
+        raise ValueError(f"the restore lacks {lost} keys of {raw_table.name}; force it to drop them")
     return warehouse.replace(raw_table, run.stamp(restored))

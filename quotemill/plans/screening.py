@@ -1,18 +1,24 @@
 """Sets aside the raw rows that would fail a staging test, so they cannot block the marts.
 
-The raw tables stay as they are. Views hide the faulty rows from staging, and quarantine tables
-keep a copy of each with its reason.
+Screening leaves the raw tables as they are: views hide the faulty rows from staging, and quarantine
+tables keep a copy of each with its reason. `set_aside_failing_rows` takes them out for good.
 """
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.operators.joins import BLIND_SALTS, fits_broadcast
+from quotemill.models.staging import BAR_FIGURES
+from quotemill.operators.joins import BLIND_SALTS, fits_broadcast, lookup_join
+from quotemill.plans.moves import move_rows
+from quotemill.quality.suite import FACT_RULES
 from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import RAW_COMPANY_PROFILES, RAW_STOCK_PRICES, TableSpec
 
+SET_ASIDE = "set_aside"
+
 WATCHED_TICKERS = TableSpec("staging", "watched_tickers", {"ticker": "string"})
 QUARANTINE_PRICES = TableSpec(
     "quarantine", "quarantine_prices", {**schemas.RAW_STOCK_PRICES, "reason": "string"}
@@ -59,6 +65,37 @@ def screen_profiles(warehouse: Warehouse) -> Screening:
     return _screen(warehouse, RAW_COMPANY_PROFILES, listed, _PROFILE_FAULT, QUARANTINE_PROFILES)
 
 
+def set_aside_failing_rows(warehouse: Warehouse, tickers: DataFrame) -> None:
+    """Move the raw rows that would fail any test, of staging or of a mart, to the set-aside layer.
+
+    Profiles go first, because a bar whose profile has left would fail the fact's tests.
+    """
+
+    def with_fault(rows: DataFrame, listed: DataFrame, fault: str) -> DataFrame:
+        listed = listed.select("ticker", F.struct("ticker").alias("listed"))
+        marked = lookup_join(rows, listed, ["ticker"], "left", rows.columns)
+        marked = marked.withColumn("raw", F.struct("ticker"))
+        return marked.selectExpr(*rows.columns, f"{fault} AS reason")
+
+    def mark_profiles(rows: DataFrame) -> DataFrame:
+        repeated = rows.groupBy("ticker").count().where("count > 1")
+        fault = f"coalesce({_PROFILE_FAULT}, if(sector IS NULL, 'missing_sector', NULL))"
+        return with_fault(rows, repeated, fault)
+
+    def mark_prices(rows: DataFrame) -> DataFrame:
+        profiled = warehouse.table(RAW_COMPANY_PROFILES).read()
+        no_profile = "if(close_price > 0 AND listed IS NULL, 'missing_profile', NULL)"
+        screened = with_fault(rows, tickers, _PRICE_FAULT).withColumnRenamed("reason", "earlier")
+        screened = with_fault(screened, profiled, f"coalesce(earlier, {no_profile})")
+        rules = " ".join(f"WHEN {rule.violated} THEN 'not_{key}'" for key, rule in FACT_RULES.items())
+        staged = screened.selectExpr(f"struct({', '.join(rows.columns)}) AS raw", "reason", *BAR_FIGURES)
+        broken = f"if(raw.close_price > 0, CASE {rules} END, NULL)"
+        return staged.selectExpr("raw.*", f"coalesce(reason, {broken}) AS reason")
+
+    move_rows(warehouse, RAW_COMPANY_PROFILES, SET_ASIDE, mark_profiles)
+    move_rows(warehouse, RAW_STOCK_PRICES, SET_ASIDE, mark_prices)
+
+
 def _screen(
     warehouse: Warehouse, spec: TableSpec, listed: str, fault: str, quarantine: TableSpec
 ) -> Screening:

@@ -1,10 +1,11 @@
 """Which dates to ask the price provider for. A window ends before the run date."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.text import days_after
 from quotemill.run import Run
 
 FIRST_LOAD_DAYS = 730
@@ -15,12 +16,12 @@ def latest_trade_date(stored: DataFrame) -> date | None:
     return stored.agg(F.max("trade_date")).first()[0]
 
 
-def start_after(latest: date | None, run: Run) -> date:
+def start_after(latest: date | None, run: Run) -> Column:
     """The day after the latest stored date, or two years back if nothing is stored."""
-    return latest + timedelta(1) if latest else run.run_date - timedelta(FIRST_LOAD_DAYS)
+    return F.expr(days_after(latest, 1) if latest else days_after(run.run_date, -FIRST_LOAD_DAYS))
 
 
-def shared_windows(tickers: DataFrame, start: date, run: Run) -> DataFrame:
+def shared_windows(tickers: DataFrame, start: date | Column, run: Run) -> DataFrame:
     """A request per ticker, all from the same start."""
     return tickers.withColumns({"window_start": F.lit(start), "window_end": F.lit(run.run_date)})
 
@@ -28,7 +29,7 @@ def shared_windows(tickers: DataFrame, start: date, run: Run) -> DataFrame:
 def own_windows(tickers: DataFrame, stored: DataFrame, run: Run) -> DataFrame:
     """A request per ticker that resumes after its own `last_trade_date`."""
     latest = stored.groupBy("ticker").agg(F.max("trade_date").alias("last_trade_date"))
-    start = F.coalesce(F.date_add("last_trade_date", 1), F.lit(start_after(None, run)))
+    start = F.coalesce(F.date_add("last_trade_date", 1), start_after(None, run))
     return tickers.join(latest, "ticker", "left").withColumns(
         {"window_start": start, "window_end": F.lit(run.run_date)}
     )
@@ -36,7 +37,7 @@ def own_windows(tickers: DataFrame, stored: DataFrame, run: Run) -> DataFrame:
 
 def compare_windows(tickers: DataFrame, stored: DataFrame, run: Run) -> DataFrame:
     """Both windows of each ticker, and the days of its history that the shared one would miss."""
-    shared_start = F.lit(start_after(latest_trade_date(stored), run))
+    shared_start = start_after(latest_trade_date(stored), run)
     return own_windows(tickers, stored, run).select(
         *tickers.columns,
         "last_trade_date",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.merges import Merge, replace_groups
+from quotemill.paths import ANY_FILE_AGE
 from quotemill.run import Run
 from quotemill.sources.documents import Dataset
 from quotemill.warehouse.environment import Warehouse
@@ -21,22 +22,25 @@ from quotemill.warehouse.layout import BY_RUN_DATE, BY_TICKER_BUCKET, TableSpec
 _REPLACE_ENTRIES = partial(replace_groups, keys=["ticker"])
 
 
+def archive_table(dataset: Dataset) -> TableSpec:
+    """The table that holds a dataset's entries."""
+    return TableSpec(
+        "archive",
+        dataset.name,
+        {"run_date": "date", "ticker": "string", **dataset.layout.columns},
+        partition_by={**BY_RUN_DATE, **BY_TICKER_BUCKET},
+        sort_by=("ticker",),
+        file_format="json",
+        options={"ignoreNullFields": "false"},
+    )
+
+
 class Archive:
     """One dataset's entries in an environment's archive."""
 
     def __init__(self, warehouse: Warehouse, dataset: Dataset):
-        self._columns = {"run_date": "date", "ticker": "string", **dataset.layout.columns}
-        self._table = warehouse.table(
-            TableSpec(
-                "archive",
-                dataset.name,
-                self._columns,
-                partition_by={**BY_RUN_DATE, **BY_TICKER_BUCKET},
-                sort_by=("ticker",),
-                file_format="json",
-                options={"ignoreNullFields": "false"},
-            )
-        )
+        self._table = warehouse.table(archive_table(dataset))
+        self._columns = self._table.spec.columns
 
     def write(self, records: DataFrame, run: Run, combine: Merge = _REPLACE_ENTRIES) -> None:
         """File records under the run date. `combine` meets them with what that day already holds.
@@ -65,5 +69,5 @@ class Archive:
         """
         table = self._table
         reader = table.spark.readStream.schema(table.scan().schema)
-        files = reader.option("ignoreMissingFiles", True).json(table.location)
+        files = reader.options(ignoreMissingFiles=True, **ANY_FILE_AGE).json(table.location)
         return files.selectExpr(*self._columns, "_metadata.file_modification_time AS filed_at")

@@ -1,20 +1,31 @@
 """Object stores that hold one JSON document per `<dataset>/<ticker>/<run date>.json`.
 
 A store is given as a DataFrame of `object_key`, `modified_at` and `body`: either an inventory
-table, or a folder read by `objects_in_folder`.
+table, or a folder read by `folders.objects_in_folder`.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill import paths, schemas
+from quotemill import schemas
 from quotemill.functions.json_records import JsonLayout
 from quotemill.functions.text import iso_date
 from quotemill.sources.payloads import numbered_records
-
-FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+from quotemill.warehouse.layout import TableSpec, bucket_of
+
+# SQL for the text between a key's first two slashes; null if it has fewer.
+TICKER_OF_KEY = "if(object_key LIKE '%/%/%', split_part(object_key, '/', 2), NULL)"
+
+# A store's objects as a table of the warehouse, for the jobs that move them.
+OBJECT_STORE = TableSpec(
+    "archive",
+    "archive_objects",
+    schemas.ARCHIVE_OBJECTS,
+    partition_by={"ticker_bucket": bucket_of(TICKER_OF_KEY)},
+    sort_by=("object_key",),
+)
 
 
 @dataclass(frozen=True)
@@ -32,30 +43,8 @@ FINANCIAL_STATEMENTS = Dataset(
 )
 DATASETS = {each.name: each for each in (STOCK_PRICES, COMPANY_PROFILES, FINANCIAL_STATEMENTS)}
 
-
-def files_as_objects(files: DataFrame, root: str) -> DataFrame:
-    """Turn a batch or stream of binary files into objects keyed by their path below `root`."""
-    key_start = len(paths.qualified(files.sparkSession, root).rstrip("/")) + 2
-    in_utc = "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-    return files.selectExpr(
-        f"substring(path, {key_start}) AS object_key",
-        f"{in_utc} AS modified_at",
-        "make_valid_utf8(string(content)) AS body",
-        "length AS size_bytes",
-    )
-
-
-def objects_in_folder(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """The files below `root` whose key starts with `prefix`; none if the folder is missing.
-
-    Spark's file source passes over files of zero bytes and names that begin with `_` or `.`.
-    """
-    folder = f"{root}/{prefix.rpartition('/')[0]}"
-    if paths.exists(spark, folder):
-        files = spark.read.load(folder, "binaryFile", FILE_COLUMNS, recursiveFileLookup=True)
-    else:
-        files = spark.createDataFrame([], FILE_COLUMNS)
-    return files_as_objects(files, root).where(F.col("object_key").startswith(prefix))
+# Bars that filled gaps are kept apart: replayed as a daily load, they would erase all later bars.
+GAP_FILLS = Dataset("stock_price_gaps", STOCK_PRICES.layout)
 
 
 def _addressed(objects: DataFrame, prefix: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Providers that call web services from the executors, within a rate limit."""
 
 import json
-import logging
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -19,9 +18,7 @@ from quotemill.functions.text import iso_date
 from quotemill.schemas import ddl
 from quotemill.session import checkpoint
 from quotemill.sources.payloads import PRICE_PAYLOAD, Payload
-from quotemill.sources.providers import FetchPolicy, fetch
-
-logger = logging.getLogger(__name__)
+from quotemill.sources.providers import FAILURE_REASON, FetchPolicy, PriceAnswers, fetch
 
 # Sends one request, given its columns and a timeout in seconds. Returns the status and the body,
 # or two Nones if no answer came.
@@ -133,13 +130,13 @@ class LivePriceFeed:
         dated = requests.withColumn("run_date", F.col("window_end"))
         return fetch(provider, dated, PRICE_PAYLOAD)
 
-    def bars(self, requests: DataFrame) -> DataFrame:
+    def ask(self, requests: DataFrame) -> PriceAnswers:
         answers = self.answers(requests)
-        if failed := answers.where("outcome = 'failed'").count():
-            logger.warning("%d price requests failed; a per-ticker load will catch up", failed)
         # The date is cut from the text, because converting a zoned time could shift the day.
-        return (
+        bars = (
             answers.select(*requests.columns, F.inline("records"))
             .withColumn("date", F.expr(iso_date("left(`date`, 10)")))
             .where("`date` >= window_start AND `date` < window_end")
         )
+        failure = f"if(outcome = 'failed', {FAILURE_REASON}, NULL) AS failure"
+        return PriceAnswers(bars, answers.selectExpr(*requests.columns, failure))

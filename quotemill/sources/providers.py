@@ -1,7 +1,7 @@
 """What loads expect of a provider, and providers that answer from recorded tables."""
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,10 @@ from quotemill.operators.joins import lookup_join
 from quotemill.sources.payloads import Payload
 
 REQUEST_KEY = ["ticker", "run_date"]
+PRICE_REQUEST = ["ticker", "window_start", "window_end"]
+
+# SQL for why a request that `fetch` reports as failed did so.
+FAILURE_REASON = "coalesce('http_' || last_status, 'no_answer')"
 
 
 @dataclass(frozen=True)
@@ -42,11 +46,27 @@ class JsonProvider(Protocol):
         """Each request's answers, numbered as `attempt` and assessed by `payload`."""
 
 
+class PriceAnswers(NamedTuple):
+    """What came of some price requests. One that has neither a bar nor a failure was empty.
+
+    `bars` has the request's columns and the `BAR_HEADERS`, in any case, of each bar in its window.
+    `requests` has every request, with the reason for its `failure` or null.
+    """
+
+    bars: DataFrame
+    requests: DataFrame
+
+    @classmethod
+    def without_failures(cls, bars: DataFrame, requests: DataFrame) -> "PriceAnswers":
+        """For requests that were all answered."""
+        return cls(bars, requests.withColumn("failure", F.lit(None).cast("string")))
+
+
 class PriceProvider(Protocol):
     """Answers each request, a `ticker`, `window_start` and exclusive `window_end`, with bars."""
 
-    def bars(self, requests: DataFrame) -> DataFrame:
-        """The request's columns and the `BAR_HEADERS`, in any case, of each bar in its window."""
+    def ask(self, requests: DataFrame) -> PriceAnswers:
+        """The bars that came, and the requests that failed."""
 
 
 def fetch(provider: JsonProvider, requests: DataFrame, payload: Payload) -> DataFrame:
@@ -113,6 +133,7 @@ class RecordedPriceFeed:
             "bar_volume AS Volume",
         )
 
-    def bars(self, requests: DataFrame) -> DataFrame:
+    def ask(self, requests: DataFrame) -> PriceAnswers:
         asked = lookup_join(self.offered(), requests, ["ticker"], "inner", spread_by=["Date"])
-        return asked.where("date(`Date`) >= window_start AND date(`Date`) < window_end")
+        bars = asked.where("date(`Date`) >= window_start AND date(`Date`) < window_end")
+        return PriceAnswers.without_failures(bars, requests)

@@ -1,14 +1,17 @@
 """File streams, and running one into a stored table."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill import paths
 from quotemill.operators.versions import keep_greatest
 from quotemill.schemas import Columns, ddl
-from quotemill.sources.documents import FILE_COLUMNS, files_as_objects
+from quotemill.session import checkpoint
+from quotemill.sources.folders import LISTING, list_folder, with_bodies
 from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import TableSpec
 from quotemill.warehouse.table import Table
@@ -21,26 +24,28 @@ BatchStep = Callable[[Table, DataFrame], None]
 def arriving_rows(
     spark: SparkSession, folder: str, columns: Columns, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The rows of the Parquet files that land in a folder."""
-    reader = spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(folder)
+    """The rows of the Parquet files that land in a folder, however old their file times."""
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, **paths.ANY_FILE_AGE)
+    return reader.schema(ddl(columns)).parquet(folder)
 
 
 def arriving_documents(
-    spark: SparkSession, root: str, max_batch_bytes: int = MAX_BATCH_BYTES
+    warehouse: Warehouse, root: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The files that land anywhere below `root`, as archive objects.
+    """The files that have landed anywhere below `root`, as a stream of archive objects.
 
-    A stream sees each path once, so a document that is rewritten in place is not read again.
+    Each call lists the folder and notes the files that are new or changed; the stream follows those
+    notes. So it misses no file for its name, size or age, and sees one again that was rewritten.
     """
-    files = spark.readStream.load(
-        root,
-        "binaryFile",
-        FILE_COLUMNS,
-        recursiveFileLookup=True,
-        maxBytesPerTrigger=max_batch_bytes,
-    )
-    return files_as_objects(files, root)
+    spark, notes = warehouse.spark, warehouse.folder("progress", "landed_documents")
+    paths.make_folder(spark, notes)
+    known = spark.read.schema(ddl(LISTING)).parquet(notes)
+    new = checkpoint(list_folder(spark, root).subtract(known))
+    if size := new.agg(F.sum(F.col("size_bytes") + 1)).first()[0]:
+        batches = new.repartition(math.ceil(size / max_batch_bytes), "object_key")
+        batches.write.mode("append").parquet(notes)
+    reader = spark.readStream.options(maxFilesPerTrigger=1, **paths.ANY_FILE_AGE)
+    return with_bodies(reader.schema(ddl(LISTING)).parquet(notes), root)
 
 
 def drain(
@@ -72,7 +77,7 @@ def merge_greatest(keys: Sequence[str], order: Sequence[str]) -> BatchStep:
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return keep_greatest(stored.unionByName(batch.select(*stored.columns)), keys, order)
 
-    return lambda table, batch: table.merge(batch, combine)
+    return lambda table, batch: table.merge_keys(batch, keys, combine)
 
 
 def replay(rows: DataFrame, arrived_at: str, folder: str, deliveries: int) -> Iterator[DataFrame]:

@@ -47,14 +47,15 @@ class RunLog:
         """Note that all of the step's writes are in place."""
         self._append(step, "completed", run, n_rows=n_rows)
 
-    def unfinished(self, step: str) -> list[Row]:
-        """The step's starts since its last completion, oldest first."""
-        starts: list[Row] = []
-        events = self.entries().where(F.col("step") == step)
-        events = events.withColumn("logged_at", F.unix_micros("logged_at"))
-        for event in sorted(events.collect(), key=lambda row: row.logged_at):
-            starts = [*starts, event] if event.event == "started" else []
-        return starts
+    def failed(self, step: str, run: Run) -> None:
+        """Note that the step ended without having done its job."""
+        self._append(step, "failed", run)
+
+    def unfinished(self, step: str) -> Row | None:
+        """The `run_at` and `watermark` of the step's last start, unless something has followed."""
+        events = self.entries().where(F.col("step") == step).orderBy(F.desc("logged_at"))
+        last = events.select("event", "run_at", "watermark").first()
+        return last if last and last.event == "started" else None
 
     def _append(
         self,

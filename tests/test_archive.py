@@ -20,9 +20,11 @@ from quotemill.plans.restore import (
 )
 from quotemill.run import Run
 from quotemill.sources.archive import Archive
-from quotemill.sources.documents import STOCK_PRICES, list_objects, objects_in_folder
+from quotemill.sources.documents import STOCK_PRICES, list_objects
+from quotemill.sources.folders import objects_in_folder
+from quotemill.sources.snapshot import Snapshot
 from quotemill.warehouse.layout import RAW_STOCK_PRICES
-from tests.rows import EARLIER, RUN, bag, bar, bars, feed, frame, march, offer, tickers
+from tests.rows import EARLIER, RUN, bag, bar, bars, document, feed, frame, march, offer, tickers
 
 BAR = '[\n  {"trade_date": "2026-03-02", "close_price": 1.5, "note": "é"}\n]'
 
@@ -73,6 +75,29 @@ def test_listing_a_folder(spark, documents):
     )
 
 
+def test_a_folder_gives_the_same_objects_records_and_quarantine_as_a_table(
+    spark, warehouse, market, tmp_path
+):
+    names = [".SPX/2026-03-03.json", "_X/2026-03-03.json", "A%20*/2026-03-03.json", "_X/_tmp", ".keep"]
+    odd = [document(f"stock_prices/{name}", BAR) for name in names]
+    odd.append(document("stock_prices/_X/2026-03-04.json", ""))
+    table = Snapshot(spark, market).read("archive_objects").union(frame(schemas.ARCHIVE_OBJECTS, odd))
+    for key, modified_at, body in table.collect():
+        path = tmp_path / "store" / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(body.encode())
+        os.utime(path, ns=(0, round(modified_at.replace(tzinfo=UTC).timestamp() * 1e6) * 1000))
+
+    def findings(objects, environment: str) -> list[Counter]:
+        place = warehouse.in_environment(environment)
+        records = read_documents(place, objects, STOCK_PRICES).selectExpr("to_json(struct(*))")
+        listed = list_objects(objects, "stock_prices/")
+        return [bag(listed), bag(records), bag(place.table(UNREADABLE_OBJECTS).read())]
+
+    folder = objects_in_folder(spark, str(tmp_path / "store"))
+    assert findings(folder, "folder") == findings(table, "inventory")
+
+
 def test_a_missing_folder_lists_nothing(spark, documents):
     assert list_objects(objects_in_folder(spark, f"{documents}/absent"), "").isEmpty()
     assert objects_in_folder(spark, documents, "company_profiles/").isEmpty()
@@ -124,3 +149,14 @@ def test_an_empty_restore_never_replaces_a_table(warehouse):
     with pytest.raises(ValueError, match="nothing was restored"):
         promote(warehouse, restored, STOCK_PRICES, RUN)
     assert stored.count() == 1
+
+
+def test_a_partial_restore_replaces_a_fuller_table_only_by_force(warehouse):
+    table = warehouse.table(RAW_STOCK_PRICES)
+    table.append(bars(bar("A", march(2))))
+    load_prices(warehouse, feed(offer("A", march(9))), tickers("A"), RUN)
+    restored = restore(warehouse, Archive(warehouse, STOCK_PRICES).read(), STOCK_PRICES)
+    with pytest.raises(ValueError, match="lacks 1 keys"):
+        promote(warehouse, restored, STOCK_PRICES, RUN)
+    assert table.read().count() == 2
+    assert promote(warehouse, restored, STOCK_PRICES, RUN, force=True).count() == 1

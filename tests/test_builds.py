@@ -148,9 +148,33 @@ def test_running_the_daily_job_twice_equals_running_it_once(warehouse):
     assert bag(RunLog(warehouse).entries().where("step = 'daily'"), "n_rows") == {(4,): 1, (2,): 1}
 
 
+def test_a_gated_build_that_fails_is_not_logged_as_completed(warehouse):
+    warehouse.replace(RAW_COMPANY_PROFILES, profiles(profile("A", company_name=None)))
+    run_daily(warehouse, Providers(rows.feed(), rows.provider()), tickers("A"), RUN)
+    assert bag(RunLog(warehouse).entries().where("step = 'daily'"), "event") == {("failed",): 1}
+
+
+def test_the_daily_job_survives_a_crash_in_the_load_and_another_in_the_build(warehouse):
+    offered = rows.feed(*(rows.offer(name, march(day)) for name in "AB" for day in (-2, 3, 9)))
+    providers = Providers(offered, rows.provider(("A", 200, {"name": "A Ltd"})))
+    job = (providers, tickers("A", "B"), RUN, BuildOptions(gate=False))
+    calm, troubled = (warehouse.in_environment(name) for name in ("calm", "troubled"))
+    for place in (calm, troubled):
+        stored = place.replace(RAW_STOCK_PRICES, bars(bar("A", march(-3))))
+        place.replace(FCT_STOCK_PRICES, fact_from_raw(stored, profiles()))
+    for spec in (RAW_STOCK_PRICES, FCT_STOCK_PRICES):
+        with torn_append(spec, "ticker = 'A' AND day(trade_date) = 9"), pytest.raises(Crash):
+            run_daily(troubled, *job)
+
+    run_daily(troubled, *job)
+    run_daily(calm, *job)
+    for spec in (RAW_STOCK_PRICES, RAW_COMPANY_PROFILES, DIM_COMPANY, FCT_STOCK_PRICES):
+        assert bag(troubled.table(spec).read()) == bag(calm.table(spec).read())
+
+
 def test_an_error_in_one_step_stops_the_rest(warehouse):
     providers = Providers(prices=Mock(), profiles=Mock(attempts=Mock(side_effect=Crash)))
     with pytest.raises(Crash):
         run_daily(warehouse, providers, tickers("A"), RUN)
-    providers.prices.bars.assert_not_called()
+    providers.prices.ask.assert_not_called()
     assert RunLog(warehouse).entries().isEmpty()

@@ -12,6 +12,8 @@ from quotemill.plans.prices import REJECTED_BARS, backfill, catch_up, load_price
 from quotemill.run import Run
 from quotemill.sources.archive import Archive
 from quotemill.sources.documents import COMPANY_PROFILES, FINANCIAL_STATEMENTS, STOCK_PRICES
+from quotemill.sources.live import LivePriceFeed
+from quotemill.sources.providers import NO_WAITING, PriceAnswers
 from quotemill.warehouse.layout import (
     RAW_COMPANY_PROFILES,
     RAW_FINANCIAL_STATEMENTS,
@@ -46,7 +48,7 @@ def test_first_price_load_covers_two_years_and_accounts_for_every_bar(warehouse)
     again = load_prices(warehouse, offered, watched, RUN)
 
     assert (load.tickers_loaded, load.rows_loaded, load.rows_rejected) == (1, 3, 2)
-    assert (again.window_start, again.rows_loaded) == (march(10), 0)
+    assert (again.resumed_after, again.rows_loaded) == (march(9), 0)
     expected = Counter({("A", date(2024, 3, 10), 10.0): 1, ("A", march(9), 10.0): 2})
     archived = Archive(warehouse, STOCK_PRICES).read(RUN.run_date)
     assert closes(warehouse) == bag(archived, "ticker", "trade_date", "close_price") == expected
@@ -56,6 +58,7 @@ def test_first_price_load_covers_two_years_and_accounts_for_every_bar(warehouse)
             ("A", "loaded", None, 3),
             ("B", "rejected", "unusable_volume", 0),
             ("ELEVEN_LONG", "rejected", "ticker_too_long", 0),
+            ("SILENT", "empty", None, 0),
         ]
     )
 
@@ -76,7 +79,9 @@ def test_an_empty_fetch_changes_neither_table_nor_archive(warehouse):
 def test_bars_from_before_the_window_are_quarantined(warehouse):
     warehouse.replace(RAW_STOCK_PRICES, bars(bar("A", march(2))))
     everything = feed(offer("A", march(2)), offer("A", march(3))).offered()
-    careless = SimpleNamespace(bars=lambda requests: everything.join(requests, "ticker"))
+    careless = SimpleNamespace(
+        ask=lambda asked: PriceAnswers.without_failures(everything.join(asked, "ticker"), asked)
+    )
     load_prices(warehouse, careless, tickers("A"), RUN)
     assert closes(warehouse) == Counter([("A", march(2), 10.0), ("A", march(3), 10.0)])
     assert bag(warehouse.table(REJECTED_BARS).read(), "reason") == {("outside_window",): 1}
@@ -111,6 +116,50 @@ def test_a_load_that_was_cut_short_leaves_no_gap_and_no_copy(warehouse, load, re
     assert closes(warehouse) == Counter((name, day, 10.0) for name in "AB" for day in days)
 
 
+def test_a_torn_catch_up_is_finished_by_whichever_load_comes_next(warehouse):
+    warehouse.replace(RAW_STOCK_PRICES, bars(bar("A", march(5))))
+    history = [("A", 5), ("A", 9), ("NEW", -40), ("NEW", 2), ("NEW", 9)]
+    job = (warehouse, feed(*(offer(name, march(day)) for name, day in history)), tickers("A", "NEW"))
+    with torn_append(RAW_STOCK_PRICES, "day(trade_date) = 2"), pytest.raises(Crash):
+        catch_up(*job, RUN)
+    load_prices(*job, RUN)
+    catch_up(*job, RUN)
+    assert closes(warehouse) == Counter((name, march(day), 10.0) for name, day in history)
+
+
+def test_a_torn_backfill_is_finished_without_asking_the_provider(warehouse):
+    offered = feed(offer("A", march(-40)), offer("A", march(9)))
+    with torn_append(RAW_STOCK_PRICES, "day(trade_date) = 9"), pytest.raises(Crash):
+        backfill(warehouse, offered, tickers("A"), march(-50), RUN)
+    load_prices(warehouse, feed(), tickers("A"), Run(march(11)))
+    stored = warehouse.table(RAW_STOCK_PRICES).read()
+    assert bag(stored, "trade_date", "_loaded_at") == {(march(-40), RUN_AT): 1, (march(9), RUN_AT): 1}
+
+
+def test_a_failed_request_is_reported_and_fetched_again_once(warehouse):
+    warehouse.replace(RAW_STOCK_PRICES, bars(bar("A", march(2)), bar("B", march(2))))
+    answer = (200, '[{"date": "2026-03-03", "close": 10, "volume": 1}]')
+    outage = LivePriceFeed(lambda asked, _: answer if asked["ticker"] == "A" else (503, ""), NO_WAITING)
+    assert load_prices(warehouse, outage, tickers("A", "B"), Run(march(4))).tickers_failed == 1
+    assert reported(warehouse) == {("A", "loaded", None, 1): 1, ("B", "failed", "http_503", 0): 1}
+
+    history = [(name, march(day), 10.0) for name in "AB" for day in (2, 3, 4)]
+    job = (warehouse, feed(*(offer(*each) for each in history)), tickers("A", "B"), Run(march(5)))
+    load_prices(*job)
+    assert [catch_up(*job).rows_loaded for _ in range(2)] == [2, 0]
+    assert closes(warehouse) == Counter(history)
+
+
+def test_broken_json_is_retried_and_never_blanks_a_profile(warehouse):
+    warehouse.replace(RAW_COMPANY_PROFILES, rows.profiles(rows.profile("A"), rows.profile("B")))
+    # Corrupted on purpose.
+    broken = '{},"error":"x"'
+    provider = rows.provider(("A", 200, broken), ("A", 200, {"name": "New"}), ("B", 200, broken))
+    load_profiles(warehouse, provider, tickers("A", "B"), RUN)
+    stored = warehouse.table(RAW_COMPANY_PROFILES).read()
+    assert bag(stored, "ticker", "company_name") == {("A", "New"): 1, ("B", "B Ltd"): 1}
+
+
 def test_profile_load_updates_inserts_and_spares(warehouse):
     kept = [rows.profile(name) for name in ("EMPTY", "DOWN", "LONG", None)]
     twice = [rows.profile("A", _source="manual")] * 2

@@ -7,6 +7,8 @@ import pytest
 from quotemill.catalogue import all_queries
 from quotemill.models.current import current_closes
 from quotemill.models.marts import fact_from_raw
+from quotemill.sources.documents import list_objects
+from quotemill.sources.folders import objects_in_folder
 from quotemill.sources.snapshot import Snapshot
 from quotemill.warehouse.layout import RAW_STOCK_PRICES, traded_since
 from tests.rows import bar, bars, march
@@ -55,6 +57,21 @@ def test_small_stored_tables_are_planned_as_small(spark, warehouse, plan):
     assert "BroadcastHashJoin" in plan(large.join(stored, "ticker"))
 
 
+def test_all_tests_of_a_model_share_one_scan(spark, market, plan):
+    text = plan(all_queries()["dq_report"](spark, market))
+    # Prices feed two of the four models, and profiles three.
+    assert text.count("raw_stock_prices.parquet") == 2
+    assert text.count("raw_company_profiles.parquet") == 3
+
+
+def test_vectors_are_hashed_before_the_search_and_not_again(spark, market, plan):
+    assert "signatures" not in plan(all_queries()["similar_ticker_pairs"](spark, market))
+
+
+def test_listing_a_folder_opens_no_file(spark, tmp_path, plan):
+    assert "read_file" not in plan(list_objects(objects_in_folder(spark, str(tmp_path)), ""))
+
+
 @pytest.mark.parametrize("name", ["top_movers", "fetch_profiles"])
 def test_rankings_are_cut_before_the_shuffle(spark, market, plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(all_queries()[name](spark, market)))

@@ -111,7 +111,7 @@ def test_live_prices_take_any_header_case_and_keep_the_local_date(tmp_path):
     (tmp_path / "A-2026-03-03").write_text(json.dumps([{"Date": at, **prices} for at in times]))
     transport = UrlTransport(f"{tmp_path.as_uri()}/{{ticker}}-{{window_start}}")
     requests = shared_windows(tickers("A", "SILENT"), march(3), RUN)
-    fetched = normalize_bars(LivePriceFeed(transport, NO_WAITING).bars(requests))
+    fetched = normalize_bars(LivePriceFeed(transport, NO_WAITING).ask(requests).bars)
     assert bag(fetched, "ticker", "trade_date", "high_price", "volume") == Counter(
         [("A", march(3), 2.0, 10)]
     )

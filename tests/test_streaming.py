@@ -1,9 +1,12 @@
 """Streams end with the same table whatever the arrival order, and after a replayed batch."""
 
 import json
+import os
+import time
 from collections import Counter
 from collections.abc import Callable
 from datetime import datetime
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
@@ -135,7 +138,7 @@ def test_each_run_takes_only_what_is_new_and_replay_loses_nothing(warehouse, tmp
     assert sum(batches, Counter()) == bag(history)
 
 
-def test_documents_can_arrive_as_plain_files(spark, warehouse, tmp_path):
+def test_documents_can_arrive_as_plain_files(warehouse, tmp_path):
     folder = tmp_path / "store" / "stock_prices" / "007"
     folder.mkdir(parents=True)
     body = json.dumps([{"trade_date": "2026-03-02", "close_price": 1.5}], indent=2)
@@ -143,7 +146,7 @@ def test_documents_can_arrive_as_plain_files(spark, warehouse, tmp_path):
     # Cut off on purpose.
     (folder / "2026-03-04.json").write_text(body[:-1])
 
-    objects = arriving_documents(spark, str(tmp_path / "store"))
+    objects = arriving_documents(warehouse, str(tmp_path / "store"))
     loaded = loads.load_price_documents(warehouse, objects)
     assert bag(loaded, "ticker", "close_price", "run_date") == Counter([("007", 1.5, march(3))])
     quarantined = warehouse.table(UNREADABLE_OBJECTS).read()
@@ -160,3 +163,51 @@ def test_one_environment_can_follow_the_archive_of_another(warehouse):
     archive.write(bars(bar("B", march(2), 7.0), bar("B", march(1), 6.0)), Run(march(3)))
     followed = loads.follow_archive(warehouse, archive)
     assert bag(followed, "ticker", "close_price") == Counter([("007", 1.0), ("B", 5.0), ("B", 6.0)])
+
+
+@pytest.mark.parametrize("reader", ["rows", "documents", "archive"])
+def test_a_file_dated_a_year_back_is_still_loaded(spark, warehouse, tmp_path, reader):
+    landing, archive = tmp_path / "landing", Archive(warehouse, STOCK_PRICES)
+
+    def land(ticker: str) -> None:
+        if reader == "rows":
+            bars(bar(ticker, march(2))).write.mode("append").parquet(str(landing))
+        elif reader == "archive":
+            archive.write(bars(bar(ticker, march(2))), Run(march(len(ticker))))
+        else:
+            (landing / "stock_prices" / ticker).mkdir(parents=True)
+            file = landing / "stock_prices" / ticker / "2026-03-03.json"
+            file.write_text('[{"trade_date": "2026-03-02"}]')
+
+    def run():
+        if reader == "rows":
+            arrived = arriving_rows(spark, str(landing), schemas.RAW_STOCK_PRICES)
+            return marts.update_latest_quotes(warehouse, arrived)
+        if reader == "archive":
+            return loads.follow_archive(warehouse, archive)
+        return loads.load_price_documents(warehouse, arriving_documents(warehouse, str(landing)))
+
+    land("A")
+    run()
+    known = set(tmp_path.rglob("*"))
+    land("_X")
+    for path in set(tmp_path.rglob("*")) - known:
+        os.utime(path, (0, time.time() - 365 * 86_400))
+    assert bag(run(), "ticker") == {("A",): 1, ("_X",): 1}
+
+
+@pytest.mark.parametrize("case", [CASES["fact"], CASES["weeks"]], ids=["fact", "weeks"])
+def test_a_correction_rewrites_one_bucket_of_one_month_and_a_repeat_nothing(
+    spark, warehouse, tmp_path, case
+):
+    def deliver(*delivery: dict) -> set[Path]:
+        bars(*delivery).write.mode("append").parquet(str(tmp_path / "landing"))
+        table = case.job(warehouse, arriving_rows(spark, str(tmp_path / "landing"), case.columns))
+        return set(map(Path, table.inputFiles()))
+
+    history = [bar(f"T{n}", march(day)) for n in range(30) for day in (-20, 2)]
+    correction = bar("T7", march(-20), 11.0, loaded=RUN_AT)
+    before, after = deliver(*history), deliver(correction)
+    [rewritten] = {file.parent for file in before ^ after}
+    assert "month=202602/ticker_bucket=" in str(rewritten) and len(before) > 10
+    assert deliver(correction, *history) == after

@@ -66,6 +66,28 @@ def test_overwrite_empties_the_months_that_get_no_rows(warehouse, table):
     assert bag(reopened(warehouse).table(RAW_STOCK_PRICES).read(), "ticker") == Counter([("C",)])
 
 
+def test_overwrite_computes_its_rows_once(spark, table):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = bars(bar("C", JANUARY))
+    table.overwrite(rows.mapInArrow(counting, rows.schema))
+    assert (seen.value, table.read().count()) == (1, 1)
+
+
+def test_a_table_keeps_the_bucket_count_that_it_was_created_with(spark, tmp_path):
+    narrow = Warehouse(spark, str(tmp_path), name="test_narrow", ticker_buckets=3)
+    narrow.replace(RAW_COMPANY_PROFILES, profiles(*(profile(f"T{n}") for n in range(40))))
+    table = reopened(narrow).table(RAW_COMPANY_PROFILES)
+    changed = profiles(*(profile(f"T{n}", "Shops") for n in range(40)))
+    table.merge(changed, partial(replace_groups, keys=["ticker"]))
+    assert len(table.partitions()) == 3 and bag(table.read()) == bag(changed)
+
+
 def test_a_table_can_be_emptied_and_reopened(warehouse, table):
     table.overwrite(bars())
     assert reopened(warehouse).table(RAW_STOCK_PRICES).read().isEmpty()
@@ -124,14 +146,14 @@ def test_environment_names_must_be_identifiers(spark, tmp_path):
         Warehouse(spark, str(tmp_path), "../prod")
 
 
-def test_run_log_reports_starts_since_the_last_completion(warehouse):
+def test_run_log_reports_a_start_that_nothing_has_followed(warehouse):
     log = RunLog(warehouse)
     log.started("load", RUN, JANUARY)
     log.completed("load", RUN, 5)
     log.started("load", RUN, FEBRUARY)
     log.completed("other", RUN)
-    assert [start.watermark for start in log.unfinished("load")] == [FEBRUARY]
-    assert log.unfinished("other") == []
+    assert log.unfinished("load").watermark == FEBRUARY
+    assert log.unfinished("other") is None
 
 
 def test_sandboxes_live_in_the_configured_shared_folder(spark):
