@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.schemas import quoted
+from quotemill.session import estimated_bytes
 
 # How many ways every key is spread where hot keys cannot be measured: in streams and stored views.
 BLIND_SALTS = 32
@@ -30,8 +31,7 @@ def _broadcast_limit(rows: DataFrame) -> int:
 
 
 def _looks_small(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _broadcast_limit(rows)
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def _measured_bytes(rows: DataFrame) -> int:

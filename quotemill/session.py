@@ -13,6 +13,8 @@ from quotemill.schemas import Columns, ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_UNKNOWN_SIZE = 2**63 - 1
+
 # Results depend on none of these; the library also runs in a session built elsewhere.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -57,10 +59,22 @@ def unused_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. It costs nothing, but is far too high after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder; later reads survive the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    saved = rows.checkpoint()
+    if estimated_bytes(saved) <= _UNKNOWN_SIZE:
+        return saved
+    # A checkpoint inherits its plan's size estimate, and every join multiplies estimates. In a loop
+    # their digits would multiply too, until planning stalls, so an absurd one is forgotten here.
+    stored, schema = saved._jdf.queryExecution().toRdd(), saved._jdf.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(stored, schema, False), spark)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: Columns) -> DataFrame:
