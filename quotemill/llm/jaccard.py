@@ -29,7 +29,7 @@ _ROW_OVERHEAD_BYTES = 64
 _TOKENS_AT_ONCE = 200_000
 _TILE_SIDE = 512
 # Comparing with leaders pays while buckets hold more open pairs per member than this.
-_PAIRS_PER_MEMBER = 8
+_PAIRS_PER_MEMBER = 64
 
 
 class JaccardJoin:

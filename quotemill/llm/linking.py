@@ -1,12 +1,12 @@
 """Turns links between near-duplicates into groups."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.operators.components import connected_components
+from quotemill.session import checkpoint
 
 
 def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -21,21 +21,22 @@ def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return roots
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the links of a partition by stars that connect the same nodes."""
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if ends:
-        nodes, (left, right) = np.unique(np.hstack(ends), return_inverse=True)
-        roots = nodes[local_roots(len(nodes), left, right)]
-        yield pa.record_batch([nodes, roots], ["left", "right"])
+def _contract(shard: pa.Table) -> pa.Table:
+    """Replace the links of a shard by stars that connect the same nodes."""
+    ends = np.stack([shard[side].to_numpy() for side in ("left", "right")])
+    nodes, (left, right) = np.unique(ends, return_inverse=True)
+    return pa.table({"left": nodes, "right": nodes[local_roots(len(nodes), left, right)]})
 
 
-def link_groups(links: DataFrame) -> DataFrame:
+def link_groups(links: DataFrame, shard_links: int = 500_000) -> DataFrame:
     """Map each `node` of the `left` and `right` ends to its `component`, the least node there.
 
-    The least nodes get no row. Links are first contracted within partitions of the advisory size,
-    which saves most passes of the distributed algorithm.
+    The least nodes get no row. Links are first contracted in shards of about `shard_links`, which
+    saves most passes of the distributed algorithm. They are dealt by their right ends, so a node
+    with very many links belongs on the left.
     """
-    balanced = links.select("left", "right").hint("rebalance", "left")
-    stars = balanced.mapInArrow(_contract, "left long, right long")
+    links = checkpoint(links.select("left", "right"))
+    shard = F.pmod(F.xxhash64("right"), F.lit(links.count() // shard_links + 1))
+    shards = links.withColumn("shard", shard).groupBy("shard")
+    stars = shards.applyInArrow(_contract, "left long, right long")
     return connected_components(stars, "left", "right")
