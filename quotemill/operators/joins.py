@@ -60,7 +60,7 @@ def _salting(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) ->
     """
     contents = F.hash(*spread_by)
     if rows.isStreaming:
-        return _Salting(F.lit(BLIND_SALTS), contents)
+        return _Salting(F.lit(BLIND_SALTS), F.hash(contents, F.spark_partition_id()))
 
     key_hash = f"xxhash64({', '.join(quoted(keys))})"
     busiest = (
