@@ -26,9 +26,11 @@ from quotemill.llm.vocabulary import Encoder, Vocabulary
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _INTERVAL = [("start", pa.int32()), ("end", pa.int32())]
-_NODE = pa.struct([*_INTERVAL, ("parent", pa.int32()), ("ancestors", pa.list_(pa.struct(_INTERVAL)))])
+_INTERVALS = pa.list_(pa.struct(_INTERVAL))
+_NODE = pa.struct([*_INTERVAL, ("parent", pa.int32()), ("ancestors", _INTERVALS)])
 _TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 _BATCH_BYTES = 1 << 20
+_TURN_OVERHEAD_BYTES = 32
 
 
 def escape(text: str) -> str:
@@ -164,7 +166,8 @@ class ChatTemplate:
             tokens = np.concatenate([[self.start_id], ids[start:end], self._closing])
             learned = slice(1 + body - start, 1 + end - start + self._learn_turn_end)
             is_learned = content[0] in self._learned_roles
-            turns.append(_Turn(content, tokens.astype(np.int32), learned if is_learned else slice(0)))
+            mask = learned if is_learned else slice(0)
+            turns.append(_Turn(content, tokens.astype(np.int32), mask))
         return turns
 
     def spellings(self) -> np.ndarray:
@@ -184,13 +187,14 @@ def _sorted_conversations(turns: DataFrame) -> DataFrame:
     """One row per conversation, so ordered that those with equal opening turns are neighbours."""
     content = [F.make_valid_utf8(F.coalesce(c, F.lit(""))).alias(c) for c in ("role", "text")]
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *content)))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _TURN_OVERHEAD_BYTES
     path = F.transform("turns", lambda turn: F.hex(F.xxhash64(turn["role"], turn["text"])))
     return (
         turns.groupBy("conv_id")
-        .agg(in_order.alias("turns"), F.sum(F.nvl(F.octet_length("text"), F.lit(0)) + 32).alias("n"))
+        .agg(in_order.alias("turns"), F.sum(n_bytes).alias("n_bytes"))
         .withColumn("path", F.array_join(path, "/"))
         .orderBy("path", "conv_id")
-        .select("conv_id", "turns.role", "turns.text", F.col("n").alias("n_bytes"))
+        .select("conv_id", "turns.role", "turns.text", "n_bytes")
     )
 
 

@@ -3,16 +3,18 @@
 JACCARD_GROUPS = r"""
     WITH RECURSIVE split AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents),
     words AS (
-        SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        SELECT doc_id, len(words) AS n, unnest(words) AS word,
+            generate_subscripts(words, 1) AS place
         FROM split),
     shingles AS MATERIALIZED (
         SELECT DISTINCT doc_id, shingle FROM (
             SELECT *, string_agg(word, ' ') OVER (
-                PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+                PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+                AS shingle
             FROM words)
         WHERE place <= greatest(n - 4, 1)),
     sizes AS MATERIALIZED (

@@ -44,6 +44,10 @@ def _digest() -> Column:
     return F.struct(*halves)
 
 
+def _in_order(a: Column, b: Column, lesser: str, greater: str) -> list[Column]:
+    return [F.least(a, b).alias(lesser), F.greatest(a, b).alias(greater)]
+
+
 def _fit_pivots(vectors: DataFrame, min_cosine: float, settings: IndexSettings) -> dict:
     """Pivots for the commonest vector length in the sample, and the seven next."""
     count = min(max(2 * math.isqrt(vectors.count()), settings.min_pivots), settings.max_pivots)
@@ -79,13 +83,14 @@ def _retrieve(described: DataFrame, settings: IndexSettings) -> DataFrame:
     """The postings that have a candidate in their `list`, with that list's `length`."""
     leading = [F.get("pivots", rank) for rank in range(settings.leading)]
     lists = [
-        F.when(b.isNotNull(), F.struct(F.least(a, b).alias("first"), F.greatest(a, b).alias("second")))
+        F.when(b.isNotNull(), F.struct(*_in_order(a, b, "first", "second")))
         for a, b in combinations(leading, 2)
     ]
     postings = described.withColumn("pair", F.explode(F.array_compact(F.array(*lists)))).select(
         F.struct("label", "width", "pair.first", "pair.second").alias("list"), "node", "pivots"
     )
-    lengths = checkpoint(postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1"))
+    lengths = postings.groupBy("list").agg(F.count("*").alias("length"))
+    lengths = checkpoint(lengths.where("length > 1"))
     listed = checkpoint(lookup_join(postings, lengths, ["list"], "inner", ["node"]))
 
     short = listed.where(F.col("length") <= _SHORT_LIST)
@@ -108,7 +113,7 @@ def _tiles(postings: DataFrame, vectors: DataFrame, tile_side: int) -> DataFrame
         postings.join(vectors.select("node", "copies", "embedding"), "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .groupBy("list", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .groupBy("list", *_in_order(F.col("block"), F.col("other"), "low", "high"))
         .agg(F.collect_list(member).alias("members"))
         .select("list.second", "low", "high", "members")
     )

@@ -8,6 +8,7 @@ first compared with the others, which joins a family of near copies in linear wo
 are then still apart are verified too, so the groups are those of the complete join.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -58,7 +59,8 @@ class JaccardJoin:
             documents.select("doc_id", text_digest().alias("digest"), n_bytes.alias("n_bytes"))
         )
         total = self._members.agg(F.sum("n_bytes")).first()[0] or 0
-        self._texts = shingle_profiles(documents, total, shingle_words, self._threshold, block_bytes)
+        n_blocks = math.ceil(total / block_bytes)
+        self._texts = shingle_profiles(documents, shingle_words, self._threshold, n_blocks)
         self._linkable = self._texts.where(F.size("shared") > 0)
 
     def _is_similar(self, overlap: Column, left_size: Column, right_size: Column) -> Column:
@@ -109,7 +111,7 @@ class JaccardJoin:
         )
 
     def _with_leaders(self, postings: DataFrame, rank: Column) -> DataFrame:
-        """Save the postings that may still link, each with its bucket's `leader` by least `rank`."""
+        """Save the postings that may still link, with their bucket's `leader` by least `rank`."""
         buckets = postings.groupBy("signature").agg(
             (F.min("component") != F.max("component")).alias("is_open"),
             F.min("size").alias("least_size"),
@@ -173,7 +175,8 @@ class JaccardJoin:
             )
             buckets = self._open_buckets(postings)
             before = open_pairs
-            n_open, open_pairs = buckets.selectExpr("sum(n_members)", "sum(1D * n_minor * n_members)").first()
+            totals = buckets.selectExpr("sum(n_members)", "sum(1D * n_minor * n_members)")
+            n_open, open_pairs = totals.first()
             if not n_open:
                 return components
             members = lookup_join(postings, buckets, ["signature"], "inner", ["node"])
@@ -216,7 +219,8 @@ class JaccardJoin:
         chosen = "size = 0 OR (doc_id <=> first.doc_id AND digest = first.digest)"
         kept = self._grouped_rows().where(chosen).select(key)
         rows = self._documents.select(
-            F.struct("doc_id", text_digest().alias("digest")).alias("key"), F.struct("*").alias("row")
+            F.struct("doc_id", text_digest().alias("digest")).alias("key"),
+            F.struct("*").alias("row"),
         )
         return rows.dropDuplicates(["key"]).join(kept.distinct(), "key").select("row.*")
 
@@ -232,7 +236,8 @@ class JaccardJoin:
         The result grows with the square of a family of near copies; `groups` does not.
         """
         postings = self._with_leaders(self._postings(), F.col("oddity"))
-        members = lookup_join(postings, self._open_buckets(postings), ["signature"], "inner", ["node"])
+        buckets = self._open_buckets(postings)
+        members = lookup_join(postings, buckets, ["signature"], "inner", ["node"])
         links, ids = self._verified(self._pairs_apart(members)), self._first_rows()
         for side in ("left", "right"):
             links = links.join(ids.selectExpr(f"node AS {side}", f"doc_id AS {side}_doc"), side)

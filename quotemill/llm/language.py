@@ -73,9 +73,10 @@ class TextModel:
         """Each text's `n_grams`, and its `log_likelihoods` relative to the likeliest language."""
         cells, offsets = _trigram_cells(texts)
         n_grams = np.diff(offsets)
+        has_grams = n_grams > 0
         totals = np.zeros((len(texts), len(self.languages)))
         for column, table in zip(totals.T, self.log_probabilities):
-            column[n_grams > 0] = np.add.reduceat(table[cells], offsets[:-1][n_grams > 0], dtype=float)
+            column[has_grams] = np.add.reduceat(table[cells], offsets[:-1][has_grams], dtype=float)
         # Every byte is in three trigrams, which would otherwise count its evidence three times.
         totals = (totals - totals.max(axis=1, keepdims=True)) / _GRAM_BYTES
         rows = np.arange(len(texts) + 1, dtype=np.int32) * len(self.languages)
@@ -87,7 +88,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts = defaultdict(lambda: np.zeros(1 << _CELL_BITS, np.int64))
     for batch in batches:
         for language in batch["lang"].unique():
-            for _, texts in text_slices(batch["text"].filter(pc.equal(batch["lang"], language)), 1 << 20):
+            in_language = batch["text"].filter(pc.equal(batch["lang"], language))
+            for _, texts in text_slices(in_language, 1 << 20):
                 cells, _ = _trigram_cells(texts)
                 counts[language.as_py()] += np.bincount(cells, minlength=1 << _CELL_BITS)
     for language, totals in counts.items():
@@ -133,7 +135,10 @@ def _total(values: Column) -> Column:
 def _normalised(values: Column) -> Column:
     """The array scaled to sum to 1."""
     return F.aggregate(
-        values, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(values, lambda v: v / total)
+        values,
+        F.lit(0.0),
+        lambda total, value: total + value,
+        lambda total: F.transform(values, lambda value: value / total),
     )
 
 
@@ -165,7 +170,9 @@ def _tally(rows: DataFrame, keys: list[str], n_languages: int) -> DataFrame:
     return rows.groupBy(*keys).agg(F.array(*sums).alias("votes"))
 
 
-def _inherit(children: DataFrame, parents: DataFrame, key: str, name: str, pages: float) -> DataFrame:
+def _inherit(
+    children: DataFrame, parents: DataFrame, key: str, name: str, pages: float
+) -> DataFrame:
     """Give each child a `prior`: its siblings' votes, plus its parent's prior as `pages` votes.
 
     Leaving out the child's own votes keeps any page from counting twice on the way down.

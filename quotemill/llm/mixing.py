@@ -102,10 +102,10 @@ def _duel(state: Column, challenger: Column, draw: Column) -> Column:
     return F.when(holder_wins, outcome(holder, challenger)).otherwise(outcome(challenger, holder))
 
 
-def _hold_round(entries: DataFrame, fan_in: int, seed: int) -> DataFrame:
+def _hold_duels(entries: DataFrame, fan_in: int, seed: Column) -> DataFrame:
     """Deal each source's entries into groups of about `fan_in`, and duel each down to a holder."""
     n_groups = F.ceil(F.col("n_entries") / fan_in)
-    ticket = F.xxhash64("entry.document", F.lit(seed))
+    ticket = F.xxhash64("entry.document", seed)
     grouped = entries.groupBy(
         "pool", n_groups.alias("n_entries"), F.pmod(ticket, n_groups).alias("group")
     ).agg(F.sort_array(F.collect_list(F.struct(ticket, "entry")))["entry"].alias("entries"))
@@ -117,7 +117,7 @@ def _hold_round(entries: DataFrame, fan_in: int, seed: int) -> DataFrame:
     final = F.aggregate(
         F.slice("entries", 2, F.size("entries")),
         F.struct(F.col("entries")[0], F.array()).cast(state_type),
-        lambda state, entry: _duel(state, entry, _uniform(F.lit(seed), entry["document"])),
+        lambda state, entry: _duel(state, entry, _uniform(seed, entry["document"])),
     )
     return checkpoint(grouped.select("pool", "n_entries", F.inline(F.array(final))))
 
@@ -127,7 +127,7 @@ def _pivotal_choice(entries: DataFrame, fan_in: int, seed: int) -> DataFrame:
     largest = entries.agg(F.max("n_entries")).first()[0] or 1
     chosen = []
     while fan_in ** len(chosen) < largest:
-        groups = _hold_round(entries, fan_in, hash((seed, len(chosen))))
+        groups = _hold_duels(entries, fan_in, F.xxhash64(F.lit(seed), F.lit(len(chosen))))
         chosen.append(groups.select(F.explode("chosen").alias("document")))
         entries = groups.select("pool", "n_entries", F.col("holder").alias("entry"))
     last = entries.where("2 * entry.mass >= entry.size").select("entry.document")
@@ -156,7 +156,9 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int =
     )
     mass = (F.col("rate") % 1 * F.col("size")).alias("mass")
     entries = shares.where(mass > 0).select(
-        "pool", F.col("n_documents").alias("n_entries"), F.struct("document", "size", mass).alias("entry")
+        "pool",
+        F.col("n_documents").alias("n_entries"),
+        F.struct("document", "size", mass).alias("entry"),
     )
     extra = _pivotal_choice(entries, fan_in, seed).withColumn("extra", F.lit(1))
     copies = (F.floor("rate") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies")
@@ -169,5 +171,6 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of `documents`, with all their columns, each as often as the plan says."""
     rows = documents.select(F.struct("doc_id", "source").alias("key"), F.struct("*").alias("row"))
     wanted = plan.where("copies > 0").select(F.struct("doc_id", "source").alias("key"), "copies")
-    repeated = rows.join(wanted, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    copy = F.explode(F.sequence(F.lit(1), "copies"))
+    repeated = rows.join(wanted, "key").withColumn("copy", copy)
     return repeated.select("row.*")

@@ -18,7 +18,9 @@ _USUAL_BYTES_PER_TOKEN = 3
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 
 
-def _cut(ids: np.ndarray, offsets: np.ndarray, end_id: int, capacity: int) -> tuple[np.ndarray, dict]:
+def _cut(
+    ids: np.ndarray, offsets: np.ndarray, end_id: int, capacity: int
+) -> tuple[np.ndarray, dict]:
     """The row of each piece's document, and the columns of the pieces."""
     sizes = np.diff(offsets) + 1
     counts = -(-sizes // capacity)

@@ -50,7 +50,7 @@ def choose_pivots(sample: np.ndarray, count: int, min_cosine: float) -> np.ndarr
     """Up to `count` directions from the sample, then at random, and two at least.
 
     Pivots keep twice the angle of a link from each other. Otherwise a large family of near copies
-    would supply many of them, and its members would see those in orders that have nothing in common.
+    would supply many of them, and its members would see those in unrelated orders.
     """
     width = sample.shape[1]
     spare = np.random.default_rng(width).normal(size=(max(count, 64), width))
@@ -114,7 +114,8 @@ def compare_tile(
     rows, others = linked.any(axis=1), linked.any(axis=0)
     left, right, linked = left[rows], right[others], linked[np.ix_(rows, others)]
     vectors, lengths = _scaled(vectors)
-    linked &= vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right]) >= min_cosine
+    cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
+    linked &= cosines >= min_cosine
     a, b = np.nonzero(linked)
     a, b = left[a], right[b]
     n_links = np.bincount(a, copies[b], len(vectors)) + np.bincount(b, copies[a], len(vectors))

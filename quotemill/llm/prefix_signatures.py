@@ -74,7 +74,8 @@ def signatures(
     last = np.flatnonzero(completes & (reach >= least_overlap(sizes, threshold)[owner]))
 
     # A combination grows from its last token backwards, through all earlier tokens of its part.
-    hashes, at, finished = tokens[last] + scramble(octaves.astype(np.uint64))[view[last]], place[last], []
+    hashes = tokens[last] + scramble(octaves.astype(np.uint64))[view[last]]
+    at, finished = place[last], []
     for added in range(len(class_levels) + 1):
         whole = partners[last] == added
         finished.append((last[whole], hashes[whole]))

@@ -64,7 +64,7 @@ class Lexicon:
         self._scores = np.array([*log_odds.values(), neutral])
 
     def scores(self, words: pa.StringArray) -> np.ndarray:
-        """Each word's own score, or else that of its longest known stem, or else the neutral one."""
+        """Each word's own score, else that of its longest known stem, else the neutral one."""
         stems = (
             pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), STEM_MARK, "")
             for length in STEM_LENGTHS

@@ -6,7 +6,6 @@ buckets that own their hash ranges, and gets one byte per shingle back. A shingl
 holds so costs its bucket one entry per block.
 """
 
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -49,7 +48,8 @@ def _requests(texts: pa.Table, width: int, n_buckets: int) -> pa.Table:
 
     Shingles that agree in both only look more frequent than they are, which loses no link.
     """
-    hashes, counts = np.unique(np.concatenate(shingle_sets(texts["text"], width)), return_counts=True)
+    sets = shingle_sets(texts["text"], width)
+    hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
     buckets, sizes = np.unique((hashes >> 32) * np.uint64(n_buckets) >> 32, return_counts=True)
     return pa.table(
         {
@@ -68,7 +68,8 @@ def _replies(requests: pa.Table) -> pa.Table:
     counts = np.bincount(shingle, unpacked(requests["counts"], np.uint32))
     levels = np.ceil(np.log2(counts)).astype(np.uint8)[shingle]
     offsets = offsets_of(pc.binary_length(requests["keys"]).to_numpy() // keys.itemsize)
-    return requests.select(["block", "bucket"]).append_column("levels", binary_array(levels, offsets))
+    addresses = requests.select(["block", "bucket"])
+    return addresses.append_column("levels", binary_array(levels, offsets))
 
 
 def _profiles(texts: pa.Table, replies: pa.Table, width: int, threshold: Fraction) -> pa.Table:
@@ -98,7 +99,7 @@ def _profiles(texts: pa.Table, replies: pa.Table, width: int, threshold: Fractio
 
 
 def shingle_profiles(
-    documents: DataFrame, total_bytes: int, width: int, threshold: Fraction, block_bytes: int
+    documents: DataFrame, width: int, threshold: Fraction, min_blocks: int
 ) -> DataFrame:
     """Save one row per distinct `text`, which is shuffled once.
 
@@ -107,8 +108,7 @@ def shingle_profiles(
     too, in the global order of `levels` and then hashes. It is empty if they are too few for any
     text to reach `threshold`, so only texts that may have a near-duplicate take up room.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(2 * cores, math.ceil(total_bytes / block_bytes))
+    n_blocks = max(min_blocks, 2 * documents.sparkSession.sparkContext.defaultParallelism)
     blocks = (
         documents.select(text_digest().alias("digest"), "text")
         .mapInArrow(_first_copies, "digest binary, text string")
@@ -120,4 +120,8 @@ def shingle_profiles(
     requests = blocks.applyInArrow(lambda texts: _requests(texts, width, n_blocks), _REQUEST)
     replies = requests.groupBy("bucket").applyInArrow(_replies, _REPLY)
     answered = blocks.cogroup(replies.groupBy("block"))
-    return checkpoint(answered.applyInArrow(lambda a, b: _profiles(a, b, width, threshold), _PROFILE))
+
+    def profile_block(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        return _profiles(texts, answers, width, threshold)
+
+    return checkpoint(answered.applyInArrow(profile_block, _PROFILE))

@@ -17,7 +17,7 @@ from quotemill.llm.vocabulary import RunMemo, Runs, Vocabulary
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Latin, Greek and Cyrillic end here. Beyond, Unicode versions disagree about what a letter is.
-_SETTLED_SCRIPTS_END = "԰"
+_SETTLED_SCRIPTS_END = chr(0x530)
 _RANK_SHIFT = 32
 _PLACE_MASK = (1 << _RANK_SHIFT) - 1
 _NO_SYMBOL = -1

@@ -76,7 +76,7 @@ class ToxicityModel:
 
 
 def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counted words of clean texts, and each word of a toxic text with hashes of its context."""
+    """The word counts of clean texts, and each word of toxic ones with hashes of its context."""
     for batch in batches:
         is_toxic = pc.equal(batch["label"], 1)
         for _, texts in text_slices(batch["text"].filter(pc.invert(is_toxic))):

@@ -62,7 +62,7 @@ class Vocabulary:
             and not (self._parsed["normalizer"] or splitter["add_prefix_space"])
             and not any(model.get(name) for name in variations)
             and not any(
-                " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+                " " in token["content"] or any(map(token.get, ("lstrip", "rstrip", "single_word")))
                 for token in self._parsed["added_tokens"]
             )
         )
@@ -86,7 +86,9 @@ class Vocabulary:
         alphabet = _byte_alphabet()
         ids = self._parsed["model"]["vocab"]
         spelled = {token["id"]: token["content"].encode() for token in self._parsed["added_tokens"]}
-        spelled |= {i: bytes(map(alphabet.get, name)) for name, i in ids.items() if i not in spelled}
+        for name, token_id in ids.items():
+            if token_id not in spelled:
+                spelled[token_id] = bytes(map(alphabet.get, name))
         return [spelled.get(i, b"") for i in range(max(spelled) + 1)]
 
     @property

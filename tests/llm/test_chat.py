@@ -34,7 +34,7 @@ def views(trees) -> dict:
             leaf = tree.nodes[conversation.last_turn]
             seen = [at for span in (*leaf.ancestors, leaf) for at in range(span.start, span.end)]
             found[conversation.conv_id] = [
-                (tree.input_ids[at], tree.position_ids[at], tree.loss_weights[at] > 0) for at in seen
+                (tree.input_ids[n], tree.position_ids[n], tree.loss_weights[n] > 0) for n in seen
             ]
     return found
 

@@ -85,4 +85,5 @@ def test_no_vectors_give_no_rows():
 def test_every_vector_of_a_corpus_gets_its_links(spark, corpus_dir):
     ids, vectors, labels = zip(*sorted(Corpus(spark, corpus_dir).embeddings.collect()))
     expected = true_links(np.array(vectors), np.array(labels)).sum(axis=1)
-    assert bag(embedding_groups(spark, corpus_dir), "vec_id", "n_links") == Counter(zip(ids, expected))
+    found = embedding_groups(spark, corpus_dir)
+    assert bag(found, "vec_id", "n_links") == Counter(zip(ids, expected))

@@ -104,11 +104,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns():
     long, nine = prose(60_000, 1), prose(9, 2)
     on_threshold, below = nine.rsplit(" ", 1)[0], nine.split(" ", 2)[2]
     rows = [(7, long), (3, f"{long} more"), (None, long), (5, nine), (5, nine), (6, on_threshold)]
-    rows += [(8, below), (None, "alone"), (9, None), (10, ""), (11, "É b"), (12, "é B"), (13, "é b")]
+    rows += [(8, below), (None, "alone"), (9, None), (10, "")]
+    rows += [(11, "É b"), (12, "é B"), (13, "é b")]
     table = with_clashing_columns(frame("doc_id long, text string", rows))
     kept = JaccardJoin(table).one_per_group()
     assert kept.dtypes == table.dtypes
-    assert bag(kept, "doc_id", "key") == Counter((n, "mine") for n in (3, 5, 8, None, 9, 10, 11, 12))
+    assert bag(kept, "doc_id", "key") == {(n, "mine"): 1 for n in (3, 5, 8, None, 9, 10, 11, 12)}
 
 
 def test_no_documents_give_no_groups():

@@ -62,7 +62,7 @@ def test_text_outweighs_all_else_and_the_rest_decides_without_it(model):
     crawl += [("en", "news.example")] * 150 + [("de", "shop.test")] * 30
     rows = [(f"p{at}", f"http://{h}/", page(SAMPLES[n] * 3, n)) for at, (n, h) in enumerate(crawl)]
     cases = {
-        "text": ("http://news.example/", page(SAMPLES["de"].replace("ü", "&uuml;") * 3, "en"), "de"),
+        "text": ("//news.example/", page(SAMPLES["de"].replace("ü", "&uuml;") * 3, "en"), "de"),
         "declared": (None, page("42", "fr"), "fr"),
         "host": ("http://de.wiki.example/", page("42"), "de"),
         "site": ("http://new.wiki.example/", page("42"), "fr"),

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from quotemill.llm.mixing import apply_mix, document_sizes, plan_mix, source_targets
+from quotemill.llm.mixing import apply_mix, plan_mix, source_targets
 from quotemill.llm.queries import production_mix, source_mix
 from tests.llm.texts import with_clashing_columns
 from tests.rows import bag, frame
@@ -24,7 +24,7 @@ def assert_near_targets(plan) -> None:
 
 
 def test_excess_is_shared_again_until_no_source_is_above_its_ceiling():
-    # By code point the order is B, a, b, é, null: weights 3, 1, 2, 3, 1 for 1,500 words. B and é are
+    # By code point, B, a, b, é and null weigh 3, 1, 2, 3 and 1, and share 1,500 words. B and é are
     # full at once, and b only after their excess is shared, which leaves 450 each for a and null.
     sizes = {"a": 400, "B": 0, "b": 250, "é": 50, None: 300}
     rows = frame(COLUMNS, [(at, name, "w\t" * n) for at, (name, n) in enumerate(sizes.items())])

@@ -25,7 +25,8 @@ def fewest_bins(lengths: list[int], capacity: int) -> int:
     best = [(0, capacity)]
     for subset in range(1, 1 << len(lengths)):
         steps = [(*best[subset ^ 1 << at], n) for at, n in enumerate(lengths) if subset >> at & 1]
-        best.append(min((b, load + n) if load + n <= capacity else (b + 1, n) for b, load, n in steps))
+        loads = ((b, load + n) if load + n <= capacity else (b + 1, n) for b, load, n in steps)
+        best.append(min(loads))
     return best[-1][0]
 
 

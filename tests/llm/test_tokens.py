@@ -16,7 +16,7 @@ from quotemill.llm.vocabulary import Encoder, Vocabulary
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.rows import bag
 
-FRAGMENTS = [" ", " ", "\n", "\t", "'s", "'", "é", "à", " ", " ", "ab", "7", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\xa0\N{EM SPACE}'éà7", "'s", "ab", "<|endoftext|>"]
 AWKWARD_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=12).map("".join)
 
 

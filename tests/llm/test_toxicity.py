@@ -41,7 +41,8 @@ def model():
         texts.append(" ".join(words))
     texts += [f"{prose(9, 1)} {BYSTANDER} {prose(9, 2)} {INSULT}"] * 100
     labels = [(at, int(at >= 400)) for at in range(len(texts))] + [(0, None), (None, 1), (560, 0)]
-    return fit_toxicity_model(with_clashing_columns(documents([*texts, None])), frame(LABELS, labels))
+    rows = with_clashing_columns(documents([*texts, None]))
+    return fit_toxicity_model(rows, frame(LABELS, labels))
 
 
 @settings(max_examples=500, deadline=None, database=None)

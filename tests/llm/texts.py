@@ -15,9 +15,10 @@ ODD_TEXTS = [
     "x",
     "  Two  spaces\tand\n\n lines \n",
     "it's 12,345.6 o'clock!!",
-    "naïve café — 日本語のテキスト 🙂🙂 а́б",
-    "no break   wide　 　end\x85 \x1c x",
-    "nul\x00byte ՘1 ꟎!",
+    "naïve café — 日本語のテキスト 🙂🙂 а\N{COMBINING ACUTE ACCENT}б",
+    "no\xa0break \N{EM SPACE} wide\N{IDEOGRAPHIC SPACE} \N{IDEOGRAPHIC SPACE}end\x85 \x1c x",
+    # Two code points that are letters only in recent versions of Unicode.
+    f"nul\x00byte {chr(0x558)}1 {chr(0xA7CE)}!",
     "a\n <|endoftext|>  b<|endoftext|><|endoftext|",
 ]
 
