@@ -83,7 +83,8 @@ def _day_by_day_products(vectors: DataFrame, calendar: np.ndarray, fan_in: int)
 
     schema = "branch long, cells array<double>"
     leaves = vectors.select("days", "values", F.spark_partition_id().alias("branch"))
-    sums, last_branch = leaves.mapInPandas(per_partition, schema), leaves.agg(F.max("branch")).first()[0]
+    sums = leaves.mapInPandas(per_partition, schema)
+    last_branch = leaves.agg(F.max("branch")).first()[0]
     while last_branch:
         parents = sums.withColumn("branch", F.floor(F.col("branch") / fan_in)).groupBy("branch")
         sums, last_branch = parents.applyInPandas(add_up, schema), last_branch // fan_in

@@ -216,7 +216,8 @@ def _prune(given: Invocation) -> None:
     """move the archived documents that no restore needs to the cold layer"""
     if given.options.documents:
         objects = checkpoint(objects_in_folder(given.spark, given.options.documents))
-        given.warehouse.table(OBJECT_STORE).merge(objects, partial(replace_groups, keys=["object_key"]))
+        same_key = partial(replace_groups, keys=["object_key"])
+        given.warehouse.table(OBJECT_STORE).merge(objects, same_key)
     _deliver(prune_objects(given.warehouse), given.options.output)
 
 
@@ -346,7 +347,7 @@ def _parser() -> argparse.ArgumentParser:
     option("dataset", choices=DATASETS)
     option("--documents", help="folder of JSON documents (default: the warehouse's own archive)")
     option("--promote", action="store_true", help="also replace the raw table by the result")
-    option("--force", action="store_true", help="promote even if that drops stored tickers or dates")
+    option("--force", action="store_true", help="promote even if stored tickers or dates are lost")
 
     option = command(_repair, *load, "output").add_argument
     option("--start", type=date.fromisoformat, required=True, help="first date to compare")

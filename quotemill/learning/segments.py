@@ -13,7 +13,7 @@ MIN_DAYS = 60
 _ROUNDING_NOISE = 1e-9
 
 # K-means always converges, so it gets no limit on its steps.
-_UNTIL_SETTLED = 2**31 - 1
+_NO_LIMIT = 2**31 - 1
 
 _TRAITS = {
     "mean_return_pct": "avg(return_pct)",
@@ -41,5 +41,5 @@ def segment_tickers(returns: DataFrame, segments: int = 5, seed: int = 0) -> Dat
         return traits.withColumn("segment", F.lit(0))
 
     points = traits.withColumn("features", array_to_vector(F.array(*scores)))
-    kmeans = KMeans(k=segments, seed=seed, maxIter=_UNTIL_SETTLED, tol=0.01, predictionCol="segment")
+    kmeans = KMeans(k=segments, seed=seed, maxIter=_NO_LIMIT, tol=0.01, predictionCol="segment")
     return kmeans.fit(points).transform(points).drop("features")

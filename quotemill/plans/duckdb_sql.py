@@ -240,7 +240,7 @@ FILL_PRICE_GAPS = f"""
     WITH requests AS MATERIALIZED (FROM ({MISSING_BAR_RANGES}) WHERE ticker IN {WATCHED}),
     fetched AS MATERIALIZED (
         SELECT bar.* EXCLUDE (reason), gap_start,
-            coalesce(reason IS NULL AND isfinite(close_price) AND close_price > 0, false) AS accepted
+            (reason IS NULL AND isfinite(close_price) AND close_price > 0) IS TRUE AS accepted
         FROM ({NORMALIZE_PRICES}) AS bar JOIN requests USING (ticker)
         WHERE trade_date BETWEEN gap_start AND gap_end
             AND trade_date IN (SELECT trade_date FROM {USABLE_BARS})),
@@ -261,7 +261,8 @@ FILL_PRICE_GAPS = f"""
             AS outcome,
         rows_loaded, rows_rejected,
         (SELECT count(*) FROM replaced
-            WHERE ticker = gap.ticker AND trade_date BETWEEN gap_start AND gap_end) AS rows_replaced,
+            WHERE ticker = gap.ticker AND trade_date BETWEEN gap_start AND gap_end)
+            AS rows_replaced,
         days_left,
         (SELECT count(*) FROM facts
             WHERE ticker = gap.ticker AND trade_date BETWEEN gap_start AND gap_end) AS fact_rows
@@ -278,14 +279,15 @@ GATED_RUN_LOG = f"""
             if(failed = 0, max(n) FILTER (node = 'fct_stock_prices'), NULL) AS first_rows,
             (SELECT count(*) FROM ({fact("prices", "sound_profiles")})
                 WHERE ticker IN {WATCHED} AND trade_date IS NOT NULL AND sector IS NOT NULL
-                    AND close_price > 0 AND volume > 0 AND abs(daily_return_pct) <= 75) AS sound_rows
+                    AND close_price > 0 AND volume > 0 AND abs(daily_return_pct) <= 75)
+                AS sound_rows
         FROM first_build)
     SELECT 1 AS run_no, 'profiles' AS task, 'success' AS status, 1 AS attempts,
         NULL::INT AS failed_tests, count(*) AS n_rows FROM profiles
     UNION ALL SELECT 1, 'prices', 'success', 1, NULL, count(*) FROM prices
     UNION ALL SELECT 1, 'models', if(failed = 0, 'success', 'failed'), if(failed = 0, 1, 2), failed,
         first_rows FROM figures
-    UNION ALL SELECT 1, 'complete', if(failed = 0, 'success', 'skipped'), if(failed = 0, 1, 0), NULL,
+    UNION ALL SELECT 1, 'complete', if(failed = 0, 'success', 'skipped'), (failed = 0)::INT, NULL,
         first_rows FROM figures
     UNION ALL SELECT 2, 'models', 'success', 1, 0, sound_rows FROM figures
     UNION ALL SELECT 2, 'complete', 'success', 1, NULL, sound_rows FROM figures"""
@@ -299,7 +301,8 @@ RETIRE_TICKERS = f"""
             SELECT 'raw_stock_prices' AS table_name, ticker FROM raw_stock_prices
             UNION ALL SELECT 'raw_company_profiles', ticker FROM raw_company_profiles
             UNION ALL SELECT 'raw_financial_statements', ticker FROM raw_financial_statements
-            UNION ALL SELECT 'dim_company', ticker FROM raw_company_profiles WHERE ticker IS NOT NULL
+            UNION ALL SELECT 'dim_company', ticker FROM raw_company_profiles
+                WHERE ticker IS NOT NULL
             UNION ALL SELECT 'fct_stock_prices', ticker FROM ({fact()})
             UNION ALL SELECT 'archive_objects', if(len(parts) > 2, parts[2], NULL)
                 FROM (SELECT split(object_key, '/') AS parts FROM archive_objects)))

@@ -101,14 +101,15 @@ def _fetch(provider: PriceProvider, requests: DataFrame, stored: DataFrame) -> D
 def _filled_days(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """Per request, its `days_filled` and the `rows_replaced` on them, none of which is usable."""
     junk = stored.where(f"({IS_USABLE_BAR}) IS NOT TRUE").groupBy(*BAR_KEY).count()
-    days = accepted.select(*PRICE_REQUEST, "trade_date").distinct().join(junk, list(BAR_KEY), "left")
+    days = accepted.select(*PRICE_REQUEST, "trade_date").distinct()
+    days = days.join(junk, list(BAR_KEY), "left")
     return days.groupBy(*PRICE_REQUEST).agg(
         F.count("*").alias("days_filled"), F.sum("count").alias("rows_replaced")
     )
 
 
 def _rows_within(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    days = requests.selectExpr(*PRICE_REQUEST, "explode(sequence(gap_start, gap_end)) AS trade_date")
+    days = requests.withColumn("trade_date", F.explode(F.sequence("gap_start", "gap_end")))
     per_day = rows.groupBy(*BAR_KEY).count().join(days, list(BAR_KEY))
     return per_day.groupBy(*PRICE_REQUEST).agg(F.sum("count").alias("count"))
 

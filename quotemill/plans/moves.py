@@ -25,7 +25,8 @@ def move_rows(warehouse: Warehouse, spec: TableSpec, layer: str, mark: Marker) -
     a rerun neither loses nor doubles a row. Partitions that lose no row are not rewritten.
     """
     table, copy = warehouse.table(spec), warehouse.table(companion(spec, layer))
-    leaving = checkpoint(mark(table.read()).where("reason IS NOT NULL").select(*copy.read().columns))
+    marked = mark(table.read()).select(*copy.read().columns)
+    leaving = checkpoint(marked.where("reason IS NOT NULL"))
     if touched := table.partitions_of(leaving):
         copy.append(leaving.exceptAll(copy.read(copy.partitions_of(leaving))))
         table.replace_partitions(mark(table.read(touched)).where("reason IS NULL"), also=touched)

@@ -132,7 +132,7 @@ def store_answers(warehouse: Warehouse, answers: PriceAnswers, run: Run) -> Pric
 
     counts = (totals.loaded, totals.empty, totals.failed, totals.rows_loaded, totals.rows_rejected)
     level = logging.WARNING if totals.empty or totals.failed else logging.INFO
-    logger.log(level, "prices: %d tickers loaded, %d empty, %d failed; %d rows, %d rejected", *counts)
+    logger.log(level, "%d tickers loaded, %d empty, %d failed; %d bars, %d rejected", *counts)
     added = accepted_bars(warehouse, batch, run).select(*RAW_STOCK_PRICES.columns)
     return PriceLoad(added, outcomes(batch), *counts)
 

@@ -23,7 +23,7 @@ COLD = "cold"
 def _judge_dataset(objects: DataFrame, dataset: Dataset) -> DataFrame:
     documents = checkpoint(parse_documents(objects, dataset).where("run_date IS NOT NULL"))
     restored = surviving_records(document_items(documents), dataset)
-    verdict = "CASE WHEN records IS NULL THEN 'unreadable' WHEN count > 0 THEN 'needed' ELSE 'spare' END"
+    verdict = "if(records IS NULL, 'unreadable', if(count > 0, 'needed', 'spare'))"
     return documents.join(
         restored.groupBy("ticker", "run_date").count(), ["ticker", "run_date"], "left"
     ).selectExpr("object_key", f"{verdict} AS verdict", "count")

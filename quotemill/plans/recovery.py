@@ -75,13 +75,14 @@ def run_with_retries(
         for name, (load, provider, table) in loads.items()
         if provider
     }
-    return _run_tasks(warehouse, tasks | _build_tasks(warehouse, tickers, run, options), run, retries)
+    tasks |= _build_tasks(warehouse, tickers, run, options)
+    return _run_tasks(warehouse, tasks, run, retries)
 
 
 def recover_build(
     warehouse: Warehouse, tickers: DataFrame, run: Run, retries: Retries = Retries()
 ) -> bool:
-    """Set aside every raw row that would fail a test, build afresh, and tell whether that passed."""
+    """Set aside every raw row that would fail a test, build afresh, and tell if that passed."""
     finish_interrupted_load(warehouse)
     set_aside_failing_rows(warehouse, tickers)
     tasks = _build_tasks(warehouse, tickers, run, BuildOptions(full_refresh=True))
@@ -98,7 +99,9 @@ def _build_tasks(
     return {name: _Task(action, layout.FCT_STOCK_PRICES) for name, action in actions.items()}
 
 
-def _run_tasks(warehouse: Warehouse, tasks: Mapping[str, _Task], run: Run, retries: Retries) -> bool:
+def _run_tasks(
+    warehouse: Warehouse, tasks: Mapping[str, _Task], run: Run, retries: Retries
+) -> bool:
     log = warehouse.table(TASK_LOG)
     run_no, status = 1 + (log.read().agg(F.max("run_no")).first()[0] or 0), "success"
     for name, task in tasks.items():
@@ -130,7 +133,8 @@ def _try(
             continue
         if isinstance(result, BuildResult):
             nodes = [(run_no, attempt, *node) for node in result.nodes]
-            warehouse.table(TASK_TESTS).append(small_frame(warehouse.spark, nodes, TASK_TESTS.columns))
+            results = small_frame(warehouse.spark, nodes, TASK_TESTS.columns)
+            warehouse.table(TASK_TESTS).append(results)
             failed_tests = len(result.failed_tests)
         if not failed_tests:
             return "success", attempt, failed_tests

@@ -113,5 +113,5 @@ def promote(
     keys = [name for name in ("ticker", "trade_date", "fiscal_date") if name in raw_table.columns]
     stored = warehouse.table(raw_table).read()
     if not force and (lost := stored.select(*keys).subtract(restored.select(*keys)).count()):
-        raise ValueError(f"the restore lacks {lost} keys of {raw_table.name}; force it to drop them")
+        raise ValueError(f"the restore lacks {lost} keys of {raw_table.name}; force drops them")
     return warehouse.replace(raw_table, run.stamp(restored))

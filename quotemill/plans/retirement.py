@@ -60,7 +60,7 @@ def retire_unwatched(
     def mark(rows: DataFrame) -> DataFrame:
         watched = tickers.select("ticker", F.lit(True).alias("watched"))
         known = lookup_join(_with_ticker(rows), watched, ["ticker"], "left", rows.columns)
-        return known.withColumn("reason", F.expr("if(watched OR ticker IS NULL, NULL, 'unwatched')"))
+        return known.selectExpr("*", "if(watched OR ticker IS NULL, NULL, 'unwatched') AS reason")
 
     finish_interrupted_load(warehouse)
     if not tickers.isEmpty():

@@ -87,8 +87,9 @@ def set_aside_failing_rows(warehouse: Warehouse, tickers: DataFrame) -> None:
         no_profile = "if(close_price > 0 AND listed IS NULL, 'missing_profile', NULL)"
         screened = with_fault(rows, tickers, _PRICE_FAULT).withColumnRenamed("reason", "earlier")
         screened = with_fault(screened, profiled, f"coalesce(earlier, {no_profile})")
-        rules = " ".join(f"WHEN {rule.violated} THEN 'not_{key}'" for key, rule in FACT_RULES.items())
-        staged = screened.selectExpr(f"struct({', '.join(rows.columns)}) AS raw", "reason", *BAR_FIGURES)
+        rules = " ".join(f"WHEN {r.violated} THEN 'not_{name}'" for name, r in FACT_RULES.items())
+        screened = screened.withColumn("raw", F.struct(*rows.columns))
+        staged = screened.selectExpr("raw", "reason", *BAR_FIGURES)
         broken = f"if(raw.close_price > 0, CASE {rules} END, NULL)"
         return staged.selectExpr("raw.*", f"coalesce(reason, {broken}) AS reason")
 

@@ -153,7 +153,10 @@ def split_steps(bars: DataFrame) -> DataFrame:
         .withColumn("ratio", ratio)
         .where("ratio IS NOT NULL")
         .selectExpr(
-            *BAR_KEY, "previous_close", "open_price", "if(step > 1, ratio, 1 / ratio) AS shares_per_old"
+            *BAR_KEY,
+            "previous_close",
+            "open_price",
+            "if(step > 1, ratio, 1 / ratio) AS shares_per_old",
         )
     )
 

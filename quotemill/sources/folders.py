@@ -75,7 +75,7 @@ def list_folder(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
 
 
 def with_bodies(listing: DataFrame, root: str) -> DataFrame:
-    """Add each listed file's `body`; null if it has gone. Unless that is used, no file is opened."""
+    """Add each file's `body`, null if it has gone. No file is opened unless that column is used."""
     root = paths.qualified(listing.sparkSession, root)
 
     @F.arrow_udf("binary")

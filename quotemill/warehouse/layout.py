@@ -75,7 +75,7 @@ def bar_table(layer: str, name: str, columns: schemas.Columns, **settings) -> Ta
 
 
 def corrected_bar_table(layer: str, name: str, columns: schemas.Columns) -> TableSpec:
-    """A bar table that takes many corrections. Each rewrites only one ticker bucket of its month."""
+    """A bar table for many corrections, each of which rewrites one ticker bucket of its month."""
     return TableSpec(layer, name, columns, {**BY_TRADE_MONTH, **BY_TICKER_BUCKET}, BAR_KEY)
 
 

@@ -158,7 +158,7 @@ class Table:
 
         current = stored_rows(touched, batch.select(key).distinct(), "left_semi")
         merged = keyed(combine(current.select("old.*"), batch), "new").join(current, "key", "left")
-        changed = merged.where("new IS DISTINCT FROM old").selectExpr("new.*", "old IS NULL AS _new")
+        changed = merged.where("NOT new <=> old").selectExpr("new.*", "old IS NULL AS _new")
         changed = self._with_partition_columns(changed).withColumn("_at", self._partition_name())
         changed = checkpoint(changed)
         only_gains = dict(changed.groupBy("_at").agg(F.every("_new")).collect())
@@ -242,7 +242,8 @@ class Table:
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         buckets = self.ticker_buckets if self._is_bucketed() else None
-        derived = {n: self.spec.partition_by[n].format(ticker_buckets=buckets) for n in self._derived}
+        templates = self.spec.partition_by
+        derived = {name: templates[name].format(ticker_buckets=buckets) for name in self._derived}
         return rows.withColumns({name: F.expr(sql) for name, sql in derived.items()})
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:

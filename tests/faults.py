@@ -35,4 +35,5 @@ def crash_after_merge(spec: TableSpec) -> AbstractContextManager:
 
         return crashing
 
-    return patch.multiple(Table, merge=unrecorded(Table.merge), merge_keys=unrecorded(Table.merge_keys))
+    merges = {name: unrecorded(getattr(Table, name)) for name in ("merge", "merge_keys")}
+    return patch.multiple(Table, **merges)

@@ -78,10 +78,11 @@ def test_listing_a_folder(spark, documents):
 def test_a_folder_gives_the_same_objects_records_and_quarantine_as_a_table(
     spark, warehouse, market, tmp_path
 ):
-    names = [".SPX/2026-03-03.json", "_X/2026-03-03.json", "A%20*/2026-03-03.json", "_X/_tmp", ".keep"]
+    names = [*(f"{ticker}/2026-03-03.json" for ticker in (".SPX", "_X", "A%20*")), "_X/_t", ".keep"]
     odd = [document(f"stock_prices/{name}", BAR) for name in names]
     odd.append(document("stock_prices/_X/2026-03-04.json", ""))
-    table = Snapshot(spark, market).read("archive_objects").union(frame(schemas.ARCHIVE_OBJECTS, odd))
+    inventory = Snapshot(spark, market).read("archive_objects")
+    table = inventory.union(frame(schemas.ARCHIVE_OBJECTS, odd))
     for key, modified_at, body in table.collect():
         path = tmp_path / "store" / key
         path.parent.mkdir(parents=True, exist_ok=True)

@@ -112,7 +112,7 @@ def test_the_factor_is_the_same_from_a_deep_tree_with_empty_partitions():
     vectors = comovement.return_vectors(returns(families(2, 4, noise=0.5)))
     flat = by_key(comovement.dominant_factor(vectors.coalesce(1)))
     deep = by_key(comovement.dominant_factor(vectors.repartition(12, "ticker"), fan_in=2))
-    assert [deep[name].loading for name in flat] == pytest.approx([r.loading for r in flat.values()])
+    assert [deep[t].loading for t in flat] == pytest.approx([flat[t].loading for t in flat])
 
 
 def test_no_vectors_give_no_rows():

@@ -96,8 +96,8 @@ def test_a_body_must_be_exactly_one_value():
     # Corrupted on purpose: trailing text that would be valid inside some enclosing JSON.
     tails = [',"error":"x"', ",{}", ",[]", '],"x":[1', '],"sealed":[{}', ',{"_seal":"0"}]}', "]}"]
     array, single = (JsonLayout({"n": "string"}, is_array) for is_array in (True, False))
-    assert set(parse(array, *(start + tail for start in ('[{"n":1}]', "[]") for tail in tails))) == {None}
-    assert set(parse(single, *(start + tail for start in ('{"n":1}', "{}") for tail in tails))) == {None}
+    for layout, starts in ((array, ['[{"n":1}]', "[]"]), (single, ['{"n":1}', "{}"])):
+        assert set(parse(layout, *(start + tail for start in starts for tail in tails))) == {None}
     assert parse(single, '{"n":"cut\n}', ' {"n":1,"_seal":[]}\r\n') == [None, [("1",)]]
 
 

@@ -256,4 +256,4 @@ def test_anomaly_scores_name_their_basis():
     sectors = current_profiles(profiles(profile("A"), profile("B"), profile("C", "Shops")))
     scored = score_bars(raw, sectors, min_bars=4, min_sector_size=2)
     found = {(row.ticker, row.norm_basis, row.move_basis) for row in scored.collect()}
-    assert found == {("A", "ticker", "sector"), ("B", "ticker", "sector"), ("C", "market", "absolute")}
+    assert found == {*((name, "ticker", "sector") for name in "AB"), ("C", "market", "absolute")}

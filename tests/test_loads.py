@@ -119,7 +119,8 @@ def test_a_load_that_was_cut_short_leaves_no_gap_and_no_copy(warehouse, load, re
 def test_a_torn_catch_up_is_finished_by_whichever_load_comes_next(warehouse):
     warehouse.replace(RAW_STOCK_PRICES, bars(bar("A", march(5))))
     history = [("A", 5), ("A", 9), ("NEW", -40), ("NEW", 2), ("NEW", 9)]
-    job = (warehouse, feed(*(offer(name, march(day)) for name, day in history)), tickers("A", "NEW"))
+    offered = feed(*(offer(name, march(day)) for name, day in history))
+    job = (warehouse, offered, tickers("A", "NEW"))
     with torn_append(RAW_STOCK_PRICES, "day(trade_date) = 2"), pytest.raises(Crash):
         catch_up(*job, RUN)
     load_prices(*job, RUN)
@@ -133,13 +134,14 @@ def test_a_torn_backfill_is_finished_without_asking_the_provider(warehouse):
         backfill(warehouse, offered, tickers("A"), march(-50), RUN)
     load_prices(warehouse, feed(), tickers("A"), Run(march(11)))
     stored = warehouse.table(RAW_STOCK_PRICES).read()
-    assert bag(stored, "trade_date", "_loaded_at") == {(march(-40), RUN_AT): 1, (march(9), RUN_AT): 1}
+    assert bag(stored, "trade_date", "_loaded_at") == {(march(day), RUN_AT): 1 for day in (-40, 9)}
 
 
 def test_a_failed_request_is_reported_and_fetched_again_once(warehouse):
     warehouse.replace(RAW_STOCK_PRICES, bars(bar("A", march(2)), bar("B", march(2))))
     answer = (200, '[{"date": "2026-03-03", "close": 10, "volume": 1}]')
-    outage = LivePriceFeed(lambda asked, _: answer if asked["ticker"] == "A" else (503, ""), NO_WAITING)
+    script = {"A": answer, "B": (503, "")}
+    outage = LivePriceFeed(lambda request, _: script[request["ticker"]], NO_WAITING)
     assert load_prices(warehouse, outage, tickers("A", "B"), Run(march(4))).tickers_failed == 1
     assert reported(warehouse) == {("A", "loaded", None, 1): 1, ("B", "failed", "http_503", 0): 1}
 

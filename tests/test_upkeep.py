@@ -52,7 +52,8 @@ def test_gaps_are_filled_once_and_every_request_is_reported(warehouse, holes):
         ]
     )
     report = warehouse.table(LOAD_REPORT).read()
-    assert bag(report, "status", "window_start") == {("loaded", march(3)): 1, ("empty", march(6)): 1}
+    windows = Counter([("loaded", march(3)), ("empty", march(6))])
+    assert bag(report, "status", "window_start") == windows
     assert bag(fill_gaps(warehouse, holes, tickers("A", "B"), RUN), "rows_loaded") == {(0,): 2}
     assert_fact_is_current(warehouse)
     assert [Archive(warehouse, each).read().count() for each in (GAP_FILLS, STOCK_PRICES)] == [3, 0]
@@ -108,7 +109,8 @@ def test_pruning_keeps_exactly_what_restores_need(warehouse):
 
     again = bag(prune_objects(warehouse), "object_key", "verdict", "rows_restored")
     assert again == Counter(row for row in verdicts if row[1] == "needed")
-    stores = [warehouse.table(spec).read() for spec in (OBJECT_STORE, companion(OBJECT_STORE, COLD))]
+    specs = (OBJECT_STORE, companion(OBJECT_STORE, COLD))
+    stores = [warehouse.table(spec).read() for spec in specs]
     assert bag(stores[0]) + bag(stores[1].drop("reason")) == bag(objects)
 
 
@@ -120,7 +122,8 @@ def daily_events(warehouse) -> list[str]:
 def test_a_run_completes_only_after_failing_rows_were_set_aside(warehouse):
     faulty = [bar("A", march(1), volume=0), bar("B", march(1)), bar("UNWATCHED", march(1))]
     warehouse.replace(RAW_STOCK_PRICES, bars(bar("A", march(2)), bar("B", None, -1.0), *faulty))
-    warehouse.replace(RAW_COMPANY_PROFILES, rows.profiles(rows.profile("A"), rows.profile("B", None)))
+    companies = rows.profiles(rows.profile("A"), rows.profile("B", sector=None))
+    warehouse.replace(RAW_COMPANY_PROFILES, companies)
     providers, watched = Providers(feed(), rows.provider()), tickers("A", "B")
 
     assert not recovery.run_with_retries(warehouse, providers, watched, RUN, retries=AT_ONCE)

@@ -115,5 +115,5 @@ def test_a_bar_dated_at_the_end_of_time_leaves_empty_windows(spark, run_on):
     sizes |= dict.fromkeys(("fct_incremental", "fct_lookback_merge", "fct_sync_schema"), 1)
     counted = concurrently(spark, *(lambda name=name: query(name).count() for name in sizes))
     assert dict(zip(sizes, counted)) == sizes
-    for name, start in {"load_windows": "shared_start", "scheduled_price_runs": "window_start"}.items():
+    for name, start in (("load_windows", "shared_start"), ("scheduled_price_runs", "window_start")):
         assert set(bag(query(name).selectExpr(f"datediff({start}, '9999-12-31')"))) == {(1,)}
