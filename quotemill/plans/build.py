@@ -29,7 +29,7 @@ logger = logging.getLogger(__name__)
 
 NODE_COLUMNS = {"node": "string", "status": "string", "n": "bigint"}
 BUILD_RESULTS = TableSpec(
-    "audit", "build_results", {**NODE_COLUMNS, "run_date": "date"}, partition_by=BY_RUN_DATE
+    "audit", "build_results", {**NODE_COLUMNS, "run_date": "date"}, BY_RUN_DATE, rebalance=False
 )
 
 # Counts a model's rows in the scan that its tests make anyway.

@@ -11,7 +11,7 @@ from quotemill.plans.companies import CompanyLoad, load_profiles, load_statement
 from quotemill.plans.prices import PriceLoad, load_prices
 from quotemill.plans.windows import shared_windows, start_after
 from quotemill.run import Run
-from quotemill.session import concurrently
+from quotemill.session import checkpoint, concurrently
 from quotemill.sources.documents import COMPANY_PROFILES, FINANCIAL_STATEMENTS, STOCK_PRICES
 from quotemill.sources.live import LivePriceFeed
 from quotemill.sources.payloads import PROFILE_PAYLOAD, STATEMENT_PAYLOAD
@@ -53,6 +53,7 @@ def run_daily(
     Every step can be repeated, so the way to recover from any failure is to run the job again.
     With the gate on, a run in which a data test fails is logged as failed and not as completed.
     """
+    tickers = checkpoint(tickers)
     profiles = load_profiles(warehouse, providers.profiles, tickers, run)
     prices = load_prices(warehouse, providers.prices, tickers, run)
     statements = providers.statements and load_statements(

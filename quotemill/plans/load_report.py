@@ -31,6 +31,7 @@ LOAD_REPORT = TableSpec(
         "logged_at": "current_timestamp()",
         **dict.fromkeys(("window_start", "window_end"), "CAST(NULL AS date)"),
     },
+    rebalance=False,
 )
 
 

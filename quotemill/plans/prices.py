@@ -81,7 +81,8 @@ def load_prices(
     finish_interrupted_load(warehouse)
     latest = warehouse.table(RAW_STOCK_PRICES).latest("trade_date")
     requests = shared_windows(tickers, start_after(latest, run), run).where(_IS_OPEN)
-    return replace(store_answers(warehouse, provider.ask(requests), run), resumed_after=latest)
+    load = store_answers(warehouse, provider.ask(requests), run, all_new=True)
+    return replace(load, resumed_after=latest)
 
 
 def catch_up(
@@ -118,17 +119,20 @@ def finish_interrupted_load(warehouse: Warehouse) -> None:
         _apply(warehouse, batch, _totals(batch), Run(start.run_at.date(), start.run_at.time()))
 
 
-def store_answers(warehouse: Warehouse, answers: PriceAnswers, run: Run) -> PriceLoad:
+def store_answers(
+    warehouse: Warehouse, answers: PriceAnswers, run: Run, all_new: bool = False
+) -> PriceLoad:
     """Archive the bars, then let them replace their tickers' rows from `window_start` on.
 
     Bars that cannot be stored go to quarantine. Every request is reported, and one that is empty or
-    failed changes no stored bar. Any interrupted load must have been finished before.
+    failed changes no stored bar. Any interrupted load must have been finished before. With
+    `all_new`, the windows are known to begin after every stored bar, so none is looked for.
     """
     batch = checkpoint(as_batch(answers))
     save = partial(warehouse.table(LAST_BATCH).overwrite, batch)
     totals, _ = concurrently(warehouse.spark, lambda: _totals(batch), save)
     if totals.requests:
-        _apply(warehouse, batch, totals, run)
+        _apply(warehouse, batch, totals, run, all_new)
 
     counts = (totals.loaded, totals.empty, totals.failed, totals.rows_loaded, totals.rows_rejected)
     level = logging.WARNING if totals.empty or totals.failed else logging.INFO
@@ -187,7 +191,9 @@ def _totals(batch: DataFrame) -> Row:
     )
 
 
-def _apply(warehouse: Warehouse, batch: DataFrame, totals: Row, run: Run) -> None:
+def _apply(
+    warehouse: Warehouse, batch: DataFrame, totals: Row, run: Run, all_new: bool = False
+) -> None:
     """Make all writes of a saved batch. Each of them can be repeated."""
     table, log = warehouse.table(RAW_STOCK_PRICES), RunLog(warehouse)
 
@@ -195,8 +201,11 @@ def _apply(warehouse: Warehouse, batch: DataFrame, totals: Row, run: Run) -> Non
         accepted = accepted_bars(warehouse, batch, run)
         # An entry changes by range too, or a day's second load would erase the first one's backup.
         Archive(warehouse, STOCK_PRICES).write(accepted, run, _replace_range)
-        outgoing = rows_in_range(traded_since(table.scan(), totals.earliest), accepted, **_RANGE)
-        table.supersede(outgoing, accepted, _replace_range)
+        if all_new:
+            table.append(accepted)
+        else:
+            recent = traded_since(table.scan(), totals.earliest)
+            table.supersede(rows_in_range(recent, accepted, **_RANGE), accepted, _replace_range)
 
     writes = [lambda: file_report(warehouse, STOCK_PRICES, outcomes(batch), run)]
     if totals.rows_loaded:

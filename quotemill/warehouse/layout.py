@@ -26,6 +26,7 @@ class TableSpec:
     In that SQL, `{ticker_buckets}` stands for the count that the table was created with.
     `defaults` holds SQL for the columns that a write may leave out. With `track_size`, every write
     records the table's size in the catalog, so that views and plain SQL can broadcast it too.
+    Without `rebalance`, a write makes no shuffle, which suits rows that have just come out of one.
     """
 
     layer: str
@@ -35,6 +36,7 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     track_size: bool = False
+    rebalance: bool = True
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 

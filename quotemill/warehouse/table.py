@@ -94,9 +94,9 @@ class Table:
         Partitions are tried from the newest, so this normally reads a single one.
         """
         for partition in sorted(self.partitions(), key=lambda p: (len(p), p), reverse=True):
-            found = self.read({partition}).agg(F.max(column)).first()[0]
-            if found is not None:
-                return found
+            dates = self.read({partition}).select(column).dropna()
+            if found := dates.orderBy(F.desc(column)).first():
+                return found[0]
         return None
 
     def with_defaults(self, rows: DataFrame) -> DataFrame:
@@ -249,13 +249,11 @@ class Table:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Cluster rows into few, sorted files. Rebalancing splits a large partition among tasks."""
         partition_by = list(self.spec.partition_by)
-        if not partition_by:
+        rows = self._with_partition_columns(rows)
+        if not partition_by or not self.spec.rebalance:
             return rows
-        return (
-            self._with_partition_columns(rows)
-            .hint("rebalance", *partition_by)
-            .sortWithinPartitions(*partition_by, *self.spec.sort_by)
-        )
+        rows = rows.hint("rebalance", *partition_by)
+        return rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         # Inserts match columns by position.
