@@ -4,6 +4,8 @@ import pytest
 
 from quotemill.catalogue import all_queries
 from quotemill.cli import TESTS_FAILED, main
+from quotemill.plans.moves import companion
+from quotemill.sources.documents import OBJECT_STORE
 from quotemill.sources.snapshot import Snapshot
 from quotemill.streaming.marts import LATEST_QUOTES
 from quotemill.warehouse.layout import FCT_STOCK_PRICES, RAW_COMPANY_PROFILES, RAW_STOCK_PRICES
@@ -51,6 +53,20 @@ def test_profiles_from_a_url_can_be_restored(warehouse, command, tmp_path, monke
     assert bag(table.read(), "ticker", "company_name") == {("A", "A Ltd"): 1}
 
 
+def test_upkeep_commands(warehouse, command, tiny, tmp_path):
+    watched = ["--watchlist", f"{tiny}/watchlist.parquet"]
+    (tmp_path / "store" / "stock_prices").mkdir(parents=True)
+    (tmp_path / "store" / "stock_prices" / ".keep").touch()
+    assert command("import", tiny) == 0
+    assert command("fill", *watched, "--recorded", tiny) == 0
+    assert command("prune", "--documents", str(tmp_path / "store")) == 0
+    assert command("retire", *watched) == 0
+    assert command("recover", *watched) == 0
+    cold = warehouse.table(companion(OBJECT_STORE, "cold")).read()
+    assert bag(cold, "object_key", "body", "reason") == {("stock_prices/.keep", "", "stray"): 1}
+    assert (tmp_path / "store" / "stock_prices" / ".keep").exists()
+
+
 def test_stream_command(warehouse, command, tmp_path):
     bars(bar("A", march(2))).write.parquet(str(tmp_path / "landing" / "raw_stock_prices"))
     assert command("stream", "quotes", "--landing", str(tmp_path / "landing")) == 0

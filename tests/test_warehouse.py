@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotemill import schemas
 from quotemill.operators.joins import fits_broadcast
 from quotemill.operators.merges import replace_groups
-from quotemill.session import concurrently, shared_folder
+from quotemill.session import checkpoint, concurrently, estimated_bytes, shared_folder
 from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import BAR_KEY, RAW_COMPANY_PROFILES, RAW_STOCK_PRICES
 from quotemill.warehouse.run_log import RunLog
@@ -156,6 +156,13 @@ def test_run_log_reports_a_start_that_nothing_has_followed(warehouse):
     assert log.unfinished("other") is None
 
 
+def test_size_estimates_do_not_multiply_through_checkpoints(spark):
+    rows = spark.range(1000)
+    for _ in range(6):
+        rows = checkpoint(rows.join(rows, "id"))
+    assert estimated_bytes(rows) < 2**63 and rows.count() == 1000
+
+
 def test_sandboxes_live_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in Warehouse.sandbox(spark).root
 
