@@ -1,12 +1,13 @@
 """Session defaults, the cluster's shared folder, and running Spark actions side by side."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.schemas import Columns, ddl
@@ -77,6 +78,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.internalCreateDataFrame(stored, schema, False), spark)
 
 
+class _WithItsCode:
+    """Unpickles as the value that it wraps, also where this package is not installed."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object of bounded size to each Python worker once, with the code of its classes."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: Columns) -> DataFrame:
     """A DataFrame of a few result rows. Going through Arrow avoids starting Python workers."""
     table = pa.table({name: [row[at] for row in rows] for at, name in enumerate(columns)})

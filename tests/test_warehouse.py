@@ -1,5 +1,8 @@
 """Catalog tables, environments, the run log and the shared folder."""
 
+import pickle
+import subprocess
+import sys
 from collections import Counter
 from functools import partial
 from types import SimpleNamespace
@@ -11,7 +14,13 @@ from pyspark.sql import functions as F
 from quotemill import schemas
 from quotemill.operators.joins import fits_broadcast
 from quotemill.operators.merges import replace_groups
-from quotemill.session import checkpoint, concurrently, estimated_bytes, shared_folder
+from quotemill.session import (
+    broadcast_object,
+    checkpoint,
+    concurrently,
+    estimated_bytes,
+    shared_folder,
+)
 from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import BAR_KEY, RAW_COMPANY_PROFILES, RAW_STOCK_PRICES
 from quotemill.warehouse.run_log import RunLog
@@ -163,6 +172,14 @@ def test_size_estimates_do_not_multiply_through_checkpoints(spark):
     assert estimated_bytes(rows) < 2**63 and rows.count() == 1000
 
 
+def test_a_broadcast_object_needs_no_installed_package(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spark.sparkContext, "broadcast", pickle.dumps)
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer).run_date)"
+    sent = broadcast_object(spark, RUN)
+    shown = subprocess.check_output([sys.executable, "-c", script], input=sent, cwd=tmp_path)
+    assert shown.strip() == b"2026-03-10"
+
+
 def test_sandboxes_live_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in Warehouse.sandbox(spark).root
 
