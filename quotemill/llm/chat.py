@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.llm.batches import spans_within
 from quotemill.llm.vocabulary import Encoder, Vocabulary
+from quotemill.session import broadcast_object
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -229,7 +230,7 @@ def format_trees(
     role or text is empty, and rows without a conv_id are one conversation. Other columns are
     ignored, and an empty table gives an empty one.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(template)
+    shared = broadcast_object(turns.sparkSession, template)
     id_type = pa.string() if dict(turns.dtypes)["conv_id"] == "string" else pa.int64()
     schema = pa.schema(
         {
@@ -284,7 +285,7 @@ def read_conversations(trees: DataFrame, template: ChatTemplate) -> DataFrame:
     Returns conv_id, tree_id, n_tokens, the `formatted` text, its `turns` (role and text), and
     `loss_text`: everything under the loss mask, unescaped and in order.
     """
-    shared = trees.sparkSession.sparkContext.broadcast(template)
+    shared = broadcast_object(trees.sparkSession, template)
     id_type = pa.string() if dict(trees.dtypes)["tree_id"] == "string" else pa.int64()
     schema = pa.schema(
         {

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.batches import text_slices, utf8_bytes
 from quotemill.llm.markup import address_parts, declared_language, language_code, visible_text
 from quotemill.operators.joins import lookup_join
-from quotemill.session import checkpoint
+from quotemill.session import broadcast_object, checkpoint
 
 # Country suffixes under which one language predominates, by that language.
 COUNTRY_SUFFIXES = {
@@ -144,7 +144,7 @@ def _normalised(values: Column) -> Column:
 
 def _page_evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     """Save what each page says, without its markup. Its `votes` rest on its text alone."""
-    shared = pages.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_object(pages.sparkSession, model)
 
     @F.arrow_udf("struct<n_grams: long, log_likelihoods: array<double>>")
     def read_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.batches import binary_array, offsets_of, owners_of, ranges, text_slices
 from quotemill.llm.bin_completion import complete_bins
 from quotemill.llm.vocabulary import Encoder, Vocabulary
+from quotemill.session import broadcast_object
 
 SEQUENCE_TOKENS = 1024
 
@@ -36,7 +37,7 @@ def _cut(
 
 
 def _pieces(documents: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int) -> DataFrame:
-    encoder = documents.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
+    encoder = broadcast_object(documents.sparkSession, Encoder(vocabulary))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,4 +1,4 @@
-"""Describes vectors by their nearest reference points (Chávez, Figueroa and Navarro, 2008).
+"""Describes vectors by their nearest fixed points, the pivots (Chávez, Figueroa and Navarro, 2008).
 
 Close vectors see the pivots in nearly the same order. Each pivot has an inverted list of the
 vectors that count it among their few leading pivots, subdivided by a second leading pivot, so p

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.batches import offsets_of, text_slices
 from quotemill.llm.vocabulary import RunMemo, Runs, Vocabulary
+from quotemill.session import broadcast_object
 
 # How byte-level BPE splits a text into the words within which symbols merge.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -109,7 +110,7 @@ def with_token_counts(
     Null and empty texts count 0. Repeated rows and all other columns stay as they are, except that
     a column named like `output` is replaced. An empty table gives an empty one.
     """
-    counter = documents.sparkSession.sparkContext.broadcast(TokenCounter(vocabulary))
+    counter = broadcast_object(documents.sparkSession, TokenCounter(vocabulary))
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
