@@ -109,8 +109,8 @@ def _filled_days(accepted: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _rows_within(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    days = requests.withColumn("trade_date", F.explode(F.sequence("gap_start", "gap_end")))
-    per_day = rows.groupBy(*BAR_KEY).count().join(days, list(BAR_KEY))
+    per_day = rows.groupBy(*BAR_KEY).count().join(requests, "ticker")
+    per_day = per_day.where("trade_date BETWEEN gap_start AND gap_end")
     return per_day.groupBy(*PRICE_REQUEST).agg(F.sum("count").alias("count"))
 
 
