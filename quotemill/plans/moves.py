@@ -19,7 +19,7 @@ def companion(spec: TableSpec, layer: str) -> TableSpec:
 
 
 def move_rows(warehouse: Warehouse, spec: TableSpec, layer: str, mark: Marker) -> None:
-    """Move the marked rows of a table, unchanged, to its companion in `layer`.
+    """Move the marked rows of a partitioned table, unchanged, to its companion in `layer`.
 
     The copy is written first, and gets only the rows that it lacks. So after a crash at any point,
     a rerun neither loses nor doubles a row. Partitions that lose no row are not rewritten.
@@ -28,5 +28,6 @@ def move_rows(warehouse: Warehouse, spec: TableSpec, layer: str, mark: Marker) -
     marked = mark(table.read()).select(*copy.read().columns)
     leaving = checkpoint(marked.where("reason IS NOT NULL"))
     if touched := table.partitions_of(leaving):
+        copy.discover_partitions()
         copy.append(leaving.exceptAll(copy.read(copy.partitions_of(leaving))))
         table.replace_partitions(mark(table.read(touched)).where("reason IS NULL"), also=touched)

@@ -129,10 +129,8 @@ class Table:
         The merge key must determine the partition. The batch is read more than once, so an
         expensive one should be checkpointed first.
         """
-        touched = self.partitions()
-        if touched:
-            touched &= self.partitions_of(batch)
-        self._insert(combine(self.read(touched), self.with_defaults(batch)), overwrite=True)
+        stored = self.read(self._stored_partitions_of(batch))
+        self._insert(combine(stored, self.with_defaults(batch)), overwrite=True)
 
     def merge_keys(self, batch: DataFrame, keys: Sequence[str], combine: Merge) -> None:
         """Like `merge`, for one row per key, at a cost that follows the batch and not the table.
@@ -141,12 +139,11 @@ class Table:
         those changes are rewritten, and new keys elsewhere are appended, so a replayed batch writes
         nothing. Null keys match each other.
         """
-        touched, batch = self.partitions(), self.with_defaults(batch)
-        if touched:
-            touched &= self.partitions_of(batch)
+        touched, batch = self._stored_partitions_of(batch), self.with_defaults(batch)
         stored = self.read(touched)
         if not touched:
-            return self.append(combine(stored, batch))
+            self._insert(combine(stored, batch), overwrite=True)
+            return
 
         key = F.struct(*keys).alias("key")
 
@@ -162,14 +159,15 @@ class Table:
         changed = self._with_partition_columns(changed).withColumn("_at", self._partition_name())
         changed = checkpoint(changed)
         only_gains = dict(changed.groupBy("_at").agg(F.every("_new")).collect())
-        rewritten = {partition for partition, gains in only_gains.items() if not gains}
-        is_rewritten = F.col("_at").isin(sorted(rewritten))
-        if rewritten:
-            winners = changed.where(is_rewritten).select(*stored.columns)
-            kept = stored_rows(rewritten, winners.select(key), "left_anti").select("old.*")
-            self._insert(kept.union(winners), overwrite=True)
-        if len(rewritten) < len(only_gains):
-            self.append(changed.where(~is_rewritten))
+        # A partition unknown to the catalog may hold files of a broken-off write; it is replaced.
+        appended = {partition for partition, gains in only_gains.items() if gains} & touched
+        is_appended = F.col("_at").isin(sorted(appended))
+        if rewritten := only_gains.keys() - appended:
+            winners = changed.where(~is_appended).select(*stored.columns)
+            kept = stored_rows(rewritten & touched, winners.select(key), "left_anti")
+            self._insert(kept.select("old.*").union(winners), overwrite=True)
+        if appended:
+            self.append(changed.where(is_appended))
 
     def supersede(self, outgoing: DataFrame, batch: DataFrame, combine: Merge) -> None:
         """Like `merge`, for a `combine` that removes exactly `outgoing` and adds the batch.
@@ -199,6 +197,10 @@ class Table:
         self._register(columns, is_new=False)
         return True
 
+    def _stored_partitions_of(self, rows: DataFrame) -> set[str]:
+        stored = self.partitions()
+        return stored and stored & self.partitions_of(rows)
+
     def _is_bucketed(self) -> bool:
         return any("{ticker_buckets}" in sql for sql in self.spec.partition_by.values())
 

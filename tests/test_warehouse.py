@@ -69,6 +69,15 @@ def test_merge_rewrites_only_the_months_of_its_batch(table):
     )
 
 
+def test_a_keyed_merge_can_be_repeated_if_the_catalog_missed_its_new_month(spark, table):
+    batch = bars(bar("C", MARCH), bar("C", JANUARY), bar("A", None, 2.0))
+    table.merge_keys(batch, BAR_KEY, lambda _, new: new)
+    merged = bag(table.read())
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (trade_month = 202603)")
+    table.merge_keys(batch, BAR_KEY, lambda _, new: new)
+    assert bag(table.read()) == merged > bag(batch) and merged.total() == 6
+
+
 def test_overwrite_empties_the_months_that_get_no_rows(warehouse, table):
     table.overwrite(bars(bar("C", JANUARY)))
     assert table.latest("trade_date") == JANUARY
