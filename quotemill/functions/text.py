@@ -3,6 +3,9 @@
 from collections.abc import Iterable
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from quotemill.schemas import LENGTH_LIMITS
 
 
@@ -12,9 +15,9 @@ def iso_date(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS date) END"
 
 
-def days_after(day: date, days: int) -> str:
-    """SQL for a date some days on. Unlike Python's, Spark's calendar goes past the year 9999."""
-    return f"date_add(DATE '{day.isoformat()}', {days})"
+def date_literal(day: date | None, plus_days: int = 0) -> Column:
+    """A date of any year, or one some days on. Unlike Python's, Spark's calendar goes past 9999."""
+    return F.date_add(F.lit(day and day.isoformat()).cast("date"), plus_days)
 
 
 def first_overlong(columns: Iterable[str], record: str | None = None) -> str:

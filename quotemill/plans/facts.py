@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.market import HAS_KEY
-from quotemill.functions.text import days_after
+from quotemill.functions.text import date_literal
 from quotemill.operators.merges import replace_groups
 from quotemill.run import Run
 from quotemill.warehouse.environment import Warehouse
@@ -46,10 +46,10 @@ def update_fact(
     if lookback_days and not full_refresh:
         recent = raw_prices.where(HAS_KEY)
         if watermark:
-            recent = traded_since(recent, F.expr(days_after(watermark, 1 - lookback_days)))
+            recent = traded_since(recent, date_literal(watermark, 1 - lookback_days))
         table.merge(model(recent), partial(replace_groups, keys=BAR_KEY))
     elif watermark:
-        start = F.expr(days_after(watermark, 1))
+        start = date_literal(watermark, 1)
         _replace_from(table, start, model(traded_since(raw_prices, start)))
     else:
         table.overwrite(model(raw_prices))

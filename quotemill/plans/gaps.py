@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.market import HAS_USABLE_CLOSE
+from quotemill.functions.text import date_literal
 from quotemill.models.current import IS_USABLE_BAR
 from quotemill.models.marts import fact_from_raw
 from quotemill.operators.merges import replace_groups
@@ -122,5 +123,6 @@ def _load_archived(warehouse: Warehouse, run: Run) -> None:
     raw.merge(bars, _replace_dates)
     # Later dates are left to the next build; here they would make it skip all other tickers' bars.
     fact = warehouse.table(FCT_STOCK_PRICES)
-    fact.merge(facts.where(F.col("trade_date") <= fact.latest("trade_date")), _replace_dates)
+    is_built = F.col("trade_date") <= date_literal(fact.latest("trade_date"))
+    fact.merge(facts.where(is_built), _replace_dates)
     RunLog(warehouse).completed(FILL_STEP, run)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.text import days_after
+from quotemill.functions.text import date_literal
 from quotemill.run import Run
 
 FIRST_LOAD_DAYS = 730
@@ -18,7 +18,7 @@ def latest_trade_date(stored: DataFrame) -> date | None:
 
 def start_after(latest: date | None, run: Run) -> Column:
     """The day after the latest stored date, or two years back if nothing is stored."""
-    return F.expr(days_after(latest, 1) if latest else days_after(run.run_date, -FIRST_LOAD_DAYS))
+    return date_literal(latest, 1) if latest else date_literal(run.run_date, -FIRST_LOAD_DAYS)
 
 
 def shared_windows(tickers: DataFrame, start: date | Column, run: Run) -> DataFrame:

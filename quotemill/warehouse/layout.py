@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import schemas
+from quotemill.functions.text import date_literal
 
 DEFAULT_TICKER_BUCKETS = 8
 
@@ -65,7 +66,7 @@ BAR_KEY = ("ticker", "trade_date")
 
 def traded_since(rows: DataFrame, start: date | Column) -> DataFrame:
     """Rows dated `start` or later. Where `trade_month` is present, older partitions go unread."""
-    start = F.lit(start)
+    start = date_literal(start) if isinstance(start, date) else start
     if "trade_month" in rows.columns:
         rows = rows.where(F.col("trade_month") >= F.year(start) * 100 + F.month(start))
     return rows.where(F.col("trade_date") >= start)

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from quotemill.functions.text import date_literal
 from quotemill.run import Run
 from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import TableSpec
@@ -69,7 +70,7 @@ class RunLog:
             F.lit(step).alias("step"),
             F.lit(event).alias("event"),
             run.timestamp.alias("run_at"),
-            F.lit(watermark).cast("date").alias("watermark"),
+            date_literal(watermark).alias("watermark"),
             F.lit(n_rows).cast("bigint").alias("n_rows"),
         )
         self._table.append(entry)

@@ -128,6 +128,11 @@ def test_a_torn_catch_up_is_finished_by_whichever_load_comes_next(warehouse):
     assert closes(warehouse) == Counter((name, march(day), 10.0) for name, day in history)
 
 
+def test_a_ticker_can_catch_up_from_an_ancient_date(warehouse):
+    warehouse.replace(RAW_STOCK_PRICES, bars(bar("A", date(999, 1, 1))))
+    assert catch_up(warehouse, feed(offer("A", march(9))), tickers("A"), RUN).rows_loaded == 1
+
+
 def test_a_torn_backfill_is_finished_without_asking_the_provider(warehouse):
     offered = feed(offer("A", march(-40)), offer("A", march(9)))
     with torn_append(RAW_STOCK_PRICES, "day(trade_date) = 9"), pytest.raises(Crash):
