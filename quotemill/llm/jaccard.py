@@ -98,13 +98,13 @@ class JaccardJoin:
             shingles = F.struct("size", "shared").alias(f"{side}_set")
             return self._linkable.select(F.col("node").alias(side), shingles)
 
-        pairs = candidates.select("left", "right").distinct()
+        pairs = checkpoint(candidates.select("left", "right").distinct())
         overlap = F.size(F.array_intersect("left_set.shared", "right_set.shared")).cast("long")
         left, right, common = F.col("left_set.size"), F.col("right_set.size"), F.col("overlap")
-        # Leaders are on the left. Their sets are attached last, so their copies are not shuffled.
+        # Leaders are on the left, and that of a large family is in very many pairs.
         return (
-            pairs.join(sets("right"), "right")
-            .join(sets("left"), "left")
+            lookup_join(pairs, sets("left"), ["left"], "inner", ["right"])
+            .join(sets("right"), "right")
             .withColumn("overlap", F.explode(F.array(overlap)))
             .where(self._is_similar(common, left, right))
             .select("left", "right", (common / (left + right - common)).alias("jaccard"))
