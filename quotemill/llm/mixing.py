@@ -103,12 +103,16 @@ def _duel(state: Column, challenger: Column, draw: Column) -> Column:
 
 
 def _hold_duels(entries: DataFrame, fan_in: int, seed: Column) -> DataFrame:
-    """Deal each source's entries into groups of about `fan_in`, and duel each down to a holder."""
+    """Deal each source's entries into groups of about `fan_in`, and duel each down to a holder.
+
+    Long documents go first, so that the one left undecided in the end tends to be short.
+    """
     n_groups = F.ceil(F.col("n_entries") / fan_in)
     ticket = F.xxhash64("entry.document", seed)
+    in_turn = F.sort_array(F.collect_list(F.struct(-F.col("entry.size"), ticket, "entry")))
     grouped = entries.groupBy(
         "pool", n_groups.alias("n_entries"), F.pmod(ticket, n_groups).alias("group")
-    ).agg(F.sort_array(F.collect_list(F.struct(ticket, "entry")))["entry"].alias("entries"))
+    ).agg(in_turn["entry"].alias("entries"))
     entry_type = entries.schema["entry"].dataType
     state_type = (
         f"struct<holder: {entry_type.simpleString()},"
