@@ -1,6 +1,7 @@
 """Source targets by hand, and the guarantees of pivotal rounding."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -62,6 +63,15 @@ def test_odd_rows_are_mixed_with_all_their_columns():
     assert bag(mixed, "doc_id", "copies") == {(None, "mine"): 2, (3, "mine"): 1, (4, "mine"): 4}
 
 
+def test_mixing_runs_no_python_on_executors(monkeypatch, capsys):
+    rows = frame(COLUMNS, [(at, "a", "w " * at) for at in range(9)])
+    save = type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda saved: saved.explain() or save(saved))
+    apply_mix(rows, production_mix(rows)).explain()
+    plans = capsys.readouterr().out
+    assert "collect_list" in plans and not re.search("Python|Pandas|Arrow|Cartesian", plans)
+
+
 def test_no_documents_give_an_empty_mix():
     nothing = frame(COLUMNS, [])
     assert apply_mix(nothing, production_mix(nothing)).collect() == []

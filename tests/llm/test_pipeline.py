@@ -10,6 +10,8 @@ import corpus_pipeline
 from quotemill.llm.corpus import Corpus
 from quotemill.llm.duckdb_sql import JACCARD_GROUPS
 from tests.comparing import duckdb_rows
+from tests.llm.texts import with_clashing_columns
+from tests.rows import bag, frame
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +57,23 @@ def test_every_copy_of_the_mix_is_packed(ids):
     assert set(ids["mixing"].values()) == {1, 2} and ids["packing"] == ids["mixing"]
 
 
+def test_every_stage_takes_odd_rows(spark, corpus_dir):
+    labels = spark.read.parquet(f"{corpus_dir}/labels.parquet").where("quality = 1 AND toxic = 0")
+    labelled = Corpus(spark, corpus_dir).documents.join(labels, "doc_id")
+    clean = labelled.orderBy("doc_id").first().text
+    rows = [(1, None, None), (2, "", "a"), *[(3, clean, "a")] * 2, (None, f"{clean}\n" * 200, None)]
+    docs = with_clashing_columns(frame("doc_id long, text string, source string", rows))
+    results = {name: stage(spark, docs, corpus_dir) for name, stage in corpus_pipeline.STAGES}
+    packed = results.pop("packing")
+    assert all(result.dtypes == docs.dtypes for result in results.values())
+
+    assert bag(results["quality"].where("text != ''")) == bag(docs.where("text != ''"))
+    assert bag(results["toxicity"]) == bag(docs)
+    assert bag(results["near_duplicates"], "doc_id") == {(1,): 1, (2,): 1, (3,): 1}
+    assert bag(results["mixing"], "doc_id") == {(3,): 4, (None,): 1}
+    assert bag(packed.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, corpus_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{corpus_dir}/{name}").limit(0).write.parquet(str(tmp_path / name))
