@@ -22,7 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.llm.batches import spans_within
 from quotemill.llm.vocabulary import Encoder, Vocabulary
-from quotemill.session import broadcast_object
+from quotemill.operators.joins import lookup_join
+from quotemill.session import broadcast_object, checkpoint
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -184,18 +185,28 @@ class ChatTemplate:
         return [(unquote(role), unescape(text)) for role, text in halves]
 
 
-def _sorted_conversations(turns: DataFrame) -> DataFrame:
-    """One row per conversation, so ordered that those with equal opening turns are neighbours."""
+def _conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A row per conversation: those with an opening turn of their own, and the others in order.
+
+    Hashes tell the two apart, so only texts that can be merged pay for the shuffle that sorts them.
+    """
     content = [F.make_valid_utf8(F.coalesce(c, F.lit(""))).alias(c) for c in ("role", "text")]
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *content)))
+    place = [F.isnull("turn"), "turn"]
+    by_conversation = turns.groupBy(F.struct("conv_id").alias("key"))
+
+    opening = F.min(F.struct(*place, F.xxhash64(*content).alias("hash")))["hash"]
+    openings = checkpoint(by_conversation.agg(opening.alias("opening")))
+    common = openings.groupBy("opening").count().where("count > 1").drop("count")
+    merging = checkpoint(lookup_join(openings, common, ["opening"], "left_semi", ["key"]))
+
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _TURN_OVERHEAD_BYTES
+    in_order = F.sort_array(F.collect_list(F.struct(*place, *content)))
+    whole = by_conversation.agg(in_order.alias("turns"), F.sum(n_bytes).alias("n_bytes"))
     path = F.transform("turns", lambda turn: F.hex(F.xxhash64(turn["role"], turn["text"])))
-    return (
-        turns.groupBy("conv_id")
-        .agg(in_order.alias("turns"), F.sum(n_bytes).alias("n_bytes"))
-        .withColumn("path", F.array_join(path, "/"))
-        .orderBy("path", "conv_id")
-        .select("conv_id", "turns.role", "turns.text", "n_bytes")
+    alike = whole.join(merging, "key", "left_semi").withColumn("path", F.array_join(path, "/"))
+    return tuple(
+        rows.select("key.conv_id", "turns.role", "turns.text", "n_bytes")
+        for rows in (whole.join(merging, "key", "left_anti"), alike.orderBy("path", "key"))
     )
 
 
@@ -255,7 +266,8 @@ def format_trees(
         trees = _grow_trees(encoded(batches), max_tokens, max_conversations)
         return _batched(((tree.row(), 12 * tree.size) for tree in trees), schema)
 
-    return _sorted_conversations(turns).mapInArrow(merge, from_arrow_schema(schema))
+    alone, alike = (c.mapInArrow(merge, from_arrow_schema(schema)) for c in _conversations(turns))
+    return alone.union(alike)
 
 
 def _read_tree(tree: pa.StructScalar, spellings: np.ndarray) -> Iterator[dict]:
