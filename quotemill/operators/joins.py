@@ -64,7 +64,7 @@ def _salting(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) ->
 
     key_hash = f"xxhash64({', '.join(quoted(keys))})"
     busiest = (
-        rows.sample(_SAMPLE_SHARE, seed=0)
+        rows.sample(fraction=_SAMPLE_SHARE, seed=0)
         .select(F.expr(key_hash).alias("key"), contents.alias("contents"))
         .rollup("key", "contents")
         .agg(F.count("*").alias("n"))
