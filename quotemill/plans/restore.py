@@ -30,12 +30,17 @@ UNREADABLE_OBJECTS = layout.TableSpec(
 )
 
 
-def read_documents(warehouse: Warehouse, objects: DataFrame, dataset: Dataset) -> DataFrame:
-    """The records of a dataset's documents. Objects that cannot be read go to quarantine."""
-    documents = checkpoint(parse_documents(objects, dataset))
+def quarantine_unreadable(warehouse: Warehouse, documents: DataFrame) -> None:
+    """Keep the keys of the parsed documents that could not be read, each once."""
     warehouse.table(UNREADABLE_OBJECTS).merge(
         unreadable_documents(documents), lambda stored, found: stored.unionByName(found).distinct()
     )
+
+
+def read_documents(warehouse: Warehouse, objects: DataFrame, dataset: Dataset) -> DataFrame:
+    """The records of a dataset's documents. Objects that cannot be read go to quarantine."""
+    documents = checkpoint(parse_documents(objects, dataset))
+    quarantine_unreadable(warehouse, documents)
     return document_items(documents)
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.operators.versions import keep_greatest
-from quotemill.plans.restore import read_documents
-from quotemill.session import checkpoint
+from quotemill.plans.restore import quarantine_unreadable
+from quotemill.session import checkpoint, concurrently
 from quotemill.sources.archive import Archive
-from quotemill.sources.documents import STOCK_PRICES
+from quotemill.sources.documents import STOCK_PRICES, document_items, parse_documents
 from quotemill.sources.payloads import (
     PROFILE_PAYLOAD,
     STATEMENT_PAYLOAD,
@@ -53,8 +53,13 @@ def load_price_documents(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
     """Keep one bar per ticker and date from arriving archive objects: the latest run's last."""
 
     def apply_batch(table: Table, batch: DataFrame) -> None:
-        bars = read_documents(warehouse, batch, STOCK_PRICES)
-        _merge_bars(table, bars.withColumnRenamed("item_no", "sequence_no"))
+        documents = checkpoint(parse_documents(batch, STOCK_PRICES))
+        bars = document_items(documents).withColumnRenamed("item_no", "sequence_no")
+        concurrently(
+            warehouse.spark,
+            lambda: _merge_bars(table, bars),
+            lambda: quarantine_unreadable(warehouse, documents),
+        )
 
     return drain(warehouse, objects, STREAMED_BARS, apply_batch, "documents").drop("sequence_no")
 

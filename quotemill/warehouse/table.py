@@ -8,7 +8,7 @@ Each table assumes one writer at a time.
 
 from collections.abc import Sequence, Set
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +18,18 @@ from quotemill import paths
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.merges import Merge, conform
 from quotemill.schemas import Columns, ddl, quoted
-from quotemill.session import checkpoint
+from quotemill.session import checkpoint, concurrently
 from quotemill.warehouse.layout import DEFAULT_TICKER_BUCKETS, TableSpec
 
 # An empty folder of this name and a number records a table's bucket count beside its files.
 _BUCKET_MARK = "_ticker_buckets_"
 
+# A success file would cost every write a request, and says nothing about a table written often.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 class Table:
     """A table in the session's catalog, created on first use.
@@ -45,7 +51,7 @@ class Table:
         self.name = f"{namespace}.{spec.name}"
         self.location = location
         self._derived = [name for name in spec.partition_by if name not in spec.columns]
-        self._options = {**spec.options, "partitionOverwriteMode": "dynamic"}
+        self._options = {**spec.options, **_WRITE_OPTIONS}
         if not spark.catalog.tableExists(self.name):
             is_new = not paths.exists(spark, location)
             if is_new and self._is_bucketed():
@@ -162,12 +168,14 @@ class Table:
         # A partition unknown to the catalog may hold files of a broken-off write; it is replaced.
         appended = {partition for partition, gains in only_gains.items() if gains} & touched
         is_appended = F.col("_at").isin(sorted(appended))
+        # The two writes share no partition and no staging folder, and a replay completes either.
+        writes = [partial(self.append, changed.where(is_appended))] if appended else []
         if rewritten := only_gains.keys() - appended:
             winners = changed.where(~is_appended).select(*stored.columns)
             kept = stored_rows(rewritten & touched, winners.select(key), "left_anti")
-            self._insert(kept.select("old.*").union(winners), overwrite=True)
-        if appended:
-            self.append(changed.where(is_appended))
+            rows = kept.select("old.*").union(winners)
+            writes.append(partial(self._insert, rows, overwrite=True))
+        concurrently(self.spark, *writes)
 
     def supersede(self, outgoing: DataFrame, batch: DataFrame, combine: Merge) -> None:
         """Like `merge`, for a `combine` that removes exactly `outgoing` and adds the batch.

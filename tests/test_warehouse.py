@@ -24,6 +24,7 @@ from quotemill.session import (
 from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import BAR_KEY, RAW_COMPANY_PROFILES, RAW_STOCK_PRICES
 from quotemill.warehouse.run_log import RunLog
+from tests.faults import Crash, torn_append
 from tests.rows import RUN, bag, bar, bars, march, profile, profiles
 
 JANUARY, FEBRUARY, MARCH = march(-40), march(-10), march(2)
@@ -78,6 +79,15 @@ def test_a_keyed_merge_can_be_repeated_if_the_catalog_missed_its_new_month(spark
     assert bag(table.read()) == merged > bag(batch) and merged.total() == 6
 
 
+def test_a_keyed_merge_whose_append_broke_off_beside_a_rewrite_is_completed_by_a_replay(table):
+    batch = bars(bar("C", JANUARY), bar("D", JANUARY), bar("A", FEBRUARY, 2.0))
+    with torn_append(RAW_STOCK_PRICES, "ticker = 'C'"), pytest.raises(Crash):
+        table.merge_keys(batch, BAR_KEY, lambda _, new: new)
+    table.merge_keys(batch, BAR_KEY, lambda _, new: new)
+    untouched = bars(bar("A", JANUARY), bar("B", FEBRUARY), bar("A", None))
+    assert bag(table.read()) == bag(batch) + bag(untouched)
+
+
 def test_overwrite_empties_the_months_that_get_no_rows(warehouse, table):
     table.overwrite(bars(bar("C", JANUARY)))
     assert table.latest("trade_date") == JANUARY
