@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.batches import list_array, offsets_of
 from quotemill.llm.linking import link_groups
 from quotemill.llm.pivots import (
+    PIVOT_NUMBER,
     IndexSettings,
     choose_pivots,
     compare_tile,
@@ -62,7 +63,7 @@ def _describe(vectors: DataFrame, min_cosine: float, settings: IndexSettings) ->
     """Save each node's label, `width` and nearest `pivots`."""
     fitted = vectors.sparkSession.sparkContext.broadcast(_fit_pivots(vectors, min_cosine, settings))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<smallint>")
     def nearest_pivots(embeddings: pa.Array) -> pa.Array:
         widths = pc.list_value_length(embeddings).to_numpy()
         orders = np.empty(len(widths), object)
@@ -73,12 +74,27 @@ def _describe(vectors: DataFrame, min_cosine: float, settings: IndexSettings) ->
             matrix = embeddings.take(rows).flatten().to_numpy().reshape(-1, width)
             for row, order in zip(rows, permutations(matrix, pivots, settings.nearest)):
                 orders[row] = order
-        return list_array(list(orders), np.int32)
+        return list_array(list(orders), PIVOT_NUMBER)
 
     width, pivots = F.size("embedding").alias("width"), nearest_pivots("embedding").alias("pivots")
     return checkpoint(vectors.select("node", "label", width, pivots))
 
 
+def _with_candidates(postings: DataFrame, agreement: float) -> DataFrame:
+    """The postings of short lists that share enough pivots with another member of their list."""
+
+    def has_candidate(one: Column) -> Column:
+        def is_candidate(other: Column) -> Column:
+            n_shared = F.size(F.array_intersect(one["pivots"], other["pivots"]))
+            return (one["node"] != other["node"]) & (n_shared >= agreement * F.size(one["pivots"]))
+
+        return F.exists("members", is_candidate)
+
+    members = F.collect_list(F.struct("node", "pivots")).alias("members")
+    lists = postings.groupBy("list").agg(members, F.count("*").alias("length"))
+    return lists.select("list", "length", F.inline(F.filter("members", has_candidate)))
+
+
 def _retrieve(described: DataFrame, settings: IndexSettings) -> DataFrame:
     """The postings that have a candidate in their `list`, with that list's `length`."""
     leading = [F.get("pivots", rank) for rank in range(settings.leading)]
@@ -90,19 +106,11 @@ def _retrieve(described: DataFrame, settings: IndexSettings) -> DataFrame:
         F.struct("label", "width", "pair.first", "pair.second").alias("list"), "node", "pivots"
     )
     lengths = postings.groupBy("list").agg(F.count("*").alias("length"))
-    lengths = checkpoint(lengths.where("length > 1"))
-    listed = checkpoint(lookup_join(postings, lengths, ["list"], "inner", ["node"]))
-
-    short = listed.where(F.col("length") <= _SHORT_LIST)
-    others = short.select(F.struct("list", "node", "pivots").alias("other"))
-    n_shared = F.size(F.array_intersect("pivots", "other.pivots"))
-    is_candidate = (
-        (F.col("list") == F.col("other.list"))
-        & (F.col("node") != F.col("other.node"))
-        & (n_shared >= settings.agreement * F.size("pivots"))
-    )
-    long = listed.where(F.col("length") > _SHORT_LIST)
-    return short.join(others, is_candidate, "left_semi").union(long)
+    # Only the few long lists need to be known beforehand; the others are gathered in one shuffle.
+    long_lists = checkpoint(lengths.where(F.col("length") > _SHORT_LIST))
+    listed = lookup_join(postings, long_lists, ["list"], "left", ["node"])
+    short = _with_candidates(listed.where("length IS NULL"), settings.agreement)
+    return short.unionByName(listed.where("length IS NOT NULL"))
 
 
 def _tiles(postings: DataFrame, vectors: DataFrame, tile_side: int) -> DataFrame:

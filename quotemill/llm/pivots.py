@@ -12,6 +12,9 @@ import numpy as np
 
 from quotemill.llm.linking import local_roots
 
+# Every posting carries its vector's nearest pivots, so their numbers are kept narrow.
+PIVOT_NUMBER = np.int16
+
 _ROWS_AT_ONCE = 512
 _STAND_IN_PIVOTS = 256
 
@@ -33,6 +36,10 @@ class IndexSettings:
     max_pivots: int = 8192
     tile_side: int = 512
 
+    def __post_init__(self) -> None:
+        if self.max_pivots > np.iinfo(PIVOT_NUMBER).max:
+            raise ValueError(f"an index has at most {np.iinfo(PIVOT_NUMBER).max} pivots")
+
 
 def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Doubles brought near 1 by powers of two, which is exact, and their lengths."""
@@ -82,7 +89,7 @@ def permutations(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.nd
         chosen = np.argpartition(distances, count - 1, axis=1)[:, :count]
         order = np.argsort(np.take_along_axis(distances, chosen, axis=1), axis=1)
         orders.append(np.take_along_axis(chosen, order, axis=1))
-    return np.concatenate(orders).astype(np.int32)
+    return np.concatenate(orders).astype(PIVOT_NUMBER)
 
 
 def compare_tile(

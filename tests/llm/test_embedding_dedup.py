@@ -78,6 +78,11 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other():
     )
 
 
+def test_more_pivots_than_a_posting_can_number_are_refused():
+    with pytest.raises(ValueError, match="pivots"):
+        IndexSettings(max_pivots=40_000)
+
+
 def test_no_vectors_give_no_rows():
     assert near_duplicate_vectors(frame(COLUMNS, [])).collect() == []
 
