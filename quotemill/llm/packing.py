@@ -5,18 +5,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import binary_array, offsets_of, owners_of, ranges, text_slices
+from quotemill.llm.batches import binary_array, offsets_of, owners_of, ranges, text_slices, unpacked
 from quotemill.llm.bin_completion import complete_bins
-from quotemill.llm.vocabulary import Encoder, Vocabulary
+from quotemill.llm.vocabulary import ID_TYPE, Encoder, Vocabulary
 from quotemill.session import broadcast_object
 
 SEQUENCE_TOKENS = 1024
 
 _USUAL_BYTES_PER_TOKEN = 3
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
+_TIE_ORDER = [(name, "ascending") for name in ("doc_id", "piece", "start", "ids")]
+_PIECES_AT_ONCE = 1024
 
 
 def _cut(
@@ -36,19 +39,30 @@ def _cut(
     }
 
 
-def _pieces(documents: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int) -> DataFrame:
+def _pieces(
+    documents: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int, id_type: np.dtype
+) -> DataFrame:
+    """One row per piece, with its `ids` packed as `id_type`."""
     encoder = broadcast_object(documents.sparkSession, Encoder(vocabulary))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for span, texts in text_slices(batch["text"]):
-                rows, columns = _cut(*encoder.value.encode(texts), end_id, capacity)
+                ids, offsets = encoder.value.encode(texts)
+                rows, columns = _cut(ids.astype(id_type), offsets, end_id, capacity)
                 yield pa.record_batch({"doc_id": batch["doc_id"][span].take(rows), **columns})
 
     texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(tokenise, f"doc_id {dict(texts.dtypes)['doc_id']}, {_PIECE_COLUMNS}")
 
 
+def _widened(pieces: pa.RecordBatch, id_type: np.dtype) -> pa.RecordBatch:
+    """The pieces with their `ids` of `id_type` repacked in 32 bits each."""
+    ids = unpacked(pieces["ids"], id_type).astype(ID_TYPE)
+    packed = binary_array(ids, offsets_of(pieces["length"].to_numpy()))
+    return pieces.set_column(pieces.schema.get_field_index("ids"), "ids", packed)
+
+
 def place_lengths(lengths: np.ndarray, capacity: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each length, and its offset there. Equal lengths are placed in the order given."""
     bins = complete_bins(lengths[lengths < capacity].tolist(), capacity, steps)
@@ -90,15 +104,22 @@ def pack_documents(
     text_bytes = F.coalesce(F.octet_length("text"), F.lit(0))
     expected = documents.agg(F.sum(1 + F.floor(text_bytes / (_USUAL_BYTES_PER_TOKEN * capacity))))
     shards = math.ceil((expected.first()[0] or 1) / shard_pieces)
-    pieces = _pieces(documents, vocabulary, end_id, capacity)
-
-    def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "piece", "start", "ids")])
-        bins, offsets = place_lengths(shard["length"].to_numpy(), capacity, search_steps)
-        placed = shard.drop_columns("shard")
-        placed = placed.append_column("sequence_id", pa.array(bins * shards + key[0].as_py()))
+    # Ids are nearly all of the shuffle, so they cross it in as few bytes as the vocabulary needs.
+    id_type = np.min_scalar_type(max(vocabulary.size - 1, end_id))
+    pieces = _pieces(documents, vocabulary, end_id, capacity, id_type)
+
+    def pack_shard(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        shard = pa.Table.from_batches(batches).drop_columns("shard")
+        order = pc.sort_indices(shard, _TIE_ORDER).to_numpy()
+        lengths = shard["length"].to_numpy()[order]
+        bins, offsets = np.empty((2, len(order)), np.int64)
+        bins[order], offsets[order] = place_lengths(lengths, capacity, search_steps)
+        placed = shard.append_column("sequence_id", pa.array(bins * shards + key[0].as_py()))
         placed = placed.append_column("offset", pa.array(offsets))
-        return pa.Table.from_batches(placed.to_batches(max_chunksize=2048))
+        for batch in placed.to_batches(max_chunksize=_PIECES_AT_ONCE):
+            yield _widened(batch, id_type)
 
     # The input partition is in the hash so that even endless repeats of one row are spread.
     shard = F.pmod(F.xxhash64("doc_id", "piece", "length", F.spark_partition_id()), F.lit(shards))

@@ -75,6 +75,11 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
+    @property
+    def size(self) -> int:
+        """One more than the greatest id."""
+        return len(self.token_bytes)
+
     @property
     def special_strings(self) -> list[str]:
         """Strings that are one token wherever they stand in a text."""

@@ -84,6 +84,20 @@ def test_repeated_rows_and_null_ids_are_all_packed(vocabulary):
     assert len({piece.sequence_id for piece in pieces}) == 3
 
 
+@pytest.mark.parametrize("end_id", [2**16 - 1, 2**16, 2**32 - 1])
+def test_an_end_id_beyond_the_vocabulary_keeps_all_its_bits(vocabulary, end_id):
+    (piece,) = pack_documents(documents(["<|endoftext|>"]), vocabulary, end_id).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [vocabulary.size - 1, end_id]
+
+
+def test_a_shard_is_packed_alike_in_any_order_and_batch_size(vocabulary, setting):
+    rows = documents(prose(n % 9, n) for n in range(60))
+    whole = sorted(pack_documents(rows, vocabulary, END, capacity=16).collect())
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    backwards = rows.orderBy("doc_id", ascending=False)
+    assert sorted(pack_documents(backwards, vocabulary, END, capacity=16).collect()) == whole
+
+
 def test_no_documents_give_no_pieces(vocabulary):
     assert pack_documents(documents([]), vocabulary, END).collect() == []
 
