@@ -23,6 +23,15 @@ def _up_to(limit: int) -> int:
     return (2 << limit) - 1
 
 
+def _raised(bits: int, most: int) -> int:
+    """Every number that lies 1 to `most` above a member of the set, by shifts that double."""
+    raised, reach = bits << 1 if most else 0, 1
+    while reach < most:
+        raised |= raised << min(reach, most - reach)
+        reach *= 2
+    return raised
+
+
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[Bin]:
     """Put each length, longest first, into the fullest bin that has room for it."""
     by_room: list[list[Bin]] = [[] for _ in range(capacity + 1)]
@@ -111,10 +120,7 @@ class _Stock:
         for length in filling:
             several |= (several | singles) << length
             singles |= 1 << length
-        replaceable = several
-        for gain in range(1, waste + 1):
-            replaceable |= (1 | singles | several) << gain
-        return bool(replaceable & left_out)
+        return bool((several | _raised(1 | singles | several, waste)) & left_out)
 
     def fillings(self, room: int, max_waste: int) -> Iterator[Bin]:
         """The undominated ways to use `room`, least waste first."""
