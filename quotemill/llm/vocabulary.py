@@ -23,6 +23,11 @@ _RUNS_PER_CALL = 256
 # The last-but-one UTF-8 byte of every Unicode space beyond ASCII.
 _BEFORE_WIDE_SPACE_END = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
+# The characters before which a text may be cut. No special string may hold one.
+_SEPARATORS = frozenset(" \n,.;:!?")
+_IS_SEPARATOR = np.array([chr(byte) in _SEPARATORS for byte in range(256)])
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+
 
 def _byte_alphabet() -> dict[str, int]:
     """The characters by which vocabulary files spell bytes: visible ones stand for themselves."""
@@ -62,7 +67,8 @@ class Vocabulary:
             and not (self._parsed["normalizer"] or splitter["add_prefix_space"])
             and not any(model.get(name) for name in variations)
             and not any(
-                " " in token["content"] or any(map(token.get, ("lstrip", "rstrip", "single_word")))
+                _SEPARATORS.intersection(token["content"])
+                or any(map(token.get, ("lstrip", "rstrip", "single_word")))
                 for token in self._parsed["added_tokens"]
             )
         )
@@ -106,7 +112,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Runs:
-    """Texts cut where no token can cross: before each space that follows a visible character.
+    """Texts cut where no token can cross, which leaves little more than single words.
 
     Text `i` is `distinct[code] for code in codes[offsets[i] : offsets[i + 1]]`, end to end.
     """
@@ -119,9 +125,9 @@ class Runs:
     def of(cls, texts: pa.StringArray) -> "Runs":
         """Cut non-null texts."""
         data, text_offsets = utf8_bytes(texts)
-        spaces = np.flatnonzero(data[2:] == 0x20) + 2
+        separators = np.flatnonzero(_IS_SEPARATOR[data[1:]]) + 1
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[_ends_visibly(data, spaces)]] = True
+        is_cut[separators[_ends_a_word(data, separators)]] = True
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         runs = binary_array(data, cuts).dictionary_encode()
@@ -129,10 +135,16 @@ class Runs:
         return cls(distinct, runs.indices.to_numpy(), np.searchsorted(cuts, text_offsets))
 
 
-def _ends_visibly(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Whether the character before each of the byte positions is surely not white space."""
-    last, before = data[ends - 1], data[np.maximum(ends - 2, 0)]
-    return (last > 0x20) & ((last < 0x80) | ~np.isin(before, _BEFORE_WIDE_SPACE_END))
+def _ends_a_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the text on either side of each byte position is surely tokenised as if alone.
+
+    That holds before a space or line feed that follows a visible character, and before any
+    separator that follows an ASCII letter or digit.
+    """
+    before, last, following = data[np.maximum(places - 2, 0)], data[places - 1], data[places]
+    is_visible = (last > 0x20) & ((last < 0x80) | ~np.isin(before, _BEFORE_WIDE_SPACE_END))
+    is_blank = (following == 0x20) | (following == 0x0A)
+    return is_visible & is_blank | _IS_ALPHANUMERIC[last] & _IS_SEPARATOR[following]
 
 
 class RunMemo:
@@ -181,7 +193,7 @@ class Encoder:
         data = np.frombuffer(chain, np.uint8)
         bounds = offsets_of(np.fromiter(map(len, runs), np.int64, len(runs)))
         inner = bounds[1:-1]
-        harmless = (data[inner] == 0x20) & _ends_visibly(data, inner)
+        harmless = _ends_a_word(data, inner)
         harmless[::_RUNS_PER_CALL] = False
         calls = [0, *inner[~harmless].tolist(), len(chain)]
         encode, ids = self._vocabulary.tokenizer.encode_batch_fast, []

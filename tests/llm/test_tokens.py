@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from quotemill.llm.vocabulary import Encoder, Vocabulary
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.rows import bag
 
-FRAGMENTS = [*"  \n\t\xa0\N{EM SPACE}'éà7", "'s", "ab", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\xa0\N{EM SPACE}'éà7,.?", "'s", "ab", "<|endoftext|>"]
 AWKWARD_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=12).map("".join)
 
 
@@ -40,6 +41,14 @@ def test_counts_and_ids_equal_the_librarys_for_any_text(tools, library_ids, text
     assert counter.count(column).tolist() == list(map(len, expected))
 
 
+def test_no_cut_between_short_fragments_changes_a_token(tools, library_ids):
+    texts = ["".join(parts) for parts in product(dict.fromkeys(FRAGMENTS), repeat=4)]
+    (counter, encoder), column = tools, pa.array(texts)
+    expected = list(map(library_ids, texts))
+    assert encoder.encode(column)[0].tolist() == [each for ids in expected for each in ids]
+    assert counter.count(column).tolist() == list(map(len, expected))
+
+
 def test_odd_long_and_repeated_rows_keep_their_columns(vocabulary, library_ids):
     texts = [*ODD_TEXTS, "a" * 100_001, " " * 5000, prose(100_000, 1)]
     rows = with_clashing_columns(documents(texts))
