@@ -1,14 +1,12 @@
 """Finds near-duplicate embeddings through a pivot-permutation index, and groups them.
 
-Identical vectors are merged first. Retrieval works on pivot numbers alone, and a vector is only
-sent to the lists in which it has a candidate. Long lists are cut into tiles. A tile reports link
-counts and a spanning forest, so a family of near copies never becomes a row per pair.
+Identical vectors are merged first. Short lists are bundled, and a vector is sent to a bundle once,
+however many of its lists it is in. Long lists are cut into blocks. A task reports link counts and a
+spanning forest, so a family of near copies never becomes a row per pair.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +14,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import list_array, offsets_of
+from quotemill.llm.batches import list_array
 from quotemill.llm.linking import link_groups
 from quotemill.llm.pivots import (
     PIVOT_NUMBER,
     IndexSettings,
     choose_pivots,
-    compare_tile,
-    permutations,
+    compare_lists,
+    leading_pivots,
     stand_in_pivots,
 )
 from quotemill.operators.joins import lookup_join
 from quotemill.session import checkpoint
 
-# Up to this length, a list is searched for candidates before any vector is sent to it.
-_SHORT_LIST = 64
+# Only vectors that agree in these are compared.
+_SPACE = ["label", "width"]
 
 
 def _is_comparable() -> Column:
@@ -60,11 +58,11 @@ def _fit_pivots(vectors: DataFrame, min_cosine: float, settings: IndexSettings)
 
 
 def _describe(vectors: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
-    """Save each node's label, `width` and nearest `pivots`."""
+    """Save each node with its `width` and leading `pivots`."""
     fitted = vectors.sparkSession.sparkContext.broadcast(_fit_pivots(vectors, min_cosine, settings))
 
     @F.arrow_udf("array<smallint>")
-    def nearest_pivots(embeddings: pa.Array) -> pa.Array:
+    def pivots_of(embeddings: pa.Array) -> pa.Array:
         widths = pc.list_value_length(embeddings).to_numpy()
         orders = np.empty(len(widths), object)
         for width in np.unique(widths).tolist():
@@ -72,85 +70,70 @@ def _describe(vectors: DataFrame, min_cosine: float, settings: IndexSettings) ->
             known = fitted.value.get(width)
             pivots = stand_in_pivots(width, min_cosine) if known is None else known
             matrix = embeddings.take(rows).flatten().to_numpy().reshape(-1, width)
-            for row, order in zip(rows, permutations(matrix, pivots, settings.nearest)):
+            leading = leading_pivots(matrix, pivots, min_cosine, settings.nearest)
+            for row, order in zip(rows, leading):
                 orders[row] = order
         return list_array(list(orders), PIVOT_NUMBER)
 
-    width, pivots = F.size("embedding").alias("width"), nearest_pivots("embedding").alias("pivots")
-    return checkpoint(vectors.select("node", "label", width, pivots))
+    width, pivots = F.size("embedding").alias("width"), pivots_of("embedding").alias("pivots")
+    return checkpoint(vectors.select("node", "copies", "embedding", "label", width, pivots))
 
 
-def _with_candidates(postings: DataFrame, agreement: float) -> DataFrame:
-    """The postings of short lists that share enough pivots with another member of their list."""
+def _layouts(described: DataFrame, block_values: int) -> DataFrame:
+    """Per label and width: `n_bundles` for its short lists, and the `blocks` of each long one."""
+    lists = (
+        described.select(*_SPACE, F.explode("pivots").alias("pivot"))
+        .groupBy(*_SPACE, "pivot")
+        .agg((F.count("*") * F.col("width") / block_values).alias("load"))
+    )
+    n_bundles = F.expr("greatest(ceil(sum(load) FILTER (WHERE load <= 1)), 1)")
+    blocks = F.expr("collect_list(struct(pivot, ceil(load))) FILTER (WHERE load > 1)")
+    columns = n_bundles.alias("n_bundles"), F.map_from_entries(blocks).alias("blocks")
+    return checkpoint(lists.groupBy(*_SPACE).agg(*columns))
 
-    def has_candidate(one: Column) -> Column:
-        def is_candidate(other: Column) -> Column:
-            n_shared = F.size(F.array_intersect(one["pivots"], other["pivots"]))
-            return (one["node"] != other["node"]) & (n_shared >= agreement * F.size(one["pivots"]))
 
-        return F.exists("members", is_candidate)
+def _deal(described: DataFrame, block_values: int) -> DataFrame:
+    """Each vector once per `bundle` and pair of blocks that needs it, with its `lists` there.
 
-    members = F.collect_list(F.struct("node", "pivots")).alias("members")
-    lists = postings.groupBy("list").agg(members, F.count("*").alias("length"))
-    return lists.select("list", "length", F.inline(F.filter("members", has_candidate)))
+    A long list is a bundle of its own, with a negative number.
+    """
 
+    def bundle_of(pivot: Column) -> Column:
+        is_long = F.map_contains_key("blocks", pivot)
+        return F.when(is_long, -1 - pivot).otherwise(pivot % F.col("n_bundles"))
 
-def _retrieve(described: DataFrame, settings: IndexSettings) -> DataFrame:
-    """The postings that have a candidate in their `list`, with that list's `length`."""
-    leading = [F.get("pivots", rank) for rank in range(settings.leading)]
-    lists = [
-        F.when(b.isNotNull(), F.struct(*_in_order(a, b, "first", "second")))
-        for a, b in combinations(leading, 2)
-    ]
-    postings = described.withColumn("pair", F.explode(F.array_compact(F.array(*lists)))).select(
-        F.struct("label", "width", "pair.first", "pair.second").alias("list"), "node", "pivots"
-    )
-    lengths = postings.groupBy("list").agg(F.count("*").alias("length"))
-    # Only the few long lists need to be known beforehand; the others are gathered in one shuffle.
-    long_lists = checkpoint(lengths.where(F.col("length") > _SHORT_LIST))
-    listed = lookup_join(postings, long_lists, ["list"], "left", ["node"])
-    short = _with_candidates(listed.where("length IS NULL"), settings.agreement)
-    return short.unionByName(listed.where("length IS NOT NULL"))
-
-
-def _tiles(postings: DataFrame, vectors: DataFrame, tile_side: int) -> DataFrame:
-    """One row per pair of blocks of a list, with the `members` of both."""
-    n_blocks = F.ceil(F.col("length") / tile_side)
-    member = F.struct("node", "pivots", "copies", "embedding", "block")
+    n_blocks = F.coalesce(F.try_element_at("blocks", F.get("lists", 0)), F.lit(1))
+    pair = _in_order(F.col("block"), F.col("other"), "low", "high")
+    member = ["node", "copies", "embedding", "pivots", "lists", "block"]
     return (
-        postings.join(vectors.select("node", "copies", "embedding"), "node")
+        lookup_join(described, _layouts(described, block_values), _SPACE, "inner", ["node"])
+        .withColumn("bundle", F.explode(F.array_distinct(F.transform("pivots", bundle_of))))
+        .withColumn("lists", F.filter("pivots", lambda pivot: bundle_of(pivot) == F.col("bundle")))
         .withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .groupBy("list", *_in_order(F.col("block"), F.col("other"), "low", "high"))
-        .agg(F.collect_list(member).alias("members"))
-        .select("list.second", "low", "high", "members")
+        .select(*_SPACE, "bundle", *pair, *member)
     )
 
 
-def _verify(tiles: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
-    """Per tile and linked `node`: its `n_links` there, and a `root` that it is connected with."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, pivots, copies, embeddings, blocks = batch["members"].flatten().flatten()
-            nodes, copies, blocks = (column.to_numpy() for column in (nodes, copies, blocks))
-            offsets = offsets_of(pc.list_value_length(batch["members"]).to_numpy()).tolist()
-            n_links, roots = np.zeros_like(nodes), nodes.copy()
-            keys = zip(*(batch[name].to_pylist() for name in ("second", "low", "high")))
-            for at, (second, low, high) in zip(map(slice, offsets, offsets[1:]), keys):
-                vectors, orders = (
-                    column[at].flatten().to_numpy().reshape(at.stop - at.start, -1)
-                    for column in (embeddings, pivots)
-                )
-                is_left = None if low == high else blocks[at] == low
-                n_links[at], least = compare_tile(
-                    vectors, orders, copies[at], is_left, second, min_cosine, settings
-                )
-                roots[at] = nodes[at][least]
-            found = pa.record_batch({"node": nodes, "n_links": n_links, "root": roots})
-            yield found.filter(pa.array(n_links > 0))
-
-    return checkpoint(tiles.mapInArrow(compare, "node long, n_links long, root long"))
+def _verify(dealt: DataFrame, min_cosine: float, tile_side: int) -> DataFrame:
+    """Per task and linked `node`: its `n_links` there, and a `root` that it is connected with."""
+
+    def compare(members: pa.Table) -> pa.Table:
+        nodes, copies, blocks = (members[name].to_numpy() for name in ("node", "copies", "block"))
+        embeddings, leading, lists = (
+            members[name].combine_chunks() for name in ("embedding", "pivots", "lists")
+        )
+        low, high = (members[name][0].as_py() for name in ("low", "high"))
+        vectors = embeddings.flatten().to_numpy().reshape(len(nodes), -1)
+        is_left = None if low == high else blocks == low
+        n_links, least = compare_lists(
+            vectors, leading, lists, copies, is_left, min_cosine, tile_side
+        )
+        found = pa.table({"node": nodes, "n_links": n_links, "root": nodes[least]})
+        return found.filter(pa.array(n_links > 0))
+
+    tasks = dealt.groupBy(*_SPACE, "bundle", "low", "high")
+    return checkpoint(tasks.applyInArrow(compare, "node long, n_links long, root long"))
 
 
 def near_duplicate_vectors(
@@ -159,8 +142,8 @@ def near_duplicate_vectors(
     """Group the rows of vec_id, embedding and label whose cosine is at least `min_cosine`.
 
     Returns per row: vec_id; n_links, the other rows linked directly; component_id, the least vec_id
-    that links lead to; and kept, whether that is its own. Every row is indexed and every link is
-    verified in double precision, but the index may miss a few; see `IndexSettings`.
+    that links lead to; and kept, whether that is its own. The links are those of comparing all
+    pairs in double precision: the index skips only pairs that cannot be close enough.
 
     Only vectors of equal label and length are compared. A null label, and a vector that is null,
     empty, zero or has a null or non-finite component, link with nothing. Repeated rows link with
@@ -176,8 +159,8 @@ def near_duplicate_vectors(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    postings = _retrieve(_describe(vectors, min_cosine, settings), settings)
-    found = _verify(_tiles(postings, vectors, settings.tile_side), min_cosine, settings)
+    dealt = _deal(_describe(vectors, min_cosine, settings), settings.block_values)
+    found = _verify(dealt, min_cosine, settings.tile_side)
 
     nodes = checkpoint(
         vectors.select("node", "digest", "copies", "first_id")

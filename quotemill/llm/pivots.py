@@ -1,40 +1,47 @@
 """Describes vectors by their nearest fixed points, the pivots (Chávez, Figueroa and Navarro, 2008).
 
-Close vectors see the pivots in nearly the same order. Each pivot has an inverted list of the
-vectors that count it among their few leading pivots, subdivided by a second leading pivot, so p
-pivots give p * p / 2 short lists. Two vectors are candidates if they meet in a list and share
-enough of their nearest pivots.
+Each pivot has an inverted list, and a cell: the directions to which it is the nearest pivot. The
+midpoint of two linked vectors lies in some cell, and both are within half a link's angle of it. So
+a vector is filed under every pivot whose cell may be that close, and linked vectors always meet in
+a list. How many lists that takes follows from how densely the pivots stand around the vector.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from quotemill.llm.batches import owners_of
 from quotemill.llm.linking import local_roots
 
-# Every posting carries its vector's nearest pivots, so their numbers are kept narrow.
+# Every posting carries its vector's leading pivots, so their numbers are kept narrow.
 PIVOT_NUMBER = np.int16
 
 _ROWS_AT_ONCE = 512
 _STAND_IN_PIVOTS = 256
+_LINKS_APART = 5
+
+# Far above any rounding error, so that a doubtful cell is kept.
+_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """How vectors are described and retrieved. The defaults suit cosines of 0.97 and more.
+    """How the search is divided. These affect its cost, never its result.
 
-    A vector is described by its `nearest` pivots in order and filed under each pair of the first
-    `leading`. Candidates share at least the `agreement` share of their nearest pivots. Pivots
-    number twice the root of the vector count, within `min_pivots` and `max_pivots`, and are chosen
-    from a sample four times as large. A task compares about `tile_side` squared vectors at once.
+    A vector's `nearest` pivots serve to rule out cells. Pivots number twice the root of the vector
+    count, within `min_pivots` and `max_pivots`, and are chosen from a sample four times as large. A
+    task holds one or two blocks of about `block_values` vector components, and compares `tile_side`
+    squared vectors at once.
     """
 
     nearest: int = 16
-    leading: int = 4
-    agreement: float = 0.5
     min_pivots: int = 128
     max_pivots: int = 8192
     tile_side: int = 512
+    block_values: int = 1 << 21
 
     def __post_init__(self) -> None:
         if self.max_pivots > np.iinfo(PIVOT_NUMBER).max:
@@ -48,20 +55,20 @@ def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.linalg.norm(vectors, axis=1)
 
 
-def _directions(vectors: np.ndarray) -> np.ndarray:
+def _directions(vectors: np.ndarray, dtype: type = np.float32) -> np.ndarray:
     vectors, lengths = _scaled(vectors)
-    return (vectors / lengths[:, None]).astype(np.float32)
+    return (vectors / lengths[:, None]).astype(dtype)
 
 
 def choose_pivots(sample: np.ndarray, count: int, min_cosine: float) -> np.ndarray:
     """Up to `count` directions from the sample, then at random, and two at least.
 
-    Pivots keep twice the angle of a link from each other. Otherwise a large family of near copies
-    would supply many of them, and its members would see those in unrelated orders.
+    Pivots keep several times the angle of a link from each other. Otherwise a dense cluster would
+    supply many of them, and each of its members would be filed under most of those.
     """
     width = sample.shape[1]
     spare = np.random.default_rng(width).normal(size=(max(count, 64), width))
-    closest = max(2 * max(min_cosine, 0) ** 2 - 1, 0)
+    closest = np.cos(min(_LINKS_APART * np.arccos(np.clip(min_cosine, 0, 1)), np.pi / 2))
     candidates = _directions(np.concatenate([sample, spare]))
     pivots = candidates[:0]
     for start in range(0, len(candidates), _ROWS_AT_ONCE):
@@ -81,49 +88,91 @@ def stand_in_pivots(width: int, min_cosine: float) -> np.ndarray:
     return choose_pivots(np.empty((0, width)), _STAND_IN_PIVOTS, min_cosine)
 
 
-def permutations(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
-    """The numbers of each vector's `nearest` pivots, closest first."""
-    count, orders = min(nearest, len(pivots)), []
-    for start in range(0, len(vectors), _ROWS_AT_ONCE):
-        distances = -_directions(vectors[start : start + _ROWS_AT_ONCE]) @ pivots.T
-        chosen = np.argpartition(distances, count - 1, axis=1)[:, :count]
-        order = np.argsort(np.take_along_axis(distances, chosen, axis=1), axis=1)
-        orders.append(np.take_along_axis(chosen, order, axis=1))
-    return np.concatenate(orders).astype(PIVOT_NUMBER)
-
+def leading_pivots(
+    vectors: np.ndarray, pivots: np.ndarray, min_cosine: float, nearest: int
+) -> Iterator[np.ndarray]:
+    """For each vector, the numbers of the pivots whose cells may be within half a link of it.
 
-def compare_tile(
+    A cell is out of reach if the plane halfway between its pivot and a nearer one is.
+    """
+    reach = np.sqrt(max(1 - min_cosine, 0) / 2)
+    pivots = _directions(pivots, np.float64)
+    for start in range(0, len(vectors), _ROWS_AT_ONCE):
+        block = _directions(vectors[start : start + _ROWS_AT_ONCE], np.float64) @ pivots.T
+        best = block.argmax(axis=1)
+        lags = block.max(axis=1, keepdims=True) - block
+        for lag, is_near in zip(lags, _in_reach(lags, pivots[best] @ pivots.T, reach)):
+            near = np.flatnonzero(is_near)
+            rivals = near[np.argsort(lag[near])[:nearest]]
+            kept = _in_reach(lag[near, None] - lag[rivals], pivots[near] @ pivots[rivals].T, reach)
+            yield near[kept.all(axis=1)]
+
+
+def _in_reach(lags: np.ndarray, mutual: np.ndarray, reach: float) -> np.ndarray:
+    """Whether a vector is at most `reach` beyond the plane between pivots of `mutual` cosine."""
+    return lags <= reach * np.sqrt(np.maximum(2 - 2 * mutual, 0)) + _SLACK
+
+
+def _postings(pivots: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the pivot of every element."""
+    return owners_of(pc.list_value_length(pivots).to_numpy()), pivots.flatten().to_numpy()
+
+
+def _tiles(
+    lists: pa.ListArray, is_left: np.ndarray | None, side: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A pivot and two runs of its list's members, until all pairs of every list are covered."""
+    rows, pivots = _postings(lists)
+    order = np.argsort(pivots, kind="stable")
+    numbers, starts = np.unique(pivots[order], return_index=True)
+    for pivot, members in zip(numbers, np.split(rows[order], starts[1:])):
+        left = members if is_left is None else members[is_left[members]]
+        right = members if is_left is None else members[~is_left[members]]
+        for at in range(0, len(left), side):
+            for other in range(at if is_left is None else 0, len(right), side):
+                yield pivot, left[at : at + side], right[other : other + side]
+
+
+def _share_lower(
+    leading: pa.ListArray, left: np.ndarray, right: np.ndarray, pivot: int
+) -> np.ndarray:
+    """For each left and right member, whether both are filed under a pivot below this one."""
+    rows, pivots = _postings(leading.take(np.concatenate([left, right])))
+    lower, columns = np.unique(pivots[pivots < pivot], return_inverse=True)
+    marks = np.zeros((len(left) + len(right), len(lower)), np.float32)
+    marks[rows[pivots < pivot], columns] = 1
+    return marks[: len(left)] @ marks[len(left) :].T > 0
+
+
+def compare_lists(
     vectors: np.ndarray,
-    orders: np.ndarray,
+    leading: pa.ListArray,
+    lists: pa.ListArray,
     copies: np.ndarray,
     is_left: np.ndarray | None,
-    second_pivot: int,
     min_cosine: float,
-    settings: IndexSettings,
+    tile_side: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Link the members of one tile of a list: left with right ones, or all with each other.
+    """Link the members that meet in one of their `lists`: left with right ones, or all with all.
 
     Returns how many rows each member links with, `copies` counted, and the least member that links
-    lead to. A pair that meets in several lists counts only in that of its two lowest pivots.
+    lead to. A pair counts only in the list of the lowest `leading` pivot that it shares.
     """
-    everyone = np.arange(len(vectors))
-    left, right = (everyone,) * 2 if is_left is None else (everyone[is_left], everyone[~is_left])
-    pivots, columns = np.unique(orders, return_inverse=True)
-    marks = np.zeros((2, len(vectors), len(pivots)), np.float32)
-    marks[0, everyone[:, None], columns] = 1
-    marks[1, everyone[:, None], columns[:, : settings.leading]] = 1
-    marks[1, :, pivots > second_pivot] = 0
-    shared, shared_low = marks[:, left] @ marks[:, right].transpose(0, 2, 1)
-    linked = (shared >= settings.agreement * orders.shape[1]) & (shared_low == 2)
-    if is_left is None:
-        linked = np.triu(linked, 1)
-
-    rows, others = linked.any(axis=1), linked.any(axis=0)
-    left, right, linked = left[rows], right[others], linked[np.ix_(rows, others)]
     vectors, lengths = _scaled(vectors)
-    cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
-    linked &= cosines >= min_cosine
-    a, b = np.nonzero(linked)
-    a, b = left[a], right[b]
-    n_links = np.bincount(a, copies[b], len(vectors)) + np.bincount(b, copies[a], len(vectors))
-    return n_links.astype(np.int64), local_roots(len(vectors), a, b)
+    n_links, roots = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
+    for pivot, left, right in _tiles(lists, is_left, tile_side):
+        cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
+        linked = cosines >= min_cosine
+        if is_left is None:
+            linked &= left[:, None] < right
+        rows, others = linked.any(axis=1), linked.any(axis=0)
+        if not rows.any():
+            continue
+        left, right, linked = left[rows], right[others], linked[np.ix_(rows, others)]
+        linked &= ~_share_lower(leading, left, right, pivot)
+        n_links[left] += linked @ copies[right]
+        n_links[right] += copies[left] @ linked
+        a, b = np.nonzero(linked & (roots[left, None] != roots[right]))
+        if len(a):
+            roots = local_roots(len(vectors), roots[left[a]], roots[right[b]])[roots]
+    return n_links, roots

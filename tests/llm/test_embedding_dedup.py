@@ -61,6 +61,36 @@ def test_a_family_with_a_third_of_all_rows_is_counted_across_tiles():
     assert {row.vec_id: row.component_id for row in found} == least
 
 
+def test_no_link_is_lost_in_a_dense_cluster_among_thousands_of_pivots():
+    draw = np.random.default_rng(2)
+    others = unit(draw.normal(size=(4000, 64)))
+    cluster = turned(np.repeat(others[:1], 1000, axis=0), np.sqrt(0.8), draw)
+    base = np.concatenate([cluster, others])
+    vectors = np.concatenate([base, turned(base[:1500], 0.9801, draw)])
+    links = true_links(vectors, np.zeros(len(vectors)))
+    found = deduplicated(vectors, min_pivots=4096)
+
+    assert sum(row.n_links for row in found) == links.sum()
+    assert [row.n_links for row in found] == links.sum(axis=1).tolist()
+    least = least_connected(range(len(vectors)), np.argwhere(links).tolist())
+    assert {row.vec_id: row.component_id for row in found} == least
+
+
+@pytest.mark.usefixtures("no_broadcast", "many_tasks")
+@pytest.mark.parametrize("width", [3, 64])
+def test_every_link_counts_once_across_bundles_and_blocks(width):
+    draw = np.random.default_rng(width)
+    others = unit(draw.normal(size=(500, width)))
+    family = turned(np.repeat(others[:1], 400, axis=0), draw.uniform(0.98, 0.999, (400, 1)), draw)
+    vectors = np.concatenate([others, turned(others, 0.9801, draw), family, family[:50]])
+    links = true_links(vectors, np.zeros(len(vectors)))
+    found = deduplicated(vectors, tile_side=50, block_values=150 * width)
+
+    assert [row.n_links for row in found] == links.sum(axis=1).tolist()
+    least = least_connected(range(len(vectors)), np.argwhere(links).tolist())
+    assert {row.vec_id: row.component_id for row in found} == least
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other():
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, -INF]]
     rows = [(at, vector, 0) for at, vector in enumerate(unusable * 2)]
