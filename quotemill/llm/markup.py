@@ -3,11 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comments, code and page furniture; what is left open runs to the end. Then any other tag, and
-# numeric references too long to name a character.
+# Text and tags up to the next one that opens or closes the same kind of furniture.
+_FURNISHING = r"(?:[^<]++|<(?!/?\2[\s>]))*+"
+# Comments and code, which run to the end if left open. Page furniture only with its own end tag,
+# since its parent's closes it too. Then any other tag, and numeric references too long to name a
+# character.
 _INVISIBLE = (
     r"(?is)<!--.*?(?:-->|\z)"
-    r"|<(script|style|template|nav|aside|footer)(?=[\s>]).*?(?:</\1\s*>|\z)"
+    r"|<(script|style|template)(?=[\s>]).*?(?:</\1\s*>|\z)"
+    rf"|<(nav|aside|footer)(?=[\s>]){_FURNISHING}"
+    rf"(?:<\2(?=[\s>]){_FURNISHING}</\2\s*>{_FURNISHING})*+</\2\s*>"
     r"|</?[a-z!?][^<>]*+>"
     r"|&#\d{8,}+"
 )

@@ -56,6 +56,19 @@ def test_markup_gives_its_declaration_and_only_its_own_text():
     assert evaluated(visible_text, [markup])[0].split() == ["1", "<", "2", "c"]
 
 
+@pytest.mark.parametrize("tag", ["nav", "aside", "footer"])
+def test_unclosed_furniture_does_not_hide_the_rest_of_the_page(tag):
+    unclosed = f"<div><{tag}>menu</div><article>story</article>"
+    cases = {
+        unclosed: ["menu", "story"],
+        f"{unclosed}<{tag} id=x><a>links</a></{tag.upper()} >end": ["menu", "story", "end"],
+        f"<{tag}>a<{tag}>b</{tag}>c</{tag}>story": ["story"],
+        f"<{tag}>{'<a>link</a>' * 50_000}</{tag}>story": ["story"],
+        f"<{tag}>" * 50_000 + "story": ["story"],
+    }
+    assert [text.split() for text in evaluated(visible_text, cases)] == list(cases.values())
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_text_outweighs_all_else_and_the_rest_decides_without_it(model):
     crawl = [("de", "de.wiki.example")] * 20 + [("fr", "fr.wiki.example")] * 60
