@@ -68,13 +68,9 @@ class Chunks:
         rows[np.arange(ROW_SYMBOLS) >= self._lengths[which, None]] = _PADDING
         return rows
 
-    def spread(self, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Up to `most` evenly spaced chunks of each text, and how many each gave."""
-        taken = np.minimum(self.counts, most)
-        owner = owners_of(taken)
-        shares = (ranges(np.zeros_like(taken), taken) + 0.5) / taken[owner]
-        chosen = offsets_of(self.counts)[owner] + (shares * self.counts[owner]).astype(np.int64)
-        return self.symbols(chosen), taken
+
+def _parts(n_chunks: int) -> list[slice]:
+    return [slice(at, at + _CHUNKS_AT_ONCE) for at in range(0, n_chunks, _CHUNKS_AT_ONCE)]
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -152,29 +148,38 @@ class ByteCnn:
             result[rows] = _sigmoid(_means(np.concatenate(votes), chunks.counts))
         return result
 
-    def gradients(self, symbols: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> list:
-        """Of the mean log loss over texts with `counts` chunks each. Only peaks pass any back."""
+    def _peaks(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's strongest response in each chunk, and the symbols that it saw there."""
         responses = self._responses(symbols)
         by_step = responses.max(axis=0)
         step, peaks = by_step.argmax(axis=1), by_step.max(axis=1)
         chunk = np.arange(len(symbols))[:, None]
         phase = responses[:, chunk, step, np.arange(_FILTERS)].argmax(axis=0)
         places = (step * FILTER_BYTES + phase)[..., None] + np.arange(FILTER_BYTES)
-        seen = symbols[chunk[..., None], places]
+        return peaks, symbols[chunk[..., None], places]
+
+    def gradients(self, symbols: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> list:
+        """Of the mean log loss over texts with `counts` chunks each. Only peaks pass any back."""
+        parts = _parts(len(symbols))
+        peaks, seen = map(np.concatenate, zip(*(self._peaks(symbols[part]) for part in parts)))
 
         active = self._activations(peaks)
         errors = _sigmoid(_means(active @ self.output + self.output_bias, counts)) - labels
         d_votes = np.repeat(errors / counts / len(labels), counts).astype(active.dtype)
         d_hidden = d_votes[:, None] * self.output * (1 - active**2)
         d_peaks = d_hidden @ self.hidden.T
-        windows = self._symbol_vectors().take(seen, axis=0).reshape(*peaks.shape, -1)
-        d_seen = (d_peaks[..., None] * self.filters.T).reshape(-1, _EMBEDDING)
-        seen = seen.ravel().astype(np.intp)
-        d_symbols = np.stack([np.bincount(seen, column, 2 * ECHO) for column in d_seen.T], axis=1)
+        vectors = self._symbol_vectors()
+        d_symbols, d_filters = np.zeros(vectors.shape), np.zeros(self.filters.shape)
+        for part in parts:
+            windows = vectors.take(seen[part], axis=0).reshape(*peaks[part].shape, -1)
+            d_filters += np.einsum("cfw,cf->wf", windows, d_peaks[part])
+            d_seen = (d_peaks[part, :, None] * self.filters.T).reshape(-1, _EMBEDDING)
+            flat = seen[part].ravel().astype(np.intp)
+            d_symbols += np.stack([np.bincount(flat, d, 2 * ECHO) for d in d_seen.T], axis=1)
         d_plain, d_echoing = np.split(d_symbols, 2)
         return [
             np.vstack([d_plain + d_echoing, d_echoing.sum(axis=0)]),
-            np.einsum("cfw,cf->wf", windows, d_peaks),
+            d_filters,
             d_peaks.sum(axis=0),
             (peaks + self.filter_bias).T @ d_hidden,
             d_hidden.sum(axis=0),
@@ -184,25 +189,27 @@ class ByteCnn:
 
 
 def train(
-    symbols: np.ndarray,
-    counts: np.ndarray,
+    texts: pa.Array | pa.ChunkedArray,
     labels: np.ndarray,
     steps: int,
     seed: int,
     batch_texts: int = 32,
     rate: float = 0.02,
 ) -> ByteCnn:
-    """Fit a network by Adam with a falling rate. Without both labels it stays at the base rate."""
+    """Fit a network by Adam with a falling rate. Without both labels it stays at the base rate.
+
+    A step judges each of its non-null texts by all of its chunks, as scoring does.
+    """
     rng = np.random.default_rng(seed)
     network = ByteCnn.untrained(rng, (labels.sum() + 1) / (len(labels) + 2))
     if len(np.unique(labels)) < 2:
         return network
-    starts = offsets_of(counts)
     means, squares = ([np.zeros_like(w) for w in network.weights] for _ in range(2))
     for step in range(1, steps + 1):
         batch = rng.integers(len(labels), size=batch_texts)
-        rows = symbols[ranges(starts[batch], counts[batch])]
-        gradients = network.gradients(rows, counts[batch], labels[batch])
+        chunks = Chunks(pa.array([texts[at].as_py() for at in batch], pa.string()))
+        rows = np.concatenate([chunks.symbols(part) for part in _parts(chunks.counts.sum())])
+        gradients = network.gradients(rows, chunks.counts, labels[batch])
         pace = rate * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weight, gradient, mean, square in zip(network.weights, gradients, means, squares):
             mean += 0.1 * (gradient - mean)

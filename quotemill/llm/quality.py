@@ -1,14 +1,10 @@
 """Scores document quality with a byte-level convolutional network learned from labels."""
 
-from collections.abc import Iterator
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import binary_array, offsets_of, text_slices, unpacked
-from quotemill.llm.byte_cnn import ROW_SYMBOLS, ByteCnn, Chunks, train
+from quotemill.llm.byte_cnn import ByteCnn, train
 from quotemill.llm.corpus import labelled_sample
 
 # Losing a good document costs more than keeping a poor one, so the bar is below one half.
@@ -19,36 +15,25 @@ def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     max_documents: int = 12_000,
-    chunks_per_document: int = 4,
     steps: int = 500,
     seed: int = 0,
 ) -> ByteCnn:
     """Learn the 0/1 `quality` of `labels` from the `text` of `documents`, matched by doc_id.
 
-    Training sees a sample of at most `max_documents`, each by up to `chunks_per_document` chunks
-    spread over its length: 25 MB with the defaults, whatever the corpus. Null labels are ignored.
+    Training sees a sample of at most `max_documents` whole texts, which must fit in the memory of
+    the calling process. A null text counts as an empty one, and null labels are ignored.
     Without examples of both labels, the model gives every text the smoothed share of label 1.
     """
-
-    def training_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in text_slices(batch["text"]):
-                symbols, counts = Chunks(texts).spread(chunks_per_document)
-                packed = binary_array(symbols.ravel(), offsets_of(counts * ROW_SYMBOLS))
-                columns = [batch["label"][rows], pa.array(counts, pa.int32()), packed]
-                yield pa.record_batch(columns, ["label", "n_chunks", "symbols"])
-
     examples = (
         labelled_sample(documents, labels, "quality", max_documents)
-        .mapInArrow(training_chunks, "label int, n_chunks int, symbols binary")
+        .select("label", F.coalesce("text", F.lit("")).alias("text"))
         .distinct()
-        .orderBy(F.xxhash64("symbols"), "label")
+        .withColumn("digest", F.xxhash64("text"))
+        .orderBy("digest", "label")
         .limit(max_documents)
         .toArrow()
     )
-    symbols = unpacked(examples["symbols"], np.int16).reshape(-1, ROW_SYMBOLS)
-    counts, targets = (examples[name].to_numpy() for name in ("n_chunks", "label"))
-    return train(symbols, counts, targets, steps, seed)
+    return train(examples["text"], examples["label"].to_numpy(), steps, seed)
 
 
 def quality_score(model: ByteCnn, text: Column | str = "text") -> Column:

@@ -37,8 +37,10 @@ def model() -> ByteCnn:
     return fit_quality_model(rows, frame(LABELS, [*labels, (200, 1)]), steps=80)
 
 
-def test_gradients_equal_finite_differences(network):
-    symbols, counts = Chunks(pa.array([prose(90, 1), junk(60, 2)])).spread(4)
+@pytest.mark.parametrize("scale", [1, 30])
+def test_gradients_equal_finite_differences(network, scale):
+    chunks = Chunks(pa.array([prose(90 * scale, 1), junk(60 * scale, 2)]))
+    symbols, counts = chunks.symbols(slice(None)), chunks.counts
     labels, draw = np.array([1, 0]), np.random.default_rng(1)
 
     def loss() -> float:
@@ -67,6 +69,17 @@ def test_a_clean_opening_does_not_hide_a_long_poor_text(model):
     assert kept.dtypes == rows.dtypes and bag(kept, "doc_id") == {(0,): 2, (3,): 2}
 
 
+def test_a_poor_passage_is_learned_wherever_it_lies_in_a_long_text():
+    # Made-up texts, each with a twin that differs only in one passage corrupted on purpose.
+    good = [prose(1000, seed)[:2700] for seed in range(12)]
+    places, passage = [50, 600, 1300, 2550] * 3, junk(60, 0)[:100]
+    poor = [text[:at] + passage + text[at + 100 :] for text, at in zip(good, places)]
+    labels = frame(LABELS, [(at, int(at < len(good))) for at in range(2 * len(good))])
+    learned = fit_quality_model(documents(good + poor), labels)
+    assert learned.probabilities(pa.array(poor)).max() < 0.45
+    assert learned.probabilities(pa.array(good)).min() > 0.55
+
+
 def test_odd_texts_get_a_probability_and_null_counts_as_empty(model):
     scores = [row[0] for row in documents(ODD_TEXTS).select(quality_score(model)).collect()]
     assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]
