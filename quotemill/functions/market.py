@@ -10,9 +10,6 @@ TIERS = (*TIER_FLOORS, SMALLEST_TIER)
 # A move from open to close beyond this many percent is taken for bad data.
 RETURN_LIMIT_PCT = 75
 
-# The unrounded move from open to close in percent; null when the open is zero or missing.
-DAILY_RETURN_PCT = "try_divide(close_price - open_price, open_price) * 100"
-
 HAS_KEY = "(ticker IS NOT NULL AND trade_date IS NOT NULL)"
 HAS_USABLE_CLOSE = is_finite_positive("close_price")
 
@@ -25,6 +22,14 @@ def market_cap_tier(market_cap: str) -> str:
     return f"CASE {steps} ELSE '{SMALLEST_TIER}' END"
 
 
+def daily_return_pct(open_price: str, close_price: str) -> str:
+    """The unrounded move from open to close in percent; null when the open is zero or missing."""
+    return f"try_divide({close_price} - {open_price}, {open_price}) * 100"
+
+
+DAILY_RETURN_PCT = daily_return_pct("open_price", "close_price")
+
+
 def is_plausible_return(return_pct: str) -> str:
     """Whether a daily return is within the limit, ends included. NaN is not; null gives null."""
     return f"(abs({return_pct}) <= {RETURN_LIMIT_PCT})"

@@ -4,16 +4,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.market import DAILY_RETURN_PCT, market_cap_tier
+from quotemill.functions.market import daily_return_pct, market_cap_tier
 from quotemill.functions.numbers import round_half_up
 from quotemill.schemas import PRICES
 
-# A bar's published figures. The return is worked out before the prices are rounded.
-BAR_FIGURES = (
-    *(f"{round_half_up(price, 2)} AS {price}" for price in PRICES),
-    "volume",
-    f"{round_half_up(DAILY_RETURN_PCT, 4)} AS daily_return_pct",
-)
+
+def bar_figures(prefix: str = "") -> dict[str, str]:
+    """SQL for a bar's published figures, over raw columns whose names follow `prefix`.
+
+    The return is worked out before the prices are rounded.
+    """
+    daily_return = daily_return_pct(f"{prefix}open_price", f"{prefix}close_price")
+    return {
+        **{price: round_half_up(prefix + price, 2) for price in PRICES},
+        "volume": f"{prefix}volume",
+        "daily_return_pct": round_half_up(daily_return, 4),
+    }
+
+
+BAR_FIGURES = tuple(f"{sql} AS {name}" for name, sql in bar_figures().items())
 
 _LINEAGE = ("_source AS source_system", "_extracted_at AS extracted_at", "_loaded_at AS loaded_at")
 

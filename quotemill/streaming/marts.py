@@ -14,7 +14,7 @@ from quotemill.models.current import (
     IS_USABLE_BAR,
     current_profiles,
 )
-from quotemill.models.staging import BAR_FIGURES
+from quotemill.models.staging import bar_figures
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.versions import keep_greatest
 from quotemill.schemas import PRICES, RAW_STOCK_PRICES
@@ -49,6 +49,7 @@ LIVE_FACT = corrected_bar_table(
         "loaded_at": "timestamp_ntz",
         "version": _struct_of(*BAR_PRECEDENCE),
     },
+    generated={**bar_figures("version."), "loaded_at": "version._loaded_at"},
 )
 WEEKLY_CLOSES = TableSpec(
     "marts",
@@ -80,12 +81,8 @@ LATEST_QUOTES = ticker_table(
 
 def merge_fact(warehouse: Warehouse, raw_prices: DataFrame, raw_profiles: DataFrame) -> DataFrame:
     """Keep a price fact with exactly one row, the current bar, per ticker and date."""
-    bars = raw_prices.where(IS_USABLE_BAR).selectExpr(
-        *BAR_KEY,
-        *BAR_FIGURES,
-        "_loaded_at AS loaded_at",
-        f"struct({', '.join(BAR_PRECEDENCE)}) AS version",
-    )
+    version = F.struct(*BAR_PRECEDENCE).alias("version")
+    bars = raw_prices.where(IS_USABLE_BAR).select(*BAR_KEY, version)
     companies = current_profiles(raw_profiles).select("ticker", "sector", "market_cap_tier")
     facts = lookup_join(bars, companies, ["ticker"], "left", spread_by=["version"])
     return drain(warehouse, facts, LIVE_FACT, merge_greatest(BAR_KEY, ["version"])).drop("version")

@@ -13,7 +13,7 @@ from quotemill.schemas import Columns, ddl
 from quotemill.session import checkpoint
 from quotemill.sources.folders import LISTING, list_folder, with_bodies
 from quotemill.warehouse.environment import Warehouse
-from quotemill.warehouse.layout import TableSpec
+from quotemill.warehouse.layout import PARQUET_OPTIONS, TableSpec
 from quotemill.warehouse.table import Table
 
 MAX_BATCH_BYTES = 256 * 2**30
@@ -91,5 +91,6 @@ def replay(rows: DataFrame, arrived_at: str, folder: str, deliveries: int) -> It
     shares = [step / deliveries for step in range(1, deliveries + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [0] * deliveries
     for after, through in pairwise([float("-inf"), *ends[:-1], float("inf")]):
-        rows.where((arrival > after) & (arrival <= through)).write.mode("append").parquet(folder)
+        delivery = rows.where((arrival > after) & (arrival <= through))
+        delivery.write.mode("append").options(**PARQUET_OPTIONS).parquet(folder)
         yield arriving_rows(rows.sparkSession, folder, dict(rows.dtypes))

@@ -17,6 +17,8 @@ from quotemill.functions.text import date_literal
 
 DEFAULT_TICKER_BUCKETS = 8
 
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -28,6 +30,8 @@ class TableSpec:
     `defaults` holds SQL for the columns that a write may leave out. With `track_size`, every write
     records the table's size in the catalog, so that views and plain SQL can broadcast it too.
     Without `rebalance`, a write makes no shuffle, which suits rows that have just come out of one.
+    `generated` holds SQL for stored columns that follow from the others. Every write works them out
+    after its last shuffle, so they never travel.
     """
 
     layer: str
@@ -36,6 +40,7 @@ class TableSpec:
     partition_by: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    generated: Mapping[str, str] = field(default_factory=dict)
     track_size: bool = False
     rebalance: bool = True
     file_format: str = "parquet"
@@ -77,9 +82,10 @@ def bar_table(layer: str, name: str, columns: schemas.Columns, **settings) -> Ta
     return TableSpec(layer, name, columns, BY_TRADE_MONTH, BAR_KEY, **settings)
 
 
-def corrected_bar_table(layer: str, name: str, columns: schemas.Columns) -> TableSpec:
+def corrected_bar_table(layer: str, name: str, columns: schemas.Columns, **settings) -> TableSpec:
     """A bar table for many corrections, each of which rewrites one ticker bucket of its month."""
-    return TableSpec(layer, name, columns, {**BY_TRADE_MONTH, **BY_TICKER_BUCKET}, BAR_KEY)
+    partition_by = {**BY_TRADE_MONTH, **BY_TICKER_BUCKET}
+    return TableSpec(layer, name, columns, partition_by, BAR_KEY, **settings)
 
 
 def ticker_table(layer: str, name: str, columns: schemas.Columns, **settings) -> TableSpec:

@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import paths
-from quotemill.operators.joins import lookup_join
 from quotemill.operators.merges import Merge, conform
+from quotemill.operators.sieve import KeySieve
 from quotemill.schemas import Columns, ddl, quoted
 from quotemill.session import checkpoint, concurrently
-from quotemill.warehouse.layout import DEFAULT_TICKER_BUCKETS, TableSpec
+from quotemill.warehouse.layout import DEFAULT_TICKER_BUCKETS, PARQUET_OPTIONS, TableSpec
 
 # An empty folder of this name and a number records a table's bucket count beside its files.
 _BUCKET_MARK = "_ticker_buckets_"
@@ -31,6 +31,13 @@ _WRITE_OPTIONS = {
 }
 
 
+def _shared_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys on both sides. Unlike a join, an aggregate reduces hot keys before the shuffle."""
+    sides = stored.select(*keys, F.lit(1).alias("_side")).union(batch.select(*keys, F.lit(2)))
+    seen = sides.groupBy(*keys).agg(F.bit_or("_side").alias("_sides"))
+    return seen.where("_sides = 3").select(*keys)
+
+
 class Table:
     """A table in the session's catalog, created on first use.
 
@@ -51,7 +58,8 @@ class Table:
         self.name = f"{namespace}.{spec.name}"
         self.location = location
         self._derived = [name for name in spec.partition_by if name not in spec.columns]
-        self._options = {**spec.options, **_WRITE_OPTIONS}
+        of_format = PARQUET_OPTIONS if spec.file_format == "parquet" else {}
+        self._options = {**of_format, **spec.options, **_WRITE_OPTIONS}
         if not spark.catalog.tableExists(self.name):
             is_new = not paths.exists(spark, location)
             if is_new and self._is_bucketed():
@@ -139,14 +147,16 @@ class Table:
         self._insert(combine(stored, self.with_defaults(batch)), overwrite=True)
 
     def merge_keys(self, batch: DataFrame, keys: Sequence[str], combine: Merge) -> None:
-        """Like `merge`, for one row per key, at a cost that follows the batch and not the table.
+        """Like `merge`, for one row per key. Of most stored rows, only the keys are shuffled.
 
-        `combine` gets only the stored rows of the batch's keys. Only partitions in which one of
-        those changes are rewritten, and new keys elsewhere are appended, so a replayed batch writes
-        nothing. Null keys match each other.
+        `combine` gets some keys at a time, and must treat each on its own. Only partitions in which
+        a stored row changes are rewritten, and new keys elsewhere are appended, so a replayed batch
+        writes nothing. Null keys match each other.
         """
-        touched, batch = self._stored_partitions_of(batch), self.with_defaults(batch)
-        stored = self.read(touched)
+        known, batch = self.partitions(), self.with_defaults(batch)
+        reached = self.partitions_of(batch) if known else set()
+        touched = known & reached
+        stored = self.read(touched).drop(*self.spec.generated)
         if not touched:
             self._insert(combine(stored, batch), overwrite=True)
             return
@@ -156,25 +166,26 @@ class Table:
         def keyed(rows: DataFrame, name: str) -> DataFrame:
             return rows.select(key, F.struct(*stored.columns).alias(name))
 
-        def stored_rows(partitions: Set[str], wanted: DataFrame, how: str) -> DataFrame:
-            return lookup_join(keyed(self.read(partitions), "old"), wanted, ["key"], how, ["key"])
-
-        current = stored_rows(touched, batch.select(key).distinct(), "left_semi")
-        merged = keyed(combine(current.select("old.*"), batch), "new").join(current, "key", "left")
+        sieve = KeySieve(_shared_keys(stored, batch, keys))
+        (unseen, rivals), current = sieve.sift(batch), sieve.sift(stored).suspects
+        merged = keyed(combine(current, rivals), "new").join(keyed(current, "old"), "key", "left")
         changed = merged.where("NOT new <=> old").selectExpr("new.*", "old IS NULL AS _new")
-        changed = self._with_partition_columns(changed).withColumn("_at", self._partition_name())
         changed = checkpoint(changed)
-        only_gains = dict(changed.groupBy("_at").agg(F.every("_new")).collect())
-        # A partition unknown to the catalog may hold files of a broken-off write; it is replaced.
-        appended = {partition for partition, gains in only_gains.items() if gains} & touched
-        is_appended = F.col("_at").isin(sorted(appended))
+
+        def incoming(partitions: Set[str]) -> DataFrame:
+            added = combine(stored.limit(0), self._within(unseen, partitions))
+            winners = self._within(changed, partitions)
+            return added.select(*stored.columns).union(winners.select(*stored.columns))
+
+        appended = touched - self.partitions_of(changed.where("NOT _new"))
         # The two writes share no partition and no staging folder, and a replay completes either.
-        writes = [partial(self.append, changed.where(is_appended))] if appended else []
-        if rewritten := only_gains.keys() - appended:
-            winners = changed.where(~is_appended).select(*stored.columns)
-            kept = stored_rows(rewritten & touched, winners.select(key), "left_anti")
-            rows = kept.select("old.*").union(winners)
-            writes.append(partial(self._insert, rows, overwrite=True))
+        writes = [partial(self.append, incoming(appended))] if appended else []
+        # A partition unknown to the catalog may hold files of a broken-off write; it is replaced.
+        if rewritten := reached - appended:
+            settled, suspects = sieve.sift(self.read(rewritten & touched).select(*stored.columns))
+            kept = keyed(suspects, "old").join(changed.select(key), "key", "left_anti")
+            rows = kept.select("old.*").union(incoming(rewritten))
+            writes.append(partial(self._insert, rows, overwrite=True, settled=settled))
         concurrently(self.spark, *writes)
 
     def supersede(self, outgoing: DataFrame, batch: DataFrame, combine: Merge) -> None:
@@ -256,18 +267,32 @@ class Table:
         derived = {name: templates[name].format(ticker_buckets=buckets) for name in self._derived}
         return rows.withColumns({name: F.expr(sql) for name, sql in derived.items()})
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Cluster rows into few, sorted files. Rebalancing splits a large partition among tasks."""
+    def _within(self, rows: DataFrame, partitions: Set[str]) -> DataFrame:
+        is_wanted = self._partition_name().isin(sorted(partitions))
+        return self._with_partition_columns(rows).where(is_wanted).drop(*self._derived)
+
+    def _laid_out(self, rows: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+        """Cluster rows into few, sorted files. Rebalancing splits a large partition among tasks.
+
+        `settled` rows come straight from the table's files, so they are clustered already.
+        """
         partition_by = list(self.spec.partition_by)
+        is_clustered = partition_by and self.spec.rebalance
         rows = self._with_partition_columns(rows)
-        if not partition_by or not self.spec.rebalance:
+        if is_clustered:
+            rows = rows.hint("rebalance", *partition_by)
+        if settled is not None:
+            settled = self._with_partition_columns(settled)
+            rows = settled.union(rows.selectExpr(*quoted(settled.columns)))
+        if not is_clustered:
             return rows
-        rows = rows.hint("rebalance", *partition_by)
         return rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def _insert(self, rows: DataFrame, overwrite: bool, settled: DataFrame | None = None) -> None:
+        generated = {name: F.expr(sql) for name, sql in self.spec.generated.items()}
+        rows = self._laid_out(self.with_defaults(rows), settled).withColumns(generated)
         # Inserts match columns by position.
-        ordered = self._laid_out(self.with_defaults(rows)).selectExpr(*quoted(self.scan().columns))
+        ordered = rows.selectExpr(*quoted(self.scan().columns))
         ordered.write.insertInto(self.name, overwrite=overwrite)
         self._record_size()
         # A stream's batches belong to a copy of the session with its own cache of file listings.

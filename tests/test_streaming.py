@@ -21,6 +21,7 @@ from quotemill.streaming import loads, marts, monitors
 from quotemill.streaming.runner import arriving_documents, arriving_rows, drain, replay
 from quotemill.warehouse.layout import RAW_STOCK_PRICES, TableSpec
 from tests import rows
+from tests.costs import random_bars, shuffled_bytes
 from tests.faults import crash_after_merge
 from tests.rows import EARLIER, RUN_AT, answers, bag, bar, bars, document, frame, march
 
@@ -211,3 +212,22 @@ def test_a_correction_rewrites_one_bucket_of_one_month_and_a_repeat_nothing(
     [rewritten] = {file.parent for file in before ^ after}
     assert "month=202602/ticker_bucket=" in str(rewritten) and len(before) > 10
     assert deliver(correction, *history) == after
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_corrections_shuffle_only_the_keys_of_the_stored_fact(spark, warehouse, tmp_path):
+    landing = str(tmp_path / "landing")
+
+    def run():
+        arrived = arriving_rows(spark, landing, schemas.RAW_STOCK_PRICES)
+        return marts.merge_fact(warehouse, arrived, rows.profiles())
+
+    history = random_bars(1000, 30)
+    history.write.parquet(landing)
+    run()
+    day = history.first().trade_date
+    corrections = [bar(f"T{n}", day, 1.005, loaded=RUN_AT) for n in range(950, 1010)]
+    bars(*corrections).write.mode("append").parquet(landing)
+    assert shuffled_bytes(run) < 25 * 30_000
+    fact = warehouse.table(marts.LIVE_FACT).read()
+    assert (fact.count(), fact.where("close_price = 1.01").count()) == (30_010, 60)
