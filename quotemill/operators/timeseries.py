@@ -12,6 +12,8 @@ from operator import add
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotemill.session import in_small_tasks
+
 
 def ticker_days(date: str = "trade_date") -> WindowSpec:
     """Each ticker's rows in date order."""
@@ -68,7 +70,7 @@ def trailing_extremes(rows: DataFrame, value: str, days: int) -> DataFrame:
     its offset plus the part of the previous block from that offset on. Both are running extremes,
     so the cost per row does not grow with `days`.
     """
-    blocked = rows.repartition("ticker").withColumns(
+    blocked = in_small_tasks(rows, "ticker").withColumns(
         {
             "_block": F.expr(f"floor(unix_date(trade_date) / {days})"),
             "_offset": F.expr(f"pmod(unix_date(trade_date), {days})"),

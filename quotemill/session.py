@@ -16,6 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _UNKNOWN_SIZE = 2**63 - 1
 
+# In a chain of sorts and aggregates, rows take about this many times the room they take in files.
+_GROWTH_IN_MEMORY = 32
+
 # Results depend on none of these; the library also runs in a session built elsewhere.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -67,6 +70,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def in_small_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` for a step that holds its rows several times over, as chained sorts do.
+
+    Spark would size the tasks by compressed shuffle bytes, which puts millions of narrow rows in
+    each. Here their number follows the size of the inputs, so a task's share does not grow.
+    """
+    spark = rows.sparkSession
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size()))
+    if size < _UNKNOWN_SIZE:
+        tasks = size * _GROWTH_IN_MEMORY // spark._jconf.filesMaxPartitionBytes()
+    else:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder; later reads survive the loss of executors."""
     spark = rows.sparkSession

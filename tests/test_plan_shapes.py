@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quotemill import schemas
 from quotemill.catalogue import all_queries
 from quotemill.models.current import current_closes
 from quotemill.models.marts import fact_from_raw
@@ -11,7 +12,8 @@ from quotemill.sources.documents import list_objects
 from quotemill.sources.folders import objects_in_folder
 from quotemill.sources.snapshot import Snapshot
 from quotemill.warehouse.layout import RAW_STOCK_PRICES, traded_since
-from tests.rows import bar, bars, march
+from tests.costs import random_bars
+from tests.rows import bar, bars, frame, march
 
 
 @pytest.fixture
@@ -109,3 +111,17 @@ def test_each_body_is_parsed_once(spark, market, plan, name):
 def test_no_cross_joins_and_no_python(spark, market, plan, name):
     text = plan(all_queries()[name](spark, market))
     assert not re.search("Cartesian|NestedLoop|Python|InPandas", text)
+
+
+@pytest.mark.parametrize("name", ["market_breadth"])
+def test_more_bars_make_more_window_tasks_and_not_larger_ones(spark, tmp_path, plan, setting, name):
+    setting("spark.sql.files.maxPartitionBytes", "16k")
+
+    def tasks(tickers: int) -> int:
+        folder = f"{tmp_path}/{tickers}"
+        random_bars(tickers, 50).write.parquet(f"{folder}/raw_stock_prices.parquet")
+        frame(schemas.ARCHIVE_OBJECTS, []).write.parquet(f"{folder}/archive_objects.parquet")
+        below_windows = plan(all_queries()[name](spark, folder)).rpartition("Window [")[2]
+        return int(re.search(r"Exchange hashpartitioning\(.*, (\d+)\)", below_windows)[1])
+
+    assert tasks(400) > 3 * tasks(100)
