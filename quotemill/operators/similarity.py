@@ -8,6 +8,10 @@ The caller chooses the method, and it is the same at every size. Comparing all b
 exact but quadratic. With a `miss_rate`, vectors are first bucketed by random hyperplanes (Charikar,
 STOC 2002), in as many bands as keep the chance of missing a pair within it. Reported cosines are
 always exact.
+
+Either method sends a vector to many tasks, so it travels as a sketch of one byte per day. A
+sketch knows its own error, and rules out only pairs that cannot qualify. Whole vectors are compared
+just within the circles of tickers that remain linked.
 """
 
 import math
@@ -16,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import lookup_join
@@ -27,6 +31,10 @@ TileResult = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], pd.DataF
 
 _MIN_BITS, _MAX_BITS = 4, 48
 
+# A block holds this many sketches in the room of one vector. They are multiplied a strip at a time.
+_SKETCHES_PER_VECTOR = 8
+_STRIP_ROWS = 256
+
 
 @dataclass(frozen=True)
 class CosineSearch:
@@ -90,27 +98,36 @@ def _bucketed(vectors: DataFrame, search: CosineSearch, within: Sequence[str]) -
     return checkpoint(hashed.select("ticker", F.struct("_band", "_hash", *within).alias("_bucket")))
 
 
-def _search_tiles(
-    vectors: DataFrame,
-    search: CosineSearch,
-    within: Sequence[str],
-    result: TileResult,
-    schema: str,
-) -> DataFrame:
-    """Compare the blocks of each bucket two at a time, and report each such tile by `result`.
+def _sketches(vectors: DataFrame) -> DataFrame:
+    """Each vector as `codes`, whole multiples of a `step`, and the length of the `error` made."""
+    dates = vectors.select(F.explode("days").alias("day")).distinct()
+    calendar = np.sort(dates.toArrow()["day"].to_numpy())
+
+    @F.pandas_udf("codes binary, step double, error double")
+    def sketch(days: pd.Series, values: pd.Series) -> pd.DataFrame:
+        matrix = dense_matrix(days, values, calendar)
+        step = np.abs(matrix).max(axis=1) / 127
+        codes = np.rint(matrix / step[:, None]).astype(np.int8)
+        error = np.linalg.norm(matrix - codes * step[:, None], axis=1)
+        return pd.DataFrame({"codes": list(map(bytes, codes)), "step": step, "error": error})
+
+    return vectors.select("ticker", sketch("days", "values").alias("_")).select("ticker", "_.*")
 
-    Buckets are counted, and lone ones dropped, before any vector is attached to them.
+
+def _tiles(members: DataFrame, contents: DataFrame, block_size: int) -> GroupedData:
+    """The `contents` of each bucket's members, dealt into blocks and grouped two blocks at a time.
+
+    Buckets are counted, and lone ones dropped, before any content is attached to them.
     """
-    members = _bucketed(vectors, search, within)
     block_counts = (
         members.groupBy("_bucket")
         .count()
         .where("count > 1")
-        .selectExpr("_bucket", f"ceil(count / {search.block_size}) AS blocks")
+        .selectExpr("_bucket", f"ceil(count / {block_size}) AS blocks")
     )
-    tiles = (
+    return (
         lookup_join(members, block_counts, ["_bucket"], "inner", spread_by=["ticker"])
-        .join(vectors.select("ticker", "days", "values"), "ticker")
+        .join(contents, "ticker")
         .selectExpr(
             "*",
             "pmod(xxhash64(ticker), blocks) AS block",
@@ -119,7 +136,50 @@ def _search_tiles(
         .withColumns(
             {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
         )
+        .drop("blocks", "partner")
+        .groupBy("_bucket", "low", "high")
+    )
+
+
+def _circles(vectors: DataFrame, search: CosineSearch, within: Sequence[str]) -> DataFrame:
+    """Narrower buckets, one of which holds both tickers of every close pair that shared one."""
+    threshold = search.threshold
+
+    def screen(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("ticker")
+        codes = np.frombuffer(b"".join(tile["codes"]), np.int8).reshape(len(tile), -1)
+        step, error = (tile[[name]].to_numpy(np.float32) for name in ("step", "error"))
+        # With errors a and b, a cosine is at most (1 + a)(1 + b) - 1 above that of the sketches.
+        matrix = np.hstack([codes * step, 1 + error])
+        floor = 1 + threshold - 8 * matrix.shape[1] * np.finfo(np.float32).eps
+        low = np.flatnonzero(tile["block"] == tile["low"])
+        high = np.flatnonzero(tile["block"] == tile["high"])
+        partners, least = matrix[high].T, np.arange(len(tile))
+        for start in range(0, len(low), _STRIP_ROWS):
+            strip = low[start : start + _STRIP_ROWS]
+            close = matrix[strip] @ partners >= floor
+            in_strip, in_high = np.unravel_index(np.flatnonzero(close), close.shape)
+            least = _least_linked(len(tile), least[strip[in_strip]], least[high[in_high]])[least]
+        return _links_to(least, tile["ticker"].to_numpy())
+
+    block_size = search.block_size * _SKETCHES_PER_VECTOR
+    tiles = _tiles(_bucketed(vectors, search, within), _sketches(vectors), block_size)
+    members = tiles.applyInPandas(screen, "ticker_a string, ticker_b string").selectExpr(
+        "explode(array(ticker_a, ticker_b)) AS ticker", "ticker_a AS _bucket"
     )
+    return checkpoint(members.distinct())
+
+
+def _search_tiles(
+    vectors: DataFrame,
+    search: CosineSearch,
+    within: Sequence[str],
+    result: TileResult,
+    schema: str,
+) -> DataFrame:
+    """Compare the blocks of each circle two at a time, and report each such tile by `result`."""
+    contents = vectors.select("ticker", "days", "values")
+    tiles = _tiles(_circles(vectors, search, within), contents, search.block_size)
     threshold = search.threshold
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
@@ -135,7 +195,7 @@ def _search_tiles(
         in_low, in_high = np.nonzero(close)
         return result(tile["ticker"].to_numpy(), low[in_low], high[in_high], cosines[close])
 
-    return tiles.groupBy("_bucket", "low", "high").applyInPandas(compare, schema)
+    return tiles.applyInPandas(compare, schema)
 
 
 def _every_pair(
@@ -150,19 +210,28 @@ def _every_pair(
     )
 
 
-def _spanning_pairs(
-    tickers: np.ndarray, left: np.ndarray, right: np.ndarray, _cosines: np.ndarray
-) -> pd.DataFrame:
-    """Link each ticker to the least one that it is connected with inside the tile."""
-    least = np.arange(len(tickers))
+def _least_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each index below `size`, the least one that the pairs connect it with."""
+    least = np.arange(size)
     while (least[left] != least[right]).any():
         np.minimum.at(least, left, least[right])
         np.minimum.at(least, right, least[left])
         least = least[least]
+    return least
+
+
+def _links_to(least: np.ndarray, tickers: np.ndarray) -> pd.DataFrame:
     linked = least != np.arange(len(tickers))
     return pd.DataFrame({"ticker_a": tickers[least[linked]], "ticker_b": tickers[linked]})
 
 
+def _spanning_pairs(
+    tickers: np.ndarray, left: np.ndarray, right: np.ndarray, _cosines: np.ndarray
+) -> pd.DataFrame:
+    """Link each ticker to the least one that it is connected with inside the tile."""
+    return _links_to(_least_linked(len(tickers), left, right), tickers)
+
+
 def similar_pairs(
     vectors: DataFrame, search: CosineSearch, within: Sequence[str] = ()
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from quotemill.analytics.queries import market_factor, similar_ticker_pairs
 from quotemill.models.duckdb_sql import RETURNS
 from quotemill.operators.similarity import CosineSearch, connecting_pairs
 from tests.comparing import duckdb_rows, duckdb_table
-from tests.rows import NAN, by_key, returns
+from tests.costs import shuffled_bytes
+from tests.rows import NAN, bag, by_key, frame, returns
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -120,3 +121,36 @@ def test_no_vectors_give_no_rows():
     assert comovement.lookalikes(vectors).isEmpty()
     assert comovement.clusters(vectors.withColumn("sector", F.lit("x"))).isEmpty()
     assert comovement.dominant_factor(vectors).isEmpty()
+
+
+def as_vectors(matrix: np.ndarray):
+    rows = [(f"T{n:04}", list(range(len(row))), list(row)) for n, row in enumerate(matrix)]
+    return frame("ticker string, days array<int>, `values` array<double>", rows)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_unrelated_vectors_are_not_shipped_whole_to_every_band(setting):
+    # In few partitions, the copies of a vector would lie side by side and be compressed away.
+    setting("spark.sql.shuffle.partitions", "40")
+    matrix = unit_rows(np.random.default_rng(1).normal(size=(300, 400)))
+    vectors, searches = as_vectors(np.vstack([matrix, matrix[0]])), []
+
+    def search() -> None:
+        # Spark may remove the shuffle files of a frame that nothing refers to.
+        searches.append(comovement.lookalikes(vectors))
+        assert [row[:2] for row in searches[0].collect()] == [("T0000", "T0300")]
+
+    assert shuffled_bytes(search) < 3 * matrix.nbytes
+
+
+@pytest.mark.parametrize("block_size", [4, 512])
+def test_sketches_lose_no_pair_at_the_threshold(block_size):
+    first, other = np.random.default_rng(2).normal(size=(2, 150, 400))
+    # One huge move makes a sketch as coarse as it gets.
+    first = unit_rows(first + 300 * np.eye(150, 400))
+    other = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
+    cosines = 0.85 + np.resize([1e-9, -1e-9], (150, 1))
+    vectors = as_vectors(np.vstack([first, cosines * first + np.sqrt(1 - cosines**2) * other]))
+    found = comovement.lookalikes(vectors, CosineSearch(0.85, block_size=block_size))
+    expected = {(f"T{n:04}", f"T{n + 150:04}"): 1 for n in range(0, 150, 2)}
+    assert bag(found, "ticker_a", "ticker_b") == expected
