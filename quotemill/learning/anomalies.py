@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_finite
 from quotemill.models.current import current_bars, with_sector
-from quotemill.operators.joins import lookup_join
+from quotemill.operators.joins import salted_join
 from quotemill.operators.timeseries import ticker_days
 from quotemill.schemas import PRICES
-from quotemill.session import checkpoint
+from quotemill.session import checkpoint, in_small_tasks
 from quotemill.warehouse.layout import BAR_KEY
 
 # A signal that cannot be worked out, because a value is missing or not positive, scores the most.
@@ -28,6 +28,9 @@ _CLOSE_REACH, _VOLUME_REACH = 2, 10
 _DECILE_RANGE = 2.563
 _MIN_SPREAD = 0.001
 
+# Up to this many sectors, the calendar bounds the broadcast of their daily moves.
+_MAX_BROADCAST_SECTORS = 500
+
 _MOVE = "ln(close_price) - ln(open_price)"
 _RANGE = "ln(high_price) - ln(low_price)"
 _SPAN = f"ln(greatest({', '.join(PRICES)})) - ln(least({', '.join(PRICES)}))"
@@ -38,6 +41,7 @@ _SIGNALS = {
     "level": "ln(close_price) - ln(coalesce(nearby_close, close_price))",
     "volume": "ln(volume) - ln(coalesce(nearby_volume, volume))",
 }
+_CONTEXT = ("sector_move", "nearby_close", "nearby_volume")
 
 
 def _signal(sql: str) -> Column:
@@ -62,12 +66,14 @@ def _bars_in_context(raw_prices: DataFrame, profiles: DataFrame, min_sector_size
     sector_moves = bars.groupBy("sector_day").agg(
         F.when(F.count("*") >= min_sector_size, median_move).alias("sector_move")
     )
+    if profiles.select("sector").distinct().count() <= _MAX_BROADCAST_SECTORS:
+        sector_moves = F.broadcast(sector_moves)
     nearby = {
         "closes": _sorted_around("close_price", _CLOSE_REACH),
         "volumes": _sorted_around("if(volume > 0, volume, NULL)", _VOLUME_REACH),
     }
     return (
-        bars.join(sector_moves, "sector_day")
+        in_small_tasks(bars.join(sector_moves, "sector_day"), "ticker")
         .withColumns(nearby)
         .selectExpr(
             *BAR_KEY,
@@ -81,18 +87,23 @@ def _bars_in_context(raw_prices: DataFrame, profiles: DataFrame, min_sector_size
 
 
 def _norms(bars: DataFrame, min_bars: int) -> DataFrame:
-    """Per ticker with enough bars, the `<signal>_centre` and `<signal>_spread` of each signal."""
+    """One row per ticker with all that scoring needs, so that raw rows are joined only once.
+
+    `contexts` maps each date to its context, so the calendar bounds it. If the ticker has enough
+    bars, it `has_norms`: the `<signal>_centre` and `<signal>_spread` of each signal.
+    """
     histories = (F.sort_array(F.collect_list(_signal(sql))).alias(n) for n, sql in _SIGNALS.items())
-    centres = (f"{_quantile(name, 0.5)} AS {name}_centre" for name in _SIGNALS)
-    spreads = (
-        f"({_quantile(name, 0.9)} - {_quantile(name, 0.1)}) / {_DECILE_RANGE} AS {name}_spread"
+    contexts = F.map_from_entries(F.collect_list(F.struct("trade_date", F.struct(*_CONTEXT))))
+    centres = {f"{name}_centre": _quantile(name, 0.5) for name in _SIGNALS}
+    spreads = {
+        f"{name}_spread": f"({_quantile(name, 0.9)} - {_quantile(name, 0.1)}) / {_DECILE_RANGE}"
         for name in _SIGNALS
-    )
+    }
+    measures = (f"if(has_norms, {sql}, NULL) AS {n}" for n, sql in (centres | spreads).items())
     return (
         bars.groupBy("ticker")
-        .agg(F.count("*").alias("n_bars"), *histories)
-        .where(F.col("n_bars") >= min_bars)
-        .selectExpr("ticker", *centres, *spreads)
+        .agg((F.count("*") >= min_bars).alias("has_norms"), contexts.alias("contexts"), *histories)
+        .selectExpr("ticker", "has_norms", "contexts", *measures)
     )
 
 
@@ -116,21 +127,21 @@ def score_bars(
     `min_sector_size` bars of a sector and day, the median move could be the very bar being scored,
     so none is subtracted; `move_basis` is then 'absolute' in place of 'sector'.
     """
-    bars = checkpoint(_bars_in_context(raw_prices, profiles, min_sector_size))
-    norms = checkpoint(_norms(bars, min_bars))
-    measures = norms.drop("ticker").columns
+    norms = checkpoint(_norms(_bars_in_context(raw_prices, profiles, min_sector_size), min_bars))
+    measures = norms.drop("ticker", "has_norms", "contexts").columns
     typical = norms.agg(*(F.percentile_approx(name, 0.5).alias(name) for name in measures)).first()
 
     spread_by = ["trade_date", "_loaded_at", "volume"]
-    rows = lookup_join(raw_prices, bars.drop(*PRICES, "volume"), BAR_KEY, "left", spread_by)
+    rows = (
+        salted_join(raw_prices, norms, ["ticker"], "left", spread_by)
+        .withColumn("contexts", F.try_element_at("contexts", F.col("trade_date")))
+        .select("*", "contexts.*")
+    )
     worst = F.greatest(*(_distance(signal, typical) for signal in _SIGNALS))
     loaded_at = F.col("_loaded_at").alias("loaded_at")
     bases = [
-        F.expr("nvl2(has_norms, 'ticker', 'market') AS norm_basis"),
+        F.expr("if(has_norms, 'ticker', 'market') AS norm_basis"),
         F.expr("nvl2(sector_move, 'sector', 'absolute') AS move_basis"),
     ]
-    return (
-        lookup_join(rows, norms.withColumn("has_norms", F.lit(True)), ["ticker"], "left", spread_by)
-        .select(*BAR_KEY, *PRICES, "volume", loaded_at, F.inline(F.array(worst)), *bases)
-        .withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_THRESHOLD)
-    )
+    scored = rows.select(*BAR_KEY, *PRICES, "volume", loaded_at, F.inline(F.array(worst)), *bases)
+    return scored.withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_THRESHOLD)

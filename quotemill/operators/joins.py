@@ -107,6 +107,17 @@ def lookup_join(
         return rows.join(lookup, list(keys), how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, spread_by)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    """A `lookup_join` without the size check, for a lookup that is known to grow with the rows."""
     salting = _salting(rows, keys, spread_by)
     if salting is None:
         return rows.join(lookup, list(keys), how)

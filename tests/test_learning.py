@@ -16,6 +16,7 @@ from quotemill.models.current import current_profiles
 from quotemill.models.duckdb_sql import BARS, RETURNS
 from quotemill.sources.snapshot import Snapshot
 from tests.comparing import assert_matches_sql, duckdb_rows
+from tests.costs import random_bars
 from tests.rows import NAN, RUN_AT, bar, bars, by_key, frame, march, profile, profiles, returns
 
 WARMED_UP = "QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY trade_date) > 20"
@@ -257,3 +258,11 @@ def test_anomaly_scores_name_their_basis():
     scored = score_bars(raw, sectors, min_bars=4, min_sector_size=2)
     found = {(row.ticker, row.norm_basis, row.move_basis) for row in scored.collect()}
     assert found == {*((name, "ticker", "sector") for name in "AB"), ("C", "market", "absolute")}
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_raw_bars_meet_their_context_and_norms_in_one_join(capsys):
+    scored = score_bars(random_bars(6, 40), current_profiles(profiles(profile("T0"))))
+    scored.explain()
+    assert capsys.readouterr().out.count("Join") == 1
+    assert scored.where("norm_basis = 'ticker' AND move_basis = 'sector'").count() == 5 * 40
