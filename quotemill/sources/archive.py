@@ -1,9 +1,9 @@
 """The JSON archive that every load writes to before it touches a table.
 
-An entry is one dataset, ticker and run date. Entries are stored as JSON Lines under
+An entry is one dataset, ticker and run date. Entries are stored as gzipped JSON Lines under
 `archive/<dataset>/run_date=<date>/ticker_bucket=<n>/`. Compared with a document per entry, a run
 writes a few large files, a very busy ticker is split among tasks, and an entry is still found by
-reading a single folder.
+reading a single folder. Plain JSON Lines files in those folders are read as well.
 """
 
 from datetime import date
@@ -21,6 +21,9 @@ from quotemill.warehouse.layout import BY_RUN_DATE, BY_TICKER_BUCKET, TableSpec
 
 _REPLACE_ENTRIES = partial(replace_groups, keys=["ticker"])
 
+# Most of a record is field names, which the fastest level already removes.
+_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def archive_table(dataset: Dataset) -> TableSpec:
     """The table that holds a dataset's entries."""
@@ -31,7 +34,7 @@ def archive_table(dataset: Dataset) -> TableSpec:
         partition_by={**BY_RUN_DATE, **BY_TICKER_BUCKET},
         sort_by=("ticker",),
         file_format="json",
-        options={"ignoreNullFields": "false"},
+        options={"ignoreNullFields": "false", **_COMPRESSION},
     )
 
 

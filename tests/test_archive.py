@@ -1,9 +1,11 @@
 """The JSON archive, document folders and restores."""
 
+import gzip
 import json
 import os
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC
 from pathlib import Path
 
@@ -19,11 +21,13 @@ from quotemill.plans.restore import (
     restore,
 )
 from quotemill.run import Run
-from quotemill.sources.archive import Archive
+from quotemill.sources.archive import Archive, archive_table
 from quotemill.sources.documents import STOCK_PRICES, list_objects
 from quotemill.sources.folders import objects_in_folder
 from quotemill.sources.snapshot import Snapshot
+from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import RAW_STOCK_PRICES
+from tests.costs import random_bars
 from tests.rows import EARLIER, RUN, bag, bar, bars, document, feed, frame, march, offer, tickers
 
 BAR = '[\n  {"trade_date": "2026-03-02", "close_price": 1.5, "note": "é"}\n]'
@@ -60,8 +64,24 @@ def test_a_rerun_replaces_only_its_own_entries(warehouse):
 
 def test_archive_files_are_json_with_explicit_nulls(warehouse, tmp_path):
     Archive(warehouse, STOCK_PRICES).write(bars({"ticker": "007"}), RUN)
-    [file] = Path(tmp_path).glob("warehouse/dev/archive/stock_prices/run_date=2026-03-10/*/*.json")
-    assert json.loads(file.read_text()) == {"ticker": "007", **dict.fromkeys(schemas.BAR_VALUES)}
+    folder = Path(tmp_path, "warehouse/dev/archive/stock_prices/run_date=2026-03-10")
+    [file] = folder.glob("*/*.json.gz")
+    text = gzip.decompress(file.read_bytes())
+    assert json.loads(text) == {"ticker": "007", **dict.fromkeys(schemas.BAR_VALUES)}
+
+
+def test_the_archive_is_compressed_and_still_reads_plain_files(warehouse, tmp_path):
+    plain = replace(archive_table(STOCK_PRICES), options={"ignoreNullFields": "false"})
+    earlier = Warehouse(warehouse.spark, warehouse.root, name=f"{warehouse.name}_earlier")
+    earlier.replace(plain, Run(march(9)).dated(bars(bar("A", march(2)))))
+    archive, history = Archive(warehouse, STOCK_PRICES), random_bars(20, 100)
+    archive.write(history, RUN)
+
+    files = [file.read_bytes() for file in tmp_path.rglob("run_date=2026-03-10/*/part-*")]
+    assert 3 * sum(map(len, files)) < sum(len(gzip.decompress(file)) for file in files)
+    columns = ["ticker", *schemas.BAR_VALUES]
+    assert bag(archive.read(RUN.run_date), *columns) == bag(history, *columns)
+    assert bag(archive.read(march(9)), "ticker") == {("A",): 1}
 
 
 def test_listing_a_folder(spark, documents):
