@@ -120,9 +120,9 @@ def _load_archived(warehouse: Warehouse, run: Run) -> None:
     raw = warehouse.table(RAW_STOCK_PRICES)
     bars = raw.with_defaults(run.stamp(Archive(warehouse, GAP_FILLS).read(run.run_date)))
     facts = fact_from_raw(bars, warehouse.table(RAW_COMPANY_PROFILES).read())
-    raw.merge(bars, _replace_dates)
+    raw.merge(bars, _replace_dates, BAR_KEY)
     # Later dates are left to the next build; here they would make it skip all other tickers' bars.
     fact = warehouse.table(FCT_STOCK_PRICES)
     is_built = F.col("trade_date") <= date_literal(fact.latest("trade_date"))
-    fact.merge(facts.where(is_built), _replace_dates)
+    fact.merge(facts.where(is_built), _replace_dates, BAR_KEY)
     RunLog(warehouse).completed(FILL_STEP, run)

@@ -8,7 +8,7 @@ Each table assumes one writer at a time.
 
 from collections.abc import Sequence, Set
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +18,15 @@ from quotemill import paths
 from quotemill.operators.merges import Merge, conform
 from quotemill.operators.sieve import KeySieve
 from quotemill.schemas import Columns, ddl, quoted
-from quotemill.session import checkpoint, concurrently
+from quotemill.session import checkpoint, concurrently, estimated_bytes
 from quotemill.warehouse.layout import DEFAULT_TICKER_BUCKETS, PARQUET_OPTIONS, TableSpec
 
 # An empty folder of this name and a number records a table's bucket count beside its files.
 _BUCKET_MARK = "_ticker_buckets_"
 
+# While they are sorted, rows take about this many times the room they take in files.
+_GROWTH_IN_SORT = 8
+
 # A success file would cost every write a request, and says nothing about a table written often.
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
@@ -86,6 +89,17 @@ class Table:
             rows = rows.where(self._partition_name().isin(sorted(partitions)))
         return rows.drop(*self._derived)
 
+    def read_to_rewrite(self, partitions: Set[str]) -> DataFrame:
+        """Like `read`, in tasks that are small enough to sort their rows without a shuffle.
+
+        Spark packs the files of a scan into few tasks, so a large read is made of several scans.
+        """
+        cores, names = self.spark.sparkContext.defaultParallelism, sorted(partitions)
+        room = cores * self.spark._jconf.filesMaxPartitionBytes()
+        needed = _GROWTH_IN_SORT * estimated_bytes(self.read(partitions))
+        scans = min(needed // room + 1, len(names)) or 1
+        return reduce(DataFrame.union, (self.read(set(names[at::scans])) for at in range(scans)))
+
     def partitions(self) -> set[str]:
         """The partitions known to the catalog."""
         if not self.spec.partition_by:
@@ -137,14 +151,19 @@ class Table:
             if old_file and paths.exists(self.spark, f"{folders[partition]}/{old_file}"):
                 self._clear(partition)
 
-    def merge(self, batch: DataFrame, combine: Merge) -> None:
+    def merge(self, batch: DataFrame, combine: Merge, keys: Sequence[str] = ()) -> None:
         """Replace the partitions that `batch` falls in by `combine(their rows, batch)`.
 
         The merge key must determine the partition. The batch is read more than once, so an
-        expensive one should be checkpointed first.
+        expensive one should be checkpointed first. If `combine` changes only rows whose `keys` are
+        in the batch, naming them lets the others go from file to file without a shuffle.
         """
-        stored = self.read(self._stored_partitions_of(batch))
-        self._insert(combine(stored, self.with_defaults(batch)), overwrite=True)
+        touched = self._stored_partitions_of(batch)
+        if keys:
+            settled, stored = KeySieve(batch.select(*keys)).sift(self.read_to_rewrite(touched))
+        else:
+            settled, stored = None, self.read(touched)
+        self._insert(combine(stored, self.with_defaults(batch)), overwrite=True, settled=settled)
 
     def merge_keys(self, batch: DataFrame, keys: Sequence[str], combine: Merge) -> None:
         """Like `merge`, for one row per key. Of most stored rows, only the keys are shuffled.
@@ -182,7 +201,8 @@ class Table:
         writes = [partial(self.append, incoming(appended))] if appended else []
         # A partition unknown to the catalog may hold files of a broken-off write; it is replaced.
         if rewritten := reached - appended:
-            settled, suspects = sieve.sift(self.read(rewritten & touched).select(*stored.columns))
+            old = self.read_to_rewrite(rewritten & touched)
+            settled, suspects = sieve.sift(old.select(*stored.columns))
             kept = keyed(suspects, "old").join(changed.select(key), "key", "left_anti")
             rows = kept.select("old.*").union(incoming(rewritten))
             writes.append(partial(self._insert, rows, overwrite=True, settled=settled))

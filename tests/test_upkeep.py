@@ -1,6 +1,7 @@
 """Filling gaps, retiring tickers, pruning the archive, and recovering from failed builds."""
 
 from collections import Counter
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
@@ -21,6 +22,7 @@ from quotemill.sources.documents import GAP_FILLS, OBJECT_STORE, STOCK_PRICES
 from quotemill.warehouse.layout import FCT_STOCK_PRICES, RAW_COMPANY_PROFILES, RAW_STOCK_PRICES
 from quotemill.warehouse.run_log import RunLog
 from tests import rows
+from tests.costs import random_bars, shuffled_bytes
 from tests.faults import Crash, crash_after_merge, torn_append
 from tests.rows import RUN, bag, bar, bars, document, feed, frame, march, offer, tickers
 
@@ -67,6 +69,17 @@ def test_a_fill_that_never_reached_the_fact_is_finished_by_the_next(warehouse, h
     assert_fact_is_current(warehouse)
 
 
+def test_a_fill_does_not_shuffle_the_bars_around_it(warehouse):
+    history = random_bars(1000, 30).where("ticker != 'T7' OR day(trade_date) != 9")
+    raw = warehouse.replace(RAW_STOCK_PRICES, history)
+    warehouse.replace(FCT_STOCK_PRICES, fact_from_raw(raw, rows.profiles()))
+    provider = feed(offer("T7", date(2025, 1, 9)))
+    assert shuffled_bytes(lambda: fill_gaps(warehouse, provider, tickers("T7"), RUN)) < 45 * 30_000
+    for spec in (RAW_STOCK_PRICES, FCT_STOCK_PRICES):
+        stored = bag(warehouse.table(spec).read(), "ticker", "trade_date")
+        assert len(stored) == stored.total() == 30_000
+
+
 def test_retirement_survives_a_crash_and_leaves_nothing_to_restore(warehouse):
     tables = [RAW_STOCK_PRICES, archive_table(STOCK_PRICES), OBJECT_STORE]
     offered = feed(*(offer(name, march(day)) for name in ("A", "GONE") for day in (-9, 2, 2)))
