@@ -17,6 +17,7 @@ from quotemill.operators.timeseries import all_days, market_days, ticker_days
 from quotemill.operators.versions import keep_greatest
 from quotemill.run import Run
 from quotemill.schemas import PRICES
+from quotemill.session import in_small_tasks
 from quotemill.warehouse.layout import BAR_KEY
 
 # A bar normally arrives on the next weekday, which a long weekend puts four days later.
@@ -166,7 +167,7 @@ def load_history(raw_prices: DataFrame) -> DataFrame:
     load = ["load_date", "source_system"]
     moments = raw_prices.groupBy(*BAR_KEY, "_loaded_at", F.col("_source").alias("source_system"))
     bar_loads = (
-        moments.count()
+        in_small_tasks(moments.count(), *BAR_KEY)
         .withColumn("load_date", F.col("_loaded_at").cast("date"))
         .groupBy(*BAR_KEY, *load)
         .agg(F.sum("count").alias("n_rows"), F.min(F.struct("_loaded_at", "count")).alias("first"))
@@ -176,17 +177,24 @@ def load_history(raw_prices: DataFrame) -> DataFrame:
     original = F.when(F.col("first._loaded_at") == first_ever, F.col("first.count")).otherwise(0)
     traceable = F.expr(f"{HAS_KEY} AND load_date IS NOT NULL")
     delay = F.datediff("load_date", "trade_date")
-    return (
-        bar_loads.withColumn("reloaded", F.when(traceable, F.col("n_rows") - original).otherwise(0))
-        .groupBy(*load)
+    ticker_loads = (
+        in_small_tasks(bar_loads, "ticker")
+        .withColumn("reloaded", F.when(traceable, F.col("n_rows") - original).otherwise(0))
+        .groupBy(*load, "ticker")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("ticker").alias("n_tickers"),
             F.sum(F.when(delay > LATE_AFTER_DAYS, F.col("n_rows")).otherwise(0)).alias("late_rows"),
             F.max(delay).alias("max_delay_days"),
             F.sum("reloaded").alias("reloaded_rows"),
         )
     )
+    return ticker_loads.groupBy(*load).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("ticker").alias("n_tickers"),
+        F.sum("late_rows").alias("late_rows"),
+        F.max("max_delay_days").alias("max_delay_days"),
+        F.sum("reloaded_rows").alias("reloaded_rows"),
+    )
 
 
 def gaps(raw_prices: DataFrame) -> DataFrame:
