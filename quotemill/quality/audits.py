@@ -267,8 +267,7 @@ def archive_differences(archived_bars: DataFrame, closes: DataFrame) -> DataFram
             AND trade_date < max({archived_date}) OVER (PARTITION BY ticker) THEN 'not_archived'
         END"""
     return (
-        archived.unionByName(stored, allowMissingColumns=True)
-        .repartition("ticker")
+        in_small_tasks(archived.unionByName(stored, allowMissingColumns=True), "ticker")
         .groupBy(*BAR_KEY)
         .agg(*(F.max(side).alias(side) for side in ("archived_close", "stored_close")))
         .selectExpr(*BAR_KEY, f"{finding} AS finding", "archived_close", "stored_close")

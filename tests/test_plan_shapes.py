@@ -113,7 +113,7 @@ def test_no_cross_joins_and_no_python(spark, market, plan, name):
     assert not re.search("Cartesian|NestedLoop|Python|InPandas", text)
 
 
-@pytest.mark.parametrize("name", ["market_breadth", "load_audit"])
+@pytest.mark.parametrize("name", ["market_breadth", "load_audit", "reconcile_archive"])
 def test_more_bars_make_more_window_tasks_and_not_larger_ones(spark, tmp_path, plan, setting, name):
     setting("spark.sql.files.maxPartitionBytes", "16k")
 
