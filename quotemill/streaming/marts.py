@@ -63,6 +63,13 @@ WEEKLY_CLOSES = TableSpec(
     },
     partition_by={"week_month": month_of("week_start"), **BY_TICKER_BUCKET},
     sort_by=("ticker", "week_start"),
+    generated={
+        "n_days": "size(closes)",
+        "first_close": "element_at(closes, 1).close_price",
+        "last_close": "element_at(closes, -1).close_price",
+        "high_close": "array_max(closes.close_price)",
+        "low_close": "array_min(closes.close_price)",
+    },
 )
 LATEST_QUOTES = ticker_table(
     "marts",
@@ -110,14 +117,6 @@ def update_weekly_closes(warehouse: Warehouse, raw_prices: DataFrame) -> DataFra
             _current_closes(stored, batch)
             .groupBy("ticker", week_start)
             .agg(F.sort_array(F.collect_list("close")).alias("closes"))
-            .selectExpr(
-                "*",
-                "size(closes) AS n_days",
-                "element_at(closes, 1).close_price AS first_close",
-                "element_at(closes, -1).close_price AS last_close",
-                "array_max(closes.close_price) AS high_close",
-                "array_min(closes.close_price) AS low_close",
-            )
         )
 
     def apply_batch(table: Table, batch: DataFrame) -> None:

@@ -231,3 +231,23 @@ def test_corrections_shuffle_only_the_keys_of_the_stored_fact(spark, warehouse,
     assert shuffled_bytes(run) < 25 * 30_000
     fact = warehouse.table(marts.LIVE_FACT).read()
     assert (fact.count(), fact.where("close_price = 1.01").count()) == (30_010, 60)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_corrections_do_not_shuffle_the_closes_of_other_weeks(spark, warehouse, tmp_path):
+    landing = str(tmp_path / "landing")
+
+    def run():
+        arrived = arriving_rows(spark, landing, schemas.RAW_STOCK_PRICES)
+        return marts.update_weekly_closes(warehouse, arrived)
+
+    history = random_bars(1000, 30)
+    history.write.parquet(landing)
+    run()
+    day = history.tail(1)[0].trade_date
+    corrections = [bar(f"T{n}", day, 1.0, loaded=RUN_AT) for n in range(50)]
+    bars(*corrections).write.mode("append").parquet(landing)
+    assert shuffled_bytes(run) < 8 * 30_000
+    weeks = warehouse.table(marts.WEEKLY_CLOSES).read()
+    totals = weeks.selectExpr("sum(n_days)", "count_if(low_close = 1 AND last_close = 1)")
+    assert tuple(totals.first()) == (30_000, 50)
