@@ -1,10 +1,11 @@
 """Moving rows from one stored table to another, in a way that a crash cannot spoil."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from quotemill.operators.sieve import KeySieve
 from quotemill.session import checkpoint
 from quotemill.warehouse.environment import Warehouse
 from quotemill.warehouse.layout import TableSpec
@@ -18,11 +19,15 @@ def companion(spec: TableSpec, layer: str) -> TableSpec:
     return replace(spec, layer=layer, columns={**spec.columns, "reason": "string"}, defaults={})
 
 
-def move_rows(warehouse: Warehouse, spec: TableSpec, layer: str, mark: Marker) -> None:
+def move_rows(
+    warehouse: Warehouse, spec: TableSpec, layer: str, mark: Marker, keys: Sequence[str] = ()
+) -> None:
     """Move the marked rows of a partitioned table, unchanged, to its companion in `layer`.
 
     The copy is written first, and gets only the rows that it lacks. So after a crash at any point,
     a rerun neither loses nor doubles a row. Partitions that lose no row are not rewritten.
+    If a row's mark depends on no row with other `keys`, naming them lets the keys that lose nothing
+    go from file to file, without a second marking or a shuffle.
     """
     table, copy = warehouse.table(spec), warehouse.table(companion(spec, layer))
     marked = mark(table.read()).select(*copy.read().columns)
@@ -30,4 +35,9 @@ def move_rows(warehouse: Warehouse, spec: TableSpec, layer: str, mark: Marker) -
     if touched := table.partitions_of(leaving):
         copy.discover_partitions()
         copy.append(leaving.exceptAll(copy.read(copy.partitions_of(leaving))))
-        table.replace_partitions(mark(table.read(touched)).where("reason IS NULL"), also=touched)
+        if keys:
+            settled, stored = KeySieve(leaving.select(*keys)).sift(table.read_to_rewrite(touched))
+        else:
+            settled, stored = None, table.read(touched)
+        staying = mark(stored).where("reason IS NULL")
+        table.replace_partitions(staying, also=touched, settled=settled)

@@ -15,7 +15,7 @@ from quotemill.plans.moves import companion, move_rows
 from quotemill.plans.prices import finish_interrupted_load
 from quotemill.quality.rules import accepted_values, count_failures
 from quotemill.run import Run
-from quotemill.session import concurrently
+from quotemill.session import checkpoint, concurrently
 from quotemill.sources.archive import archive_table
 from quotemill.sources.documents import DATASETS, GAP_FILLS, OBJECT_STORE, TICKER_OF_KEY
 from quotemill.warehouse import layout
@@ -58,14 +58,19 @@ def retire_unwatched(
     """
 
     def mark(rows: DataFrame) -> DataFrame:
-        watched = tickers.select("ticker", F.lit(True).alias("watched"))
-        known = lookup_join(_with_ticker(rows), watched, ["ticker"], "left", rows.columns)
-        return known.selectExpr("*", "if(watched OR ticker IS NULL, NULL, 'unwatched') AS reason")
+        # Looking up the tickers that leave, not all that stay, normally spares shuffling the rows.
+        rows = _with_ticker(rows)
+        unwatched = rows.select("ticker").dropna().distinct().join(tickers, "ticker", "left_anti")
+        reasons = checkpoint(unwatched.withColumn("reason", F.lit("unwatched")))
+        return lookup_join(rows, reasons, ["ticker"], "left", rows.columns)
+
+    def move(spec: layout.TableSpec) -> None:
+        key = "ticker" if "ticker" in spec.columns else "object_key"
+        move_rows(warehouse, spec, RETIRED, mark, [key])
 
     finish_interrupted_load(warehouse)
     if not tickers.isEmpty():
-        moves = (partial(move_rows, warehouse, spec, RETIRED, mark) for spec in tables)
-        concurrently(warehouse.spark, *moves)
+        concurrently(warehouse.spark, *(partial(move, spec) for spec in tables))
     staged = STG_STOCK_PRICES.apply(warehouse.table(layout.RAW_STOCK_PRICES).read())
     result = count_failures(staged, [accepted_values("ticker", tickers)])
     warehouse.table(RETIREMENT_TESTS).replace_partitions(run.dated(result))

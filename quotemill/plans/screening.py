@@ -15,7 +15,7 @@ from quotemill.operators.joins import BLIND_SALTS, fits_broadcast, lookup_join
 from quotemill.plans.moves import move_rows
 from quotemill.quality.suite import FACT_RULES
 from quotemill.warehouse.environment import Warehouse
-from quotemill.warehouse.layout import RAW_COMPANY_PROFILES, RAW_STOCK_PRICES, TableSpec
+from quotemill.warehouse.layout import BAR_KEY, RAW_COMPANY_PROFILES, RAW_STOCK_PRICES, TableSpec
 
 SET_ASIDE = "set_aside"
 
@@ -93,8 +93,8 @@ def set_aside_failing_rows(warehouse: Warehouse, tickers: DataFrame) -> None:
         broken = f"if(raw.close_price > 0, CASE {rules} END, NULL)"
         return staged.selectExpr("raw.*", f"coalesce(reason, {broken}) AS reason")
 
-    move_rows(warehouse, RAW_COMPANY_PROFILES, SET_ASIDE, mark_profiles)
-    move_rows(warehouse, RAW_STOCK_PRICES, SET_ASIDE, mark_prices)
+    move_rows(warehouse, RAW_COMPANY_PROFILES, SET_ASIDE, mark_profiles, ["ticker"])
+    move_rows(warehouse, RAW_STOCK_PRICES, SET_ASIDE, mark_prices, BAR_KEY)
 
 
 def _screen(

@@ -140,11 +140,16 @@ class Table:
         """Replace the whole table."""
         self.replace_partitions(rows, also=self.partitions())
 
-    def replace_partitions(self, rows: DataFrame, also: Set[str] = frozenset()) -> None:
-        """Make `rows` the whole content of the partitions they fall in, and of those in `also`."""
+    def replace_partitions(
+        self, rows: DataFrame, also: Set[str] = frozenset(), settled: DataFrame | None = None
+    ) -> None:
+        """Make `rows` the whole content of the partitions they fall in, and of those in `also`.
+
+        `settled` rows, read straight from this table, are written with them but not shuffled.
+        """
         folders = {partition: f"{self.location}/{partition}" for partition in sorted(also)}
         old_files = {at: paths.first_match(self.spark, folders[at], "[^._]*") for at in folders}
-        self._insert(rows, overwrite=True)
+        self._insert(rows, overwrite=True, settled=settled)
         # A dynamic overwrite skips partitions that get no row. Their old files give them away,
         # which spares computing the rows a second time.
         for partition, old_file in old_files.items():

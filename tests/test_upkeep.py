@@ -102,6 +102,14 @@ def test_retirement_survives_a_crash_and_leaves_nothing_to_restore(warehouse):
     assert bag(warehouse.table(RETIREMENT_TESTS).read(), "failures") == {(0,): 1}
 
 
+def test_retirement_does_not_shuffle_the_rows_that_stay(warehouse):
+    history, watched = random_bars(1000, 30), tickers(*(f"T{n}" for n in range(1, 1000)))
+    warehouse.replace(RAW_STOCK_PRICES, history)
+    tables = [RAW_STOCK_PRICES]
+    assert shuffled_bytes(lambda: retire_unwatched(warehouse, watched, RUN, tables)) < 15 * 30_000
+    assert bag(warehouse.table(RAW_STOCK_PRICES).read()) == bag(history.where("ticker != 'T0'"))
+
+
 def test_pruning_keeps_exactly_what_restores_need(warehouse):
     # Some bodies are empty or corrupted on purpose.
     cases = {
